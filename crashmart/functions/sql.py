@@ -1,0 +1,25 @@
+"""Safe quoting for expressions written as Spark SQL text."""
+
+import re
+from collections.abc import Iterable
+
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:/#<>=*+-]*")
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str | None) -> str:
+    """Text as a constant. Unusual characters travel as bytes, so data can never be read as SQL."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    if _PLAIN_TEXT.fullmatch(text):
+        return f"'{text}'"
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
+def text_array(texts: Iterable[str | None]) -> str:
+    """Texts as a constant array, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"

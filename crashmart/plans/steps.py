@@ -1,0 +1,331 @@
+"""Each single step of the loads and profiles, run alone on a whole table.
+
+When a job's result looks wrong, these show what one step makes of the data.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crashmart.functions import dates, money, numbers, text
+from crashmart.operators import columns, distributions, duplicates, impute, keys, ordering, profile
+from crashmart.operators.frequencies import value_frequencies
+from crashmart.operators.joins import lookup
+from crashmart.plans.cleaning import tidy_labels, with_damage_bounds
+from crashmart.plans.databases import extract_layer, layer_table
+from crashmart.plans.full_load import Layers
+from crashmart.plans.ingest import raw_table, read_line_records, typed_table, violations
+from crashmart.plans.star import prior_dimensions
+from crashmart.plans.star_loads import with_natural_keys
+from crashmart.plans.star_upkeep import with_stored_keys
+from crashmart.schema import (
+    CAUSE,
+    CIRCUMSTANCE_COLUMNS,
+    CONDITIONS,
+    COUNT_COLUMNS,
+    DAMAGE_BOUNDS,
+    INJURY,
+    NUMERIC_COLUMNS,
+    OPTIONAL_COLUMNS,
+    TEXT_COLUMNS,
+    TIME,
+    TRAFFIC,
+    Dimension,
+)
+from crashmart.sources.csv_files import MISSING_TOKENS, sound_records
+from crashmart.sources.database import Database, open_database
+from crashmart.sources.tables import read_input, store
+from crashmart.sources.workspace import checkpoint, new_folder
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "raw_accidents")
+
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "typed_accidents")
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "crash_deliveries")
+
+
+# Reading and writing
+
+
+def layer_scan(spark: SparkSession, data_dir: str, layer: str = "raw") -> DataFrame:
+    """The whole table of a layer that the data folder holds. An unknown layer is refused."""
+    return read_input(spark, data_dir, layer_table(layer).name)
+
+
+def jdbc_scan(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Store the delivered reports as a database's raw layer, which has no key, and read them back."""
+    raw = layer_table("raw")
+    with open_database(spark, database) as database:
+        database.replace(raw, columns.project(_deliveries(spark, data_dir), raw.schema.names))
+        return extract_layer(database, "raw", output or new_folder(spark, "extract"))
+
+
+def overwrite_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the rows and schema of a stored table with the deliveries."""
+    return store(_deliveries(spark, data_dir), f"{output or new_folder(spark, 'deliveries')}/crash_deliveries")
+
+
+def append_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the typed reports and then the delivered ones to one raw table, matching columns by name."""
+    raw = raw_table(spark, output or new_folder(spark, "raw"))
+    raw.append(_typed(spark, data_dir))
+    raw.append(_deliveries(spark, data_dir))
+    return raw.read()
+
+
+def typed_insert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Create the declared table if it is absent and insert the typed reports, enforcing its text limits."""
+    typed = typed_table(spark, output or new_folder(spark, "typed"))
+    typed.create_if_absent()
+    typed.append(_typed(spark, data_dir))
+    return typed.read()
+
+
+def load_if_empty(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill the raw layer from the data folder unless it has rows already."""
+    raw = Layers.under(output or new_folder(spark, "layers")).table_of(spark, "raw")
+    raw.load_if_empty(_raw(spark, data_dir))
+    return raw.read()
+
+
+def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries, or an error if there are none."""
+    return keys.require_rows(_deliveries(spark, data_dir), "The table of deliveries")
+
+
+# Columns
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the traffic dimension, for every raw report."""
+    return columns.project(_raw(spark, data_dir), TRAFFIC.key_columns)
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed reports without their date, their damage label and any optional column they may have."""
+    return _typed(spark, data_dir).drop("crash_date", "damage", *OPTIONAL_COLUMNS)
+
+
+def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of the typed reports, without the id."""
+    typed = _typed(spark, data_dir)
+    return columns.project(typed, columns.numeric_columns(typed, exclude=["id"]))
+
+
+def derive_if_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries with the weather and those optional columns that they carry converted."""
+    return tidy_labels(_deliveries(spark, data_dir))
+
+
+def missing_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries with every spelling of a missing value turned into null."""
+    return columns.missing_to_null(_deliveries(spark, data_dir), MISSING_TOKENS)
+
+
+# Values
+
+
+def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash time of every record in the CSV files that the strict load accepts."""
+    records = read_line_records(spark, data_dir)
+    refused = checkpoint(violations(records).select("file_name").distinct())
+    accepted = lookup(records, refused, ["file_name"], "anti")
+    return accepted.select("file_name", "line_no", dates.parse_timestamp("crash_date").alias("crash_date"))
+
+
+def parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of every CSV record as written, and the crash time that the raw load reads from it."""
+    parsed = dates.parse_timestamp_lenient("crash_date").alias("crash_time")
+    return sound_records(read_line_records(spark, data_dir)).select("file_name", "line_no", "crash_date", parsed)
+
+
+def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year of every typed report."""
+    return _typed(spark, data_dir).select("id", dates.year_of("crash_date").alias("crash_year"))
+
+
+def extract_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the month of every typed report."""
+    return _typed(spark, data_dir).select("id", dates.day_of_month("crash_date").alias("crash_day_of_month"))
+
+
+def normalize_lower(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed report's weather, trimmed and in lower case."""
+    return _typed(spark, data_dir).select("id", text.normalize_lower("weather_condition").alias("weather"))
+
+
+def normalize_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed report's damage label, trimmed and in upper case."""
+    return _typed(spark, data_dir).select("id", text.normalize_upper("damage").alias("damage"))
+
+
+def to_integer_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered age as written, and as a whole number where it is one."""
+    age = numbers.to_integer_lenient("age_of_driver").alias("age")
+    return _deliveries(spark, data_dir).select("age_of_driver", age)
+
+
+def to_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed report's stated damage bounds as integers. A fraction would fail the job."""
+    bounds = with_damage_bounds(_typed(spark, data_dir))
+    return bounds.select("id", *(numbers.to_integer(name).alias(name) for name in DAMAGE_BOUNDS))
+
+
+def classify_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each typed report's damage label looks open-ended, like a range, or like neither."""
+    looks = text.classify_contains("damage", [("over", ["OVER"]), ("range", ["$", "-"])], default="other")
+    return normalize_upper(spark, data_dir).withColumn("looks", looks)
+
+
+def split_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two pieces of each typed report's damage label."""
+    pieces = {"first_piece": text.split_pick("damage", " - ", 0), "second_piece": text.split_pick("damage", " - ", 1)}
+    return normalize_upper(spark, data_dir).withColumns(pieces)
+
+
+def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts in the first two pieces of each typed report's damage label."""
+    return split_pick(spark, data_dir).select(
+        "id",
+        money.parse_currency("first_piece").alias("first_amount"),
+        money.parse_currency("second_piece").alias("second_amount"),
+    )
+
+
+def split_money_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed report's damage label and its bounds, unfilled."""
+    return with_damage_bounds(_typed(spark, data_dir)).select("id", "damage", *DAMAGE_BOUNDS)
+
+
+def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed report's lower damage bound, with gaps filled by the most frequent one."""
+    return impute.impute(split_money_range(spark, data_dir).select("id", "damage_min"), by_mode=["damage_min"])
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed report's upper damage bound, with gaps filled by the median."""
+    return impute.impute(split_money_range(spark, data_dir).select("id", "damage_max"), by_median=["damage_max"])
+
+
+# Keys
+
+
+def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of every raw report."""
+    return duplicates.distinct_rows(_raw(spark, data_dir))
+
+
+def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The natural keys of the traffic dimension that occur in the raw table."""
+    return duplicates.distinct_rows(_raw(spark, data_dir), TRAFFIC.key_columns)
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's causes that the prior dimension lacks, numbered after its highest id."""
+    stored = prior_dimensions(spark, data_dir)[CAUSE]
+    unseen = duplicates.unseen_rows(_raw(spark, data_dir), columns.project(stored, CAUSE.key_columns))
+    highest = stored.agg(F.max(CAUSE.id_column)).first()[0] or 0
+    placed = ordering.ranked(unseen, (), CAUSE.key_columns, "place")
+    return placed.selectExpr(f"place + {highest} AS {CAUSE.id_column}", *CAUSE.key_columns)
+
+
+def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table with ids from 1 to its row count, in the order of storage."""
+    return ordering.number_stored_rows(_raw(spark, data_dir))
+
+
+def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cause and injury keys of each typed report that has both."""
+    return _matched_keys(spark, data_dir, CAUSE, INJURY)
+
+
+def composite_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored traffic, conditions and time keys of each typed report that has all three."""
+    return _matched_keys(spark, data_dir, TRAFFIC, CONDITIONS, TIME)
+
+
+def _matched_keys(spark: SparkSession, data_dir: str, *wanted: Dimension) -> DataFrame:
+    stored = {dimension: read_input(spark, data_dir, f"prior_{dimension.name}") for dimension in wanted}
+    keyed = with_stored_keys(with_natural_keys(_typed(spark, data_dir)), stored)
+    return keyed.select("id", *(dimension.id_column for dimension in wanted)).dropna()
+
+
+# Profiles of the raw table
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw reports."""
+    return profile.table_size(_raw(spark, data_dir)).select("row_count")
+
+
+def cell_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's rows, columns and cells."""
+    return profile.table_size(_raw(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many typed reports repeat another in everything but the id."""
+    return duplicates.count_duplicates(_typed(spark, data_dir), exclude=["id"])
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls of each raw column."""
+    return profile.null_counts(_raw(spark, data_dir))
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, type and number of values of each raw column."""
+    return profile.schema_profile(_raw(spark, data_dir))
+
+
+def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest and the latest raw crash."""
+    return profile.time_range(_raw(spark, data_dir), "crash_date")
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five typed reports with the lowest ids."""
+    return profile.preview(_typed(spark, data_dir), "id", rows=5)
+
+
+def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of each numeric raw column."""
+    return profile.describe(_raw(spark, data_dir))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of distinct values of each text and numeric raw column."""
+    counted = (*TEXT_COLUMNS, *NUMERIC_COLUMNS)
+    return profile.count_values(profile.text_frequencies(_raw(spark, data_dir), counted), counted)
+
+
+def frequency_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of each raw circumstance, ranked by falling frequency."""
+    return profile.rank_values(value_frequencies(_raw(spark, data_dir), CIRCUMSTANCE_COLUMNS))
+
+
+def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent value of each text and numeric raw column."""
+    return impute.column_modes(_raw(spark, data_dir), (*TEXT_COLUMNS, *NUMERIC_COLUMNS))
+
+
+def column_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median of each numeric raw column."""
+    return impute.column_medians(_raw(spark, data_dir), NUMERIC_COLUMNS)
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histograms of the numeric raw columns."""
+    return distributions.histogram(value_frequencies(_raw(spark, data_dir), NUMERIC_COLUMNS))
+
+
+def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of the numeric raw columns, scaled to overlay their histograms."""
+    return distributions.density_curve(value_frequencies(_raw(spark, data_dir), NUMERIC_COLUMNS))

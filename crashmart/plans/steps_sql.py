@@ -1,0 +1,129 @@
+"""The results of the single steps in DuckDB SQL."""
+
+from crashmart.plans.common_sql import (
+    amount,
+    cells,
+    listed,
+    mode_of,
+    standard,
+    tidy_weather,
+    trimmed,
+    union,
+    whole,
+    with_bounds,
+)
+from crashmart.plans.ingest_sql import TEXT_RECORDS, VALIDATE_CSV_FILES, any_time, us_time
+from crashmart.plans.profiling_sql import density_of, described, first_rows, histogram_of, ranked_values
+from crashmart.plans.star_upkeep_sql import matched_keys
+from crashmart.schema import (
+    CAUSE,
+    CIRCUMSTANCE_COLUMNS,
+    CONDITIONS,
+    INJURY,
+    NUMERIC_COLUMNS,
+    OPTIONAL_COLUMNS,
+    REPORT_COLUMNS,
+    REPORT_SCHEMA,
+    TEXT_COLUMNS,
+    TIME,
+    TRAFFIC,
+)
+from crashmart.sources.csv_files import MISSING_TOKENS
+
+_BOUNDS = with_bounds("typed_accidents")
+
+LAYER_SCAN = LOAD_IF_EMPTY = "SELECT * FROM raw_accidents"
+JDBC_SCAN = f"SELECT {listed(REPORT_COLUMNS)} FROM crash_deliveries"
+OVERWRITE_SINK = REQUIRE_ROWS = "SELECT * FROM crash_deliveries"
+APPEND_SINK = f"SELECT * EXCLUDE id FROM typed_accidents UNION ALL {JDBC_SCAN}"
+TYPED_INSERT = "SELECT * FROM typed_accidents"
+
+PROJECT_COLUMNS = f"SELECT {listed(TRAFFIC.key_columns)} FROM raw_accidents"
+DROP_COLUMNS = "SELECT * EXCLUDE (crash_date, damage) FROM typed_accidents"
+SELECT_BY_TYPE = f"SELECT {listed(NUMERIC_COLUMNS)} FROM typed_accidents"
+DERIVE_IF_PRESENT = f"""
+    SELECT * REPLACE (lower({trimmed("road_condition")}) AS road_condition,
+                      lower({trimmed("light_condition")}) AS light_condition,
+                      {whole("age_of_driver")} AS age_of_driver)
+    FROM {tidy_weather("crash_deliveries")}
+"""
+_WITHOUT_TOKENS = listed(
+    f"if({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}"
+    for name in ("batch_id", *TEXT_COLUMNS, *OPTIONAL_COLUMNS)
+)
+MISSING_TO_NULL = f"SELECT * REPLACE ({_WITHOUT_TOKENS}) FROM crash_deliveries"
+
+PARSE_TIMESTAMP = f"""
+    SELECT file_name, line_no, {us_time("crash_date")} AS crash_date FROM ({TEXT_RECORDS})
+    WHERE file_name NOT IN (SELECT file_name FROM ({VALIDATE_CSV_FILES}))
+"""
+PARSE_TIMESTAMP_LENIENT = f"""
+    SELECT file_name, line_no, crash_date, {any_time("crash_date")} AS crash_time
+    FROM ({TEXT_RECORDS}) WHERE malformed_line IS NULL
+"""
+EXTRACT_YEAR = "SELECT id, year(crash_date) AS crash_year FROM typed_accidents"
+EXTRACT_DAY = "SELECT id, day(crash_date) AS crash_day_of_month FROM typed_accidents"
+NORMALIZE_LOWER = f"SELECT id, lower({trimmed('weather_condition')}) AS weather FROM typed_accidents"
+NORMALIZE_UPPER = f"SELECT id, {standard('damage')} AS damage FROM typed_accidents"
+TO_INTEGER_LENIENT = f"SELECT age_of_driver, {whole('age_of_driver')} AS age FROM crash_deliveries"
+TO_INTEGER = f"SELECT id, damage_min::BIGINT AS damage_min, damage_max::BIGINT AS damage_max FROM {_BOUNDS}"
+CLASSIFY_CONTAINS = f"""
+    SELECT *, CASE WHEN contains(damage, 'OVER') THEN 'over'
+                   WHEN contains(damage, '$') AND contains(damage, '-') THEN 'range'
+                   WHEN damage IS NOT NULL THEN 'other' END AS looks
+    FROM ({NORMALIZE_UPPER})
+"""
+SPLIT_PICK = f"""
+    SELECT *, string_split(damage, ' - ')[1] AS first_piece, string_split(damage, ' - ')[2] AS second_piece
+    FROM ({NORMALIZE_UPPER})
+"""
+PARSE_CURRENCY = f"""
+    SELECT id, try_cast({amount("first_piece")} AS BIGINT) AS first_amount,
+           try_cast({amount("second_piece")} AS BIGINT) AS second_amount
+    FROM ({SPLIT_PICK})
+"""
+SPLIT_MONEY_RANGE = f"SELECT id, damage, damage_min, damage_max FROM {_BOUNDS}"
+IMPUTE_MODE = f"SELECT id, coalesce(damage_min, {mode_of('damage_min', _BOUNDS)}) AS damage_min FROM {_BOUNDS}"
+IMPUTE_MEDIAN = f"SELECT id, coalesce(damage_max, median(damage_max) OVER ()) AS damage_max FROM {_BOUNDS}"
+
+DROP_DUPLICATES = "SELECT DISTINCT * FROM raw_accidents"
+DISTINCT_MEMBERS = f"SELECT DISTINCT * FROM ({PROJECT_COLUMNS})"
+SURROGATE_KEYS = """
+    SELECT row_number() OVER (ORDER BY prim_contributory_cause NULLS FIRST)
+           + (SELECT coalesce(max(id_causa), 0) FROM prior_dim_causa) AS id_causa, prim_contributory_cause
+    FROM (SELECT prim_contributory_cause FROM raw_accidents
+          EXCEPT SELECT prim_contributory_cause FROM prior_dim_causa)
+"""
+LOOKUP_JOIN = matched_keys([CAUSE, INJURY])
+COMPOSITE_LOOKUP_JOIN = matched_keys([TRAFFIC, CONDITIONS, TIME])
+
+ROW_COUNT = "SELECT count(*) AS row_count FROM raw_accidents"
+CELL_COUNT = f"SELECT *, 24::BIGINT AS column_count, row_count * 24 AS cell_count FROM ({ROW_COUNT})"
+DUPLICATE_COUNT = """
+    SELECT (SELECT count(*) FROM typed_accidents) - count(*) AS duplicate_rows
+    FROM (SELECT DISTINCT * EXCLUDE id FROM typed_accidents)
+"""
+SCHEMA_PROFILE = union(
+    f"""SELECT '{c.name}' AS column_name, {ordinal}::BIGINT AS ordinal, '{c.dataType.simpleString()}' AS data_type,
+               count({c.name}) AS non_null, count(*) - count({c.name}) AS null_rows FROM raw_accidents"""
+    for ordinal, c in enumerate(REPORT_SCHEMA, start=1)
+)
+NULL_COUNTS = f"SELECT column_name, null_rows FROM ({SCHEMA_PROFILE})"
+TIME_RANGE = "SELECT min(crash_date) AS earliest, max(crash_date) AS latest FROM raw_accidents"
+PREVIEW = first_rows(5)
+DESCRIBE = described("raw_accidents", NUMERIC_COLUMNS)
+DISTINCT_COUNTS = union(
+    f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values FROM raw_accidents"
+    for name in REPORT_COLUMNS[1:]
+)
+FREQUENCY_ORDER = ranked_values(CIRCUMSTANCE_COLUMNS)
+COLUMN_MODE = union(
+    f"SELECT '{name}' AS column_name, {name}::VARCHAR AS mode FROM {mode_of(name, 'raw_accidents')}"
+    for name in REPORT_COLUMNS[1:]
+)
+COLUMN_MEDIAN = f"""
+    SELECT column_name, median(value::DOUBLE) AS median
+    FROM {cells("raw_accidents", NUMERIC_COLUMNS)} WHERE value IS NOT NULL GROUP BY 1
+"""
+HISTOGRAM = histogram_of(cells("raw_accidents", NUMERIC_COLUMNS))
+DENSITY_CURVE = density_of(cells("raw_accidents", NUMERIC_COLUMNS))
