@@ -1 +1 @@
-"""Scalar functions. Each takes a column name and returns a native Spark ``Column``."""
+"""Scalar functions. Each takes a column or its name and returns a native Spark ``Column``."""

@@ -10,15 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import literal, quoted
-from crashmart.functions.text import trim_sql
+from crashmart.functions.names import ColumnOrName, as_column
+from crashmart.functions.text import trim
 
-MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # The first millisecond of the year 1 and the last of the year 9999.
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+_YEAR = r"(?!0000)\d{4}"
 
 
 @dataclass(frozen=True)
@@ -28,68 +29,76 @@ class TimeFormat:
     pattern: str
     shape: str = ".*"
 
-    def parse_sql(self, text: str) -> str:
-        fits = f"{text} RLIKE {literal(rf'\A(?:{self.shape})\z')}"
-        instant = f"try_to_timestamp(concat({text}, ' Z'), {literal(self.pattern + ' X')})"
-        return f"CASE WHEN {fits} THEN timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH}) END"
+    def parse(self, text: ColumnOrName) -> Column:
+        """The clock time that the text states in this format, or null if it states none."""
+        text = as_column(text)
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{self.pattern} X"))
+        return F.when(text.rlike(rf"\A(?:{self.shape})\z"), _after_epoch(F.unix_micros(in_utc)))
 
 
-US_CLOCK = TimeFormat("M/d/yyyy h:mm:ss a", r"\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AaPp][Mm]")
-ISO_DATE = TimeFormat("yyyy-MM-dd", r"\d{4}-\d\d-\d\d")
-ISO_SPACED = TimeFormat("yyyy-MM-dd HH:mm:ss", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
-ISO_JOINED = TimeFormat("yyyy-MM-dd'T'HH:mm:ss", r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d")
-COMMON_FORMATS = (US_CLOCK, ISO_DATE, ISO_SPACED, ISO_JOINED)
+US_CLOCK = TimeFormat("M/d/yyyy h:mm:ss a", rf"\d\d?/\d\d?/{_YEAR} \d\d?:\d\d:\d\d [AaPp][Mm]")
+ISO_DATE = TimeFormat("yyyy-MM-dd", rf"{_YEAR}-\d\d-\d\d")
+ISO_CLOCK = TimeFormat("yyyy-MM-dd[ ]['T']HH:mm:ss", rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d")
+COMMON_FORMATS = (US_CLOCK, ISO_DATE, ISO_CLOCK)
 
 
-def parse_timestamp(column: str, time_format: TimeFormat = US_CLOCK) -> Column:
+def parse_timestamp(text: ColumnOrName, time_format: TimeFormat = US_CLOCK) -> Column:
     """Text in exactly one format as a clock time. Null stays null; any other text fails the job."""
-    text = quoted(column)
-    failure = f"raise_error(concat({literal(f'Not a time in {column}: ')}, {text}))"
-    return F.expr(f"CASE WHEN {text} IS NOT NULL THEN coalesce({time_format.parse_sql(text)}, {failure}) END")
+    text = as_column(text)
+    failure = F.raise_error(F.concat(F.lit(f"Not a time in the form {time_format.pattern}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(time_format.parse(text), failure))
 
 
-def parse_timestamp_lenient(column: str, formats: Sequence[TimeFormat] = COMMON_FORMATS) -> Column:
+def parse_timestamp_lenient(text: ColumnOrName, formats: Sequence[TimeFormat] = COMMON_FORMATS) -> Column:
     """Trimmed text in the first format that fits. Unreadable and impossible dates give null."""
-    text = trim_sql(quoted(column))
-    return F.expr(f"coalesce({', '.join(time_format.parse_sql(text) for time_format in formats)})")
+    trimmed = trim(text)
+    return F.coalesce(*(time_format.parse(trimmed) for time_format in formats))
 
 
-def year_of(column: str) -> Column:
+def year_of(time: ColumnOrName) -> Column:
     """The calendar year as a bigint."""
-    return F.expr(f"CAST(year({quoted(column)}) AS BIGINT)")
+    return F.year(as_column(time)).cast("bigint")
 
 
-def day_of_month(column: str) -> Column:
+def day_of_month(time: ColumnOrName) -> Column:
     """The day of the month as a bigint."""
-    return F.expr(f"CAST(dayofmonth({quoted(column)}) AS BIGINT)")
+    return F.dayofmonth(as_column(time)).cast("bigint")
 
 
-def hour_start(column: str) -> Column:
+def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
-    time = quoted(column)
-    return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS TIMESTAMP_NTZ))")
+    time = as_column(time)
+    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
-def _micros_between_sql(start: str, end: str) -> str:
-    return f"CAST(CAST({end} - {start} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds on the clock from ``start`` to ``end``, negative if ``end`` is earlier."""
+    return (_seconds_between(start, end) * MICROS_PER_SECOND).cast("bigint")
 
 
-def micros_between(start: str, end: str) -> Column:
-    """Microseconds on the clock from one column to another, negative if ``end`` is earlier."""
-    return F.expr(_micros_between_sql(quoted(start), quoted(end)))
-
-
-def epoch_micros(column: str) -> Column:
+def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    return F.expr(_micros_between_sql(_EPOCH, quoted(column)))
+    return micros_between(_epoch(), time)
 
 
-def epoch_millis(column: str) -> Column:
+def epoch_millis(time: ColumnOrName) -> Column:
     """Milliseconds since 1970-01-01 00:00, rounded down."""
-    return F.expr(f"CAST(floor(CAST({quoted(column)} - {_EPOCH} AS DECIMAL(20, 6)) * 1000) AS BIGINT)")
+    return F.floor(_seconds_between(_epoch(), time) * 1000).cast("bigint")
+
+
+def from_epoch_millis(millis: ColumnOrName) -> Column:
+    """The clock time that many milliseconds after 1970-01-01 00:00; null outside the years 1 to 9999."""
+    millis = as_column(millis)
+    return F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), _after_epoch((millis * 1000).cast("bigint")))
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _after_epoch(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
-def from_epoch_millis_sql(millis: str) -> str:
-    """SQL for the clock time ``millis`` after 1970-01-01 00:00; null outside the years 1 to 9999."""
-    return f"""CASE WHEN {millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI}
-        THEN timestampadd(MICROSECOND, CAST({millis} * 1000 AS BIGINT), {_EPOCH}) END"""
+def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (as_column(end) - as_column(start)).cast("decimal(20, 6)")

@@ -14,55 +14,53 @@ The first rule that fits a label decides its bounds:
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashmart.functions.numbers import INTEGER_PATTERN
-from crashmart.functions.sql import quoted
-from crashmart.functions.text import trim_sql
+from crashmart.functions.names import ColumnOrName, as_column
 
 # The lower bound of every open-ended label, whatever amount the label itself gives.
-OPEN_ENDED_MINIMUM = 1500
+OPEN_ENDED_MINIMUM = 1500.0
 
 # An integer with dollar signs and commas anywhere in it and white space around it.
 _AMOUNT = r"[\s$,]*+([+-]?[$,]*+[0-9][0-9$,]*+)[\s$,]*"
+_SINGLE_AMOUNT = rf"(?U)\A{_AMOUNT}\z"
 _RANGE = rf"(?U)\A{_AMOUNT} - {_AMOUNT}(?:\z| - \s*\S)"
 
 
-def _without_symbols_sql(text: str) -> str:
-    return f"replace(replace({text}, '$', ''), ',', '')"
-
-
-def parse_currency(column: str) -> Column:
+def parse_currency(text: ColumnOrName) -> Column:
     """A whole amount such as ``$1,500`` as a bigint; anything else gives null."""
-    digits = trim_sql(_without_symbols_sql(quoted(column)))
-    return F.expr(f"CASE WHEN {digits} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({digits} AS BIGINT) END")
+    return _digits(F.regexp_extract(as_column(text), _SINGLE_AMOUNT, 1)).try_cast("bigint")
 
 
-def money_rule(column: str, strict: bool = False) -> Column:
+def money_rule(label: ColumnOrName, strict: bool = False) -> Column:
     """The name of the rule that applies to a label. With ``strict``, a malformed range fails the job."""
-    label = quoted(column)
-    malformed = f"raise_error(concat('Malformed money range: ', {label}))" if strict else "'malformed'"
-    return F.expr(f"""CASE
-        WHEN {label} IS NULL THEN 'missing'
-        WHEN {_is_open_ended_sql(label)} THEN 'over'
-        WHEN NOT (contains({label}, '$') AND contains({label}, '-')) THEN 'other'
-        WHEN {label} RLIKE r'{_RANGE}' THEN 'range'
-        ELSE {malformed}
-    END""")
-
-
-def money_bounds(column: str, strict: bool = False) -> tuple[Column, Column]:
+    label = as_column(label)
+    failure = F.raise_error(F.concat(F.lit("Malformed money range: "), label))
+    return (
+        F.when(label.isNull(), "missing")
+        .when(_is_open_ended(label), "over")
+        .when(~(label.contains("$") & label.contains("-")), "other")
+        .when(label.rlike(_RANGE), "range")
+        .otherwise(failure if strict else "malformed")
+    )
+
+
+def money_bounds(label: ColumnOrName, strict: bool = False) -> tuple[Column, Column]:
     """A label's lower and upper bound as doubles. With ``strict``, a malformed range fails the job."""
-    label = quoted(column)
+    label = as_column(label)
+    is_open_ended = _is_open_ended(label)
+    may_be_range = label.contains("$") & label.contains(" - ")
+    if strict:
+        may_be_range = money_rule(label, strict=True) == "range"
+
+    def bound(piece: int, if_open_ended: float | None) -> Column:
+        amount = _digits(F.regexp_extract(label, _RANGE, piece)).try_cast("double")
+        return F.when(is_open_ended, if_open_ended).when(may_be_range, amount)
+
+    return bound(1, OPEN_ENDED_MINIMUM), bound(2, None)
 
-    def bound(piece: int, if_open_ended: str) -> Column:
-        digits = _without_symbols_sql(f"regexp_extract({label}, r'{_RANGE}', {piece})")
-        value = F.expr(f"""CASE
-            WHEN {_is_open_ended_sql(label)} THEN {if_open_ended}
-            WHEN contains({label}, '$') AND contains({label}, ' - ') THEN try_cast({digits} AS DOUBLE)
-        END""")
-        return F.when(money_rule(column, strict=True) != "malformed", value) if strict else value
 
-    return bound(1, f"{OPEN_ENDED_MINIMUM}D"), bound(2, "NULL")
+def _is_open_ended(label: Column) -> Column:
+    return F.upper(label).contains("OVER")
 
 
-def _is_open_ended_sql(label: str) -> str:
-    return f"contains(upper({label}), 'OVER')"
+def _digits(amount: Column) -> Column:
+    return F.replace(F.replace(amount, F.lit("$")), F.lit(","))

@@ -3,46 +3,42 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import literal, quoted
+from crashmart.functions.names import ColumnOrName, as_column
 from crashmart.functions.text import WHITE_SPACE
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-_PLAIN_WHOLE = r"\A[+-]?[0-9]{1,18}(?:\.0*)?\z"
+# How nearly all counts are written. These skip the general test.
+_PLAIN_WHOLE = r"\A[+-]?[0-9]+(?:\.0*)?\z"
 
 
-def whole_number_sql(text: str) -> str:
-    """SQL that reads the text expression ``text`` like :func:`to_integer_lenient`.
-
-    A number is whole if its exponent and trailing zeros make up for all its decimal places. Counting
-    digits keeps that test exact where a double or a fixed-size decimal would lose a tiny fraction.
-    """
-    number = f"btrim({text}, {literal(WHITE_SPACE)})"
-    digits = rf"replace(regexp_extract({text}, r'[0-9.]+', 0), '.', '')"
-    places = rf"length(regexp_extract({text}, r'\.([0-9]*)', 1))"
-    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE]([+-]?[0-9]+)', 1) AS DOUBLE), 0)"
-    significant = f"length(trim(TRAILING '0' FROM {digits}))"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN CAST(substring_index({text}, '.', 1) AS BIGINT)
-        WHEN {number} RLIKE r'{DECIMAL_PATTERN}' THEN CASE
-            WHEN {significant} = 0 THEN 0L
-            WHEN {exponent} + length({digits}) - {significant} >= {places}
-                THEN try_cast(try_cast({number} AS DECIMAL(38, 0)) AS BIGINT)
-        END
-    END"""
-
-
-def to_integer_lenient(column: str) -> Column:
+def to_integer_lenient(value: ColumnOrName) -> Column:
     """Decimal text with a whole value (``25``, `` 25.0``, ``4e1``) as a bigint.
 
     Fractions, words and numbers beyond 64 bits give null. A numeric column is read by its text form.
     """
-    return F.expr(whole_number_sql(f"CAST({quoted(column)} AS STRING)"))
+    text = as_column(value).cast("string")
+    number = F.btrim(text, F.lit(WHITE_SPACE))
+    plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return plain.when(number.rlike(DECIMAL_PATTERN), _whole_value(number))
+
 
+def to_integer(value: ColumnOrName) -> Column:
+    """Like :func:`to_integer_lenient`, but a value that is neither missing nor whole fails the job."""
+    text = as_column(value).cast("string")
+    failure = F.raise_error(F.concat(F.lit("Not a whole number: "), text))
+    return F.when(text != "NaN", F.coalesce(to_integer_lenient(text), failure))
 
-def to_integer(column: str) -> Column:
-    """Like :func:`to_integer_lenient`, but a value that is present and not whole fails the job."""
-    text = f"CAST({quoted(column)} AS STRING)"
-    failure = f"raise_error(concat({literal(f'Not a whole number in {column}: ')}, {text}))"
-    return F.expr(f"CASE WHEN {text} != 'NaN' THEN coalesce({whole_number_sql(text)}, {failure}) END")
+
+def _whole_value(number: Column) -> Column:
+    """The value of decimal text, if its exponent and trailing zeros make up for all its decimal places.
+
+    Counting digits keeps that test exact where a double or a fixed-size decimal would lose a tiny fraction.
+    """
+    places = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    zeros = F.length(F.regexp_extract(F.translate(number, ".", ""), r"[1-9](0*+)(?:[eE]|\z)", 1))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.+)", 1).try_cast("double"), F.lit(0))
+    is_zero = number.rlike(r"\A[+-]?[0.]++(?:[eE]|\z)")
+    exact = number.try_cast("decimal(38, 0)").try_cast("bigint")
+    return F.when(is_zero, 0).when(exponent + zeros >= places, exact)

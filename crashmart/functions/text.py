@@ -1,11 +1,14 @@
 """Tidying and taking apart labels."""
 
-from collections.abc import Sequence
+import operator
+import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import literal, quoted
+from crashmart.functions.names import ColumnOrName, as_column
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -14,40 +17,44 @@ WHITE_SPACE = (
 )
 
 
-def trim_sql(text: str) -> str:
-    """SQL that removes Unicode white space from both ends of the expression ``text``.
+def trim(text: ColumnOrName) -> Column:
+    """The text without Unicode white space at either end. Spark's own ``trim`` removes only spaces.
 
     Trimming by a character list is slow, so text that starts and ends with a visible ASCII byte skips it.
     """
-    last_byte = f"substring(binary({text}), -1)"
-    tidy = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
-    return f"IF({tidy}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    text = as_column(text)
+    is_tidy = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def normalize_lower(column: str) -> Column:
-    """The text without surrounding white space, in lower case."""
-    return F.expr(f"lower({trim_sql(quoted(column))})")
+def normalize_lower(text: ColumnOrName) -> Column:
+    """The trimmed text in lower case."""
+    return F.lower(trim(text))
 
 
-def normalize_upper(column: str) -> Column:
-    """The text without surrounding white space, in upper case."""
-    return F.expr(f"upper({trim_sql(quoted(column))})")
+def normalize_upper(text: ColumnOrName) -> Column:
+    """The trimmed text in upper case."""
+    return F.upper(trim(text))
 
 
-def classify_contains(column: str, rules: Sequence[tuple[str, Sequence[str]]], default: str) -> Column:
-    """The label of the first ``(label, fragments)`` rule whose fragments all occur in the text.
+def null_if_token(text: ColumnOrName, tokens: Collection[str]) -> Column:
+    """Null where the text equals one of ``tokens`` exactly, and the text elsewhere."""
+    text = as_column(text)
+    return F.when(~text.isin(*tokens), text)
+
+
+def classify_contains(text: ColumnOrName, rules: Mapping[str, Sequence[str]], default: str) -> Column:
+    """The first label in ``rules`` whose fragments all occur in the text.
 
     Text that meets no rule gets ``default``; null stays null.
     """
-    text = quoted(column)
-    branches = []
-    for label, fragments in rules:
-        has_all = " AND ".join(f"contains({text}, {literal(fragment)})" for fragment in fragments)
-        branches.append(f"WHEN {has_all} THEN {literal(label)}")
-    return F.expr(f"CASE {' '.join(branches)} WHEN {text} IS NOT NULL THEN {literal(default)} END")
+    text = as_column(text)
+    classes = F.when(text.isNull(), None)
+    for label, fragments in rules.items():
+        classes = classes.when(reduce(operator.and_, map(text.contains, fragments)), label)
+    return classes.otherwise(default)
 
 
-def split_pick(column: str, separator: str, index: int) -> Column:
+def split_pick(text: ColumnOrName, separator: str, index: int) -> Column:
     """The piece at ``index`` (from 0) between literal separators, or null if there are too few."""
-    pattern = "".join(f"\\x{{{ord(character):x}}}" for character in separator)
-    return F.get(F.split(quoted(column), pattern), index)
+    return F.get(F.split(as_column(text), re.escape(separator)), index)

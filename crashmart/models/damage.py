@@ -26,16 +26,15 @@ def fit_damage_model(examples: DataFrame) -> PipelineModel | None:
     Costs are skewed to the right, so the mean of their logarithm gives back roughly their median, which
     is the estimate with the least absolute error.
     """
-    patterns = checkpoint(
-        examples.groupBy(*FEATURES).agg(
-            F.expr("avg(log1p(greatest(damage_max, 0))) AS label"), F.expr("count(*) AS weight")
-        )
-    )
-    vocabulary = Vocabulary.learn(patterns, FEATURES, "weight", linear.FEATURE_SHARE)
+    vocabulary = Vocabulary.learn(examples, FEATURES, linear.FEATURE_SHARE)
     if not vocabulary.total:
         return None
-    estimator = LinearRegression(weightCol="weight", regParam=_PRIOR_ROWS / vocabulary.total, standardization=False)
-    return linear.fit(estimator, patterns, vocabulary)
+    patterns = linear.by_pattern(examples, vocabulary).agg(
+        F.expr("avg(log1p(greatest(damage_max, 0))) AS label"), F.expr("count(*) AS weight")
+    )
+    penalty = _PRIOR_ROWS / vocabulary.total
+    estimator = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
+    return linear.fit(estimator, checkpoint(patterns), vocabulary)
 
 
 def impute_damage_learned(
@@ -43,12 +42,12 @@ def impute_damage_learned(
 ) -> DataFrame:
     """Each typed report's stated upper bound, a saved model's estimate of it, and the first of the two."""
     output = output or new_folder(spark, "damage")
-    reports = linear.as_labels(with_damage_bounds(read_input(spark, data_dir, "typed_accidents")), FEATURES)
-    model = fit_damage_model(reports.where(linear.dated_before(training_ends)).dropna(subset="damage_max"))
+    reports = with_damage_bounds(read_input(spark, data_dir, "typed_accidents"))
+    model = fit_damage_model(reports.where(linear.dated_before(training_ends) & F.isnotnull("damage_max")))
     if model is None:
         scored = reports.withColumn("predicted_max", F.lit(None).cast("double"))
     else:
-        model = linear.save_and_load(model, f"{output}/damage_model")
-        scored = model.transform(linear.with_items(reports, FEATURES))
+        scored = linear.score(linear.save_and_load(model, f"{output}/damage_model"), reports, FEATURES)
         scored = scored.withColumn("predicted_max", F.expr("greatest(expm1(prediction), 0)"))
-    return scored.selectExpr("id", "damage_max", "predicted_max", "coalesce(damage_max, predicted_max) AS filled_max")
+    filled = F.coalesce("damage_max", "predicted_max")
+    return scored.select("id", "damage_max", "predicted_max", filled.alias("filled_max"))

@@ -3,65 +3,74 @@
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
+from crashmart.operators.columns import sum_or_zero
 from crashmart.operators.vocabulary import least_count
 from crashmart.sources.tables import read_input
 from crashmart.sources.workspace import checkpoint
 
 # With less history than this, a trend cannot be told from the seasons.
 _DAYS_FOR_A_TREND = 2 * 365
-# Each factor of the model, and the number of crashes' worth of evidence that pulls it towards 1.
-_FACTORS = {"cause": 0, "dayofweek(crash_day)": 20, "month(crash_day)": 20, "cause, month(crash_day)": 100}
+# The columns of each factor of the model, and the crashes' worth of evidence that pulls it towards 1.
+_FACTORS = {("cause",): 0, ("weekday",): 20, ("month",): 20, ("cause", "month"): 100}
 
 
 def forecast_causes(reports: DataFrame, first_day: date, days: int, share: Fraction) -> DataFrame:
-    """The ``actual`` count and the ``forecast`` for ``days`` days from ``first_day``, from earlier reports only.
+    """The ``actual`` count and the ``forecast`` for ``days`` days from ``first_day``, from earlier reports.
 
     Covers the causes with at least ``share`` of the history, so the model's table has at most
     ``1 / share`` rows per calendar day. A forecast is a linear trend of all crashes times factors for the
     cause, the weekday, the month, and the cause's own season.
     """
-    start, end = f"DATE'{first_day}'", f"DATE'{first_day + timedelta(days=days - 1)}'"
+    cause, crash_day = normalize_upper("prim_contributory_cause"), F.to_date("crash_date")
     daily = checkpoint(
-        reports.dropna(subset=["crash_date", "prim_contributory_cause"])
-        .groupBy(normalize_upper("prim_contributory_cause").alias("cause"), F.expr("date(crash_date) AS crash_day"))
-        .agg(F.expr("count(*) AS actual"))
+        reports.where("crash_date IS NOT NULL AND prim_contributory_cause IS NOT NULL")
+        .groupBy(cause.alias("cause"), crash_day.alias("crash_day"))
+        .agg(F.count("*").alias("actual"))
     )
-    history = daily.where(f"crash_day < {start}")
-    total, earliest = history.agg(F.sum("actual"), F.min("crash_day")).first()
-    series = (
-        history.groupBy("cause")
-        .agg(F.expr("sum(actual) AS crashes"))
-        .where(f"crashes >= {least_count(total or 0, share)}")
-        .selectExpr("cause", f"explode(sequence(DATE'{earliest or first_day}', {end})) AS crash_day")
+    is_history = F.col("crash_day") < first_day
+    total, earliest = daily.where(is_history).agg(sum_or_zero("actual"), F.min("crash_day")).first()
+    earliest = earliest or first_day
+    calendar = F.sequence(F.lit(earliest), F.lit(first_day + timedelta(days=days - 1)))
+    series = checkpoint(
+        daily.where(is_history)
+        .groupBy("cause")
+        .agg(F.sum("actual").alias("crashes"))
+        .where(F.col("crashes") >= least_count(total, share))
+        .select("cause", F.explode(calendar).alias("crash_day"))
         .join(daily, ["cause", "crash_day"], "left")
         .fillna(0, ["actual"])
-        .withColumn("known", F.expr(f"IF(crash_day < {start}, actual, NULL)"))
+        .withColumn("known", F.when(is_history, F.col("actual")))
     )
-    series = checkpoint(series)
-    has_trend = earliest is not None and (first_day - earliest).days >= _DAYS_FOR_A_TREND
-    fitted = series.withColumn("forecast", F.expr(_trend_sql(series) if has_trend else "1D"))
-    for factor, evidence in _FACTORS.items():
-        observed = f"sum(known) OVER (PARTITION BY {factor})"
-        expected = f"sum(IF(known IS NULL, 0, forecast)) OVER (PARTITION BY {factor})"
-        correction = f"coalesce(try_divide({observed} + {evidence}, {expected} + {evidence}), 1)"
-        fitted = fitted.withColumn("forecast", F.expr(f"forecast * {correction}"))
-    return fitted.where("known IS NULL").drop("known")
-
-
-def _trend_sql(series: DataFrame) -> str:
-    """The least-squares line through the history, kept above a tenth of its mean."""
-    slope, intercept, mean = series.selectExpr(
-        "regr_slope(known, unix_date(crash_day))", "regr_intercept(known, unix_date(crash_day))", "avg(known)"
-    ).first()
-    return f"greatest({intercept}D + {slope}D * unix_date(crash_day), {mean / 10}D)"
+    has_trend = (first_day - earliest).days >= _DAYS_FOR_A_TREND
+    start = _trend(series) if has_trend else F.lit(1.0)
+    fitted = series.withColumns({"weekday": F.dayofweek("crash_day"), "month": F.month("crash_day"), "forecast": start})
+    for columns, evidence in _FACTORS.items():
+        fitted = fitted.withColumn("forecast", F.col("forecast") * _correction(columns, evidence))
+    return fitted.where("known IS NULL").select("cause", "crash_day", "actual", "forecast")
 
 
 def daily_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 1), days: int = 31
 ) -> DataFrame:
-    """A month of daily forecasts for each cause with at least 1% of the earlier crashes, beside what happened."""
+    """A month of daily forecasts for each cause with at least 1% of the earlier crashes, beside the truth."""
     return forecast_causes(read_input(spark, data_dir, "raw_accidents"), first_day, days, Fraction(1, 100))
+
+
+def _trend(series: DataFrame) -> Column:
+    """The least-squares line through the history, kept above a tenth of its mean."""
+    day_no = F.unix_date("crash_day")
+    line = series.agg(F.regr_slope("known", day_no), F.regr_intercept("known", day_no), F.avg("known"))
+    slope, intercept, mean = (value or 0.0 for value in line.first())
+    return F.greatest(intercept + slope * day_no, F.lit(mean / 10))
+
+
+def _correction(columns: tuple[str, ...], evidence: int) -> Column:
+    """The ratio of observed to so far expected crashes among the history's days that share these columns."""
+    alike = Window.partitionBy(*columns)
+    observed = F.sum("known").over(alike)
+    expected = F.sum(F.when(F.isnotnull("known"), F.col("forecast"))).over(alike)
+    return F.coalesce(F.try_divide(observed + evidence, expected + evidence), F.lit(1))

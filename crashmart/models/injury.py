@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
 from crashmart.models import linear
-from crashmart.operators.columns import small_table, union_all
+from crashmart.operators.columns import small_table, sum_or_zero, union_all
 from crashmart.operators.joins import lookup
-from crashmart.operators.ordering import ranked
+from crashmart.operators.sizing import Measured, materialize
 from crashmart.operators.vocabulary import Vocabulary
-from crashmart.plans.measures import INJURED, injury_patterns
+from crashmart.plans.measures import injury_counts, is_injury_crash
 from crashmart.schema import CALENDAR_COLUMNS, CIRCUMSTANCE_COLUMNS
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import checkpoint, new_folder
@@ -26,28 +26,28 @@ FEATURES = (*CIRCUMSTANCE_COLUMNS, "num_units", *CALENDAR_COLUMNS)
 
 # The inverse variance of the normal prior on every coefficient. Its pull fades as the data grow.
 _PRIOR_PRECISION = 5.0
-# Grades beyond this many share the last class, and split its probability by their training counts.
-_MOST_CLASSES = 16
+# Grades beyond this many share one more class, and split its probability by their training counts.
+_OWN_CLASSES = 15
 
 
 def fit_classifier(examples: DataFrame, classes: int) -> PipelineModel:
-    """A logistic model of ``label`` (0 to ``classes - 1``) from the labelled :data:`FEATURES`.
+    """A logistic model of ``label`` (0 to ``classes - 1``) from the :data:`FEATURES`.
 
     Each class gets half a row without features, so the model is defined even if one never occurs.
     """
-    patterns = checkpoint(examples.groupBy(*FEATURES, "label").agg(F.expr("count(*) AS weight")))
-    vocabulary = Vocabulary.learn(patterns, FEATURES, "weight", linear.FEATURE_SHARE)
-    prior = patterns.sparkSession.range(0, max(classes, 2), numPartitions=1)
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_PRECISION / (vocabulary.total + 1), standardization=False, tol=1e-4
-    )
-    return linear.fit(estimator, union_all([patterns, prior.selectExpr("id AS label", "0.5D AS weight")]), vocabulary)
+    vocabulary = Vocabulary.learn(examples, FEATURES, linear.FEATURE_SHARE)
+    half_rows = ((label, 0.5) for label in range(max(classes, 2)))
+    prior = small_table(examples.sparkSession, half_rows, "label INT, weight DOUBLE")
+    weighted = union_all([examples.withColumn("weight", F.lit(1.0)), prior])
+    penalty = _PRIOR_PRECISION / (vocabulary.total + 1)
+    estimator = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+    return _fit_weighted(estimator, weighted, vocabulary)
 
 
-def with_chances(model: PipelineModel, labelled: DataFrame) -> DataFrame:
+def with_chances(model: PipelineModel, reports: DataFrame) -> DataFrame:
     """Add ``chances``, the array of class probabilities."""
-    scored = model.transform(linear.with_items(labelled, FEATURES))
-    return scored.select(*labelled.columns, vector_to_array("probability").alias("chances"))
+    scored = linear.score(model, reports, FEATURES)
+    return scored.select(*reports.columns, vector_to_array("probability").alias("chances"))
 
 
 def injury_classifier(
@@ -55,12 +55,33 @@ def injury_classifier(
 ) -> DataFrame:
     """Learn the chance of injury from earlier crashes, save the model, and score the later ones with it."""
     output = output or new_folder(spark, "injury")
-    reports = linear.as_labels(read_input(spark, data_dir, "typed_accidents"), FEATURES)
+    reports = read_input(spark, data_dir, "typed_accidents").withColumn("injured", is_injury_crash())
     is_earlier = linear.dated_before(training_ends)
-    examples = reports.where(is_earlier).withColumn("label", F.expr(f"int({INJURED})")).dropna(subset="label")
+    examples = reports.where(is_earlier & F.isnotnull("injured")).withColumn("label", F.expr("int(injured)"))
     model = linear.save_and_load(fit_classifier(examples, classes=2), f"{output}/injury_model")
-    scored = with_chances(model, reports.where(f"NOT {is_earlier}"))
-    return scored.selectExpr("id", f"{INJURED} AS injured", "chances[1] AS probability")
+    scored = with_chances(model, reports.where(~is_earlier))
+    return scored.selectExpr("id", "injured", "chances[1] AS probability")
+
+
+def injury_model_calibration(
+    spark: SparkSession, data_dir: str, output: str | None = None, bands: int = 10
+) -> DataFrame:
+    """Whether the injury model's chances hold on the later crashes, in equal bands of predicted chance.
+
+    A model can be trusted where a band's ``injured_share`` stays near its ``mean_probability``.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return (
+        injury_classifier(spark, data_dir, output)
+        .where("injured IS NOT NULL")
+        .groupBy((band / bands).alias("band_low"), ((band + 1) / bands).alias("band_high"))
+        .agg(
+            F.expr("count(*) AS crashes"),
+            F.expr("avg(probability) AS mean_probability"),
+            F.expr("avg(int(injured)) AS injured_share"),
+            F.expr("avg(pow(probability - int(injured), 2)) AS brier_score"),
+        )
+    )
 
 
 def severity_classifier(
@@ -71,53 +92,60 @@ def severity_classifier(
     Saves the model and ``grades``, which tells the class of each grade, and scores with both.
     """
     output = output or new_folder(spark, "severity")
-    reports = linear.as_labels(read_input(spark, data_dir, "typed_accidents"), FEATURES)
-    reports = reports.withColumn("grade", normalize_upper("most_severe_injury"))
+    typed = read_input(spark, data_dir, "typed_accidents")
+    reports = typed.withColumn("grade", normalize_upper("most_severe_injury"))
     is_earlier = linear.dated_before(training_ends)
-    graded = reports.where(is_earlier).dropna(subset="grade")
-    grades = store(_classes_of_grades(graded), f"{output}/grades")
-    grade_count = grades.count()
-    examples = lookup(graded, grades, ["grade"])
-    model = fit_classifier(examples, classes=min(grade_count, _MOST_CLASSES))
+    graded = reports.where(is_earlier & F.isnotnull("most_severe_injury"))
+    classes = _classes_of_grades(graded)
+    model = fit_classifier(lookup(graded, classes, ["grade"]), classes=min(classes.rows, _OWN_CLASSES + 1))
     model = linear.save_and_load(model, f"{output}/severity_model")
+    grades = store(classes.df, f"{output}/grades")
     return (
-        with_chances(model, reports.where(f"NOT {is_earlier}"))
-        .selectExpr("id", "grade AS actual", "posexplode(chances) AS (label, chance)")
-        .join(grades, "label")
+        with_chances(model, reports.where(~is_earlier))
+        .selectExpr("id", "grade AS actual", "posexplode_outer(chances) AS (label, chance)")
+        .join(F.broadcast(grades) if classes.is_small else grades, "label")
         .selectExpr("id", "grade", "grade = actual AS is_actual", "chance * share AS probability")
     )
 
 
-def _classes_of_grades(graded: DataFrame) -> DataFrame:
-    """Each ``grade`` with its class ``label`` and its ``share`` of that class."""
-    counts = ranked(graded.groupBy("grade").count(), (), [F.desc("count"), "grade"], "place")
-    counts = counts.withColumn("label", F.expr(f"int(least(place, {_MOST_CLASSES}) - 1)"))
-    classes = counts.groupBy("label").agg(F.expr("sum(count) AS class_count"))
-    return counts.join(F.broadcast(classes), "label").selectExpr("grade", "label", "count / class_count AS share")
-
-
 def adjusted_injury_odds(
     spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 200), penalty: float = 0.0005
 ) -> DataFrame:
     """The odds ratio of injury for each common circumstance, with all the others held equal.
 
     Every label with at least ``share`` of the crashes is a feature. The model minimises the mean log loss
-    plus ``penalty`` times the sum of squared coefficients.
+    plus ``penalty`` times the sum of squared coefficients. There are no rows if the outcome never varies.
     """
     schema = "column_name STRING, label STRING, crashes BIGINT, odds_ratio DOUBLE"
-    patterns = checkpoint(injury_patterns(read_input(spark, data_dir, "raw_accidents")))
-    vocabulary = Vocabulary.learn(patterns, CIRCUMSTANCE_COLUMNS, "crashes", share)
-    if patterns.agg(F.sum("injury_crashes")).first()[0] in (None, 0, vocabulary.total):
+    known = read_input(spark, data_dir, "raw_accidents").where("injuries_total IS NOT NULL")
+    overall = known.agg(*injury_counts()).first()
+    if overall.injury_crashes in (0, overall.crashes):
         return small_table(spark, [], schema)
 
-    outcomes = "stack(2, 1, injury_crashes, 0, crashes - injury_crashes) AS (label, weight)"
-    examples = patterns.selectExpr(*CIRCUMSTANCE_COLUMNS, outcomes).where("weight > 0")
+    vocabulary = Vocabulary.learn(known, CIRCUMSTANCE_COLUMNS, share)
+    examples = known.withColumns({"label": is_injury_crash().cast("int"), "weight": F.lit(1.0)})
     estimator = LogisticRegression(
         weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000
     )
-    coefficients = linear.fit(estimator, examples, vocabulary).stages[-1].coefficients.toArray()
+    coefficients = _fit_weighted(estimator, examples, vocabulary).stages[-1].coefficients.toArray()
     odds = [
         (column, label, vocabulary.labels[column][label], math.exp(coefficients[place]))
         for place, (column, label) in enumerate(vocabulary.features)
     ]
     return small_table(spark, odds, schema)
+
+
+def _fit_weighted(estimator: LogisticRegression, examples: DataFrame, vocabulary: Vocabulary) -> PipelineModel:
+    patterns = linear.by_pattern(examples, vocabulary, "label").agg(F.sum("weight").alias("weight"))
+    return linear.fit(estimator, checkpoint(patterns), vocabulary)
+
+
+def _classes_of_grades(graded: DataFrame) -> Measured:
+    """Each ``grade`` with its class ``label`` and its ``share`` of that class."""
+    counts = materialize(graded.groupBy("grade").count(), reports=sum_or_zero("count"))
+    leading = dict(counts.df.orderBy(F.desc("count"), "grade").limit(_OWN_CLASSES).collect())
+    other_reports = counts.metrics["reports"] - sum(leading.values())
+    place = F.array_position(F.lit(list(leading)).cast("array<string>"), F.col("grade"))
+    label = F.when(place > 0, place - 1).otherwise(_OWN_CLASSES)
+    share = F.when(place > 0, 1.0).otherwise(F.try_divide("count", F.lit(other_reports)))
+    return materialize(counts.df.select("grade", label.cast("int").alias("label"), share.alias("share")))

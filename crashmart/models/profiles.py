@@ -1,10 +1,10 @@
 """A few typical profiles of circumstances, for prevention work."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crashmart.operators.clustering import assign_clusters, fit_profiles
-from crashmart.operators.columns import small_table
+from crashmart.operators.columns import small_table, totals_of
+from crashmart.operators.duplicates import count_copies
 from crashmart.plans.measures import standard_labels
 from crashmart.schema import CIRCUMSTANCE_COLUMNS, WHOLE, schema_of
 from crashmart.sources.tables import read_input, store
@@ -17,14 +17,12 @@ def crash_profiles(spark: SparkSession, data_dir: str, output: str | None = None
     Stores the ``profiles`` with their numbers of reports.
     """
     output = output or new_folder(spark, "profiles")
+    columns = CIRCUMSTANCE_COLUMNS
     reports = standard_labels(read_input(spark, data_dir, "typed_accidents"))
-    patterns = checkpoint(reports.groupBy(*CIRCUMSTANCE_COLUMNS).agg(F.expr("count(*) AS reports")))
-    profiles = fit_profiles(patterns, CIRCUMSTANCE_COLUMNS, "reports", clusters)
-    sizes = assign_clusters(patterns, CIRCUMSTANCE_COLUMNS, profiles).groupBy("cluster")
-    described = small_table(
-        spark,
-        [(*values, cluster) for cluster, values in profiles.items()],
-        schema_of(CIRCUMSTANCE_COLUMNS).add("cluster", WHOLE),
-    )
-    store(sizes.agg(F.expr("sum(reports) AS reports")).join(described, "cluster"), f"{output}/profiles")
-    return assign_clusters(reports, CIRCUMSTANCE_COLUMNS, profiles).select("id", "cluster", "mismatches")
+    patterns = checkpoint(count_copies(reports, columns, "reports"))
+    profiles = fit_profiles(patterns, columns, "reports", clusters)
+    sizes = assign_clusters(patterns, columns, profiles).groupBy("cluster").agg(*totals_of("reports"))
+    rows = [(*values, cluster) for cluster, values in profiles.items()]
+    described = small_table(spark, rows, schema_of(columns).add("cluster", WHOLE))
+    store(sizes.join(described, "cluster"), f"{output}/profiles")
+    return assign_clusters(reports, columns, profiles).select("id", "cluster", "mismatches")

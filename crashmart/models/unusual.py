@@ -5,64 +5,64 @@ it, a report's negative log-likelihood splits into the ``rarity`` of its single
 between related ones. Conflict is what single-column outlier checks cannot see.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import text_array
-from crashmart.models.linear import as_labels
-from crashmart.operators.association import pair_frequencies
+from crashmart.operators.association import Pair, pair_frequencies
 from crashmart.operators.vocabulary import Vocabulary
 from crashmart.schema import CATEGORY_COLUMNS, COUNT_COLUMNS
 from crashmart.sources.tables import read_input
 
-type Pair = tuple[int, int]
-
 COLUMNS = (*CATEGORY_COLUMNS, *COUNT_COLUMNS)
-# Values below this share count as one rare value of their column, which bounds the size of the model.
-OWN_LEVEL_SHARE = Fraction(1, 1000)
-MOST_LEVELS = 64
+
+# Values below this share, or beyond this many, count as one rare value of their column. That bounds the
+# size of the model.
+_OWN_LEVEL_SHARE = Fraction(1, 1000)
+_MOST_LEVELS = 64
 
 
-def score_reports(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+def score_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``id``: ``rarity``, ``conflict``, their sum ``surprise`` (all in nats), and the ``oddest_pair``.
 
     A conflict above 0 means that the report's related values meet less often than chance would have it.
     A null says nothing either way.
     """
-    vocabulary = Vocabulary.learn(labelled.withColumn("reports", F.lit(1)), columns, "reports", OWN_LEVEL_SHARE)
-    vocabulary = vocabulary.most_frequent(MOST_LEVELS)
-    coded = labelled.selectExpr(
-        "id", *(f"IF({name} IS NULL, NULL, {vocabulary.code_sql(name)}) AS {name}" for name in columns)
-    )
+    vocabulary = Vocabulary.learn(reports, columns, _OWN_LEVEL_SHARE).most_frequent(_MOST_LEVELS)
+    coded = vocabulary.encode(reports)
     joint = _joint_shares(coded, vocabulary)
     tree = _strongest_tree({pair: float((shares * _lift(shares)).sum()) for pair, shares in joint.items()})
 
-    conflicts = ", ".join(
-        f"coalesce({_numbers_sql(-_lift(joint[i, j]))}[{columns[i]} * {joint[i, j].shape[1]} + {columns[j]}], 0)"
-        for i, j in tree
-    )
+    codes = [F.col(name) for name in columns]
     margins = {i: joint[i, j].sum(axis=1) for i, j in tree} | {j: joint[i, j].sum(axis=0) for i, j in tree}
-    rarity = " + ".join(f"coalesce({_numbers_sql(-np.log(m))}[{columns[i]}], 0)" for i, m in margins.items())
-    pair_names = text_array(f"{columns[i]} & {columns[j]}" for i, j in tree)
+    rarities = (_entry(-np.log(shares), codes[i]) for i, shares in margins.items())
+    conflicts = (_entry(-_lift(joint[i, j]), codes[i] * joint[i, j].shape[1] + codes[j]) for i, j in tree)
+    pair_names = F.lit([f"{columns[i]} & {columns[j]}" for i, j in tree])
+    oddest = F.array_position("conflicts", F.array_max("conflicts")).cast("int")
     return (
-        coded.selectExpr("id", f"{rarity} AS rarity", f"array({conflicts}) AS conflicts")
-        .withColumn("conflict", F.expr(" + ".join(f"conflicts[{place}]" for place in range(len(tree)))))
-        .selectExpr(
+        coded.select("id", sum(rarities).alias("rarity"), F.array(*conflicts).alias("conflicts"))
+        .withColumn("conflict", sum(F.get("conflicts", place) for place in range(len(tree))))
+        .select(
             "id",
-            "rarity + conflict AS surprise",
+            F.expr("rarity + conflict AS surprise"),
             "rarity",
             "conflict",
-            f"element_at({pair_names}, int(array_position(conflicts, array_max(conflicts)))) AS oddest_pair",
-            "array_max(conflicts) AS oddest_conflict",
+            F.element_at(pair_names, oddest).alias("oddest_pair"),
+            F.array_max("conflicts").alias("oddest_conflict"),
         )
     )
 
 
+def unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every typed report for how unusual its combination of labels and counts is."""
+    return score_reports(read_input(spark, data_dir, "typed_accidents"), COLUMNS)
+
+
 def _joint_shares(coded: DataFrame, vocabulary: Vocabulary) -> dict[Pair, np.ndarray]:
     """The joint distribution of every pair of columns, with a little mass on combinations never seen.
 
@@ -70,7 +70,7 @@ def _joint_shares(coded: DataFrame, vocabulary: Vocabulary) -> dict[Pair, np.nda
     """
     levels = [len(labels) + 1 for labels in vocabulary.labels.values()]
     counts = {(i, j): np.zeros((levels[i], levels[j])) for i, j in combinations(range(len(levels)), 2)}
-    cells = pair_frequencies(coded, list(vocabulary.labels)).toArrow()
+    cells = pair_frequencies(coded, vocabulary.columns).toArrow()
     for i, j, a, b, frequency in zip(*(column.to_pylist() for column in cells.columns), strict=True):
         counts[i, j][a, b] = frequency
 
@@ -96,10 +96,7 @@ def _strongest_tree(information: Mapping[Pair, float]) -> list[Pair]:
     return tree
 
 
-def _numbers_sql(table: np.ndarray) -> str:
-    return f"from_json('{table.ravel().tolist()}', 'ARRAY<DOUBLE>')"
-
-
-def unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every typed report for how unusual its combination of labels and counts is."""
-    return score_reports(as_labels(read_input(spark, data_dir, "typed_accidents"), COLUMNS), COLUMNS)
+def _entry(table: np.ndarray, place: Column) -> Column:
+    """The entry at a place in the flattened table, or 0 for a null. The table travels as one constant."""
+    entries = F.from_json(F.lit(json.dumps(table.ravel().tolist())), "ARRAY<DOUBLE>")
+    return F.zeroifnull(F.get(entries, place))

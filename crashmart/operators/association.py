@@ -1,18 +1,20 @@
 """How columns vary together: correlation, principal components and Cramér's V."""
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import quoted, text_array
-from crashmart.operators.columns import cast_columns, missing_to_null, project, small_table
-from crashmart.operators.joins import fit_broadcast, lookup
-from crashmart.sources.workspace import checkpoint
+from crashmart.functions.names import quoted
+from crashmart.operators.columns import as_doubles, project, small_table
+from crashmart.operators.duplicates import count_copies
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import materialize
 
-type Pairs = Iterable[tuple[int, int]]
+# The places of two columns.
+type Pair = tuple[int, int]
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,28 +22,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``r`` is null if either column is constant on those rows. One scan; only the pairs are shuffled.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    numbers = missing_to_null(cast_columns(project(df, columns), columns, "double"))
-    r = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    places = range(len(columns))
     measured = (
-        _value_pairs(numbers, columns, pairs)
+        _value_pairs(as_doubles(df, columns), columns, list(combinations_with_replacement(places, 2)))
         .groupBy("i", "j")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr(f"CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN IF(i = j, 1D, {r}) END AS r"),
-        )
-    )
-    both_orders = "array_distinct(array(array(column_a, column_b), array(column_b, column_a)))"
-    return (
-        _for_every_pair(measured, columns, pairs)
-        .withColumn("names", F.expr(f"explode({both_orders})"))
-        .selectExpr(
-            "names[0] AS column_a",
-            "names[1] AS column_b",
-            "coalesce(n, 0) AS n",
-            "CASE WHEN isnan(r) THEN NULL WHEN abs(r) > 1 THEN sign(r) ELSE r END AS r",
+            F.expr("min(a) < max(a) AND min(b) < max(b) AS both_vary"),
+            F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS r"),
         )
+        .withColumn("r", F.expr("IF(both_vary AND NOT isnan(r), IF(i = j OR abs(r) > 1, sign(r), r), NULL)"))
+        .drop("both_vary")
     )
+    return _for_every_pair(measured, columns, list(product(places, repeat=2))).fillna(0, ["n"])
 
 
 def principal_components(df: DataFrame, columns: Sequence[str], components: int = 3) -> DataFrame:
@@ -70,11 +63,11 @@ def pair_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The contingency tables of all pairs of columns of one type, from one scan.
 
     A row gives the places ``i < j`` of two columns, their non-null values ``a`` and ``b``, and the
-    ``frequency`` of that combination. Equal rows are merged before they are taken apart into pairs.
+    ``frequency`` of that combination. Equal rows are merged before they are taken apart by column pair.
     """
-    patterns = df.groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS _copies"))
-    cells = _value_pairs(patterns, columns, combinations(range(len(columns)), 2), keep=["_copies"])
-    return cells.groupBy("i", "j", "a", "b").agg(F.expr("sum(_copies) AS frequency"))
+    pairs = list(combinations(range(len(columns)), 2))
+    cells = _value_pairs(count_copies(df, columns, "_copies"), columns, pairs, keep=["_copies"])
+    return cells.groupBy("i", "j", "a", "b").agg(F.sum("_copies").alias("frequency"))
 
 
 def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,49 +77,45 @@ def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     never occur add nothing, so the full table of a long-tailed column is never built.
     """
     columns = sorted(columns)
-    cells = checkpoint(pair_frequencies(df, columns))
-    # The margins are no larger than the cells they come from.
-    [small] = fit_broadcast([cells])
-    with_margins = cells
+    cells = materialize(pair_frequencies(df, columns))
+    with_margins = cells.df
     for side in ("a", "b"):
-        margin = cells.groupBy("i", "j", side).agg(
-            F.expr(f"sum(frequency) AS total_{side}"), F.expr(f"count(*) AS cells_{side}")
+        margin = cells.df.groupBy("i", "j", side).agg(
+            F.sum("frequency").alias(f"total_{side}"), F.count("*").alias(f"cells_{side}")
         )
-        with_margins = lookup(with_margins, margin, ["i", "j", side], nulls_match=False, small=small)
-    measured = with_margins.groupBy("i", "j").agg(
-        F.expr("sum(frequency) AS n"),
-        F.expr("bigint(round(sum(1 / cells_a))) AS levels_a"),
-        F.expr("bigint(round(sum(1 / cells_b))) AS levels_b"),
-        F.expr("greatest(sum(frequency / total_a * frequency / total_b) - 1, 0) AS phi_square"),
-    )
-    levels = "least(levels_a, levels_b)"
-    return (
-        _for_every_pair(measured, columns, combinations(range(len(columns)), 2))
-        .fillna(0, ["n", "levels_a", "levels_b"])
-        .withColumn("chi_square", F.expr(f"IF({levels} > 1, n * phi_square, NULL)"))
-        .withColumn("cramers_v", F.expr(f"IF({levels} > 1, sqrt(phi_square / ({levels} - 1)), NULL)"))
-        .drop("phi_square")
+        with_margins = lookup(with_margins, cells.reduced_to(margin), ["i", "j", side])
+    measured = (
+        with_margins.groupBy("i", "j")
+        .agg(
+            F.expr("sum(frequency) AS n"),
+            F.expr("bigint(round(sum(1 / cells_a))) AS levels_a"),
+            F.expr("bigint(round(sum(1 / cells_b))) AS levels_b"),
+            F.expr("greatest(sum(frequency / total_a * frequency / total_b) - 1, 0) AS phi_square"),
+        )
+        .withColumn("freedom", F.expr("nullif(least(levels_a, levels_b) - 1, 0)"))
+        .withColumn("chi_square", F.expr("IF(freedom IS NULL, NULL, n * phi_square)"))
+        .withColumn("cramers_v", F.expr("sqrt(phi_square / freedom)"))
+        .drop("phi_square", "freedom")
     )
+    every_pair = _for_every_pair(measured, columns, list(combinations(range(len(columns)), 2)))
+    return every_pair.fillna(0, ["n", "levels_a", "levels_b"])
 
 
-def _pairs_sql(pairs: Pairs) -> str:
-    return f"inline(array({', '.join(f'struct({i} AS i, {j} AS j)' for i, j in pairs)}))"
-
-
-def _value_pairs(df: DataFrame, columns: Sequence[str], pairs: Pairs, keep: Sequence[str] = ()) -> DataFrame:
+def _value_pairs(
+    df: DataFrame, columns: Sequence[str], pairs: Sequence[Pair], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and pair of column places ``i`` and ``j`` that hold values ``a`` and ``b``."""
+    places = F.arrays_zip(F.lit([i for i, _ in pairs]), F.lit([j for _, j in pairs]))
     return (
-        df.selectExpr(f"array({', '.join(map(quoted, columns))}) AS cells", *keep)
-        .selectExpr("*", _pairs_sql(pairs))
+        df.select(F.array(*map(quoted, columns)).alias("cells"), *keep)
+        .select("*", F.inline(places).alias("i", "j"))
         .selectExpr("i", "j", "cells[i] AS a", "cells[j] AS b", *keep)
         .where("a IS NOT NULL AND b IS NOT NULL")
     )
 
 
-def _for_every_pair(measured: DataFrame, columns: Sequence[str], pairs: Pairs) -> DataFrame:
-    """Name the pairs of a report with at most one row per pair, and add those that share no rows."""
-    names = text_array(columns)
-    every_pair = measured.sparkSession.sql(f"SELECT {_pairs_sql(pairs)}").selectExpr(
-        "i", "j", f"{names}[i] AS column_a", f"{names}[j] AS column_b"
-    )
-    return every_pair.join(F.broadcast(measured), ["i", "j"], "left").drop("i", "j")
+def _for_every_pair(measured: DataFrame, columns: Sequence[str], pairs: Sequence[Pair]) -> DataFrame:
+    """List ``pairs`` by name, each with its row of a symmetric report that has at most one per ``i <= j``."""
+    named = ((columns[a], columns[b], min(a, b), max(a, b)) for a, b in pairs)
+    listing = small_table(measured.sparkSession, named, "column_a STRING, column_b STRING, i INT, j INT")
+    return listing.join(F.broadcast(measured), ["i", "j"], "left").drop("i", "j")

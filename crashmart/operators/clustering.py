@@ -3,16 +3,19 @@
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import literal, quoted
-from crashmart.operators.columns import melt
+from crashmart.functions.names import as_column, quoted
+from crashmart.operators.columns import melt, project
 from crashmart.operators.frequencies import mode
 
-type Profiles = Mapping[int, tuple[str | None, ...]]
+# The values of one row, and the typical row of each cluster by its number.
+type Profile = tuple[str | None, ...]
+type Profiles = Mapping[int, Profile]
 
 _SEED_CANDIDATES = 2000
+_DRAW_RESOLUTION = 2**40
 
 
 def fit_profiles(patterns: DataFrame, columns: Sequence[str], weight: str, clusters: int) -> Profiles:
@@ -22,7 +25,7 @@ def fit_profiles(patterns: DataFrame, columns: Sequence[str], weight: str, clust
     profile and takes new profiles from them, until nothing changes. That happens because a pass either
     lowers the total mismatches or moves a tied value lower. A cluster that loses all rows disappears.
     """
-    profiles = _seed_profiles(patterns, columns, weight, clusters)
+    profiles = _best_seeds(_draw_candidates(patterns, columns, weight), clusters)
     while profiles:
         modes = (
             melt(assign_clusters(patterns, columns, profiles), columns, keep=["cluster", weight])
@@ -41,33 +44,40 @@ def fit_profiles(patterns: DataFrame, columns: Sequence[str], weight: str, clust
 
 def assign_clusters(df: DataFrame, columns: Sequence[str], profiles: Profiles) -> DataFrame:
     """Add the nearest ``cluster``, the lowest on ties, and the row's ``mismatches`` with its profile."""
-    base = max(profiles, default=0) + 1
+    values = list(map(as_column, columns))
 
-    def cost(cluster: int) -> str:
-        values = zip(map(quoted, columns), map(literal, profiles[cluster]), strict=True)
-        mismatches = " + ".join(f"IF({name} <=> {value}, 0L, 1L)" for name, value in values)
-        return f"({mismatches}) * {base} + {cluster}"
+    def mismatches(profile: Profile) -> Column:
+        agreements = F.array(*map(F.equal_null, values, map(F.lit, profile)))
+        return F.array_size(F.array_remove(agreements, True))
 
+    distances = F.array(*(mismatches(profiles[cluster]) for cluster in sorted(profiles))).cast("array<int>")
+    fewest = F.array_min("_distances")
+    nearest = F.try_element_at(F.lit(sorted(profiles)), F.array_position("_distances", fewest).cast("int"))
     return (
-        df.withColumn("_cost", F.expr(f"bigint(array_min(array({', '.join(map(cost, profiles))})))"))
-        .selectExpr("*", f"_cost % {base} AS cluster", f"_cost DIV {base} AS mismatches")
-        .drop("_cost")
+        df.withColumn("_distances", distances)
+        .withColumns({"cluster": nearest.cast("bigint"), "mismatches": fewest.cast("bigint")})
+        .drop("_distances")
     )
 
 
-def _seed_profiles(patterns: DataFrame, columns: Sequence[str], weight: str, clusters: int) -> Profiles:
-    """Starting profiles: out of a weighted draw of rows, greedily those that save the most mismatches."""
+def _draw_candidates(patterns: DataFrame, columns: Sequence[str], weight: str) -> list[Profile]:
+    """A repeatable weighted draw of rows to start from (Efraimidis and Spirakis, 2006)."""
     names = list(map(quoted, columns))
-    uniform = f"(pmod(xxhash64({', '.join(names)}), {2**40}) + 0.5D) / {2**40}"
-    draw = patterns.orderBy(F.expr(f"-ln({uniform}) / {quoted(weight)}"), *names).limit(_SEED_CANDIDATES)
-    candidates = [tuple(row) for row in draw.selectExpr(*names).collect()]
+    uniform = (F.pmod(F.xxhash64(*names), _DRAW_RESOLUTION) + 0.5) / _DRAW_RESOLUTION
+    draw = patterns.orderBy(-F.log(uniform) / as_column(weight), *names).limit(_SEED_CANDIDATES)
+    return [tuple(row) for row in project(draw, columns).collect()]
+
+
+def _best_seeds(candidates: Sequence[Profile], clusters: int) -> Profiles:
+    """Greedily pick the candidates that save the most mismatches among the candidates."""
     if not candidates:
         return {}
     distances = np.zeros((len(candidates), len(candidates)), dtype=np.int16)
     for values in zip(*candidates, strict=True):
-        _, codes = np.unique(np.array([repr(value) for value in values], dtype=object), return_inverse=True)
+        numbers = {value: number for number, value in enumerate(values)}
+        codes = np.array([numbers[value] for value in values])
         distances += codes[:, None] != codes[None, :]
-    nearest = np.full(len(candidates), len(columns), dtype=np.int16)
+    nearest = np.full(len(candidates), len(candidates[0]), dtype=np.int16)
     profiles = {}
     for cluster in range(1, clusters + 1):
         best = np.minimum(distances, nearest).sum(axis=1).argmin()

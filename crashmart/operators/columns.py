@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructType
 
-from crashmart.functions.sql import literal, quoted, text_array
+from crashmart.functions.names import as_column, quoted
+from crashmart.functions.text import null_if_token
+
+type ColumnFunction = Callable[[Column], Column]
 
 
 def columns_of_type(df: DataFrame, *kinds: type[DataType], exclude: Collection[str] = ()) -> list[str]:
@@ -18,6 +21,7 @@ def columns_of_type(df: DataFrame, *kinds: type[DataType], exclude: Collection[s
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
+    """The names of the numeric columns, in table order."""
     return columns_of_type(df, NumericType, exclude=exclude)
 
 
@@ -26,35 +30,64 @@ def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.selectExpr(*map(quoted, columns))
 
 
-def cast_columns(df: DataFrame, columns: Collection[str], data_type: str) -> DataFrame:
-    """Cast some columns in place."""
-    return df.selectExpr(
-        *(f"CAST({quoted(c)} AS {data_type}) AS {quoted(c)}" if c in columns else quoted(c) for c in df.columns)
-    )
+def rewrite(df: DataFrame, columns: Iterable[str], function: ColumnFunction) -> DataFrame:
+    """Apply a function to some columns in place."""
+    rewritten = {name: function(as_column(name)) for name in columns}
+    return df.withColumns(rewritten) if rewritten else df
+
+
+def rewrite_in_loop(df: DataFrame, columns: Sequence[str], function: ColumnFunction) -> DataFrame:
+    """Like :func:`rewrite`, for a long expression and many columns of one type.
+
+    The expression appears once, in a loop over the columns. A copy per column would make the generated
+    code too long for the JVM to compile.
+    """
+    results = F.transform(F.array(*map(quoted, columns)), lambda value: function(value))
+    picked = {name: F.get("_results", place) for place, name in enumerate(columns)}
+    return df.withColumn("_results", results).withColumns(picked).drop("_results")
 
 
-def rewrite_if_present(df: DataFrame, rewrites: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+def rewrite_if_present(df: DataFrame, functions: Mapping[str, ColumnFunction]) -> DataFrame:
     """Apply each function to the column it is listed under, skipping columns that the table lacks."""
-    present = set(df.columns)
-    return df.withColumns({name: rewrite(name) for name, rewrite in rewrites.items() if name in present})
+    rewritten = {name: functions[name](as_column(name)) for name in df.columns if name in functions}
+    return df.withColumns(rewritten) if rewritten else df
+
+
+def cast_columns(df: DataFrame, columns: Iterable[str], data_type: str) -> DataFrame:
+    """Cast some columns in place."""
+    return rewrite(df, columns, lambda value: value.cast(data_type))
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and with its types, matched by name."""
+    types = {quoted(column.name): column.dataType.simpleString() for column in schema}
+    return df.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
 
 
-def missing_to_null(df: DataFrame, tokens: Sequence[str] = (), exclude: Collection[str] = ()) -> DataFrame:
+def missing_to_null(df: DataFrame, tokens: Collection[str] = (), exclude: Collection[str] = ()) -> DataFrame:
     """Make null the only way to be missing: NaN in numbers and ``tokens`` in text become null."""
-    listed = ", ".join(map(literal, tokens))
-    tests = {c: f"isnan({quoted(c)})" for c in columns_of_type(df, DoubleType, FloatType, exclude=exclude)}
-    if tokens:
-        tests |= {c: f"{quoted(c)} IN ({listed})" for c in columns_of_type(df, StringType, exclude=exclude)}
-    if not tests:
-        return df
-    return df.selectExpr(
-        *(f"IF({tests[c]}, NULL, {quoted(c)}) AS {quoted(c)}" if c in tests else quoted(c) for c in df.columns)
-    )
+    floats = columns_of_type(df, DoubleType, FloatType, exclude=exclude)
+    texts = columns_of_type(df, StringType, exclude=exclude) if tokens else []
+    without_nan = rewrite(df, floats, lambda number: F.when(~F.isnan(number), number))
+    return rewrite(without_nan, texts, lambda text: null_if_token(text, tokens))
+
+
+def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only these numeric columns, as doubles and with null in place of NaN."""
+    return cast_columns(missing_to_null(project(df, columns)), columns, "double")
 
 
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column, as ``keep``, ``column_name`` and ``value``. Nulls stay."""
-    return df.unpivot([quoted(c) for c in keep], [quoted(c) for c in columns], "column_name", "value")
+    return df.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), "column_name", "value")
+
+
+def summarize_columns(df: DataFrame, columns: Sequence[str], **aggregates: ColumnFunction) -> DataFrame:
+    """One row per column with its ``column_name`` and each named aggregate. One scan; no rows are shuffled."""
+    values = list(map(as_column, columns))
+    listed = (F.array(*map(aggregate, values)).alias(name) for name, aggregate in aggregates.items())
+    summary = df.agg(F.lit(list(columns)).alias("column_name"), *listed)
+    return summary.select(F.inline(F.arrays_zip("column_name", *aggregates)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -64,17 +97,22 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """The names as rows, so that a report can list columns that have no values."""
-    return spark.sql(f"SELECT explode({text_array(columns)}) AS column_name")
-
-
 def for_every_column(report: DataFrame, columns: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:
     """Complete a report of at most one row per column. Added rows have 0 in ``zeros`` and else null."""
-    complete = column_names(report.sparkSession, columns).join(F.broadcast(report), "column_name", "left")
-    return complete.fillna(0, list(zeros))
+    names = small_table(report.sparkSession, zip(columns), "column_name STRING")
+    return names.join(F.broadcast(report), "column_name", "left").fillna(0, list(zeros))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def totals_of(*measures: str) -> list[Column]:
+    """Aggregates that add up measures, which were counted at a finer grain, under their own names."""
+    return [F.sum(quoted(name)).alias(name) for name in measures]
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """Aggregate: the sum, which is 0 and not null where there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))

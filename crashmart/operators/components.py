@@ -3,50 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.joins import fit_broadcast, lookup
-from crashmart.sources.workspace import checkpoint
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import Measured, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Measured:
     """For links between bigint nodes ``a`` and ``b``: each linked ``node`` and its ``component``.
 
     A component is named after one of its nodes. Each pass merges every node into its neighbour with the
     lowest hash. The hash changes from pass to pass, so the graph shrinks by a constant share each time
     and even a long chain takes a logarithmic number of passes. No neighbourhood is ever collected.
     """
-    links = checkpoint(links.where("a != b").select("a", "b"))
-    merges: list[DataFrame] = []
-    small = False
-    sizes = []
-    while not merges or not links.isEmpty():
-        merge = checkpoint(_lowest_neighbours(links, seed=len(merges)))
-        # The graph only shrinks, so once a merge table is small all later ones are.
-        small = small or fit_broadcast([merge])[0]
-        merges.append(merge)
-        sizes.append(small)
-        links = checkpoint(_contracted(links, merge, small))
-
-    components, later_is_small = merges.pop(), sizes.pop()
-    for merge, small in zip(reversed(merges), reversed(sizes), strict=True):
-        later = components.toDF("component", "final")
-        later = later if later_is_small else checkpoint(later)
-        followed = lookup(merge, later, ["component"], "left", nulls_match=False, small=later_is_small)
-        components = followed.selectExpr("node", "coalesce(final, component) AS component")
-        later_is_small = small
+    remaining = materialize(links.where("a != b").select("a", "b"))
+    merges: list[Measured] = []
+    while remaining.rows or not merges:
+        merges.append(materialize(_lowest_neighbours(remaining.df, seed=len(merges))))
+        remaining = materialize(_contracted(remaining.df, merges[-1]))
+
+    components = merges.pop()
+    for merge in reversed(merges):
+        later = components.reduced_to(components.df.toDF("component", "final"))
+        followed = lookup(merge.df, later, ["component"], "left")
+        components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    ends = links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
-    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
+    """Each node with the ``component`` it merges into: whichever of itself and its neighbours hashes lowest."""
+    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    ends = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
+        F.least(hash_a, hash_b).alias("hash"),
+    )
+    return ends.groupBy("node").agg(F.min_by("candidate", "hash").alias("component"))
 
 
-def _contracted(links: DataFrame, merge: DataFrame, small: bool) -> DataFrame:
+def _contracted(links: DataFrame, merge: Measured) -> DataFrame:
     for end in ("a", "b"):
-        links = lookup(links, merge.toDF(end, f"new_{end}"), [end], nulls_match=False, small=small)
-    return (
-        links.where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+        links = lookup(links, merge.reduced_to(merge.df.toDF(end, f"new_{end}")), [end])
+    between_components = links.where("new_a != new_b")
+    return between_components.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

@@ -4,13 +4,15 @@ Each takes a frequency table of numeric columns (``column_name``, ``value``, ``f
 broadcast here has one row per column.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.columns import for_every_column
+from crashmart.operators.columns import for_every_column, totals_of
 from crashmart.operators.frequencies import QUARTILES, mean, quantiles
+from crashmart.operators.sizing import materialize
 from crashmart.sources.workspace import checkpoint
 
 # How far a whisker may reach beyond the box, in interquartile ranges.
@@ -42,38 +44,30 @@ def box_outliers(frequencies: DataFrame) -> DataFrame:
     return outliers.selectExpr("column_name", "value AS outlier_value", "side", "frequency")
 
 
-def _with_sides(frequencies: DataFrame) -> DataFrame:
-    frequencies = checkpoint(frequencies)
-    boxes = quantiles(frequencies, ["column_name"], QUARTILES, stored_rows=frequencies.count())
-    reach = f"{WHISKER_REACH}D * (q3 - q1)"
-    side = F.expr(f"CASE WHEN value < q1 - {reach} THEN 'low' WHEN value > q3 + {reach} THEN 'high' END")
-    return frequencies.join(F.broadcast(boxes), "column_name").withColumn("side", side)
-
-
 def histogram(frequencies: DataFrame, bins: int = 30) -> DataFrame:
     """Equal bins from each column's minimum to its maximum, empty bins included.
 
     A bin excludes its upper edge, except the last. A constant column spans half a unit either way.
     """
     frequencies = checkpoint(frequencies)
-    padding = "IF(min(value) = max(value), 0.5D, 0D)"
-    spans = frequencies.groupBy("column_name").agg(
-        F.expr(f"min(value) - {padding} AS low"), F.expr(f"max(value) + {padding} AS high")
-    )
-    bin_of_value = f"least(floor((value - low) * {bins} / (high - low)), {bins - 1})"
-    filled = frequencies.join(F.broadcast(spans), "column_name").selectExpr(
-        "column_name", "low", "high", f"{bin_of_value} AS bin", "frequency"
+    ranges = frequencies.groupBy("column_name").agg(
+        F.expr("min(value) - IF(min(value) = max(value), 0.5D, 0D) AS low"),
+        F.expr("IF(min(value) = max(value), 1D, double(max(value)) - min(value)) AS span"),
     )
-    empty = spans.selectExpr("*", f"explode(sequence(0L, {bins - 1})) AS bin", "0L AS frequency")
+    low, span = F.col("low"), F.col("span")
+    # Multiplying first keeps a whole number that lies on an edge from slipping into the bin below.
+    bin_of_value = F.least(F.floor((F.col("value") - low) * bins / span), F.lit(bins - 1))
+    filled = frequencies.join(F.broadcast(ranges), "column_name").withColumn("bin", bin_of_value)
+    empty = ranges.withColumn("bin", _numbers_below(bins)).withColumn("frequency", F.lit(0))
     return (
-        filled.union(empty)
-        .groupBy("column_name", "low", "high", "bin")
-        .agg(F.expr("sum(frequency) AS frequency"))
-        .selectExpr(
+        empty.unionByName(filled.drop("value"))
+        .groupBy("column_name", "low", "span", "bin")
+        .agg(*totals_of("frequency"))
+        .select(
             "column_name",
             "bin",
-            f"low + bin * (high - low) / {bins} AS bin_low",
-            f"low + (bin + 1) * (high - low) / {bins} AS bin_high",
+            (low + F.col("bin") * span / bins).alias("bin_low"),
+            (low + (F.col("bin") + 1) * span / bins).alias("bin_high"),
             "frequency",
         )
     )
@@ -86,24 +80,38 @@ def density_curve(frequencies: DataFrame, points: int = 200, bins: int = 30) ->
     """
     frequencies = checkpoint(frequencies)
     means = frequencies.groupBy("column_name").agg(mean())
-    variance = "try_divide(sum(frequency * pow(value - mean, 2)), sum(frequency) - 1)"
+    variance = F.expr("try_divide(sum(frequency * pow(value - mean, 2)), sum(frequency) - 1)")
     shapes = (
         frequencies.join(F.broadcast(means), "column_name")
         .groupBy("column_name")
         .agg(
             F.expr("double(min(value)) AS low"),
             F.expr("double(max(value)) - min(value) AS span"),
-            F.expr(f"sqrt({variance}) * pow(sum(frequency), -0.2D) AS bandwidth"),
+            (F.sqrt(variance) * F.pow(F.sum("frequency"), -1 / 5)).alias("bandwidth"),
         )
         .where("span > 0")
     )
-    kernels = "sum(frequency * exp(-0.5D * pow((x - value) / bandwidth, 2)))"
-    height = f"{kernels} / (bandwidth * sqrt(2 * pi())) * span / {bins}"
+    kernels = F.expr("sum(frequency * exp(-0.5D * pow((x - value) / bandwidth, 2))) / bandwidth")
+    height = kernels / math.sqrt(2 * math.pi) * F.col("span") / bins
     return (
         frequencies.join(F.broadcast(shapes), "column_name")
-        .withColumn("point", F.expr(f"explode(sequence(0L, {points - 1}))"))
-        .withColumn("x", F.expr(f"low + point * span / {points - 1}"))
+        .withColumn("point", _numbers_below(points))
+        .withColumn("x", F.col("low") + F.col("point") * F.col("span") / (points - 1))
         .groupBy("column_name", "point", "x", "bandwidth", "span")
-        .agg(F.expr(f"IF({height} < {NEGLIGIBLE_HEIGHT}D, 0D, {height}) AS height"))
+        .agg(F.when(height < NEGLIGIBLE_HEIGHT, 0.0).otherwise(height).alias("height"))
         .drop("span")
     )
+
+
+def _with_sides(frequencies: DataFrame) -> DataFrame:
+    """Add each column's quartiles, and the ``side`` on which a value lies beyond the whiskers, if any."""
+    stored = materialize(frequencies)
+    boxes = quantiles(stored, ["column_name"], QUARTILES)
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = WHISKER_REACH * (q3 - q1)
+    side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
+    return stored.df.join(F.broadcast(boxes), "column_name").withColumn("side", side)
+
+
+def _numbers_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))

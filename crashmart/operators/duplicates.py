@@ -1,14 +1,17 @@
-"""Comparing whole rows. Null equals null, and text compares exactly."""
+"""Comparing whole rows. Null equals null, and text compares exactly.
+
+Rows are grouped and never joined on their content, so the copies of a hot row merge before the shuffle.
+"""
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import quoted
-from crashmart.operators.columns import project
-from crashmart.operators.joins import fit_broadcast, lookup
-from crashmart.sources.workspace import checkpoint
+from crashmart.functions.names import quoted
+from crashmart.operators.columns import project, sum_or_zero
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import materialize
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -16,11 +19,15 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (project(df, columns) if columns else df).distinct()
 
 
+def count_copies(df: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
+    """Each combination of ``columns`` once, with its number of rows in the column ``name``."""
+    return df.groupBy(*map(quoted, columns)).agg(F.count("*").alias(name))
+
+
 def count_duplicates(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """One row with ``duplicate_rows``: how many rows repeat another, ignoring the ``exclude`` columns."""
-    compared = [quoted(name) for name in df.columns if name not in exclude]
-    copies = df.groupBy(*compared).agg(F.expr("count(*) AS _copies"))
-    return copies.agg(F.expr("coalesce(sum(_copies - 1), 0) AS duplicate_rows"))
+    copies = count_copies(df, [name for name in df.columns if name not in exclude], "_copies")
+    return copies.agg(sum_or_zero(F.col("_copies") - 1).alias("duplicate_rows"))
 
 
 def unseen_rows(offered: DataFrame, held: DataFrame) -> DataFrame:
@@ -30,21 +37,25 @@ def unseen_rows(offered: DataFrame, held: DataFrame) -> DataFrame:
     hashes are left out at the scan and never shuffled. The comparison itself is always on whole rows.
     """
     offered = project(offered, held.columns)
-    hashes = checkpoint(offered.selectExpr("xxhash64(*) AS _hash").distinct())
-    if fit_broadcast([hashes]) == [True]:
-        held = lookup(held.selectExpr("*", "xxhash64(*) AS _hash"), hashes, ["_hash"], "semi", small=True)
-        held = held.drop("_hash")
-    return _tally(offered, held).where("_right = 0").drop("_left", "_right")
+    hashes = materialize(offered.selectExpr("xxhash64(*) AS _hash").distinct())
+    if hashes.is_small and offered.dtypes == held.dtypes:
+        held = lookup(held.selectExpr("*", "xxhash64(*) AS _hash"), hashes, ["_hash"], "semi").drop("_hash")
+    return (
+        offered.withColumn("_is_held", F.lit(False))
+        .union(held.withColumn("_is_held", F.lit(True)))
+        .groupBy(*map(quoted, held.columns))
+        .agg(F.bool_or("_is_held").alias("_is_held"))
+        .where("NOT _is_held")
+        .drop("_is_held")
+    )
 
 
-def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows that the two tables do not hold equally often."""
-    return _tally(left, right).where("_left != _right").drop("_left", "_right")
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. Unlike plain ``xxhash64``, it tells in which of them a null lies."""
+    names = list(map(quoted, columns))
+    return F.xxhash64(*names, *map(F.isnull, names))
 
 
-def _tally(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each row's copies on either side. Unlike a join, this merges hot copies before the shuffle."""
-    both = left.selectExpr("*", "true AS _is_left").unionByName(right.selectExpr("*", "false AS _is_left"))
-    return both.groupBy(*map(quoted, left.columns)).agg(
-        F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right")
-    )
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a checksum of the rows that counts repeats and ignores order."""
+    return F.sum(row_hash(columns).cast("decimal(28, 0)"))

@@ -4,13 +4,15 @@ A frequency table has some group columns, a ``value`` and its ``frequency``. Cou
 it merges the copies of a hot value before anything is shuffled or sorted.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.columns import melt, missing_to_null
+from crashmart.operators.columns import cast_columns, melt, missing_to_null, union_all
 from crashmart.operators.ordering import running_totals
+from crashmart.operators.sizing import Measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -25,8 +27,20 @@ def value_frequencies(
     """
     cells = missing_to_null(melt(df, columns, [*by, weight] if weight else by), exclude=by)
     frequency = F.sum(weight) if weight else F.count("*")
-    counted = cells.groupBy(*by, "column_name", "value").agg(frequency.alias("frequency"))
-    return counted.where("value IS NOT NULL")
+    return cells.where("value IS NOT NULL").groupBy(*by, "column_name", "value").agg(frequency.alias("frequency"))
+
+
+def frequencies_by_type(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """One frequency table for each type among the columns. Every column is still read only once."""
+    alike = defaultdict(list)
+    for name in columns:
+        alike[df.schema[name].dataType].append(name)
+    return [value_frequencies(df, names) for names in alike.values()]
+
+
+def text_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The frequency table of columns of mixed types. Values become text after they have been counted."""
+    return union_all(cast_columns(table, ["value"], "string") for table in frequencies_by_type(df, columns))
 
 
 def mode() -> Column:
@@ -40,24 +54,24 @@ def mean() -> Column:
 
 
 def quantiles(
-    frequencies: DataFrame,
+    frequencies: DataFrame | Measured,
     groups: Sequence[str],
     probabilities: Mapping[str, float],
     also: Sequence[Column] = (),
-    stored_rows: int | None = None,
 ) -> DataFrame:
     """Per group: the count ``n``, one exact quantile per entry of ``probabilities``, and ``also``.
 
-    Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. No task holds all
-    values of a large group. Pass ``stored_rows`` if the table is already stored and counted.
+    Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. Unlike with Spark's
+    ``percentile``, no task holds all values of a large group.
     """
-    placed = running_totals(frequencies, groups, ["value"], F.col("frequency"), stored_rows)
+    placed = running_totals(frequencies, groups, ["value"], F.col("frequency"))
     wanted = [_interpolated(probability).alias(name) for name, probability in probabilities.items()]
-    return placed.groupBy(*groups).agg(F.expr("sum(frequency) AS n"), *wanted, *also)
+    return placed.groupBy(*groups).agg(F.sum("frequency").alias("n"), *wanted, *also)
 
 
 def _interpolated(probability: float) -> Column:
-    position = f"{probability}D * (group_total - 1)"
-    below = f"min(IF(running_total > floor({position}), double(value), NULL))"
-    above = f"min(IF(running_total > ceil({position}), double(value), NULL))"
-    return F.expr(f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1))")
+    position = (F.col("group_total") - 1) * probability
+    values_so_far, value = F.col("running_total"), F.col("value").cast("double")
+    below = F.min(F.when(values_so_far > F.floor(position), value))
+    above = F.min(F.when(values_so_far > F.ceil(position), value))
+    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))

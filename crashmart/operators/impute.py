@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import literal, quoted
+from crashmart.functions.names import quoted
 from crashmart.operators.columns import cast_columns, missing_to_null, union_all
-from crashmart.operators.frequencies import MEDIAN, mode, quantiles, value_frequencies
+from crashmart.operators.frequencies import MEDIAN, frequencies_by_type, mode, quantiles, value_frequencies
 from crashmart.session import concurrently
 
 
@@ -16,13 +16,8 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Columns are counted together with the others of their type, so numbers are compared as numbers.
     """
-    by_type: dict[str, list[str]] = {}
-    for name in columns:
-        by_type.setdefault(df.schema[name].dataType.simpleString(), []).append(name)
-    return union_all(
-        cast_columns(value_frequencies(df, alike).groupBy("column_name").agg(mode()), ["mode"], "string")
-        for alike in by_type.values()
-    )
+    modes = (table.groupBy("column_name").agg(mode()) for table in frequencies_by_type(df, columns))
+    return union_all(cast_columns(table, ["mode"], "string") for table in modes)
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +26,10 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def impute(df: DataFrame, by_mode: Sequence[str] = (), by_median: Sequence[str] = ()) -> DataFrame:
-    """Fill null and NaN. Columns filled by their median become doubles, since it can end in .5."""
+    """Fill null and NaN. Columns filled by their median become doubles, since it can end in .5.
+
+    One value per column is collected and becomes a constant, so the rows themselves are never shuffled.
+    """
     modes, medians = concurrently(
         df.sparkSession,
         [
@@ -39,13 +37,7 @@ def impute(df: DataFrame, by_mode: Sequence[str] = (), by_median: Sequence[str]
             lambda: dict(column_medians(df, by_median).collect()) if by_median else {},
         ],
     )
-    gappy = missing_to_null(
-        cast_columns(df, by_median, "double"), exclude=set(df.columns) - {*by_mode, *by_median}
-    )
-    types = dict(gappy.dtypes)
-    return gappy.withColumns(
-        {
-            name: F.expr(f"coalesce({quoted(name)}, CAST({literal(str(value))} AS {types[name]}))")
-            for name, value in (modes | medians).items()
-        }
-    )
+    untouched = set(df.columns) - {*by_mode, *by_median}
+    gappy = cast_columns(missing_to_null(df, exclude=untouched), by_median, "double")
+    fills = {name: F.lit(value).cast(gappy.schema[name].dataType) for name, value in (modes | medians).items()}
+    return gappy.withColumns({name: F.coalesce(quoted(name), fill) for name, fill in fills.items()})

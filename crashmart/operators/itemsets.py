@@ -1,72 +1,98 @@
-"""Frequent combinations of labels, one label per column at most."""
+"""Frequent combinations of labels, with one label per column at most.
+
+MLlib's FP-growth sends all rows that hold an item to one task. Here every step is a sum by key, so no
+label can be hot. A row becomes one bigint with a bit field per column, and a subset of it is that number
+under a mask. Subsets are formed a few columns at a time. A set can only be frequent if its part in those
+columns is, so all others are pruned before each shuffle, and the result is exact.
+"""
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate, batched
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import text_array
-from crashmart.operators.vocabulary import Vocabulary, item_name, least_count
+from crashmart.functions.names import quoted
+from crashmart.operators.columns import totals_of
+from crashmart.operators.vocabulary import Vocabulary, least_count
 from crashmart.sources.workspace import checkpoint
 
 _COLUMNS_PER_PASS = 5
+_BITS_PER_ROW = 63
+
+
+class _Field(NamedTuple):
+    """The bits in which a column's code lies."""
+
+    column: str
+    shift: int
+    mask: int
+
+    def packed(self) -> Column:
+        return F.shiftleft(F.zeroifnull(quoted(self.column)).cast("bigint"), self.shift)
+
+    def code_in(self, itemset: Column) -> Column:
+        return F.shiftright(itemset.bitwiseAND(self.mask), self.shift)
 
 
 def frequent_itemsets(
-    patterns: DataFrame, columns: Sequence[str], weight: str, support: Fraction, also: Sequence[str] = ()
+    df: DataFrame, columns: Sequence[str], support: Fraction, target: Column | None = None
 ) -> DataFrame:
-    """Every non-empty set of ``column=label`` items that holds at least ``support`` of the total ``weight``.
-
-    Returns the sorted ``items`` with the exact sums of ``weight`` and of the columns in ``also`` over
-    the rows that contain them. ``patterns`` must be stored.
+    """Every non-empty set of ``column=LABEL`` items that at least ``support`` of the target rows contain.
 
-    A row becomes one bigint with a bit field per column, and a subset of it is that number under a mask.
-    Subsets are formed a few columns at a time. A set can only be frequent if its part in those columns is,
-    so the others are pruned before each shuffle by a list of at most ``2**5 / support`` numbers.
+    Target rows are those for which ``target`` is true, by default all. Returns the sorted ``items`` with
+    the numbers of ``rows`` and of ``target_rows`` that contain them.
     """
-    vocabulary = Vocabulary.learn(patterns, columns, weight, support)
-    widths = [len(vocabulary.labels[name]).bit_length() for name in columns]
-    if sum(widths) > 63:
-        raise ValueError("Too many frequent labels to pack into 63 bits; raise the support or drop columns")
-    shifts = dict(zip(columns, accumulate([0, *widths[:-1]]), strict=True))
-    fields = {name: (2**width - 1) << shifts[name] for name, width in zip(columns, widths, strict=True)}
-    sums = [F.expr(f"sum({name}) AS {name}") for name in (weight, *also)]
-    is_frequent = f"{weight} >= {least_count(vocabulary.total, support)}"
-
-    packed = " | ".join(f"shiftleft(bigint({vocabulary.code_sql(c)}), {shifts[c]})" for c in columns)
-    rows = checkpoint(patterns.groupBy(F.expr(f"{packed} AS itemset")).agg(*sums))
-    itemsets = rows
-    for block in batched(fields.values(), _COLUMNS_PER_PASS):
+    target = F.lit(True) if target is None else target
+    vocabulary = Vocabulary.learn(df.where(target), columns, support)
+    fields = _lay_out(vocabulary)
+    itemset, counts = F.col("itemset"), totals_of("rows", "target_rows")
+    is_frequent = F.col("target_rows") >= least_count(vocabulary.total, support)
+
+    patterns = checkpoint(
+        vocabulary.encode(df.withColumn("_is_target", target))
+        .groupBy(sum(field.packed() for field in fields).alias("itemset"))
+        .agg(F.count("*").alias("rows"), F.count_if("_is_target").alias("target_rows"))
+    )
+    itemsets = patterns
+    for block in batched((field.mask for field in fields), _COLUMNS_PER_PASS):
         masks = _subset_masks(block)
-        parts = _masked(rows, masks).groupBy("itemset").agg(*sums).where(is_frequent)
-        others = sum(fields.values()) - sum(block)
+        # Each mask has at most 1 / support frequent values, which bounds the broadcast.
+        parts = _masked(patterns, masks).groupBy("itemset").agg(*counts).where(is_frequent)
+        has_frequent_part = itemset.bitwiseAND(sum(block)) == F.col("part")
         itemsets = (
-            _masked(itemsets, [mask | others for mask in masks])
-            .join(F.broadcast(parts.selectExpr("itemset AS part")), F.expr(f"(itemset & {sum(block)}L) = part"), "semi")
+            _masked(itemsets, [mask | ~sum(block) for mask in masks])
+            .join(F.broadcast(parts.selectExpr("itemset AS part")), has_frequent_part, "semi")
             .groupBy("itemset")
-            .agg(*sums)
+            .agg(*counts)
         )
 
-    items = ", ".join(
-        f"{text_array([None, *(item_name(name, label) for label in vocabulary.labels[name])])}"
-        f"[int(shiftright(itemset & {fields[name]}L, {shifts[name]}))]"
-        for name in columns
-    )
-    return itemsets.where(f"itemset != 0 AND {is_frequent}").selectExpr(
-        f"sort_array(array_compact(array({items}))) AS items", weight, *also
-    )
+    items = F.array(*(vocabulary.item(field.column, field.code_in(itemset)) for field in fields))
+    frequent = itemsets.where(is_frequent & (itemset != 0))
+    return frequent.select(F.sort_array(F.array_compact(items)).alias("items"), "rows", "target_rows")
+
+
+def _lay_out(vocabulary: Vocabulary) -> list[_Field]:
+    fields, shift = [], 0
+    for column, labels in vocabulary.labels.items():
+        width = len(labels).bit_length()
+        fields.append(_Field(column, shift, (2**width - 1) << shift))
+        shift += width
+    if shift > _BITS_PER_ROW:
+        raise ValueError("There are too many frequent labels; raise the support or leave out columns")
+    return fields
 
 
-def _subset_masks(fields: Sequence[int]) -> list[int]:
+def _subset_masks(field_masks: Sequence[int]) -> list[int]:
     masks = {0}
-    for field in fields:
-        masks |= {mask | field for mask in masks}
+    for field_mask in field_masks:
+        masks |= {mask | field_mask for mask in masks}
     return sorted(masks)
 
 
 def _masked(itemsets: DataFrame, masks: Sequence[int]) -> DataFrame:
-    """Each itemset's distinct subsets under the masks. Masks agree where a field is empty."""
-    subsets = ", ".join(f"itemset & {mask}L" for mask in masks)
-    return itemsets.withColumn("itemset", F.expr(f"explode(array_distinct(array({subsets})))"))
+    """Each itemset's distinct subsets under the masks. Masks give the same subset where a field is empty."""
+    subsets = F.array(*map(F.col("itemset").bitwiseAND, masks))
+    return itemsets.withColumn("itemset", F.explode(F.array_distinct(subsets)))

@@ -1,65 +1,47 @@
 """Many-to-one joins that stay balanced however large the lookup table or however hot a key is."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
-from crashmart.functions.sql import quoted
-from crashmart.operators.columns import columns_of_type, union_all
-from crashmart.session import broadcast_bytes, rows_per_task
+from crashmart.functions.names import as_column
+from crashmart.operators.sizing import Measured, as_measured
+from crashmart.session import rows_per_task
 from crashmart.sources.workspace import checkpoint
 
 # Keys beyond this many of the largest are joined unsalted; each holds under 0.01% of the rows.
 _MOST_SALTED_KEYS = 10_000
 
 
-def row_bytes_sql(table: DataFrame) -> str:
-    """SQL for the memory that one row of a flat table takes up in a join's hash table."""
-    fixed = 48 + 16 * len(table.columns)
-    texts = columns_of_type(table, StringType, BinaryType)
-    return " + ".join([f"{fixed}L", *(f"coalesce(octet_length({quoted(name)}), 0)" for name in texts)])
-
-
-def fit_broadcast(tables: Sequence[DataFrame]) -> list[bool]:
-    """Measure the tables in one job and tell for each whether it is small enough to broadcast."""
-    sizes = union_all(
-        table.selectExpr(f"{place} AS place", f"{row_bytes_sql(table)} AS bytes")
-        for place, table in enumerate(tables)
-    )
-    measured = dict(sizes.groupBy("place").sum("bytes").collect())
-    limit = broadcast_bytes(sizes.sparkSession)
-    return [measured.get(place, 0) <= limit for place in range(len(tables))]
-
-
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
     *,
-    nulls_match: bool = True,
-    small: bool | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Attach to ``rows`` the other columns of ``table``, which has at most one row per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A small table is broadcast and ``rows`` is not
-    shuffled. Otherwise both sides are shuffled, with each hot key split over as many tasks as it needs.
-    The table is measured unless ``small`` passes on an earlier measurement, so it should be stored or
-    checkpointed.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A table measured to be small is broadcast, and
+    ``rows`` is not shuffled. Otherwise both sides are, with each hot key split over as many tasks as it
+    needs. With ``nulls_match``, null is a key value like any other.
     """
-    if small is None:
-        [small] = fit_broadcast([table])
-    keys = list(on)
-    if not small:
-        rows, table = _salt_hot_keys(rows, table, on)
-        keys.append("_salt")
-    twins = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
-    equals = "<=>" if nulls_match else "="
-    matches = F.expr(" AND ".join(f"{quoted(key)} {equals} {twin}" for key, twin in twins.items()))
-    table = table.withColumnsRenamed(twins).hint("broadcast" if small else "merge")
-    return rows.join(table, matches, how).drop("_salt", *twins.values())
+    table = as_measured(table)
+    if table.is_small:
+        return _join(rows, F.broadcast(table.df), on, how, nulls_match)
+    salted_rows, salted_table = _salt_hot_keys(rows, table.df, on)
+    return _join(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how, nulls_match).drop("_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    twins = {key: f"_lookup_{place}" for place, key in enumerate(on)}
+    equals = F.equal_null if nulls_match else operator.eq
+    matches = reduce(operator.and_, (equals(as_column(key), F.col(twin)) for key, twin in twins.items()))
+    return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -68,20 +50,19 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
     The salt comes from a row's partition and not from its content, so it also splits exact copies, and a
     task that is run again salts its rows as before.
     """
-    limit = rows_per_task(rows.sparkSession)
-    typed_keys = (f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in on)
-    key_hash = F.expr(f"xxhash64({', '.join(typed_keys)})")
-    hot = checkpoint(
+    key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in on))
+    ways = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
+    hot_keys = checkpoint(
         rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.expr(f"CAST(ceil(count(*) / {limit}) AS INT) AS _ways"))
+        .agg(ways.alias("_ways"))
         .where("_ways > 1")
         .orderBy(F.desc("_ways"), "_hot_key")
         .limit(_MOST_SALTED_KEYS)
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot_key", "_ways")
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_ways")
 
     return (
         salted(rows, "spark_partition_id() % coalesce(_ways, 1)"),

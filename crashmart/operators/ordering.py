@@ -1,115 +1,54 @@
-"""Ranks, running totals and consecutive ids, without sorting a large group in one task."""
+"""Ranks and running totals, without sorting a large group in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashmart.operators.joins import fit_broadcast, lookup
-from crashmart.session import rows_per_task
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import Measured, as_measured
 from crashmart.sources.workspace import checkpoint
 
 type Order = Sequence[str | Column]
 
 
-def running_totals(
-    df: DataFrame, groups: Sequence[str], order: Order, weight: Column, stored_rows: int | None = None
-) -> DataFrame:
+def running_totals(table: DataFrame | Measured, groups: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add ``running_total``, the weight up to and including each row in its group, and ``group_total``.
 
-    A table that one task can sort takes a plain window. A larger one is cut into sorted slices that are
+    A table measured to be small takes a plain window. A larger one is cut into sorted slices that are
     summed on their own; only groups that span slices need a correction, at most two rows per slice.
-    Pass ``stored_rows`` if ``df`` is already stored and counted.
     """
-    if stored_rows is None:
-        df = checkpoint(df)
-        stored_rows = df.count()
-    slices = math.ceil(stored_rows / rows_per_task(df.sparkSession))
-    if slices <= 1:
-        return _window_totals(df, groups, order, weight)
+    table = as_measured(table)
+    if table.is_small:
+        return _window_totals(table.df, groups, order, weight)
 
     # Range boundaries come from sampling, so they are fixed by a checkpoint before being used twice.
-    sliced = checkpoint(
-        df.repartitionByRange(slices, *groups, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    in_ranges = table.df.repartitionByRange(table.slices, *groups, *order)
+    sliced = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*groups, "_slice"]
     piece_weights = sliced.groupBy(*piece).agg(F.sum(weight).alias("_own"))
     corrections = (
         _window_totals(piece_weights, groups, ["_slice"], F.col("_own"))
         .where("group_total != _own")
-        .select(*piece, F.expr("running_total - _own AS _before"), F.expr("group_total - _own AS _elsewhere"))
+        .selectExpr(*piece, "running_total - _own AS _before", "group_total - _own AS _elsewhere")
     )
     return (
-        lookup(_window_totals(sliced, piece, order, weight), corrections, piece, "left", small=True)
+        lookup(_window_totals(sliced, piece, order, weight), corrections, piece, "left", nulls_match=True)
         .withColumn("running_total", F.expr("running_total + coalesce(_before, 0)"))
         .withColumn("group_total", F.expr("group_total + coalesce(_elsewhere, 0)"))
         .drop("_slice", "_before", "_elsewhere")
     )
 
 
+def ranked(table: DataFrame | Measured, groups: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, which must leave no ties."""
+    counted = running_totals(table, groups, order, F.lit(1))
+    return counted.withColumnRenamed("running_total", name).drop("group_total")
+
+
 def _window_totals(df: DataFrame, groups: Sequence[str], order: Order, weight: Column) -> DataFrame:
     ordered = Window.partitionBy(*groups).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum(weight)
     return df.withColumns({"running_total": total.over(so_far), "group_total": total.over(whole)})
-
-
-def ranked(
-    df: DataFrame, groups: Sequence[str], order: Order, name: str, stored_rows: int | None = None
-) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, which must leave no ties."""
-    counted = running_totals(df, groups, order, F.lit(1), stored_rows)
-    return counted.withColumnRenamed("running_total", name).drop("group_total")
-
-
-def add_rows_before(
-    rows: DataFrame, pieces: DataFrame, groups: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Tell each row in ``rows_before`` how many rows lie in the earlier pieces of its group.
-
-    ``pieces`` has one row per value of ``groups`` and ``order``, with its size in ``count``. Its other
-    columns are attached as well.
-    """
-    pieces = checkpoint(pieces)
-    [small] = fit_broadcast([pieces])
-    offsets = (
-        running_totals(pieces, groups, order, F.col("count"), pieces.count())
-        .withColumn("rows_before", F.expr("running_total - count"))
-        .drop("running_total", "group_total", "count")
-    )
-    return lookup(rows, offsets, [*groups, *order], small=small)
-
-
-def number_stored_rows(
-    stored: DataFrame, name: str = "id", after: int = 0, order: Sequence[str] = ()
-) -> DataFrame:
-    """Give the rows of a Parquet table consecutive ids above ``after``, without shuffling them.
-
-    An id is the row's place in its file plus the sizes of the earlier files, so a task that is run again
-    gives the same ids. ``stored`` must hold whole files. Files are taken in the order of the ``order``
-    columns, each of which is constant within a file, as a partition column is.
-    """
-    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
-    whole_file = F.expr(
-        "IF(count(*) = max(_place) + 1, count(*), raise_error('Only whole files can be numbered')) AS count"
-    )
-    files = [*order, "_file"]
-    placed = add_rows_before(located, located.groupBy(*files).agg(whole_file), (), files)
-    numbered = placed.select(F.expr(f"{after}L + rows_before + _place + 1").alias(name), "*")
-    return numbered.drop("_file", "_place", "rows_before")
-
-
-def number_in_sequence(df: DataFrame, source: str, place: str, name: str = "id", after: int = 0) -> DataFrame:
-    """Give consecutive ids above ``after`` in the order of ``source`` and then ``place``.
-
-    ``place`` is an integer that is unique within a source and may have gaps, like the line number of a
-    record. Sources are numbered in stretches of places, so a long one is shared among tasks.
-    """
-    stretched = df.withColumn("_stretch", F.floor(F.col(place) / rows_per_task(df.sparkSession)))
-    stretch = [source, "_stretch"]
-    placed = add_rows_before(stretched, stretched.groupBy(*stretch).count(), (), stretch)
-    within = F.row_number().over(Window.partitionBy(*stretch).orderBy(place))
-    numbered = placed.select((F.col("rows_before") + within + after).alias(name), "*")
-    return numbered.drop("_stretch", "rows_before")

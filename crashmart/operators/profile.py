@@ -1,97 +1,113 @@
 """Profiles of any table. The number of scans does not depend on the number of columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from crashmart.functions.sql import literal, quoted
+from crashmart.functions.names import quoted
 from crashmart.operators.columns import (
-    cast_columns,
     columns_of_type,
     for_every_column,
-    melt,
     missing_to_null,
-    numeric_columns,
-    project,
+    sum_or_zero,
+    summarize_columns,
+    totals_of,
+    union_all,
 )
-from crashmart.operators.frequencies import QUARTILES, quantiles, value_frequencies
+from crashmart.operators.duplicates import count_copies
+from crashmart.operators.frequencies import text_frequencies
 from crashmart.operators.ordering import ranked
-from crashmart.sources.workspace import checkpoint
+from crashmart.operators.sizing import Measured
 
 
 def preview(df: DataFrame, key: str, rows: int = 10) -> DataFrame:
-    """The rows with the lowest values of a unique key, numbered from 1 in ``row_no``."""
-    row_no = F.row_number().over(Window.orderBy(key)).cast("bigint")
-    return df.orderBy(key).limit(rows).select(row_no.alias("row_no"), "*")
+    """The rows with the lowest values of a unique key, numbered from 1 in ``row_no``.
+
+    Each task keeps only its own lowest rows, so nothing is sorted whole.
+    """
+    keyed_row = F.struct(quoted(key), F.struct("*").alias("_row"))
+    lowest = df.orderBy(quoted(key)).limit(rows).agg(F.collect_list(keyed_row).alias("rows"))
+    numbered = lowest.select(F.posexplode(F.array_sort("rows")).alias("place", "entry"))
+    return numbered.selectExpr("place + 1L AS row_no", "entry._row.*")
 
 
 def table_size(df: DataFrame) -> DataFrame:
     """One row with ``row_count``, ``column_count`` and ``cell_count``."""
-    return df.selectExpr(*_size_sql("count(*)", len(df.columns)))
+    return df.agg(*_sizes(F.count("*"), len(df.columns)))
+
+
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each table by its ``table_name``."""
+    return union_all(
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in tables.items()
+    )
 
 
 def time_range(df: DataFrame, column: str) -> DataFrame:
     """One row with the ``earliest`` and ``latest`` value of a column."""
-    return df.selectExpr(*_range_sql(column))
+    return df.agg(*_extremes(column))
 
 
-def overview(df: DataFrame, time_column: str, id_column: str = "id") -> DataFrame:
-    """One row with the table's size, its time range and its repeated rows, from one scan.
+def overview(df: DataFrame, time_column: str | None = None, id_column: str = "id") -> DataFrame:
+    """One row with the table's size, the range of its time column and its repeated rows, from one scan.
 
     ``duplicate_rows`` compares all columns. ``duplicates_without_id`` ignores the id, if there is one,
     because a generated id hides every repeat.
     """
-    content = [quoted(name) for name in df.columns if name != id_column]
-    rows = df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS _copies"))
-    contents = rows.groupBy(*content).agg(F.expr("sum(_copies) AS _copies"), F.expr("count(*) AS _ids"))
-    return contents.selectExpr(
-        *_size_sql("coalesce(sum(_copies), 0)", len(df.columns)),
-        *_range_sql(time_column),
-        "coalesce(sum(_copies - _ids), 0) AS duplicate_rows",
-        "coalesce(sum(_copies - 1), 0) AS duplicates_without_id",
+    copies = count_copies(df, df.columns, "_copies").withColumn("_versions", F.lit(1))
+    if id_column in df.columns:
+        content = [quoted(name) for name in df.columns if name != id_column]
+        copies = copies.groupBy(*content).agg(*totals_of("_copies", "_versions"))
+    return copies.agg(
+        *_sizes(sum_or_zero("_copies"), len(df.columns)),
+        *(_extremes(time_column) if time_column else []),
+        sum_or_zero(F.expr("_copies - _versions")).alias("duplicate_rows"),
+        sum_or_zero(F.expr("_copies - 1")).alias("duplicates_without_id"),
     )
 
 
-def _size_sql(rows: str, columns: int) -> list[str]:
-    return [f"{rows} AS row_count", f"{columns}L AS column_count", f"{rows} * {columns} AS cell_count"]
-
-
-def _range_sql(column: str) -> list[str]:
-    return [f"min({quoted(column)}) AS earliest", f"max({quoted(column)}) AS latest"]
-
-
 def schema_profile(df: DataFrame) -> DataFrame:
-    """Per column: its ``ordinal`` from 1, its ``data_type``, and the counts ``non_null`` and ``null_rows``."""
-    cells = ", ".join(
-        f"struct({literal(name)} AS column_name, {ordinal}L AS ordinal, {literal(kind)} AS data_type, "
-        f"count({quoted(name)}) AS non_null, count(*) - count({quoted(name)}) AS null_rows)"
-        for ordinal, (name, kind) in enumerate(df.dtypes, start=1)
+    """Per column: its ``ordinal`` from 1, its ``data_type``, and the counts ``non_null`` and ``null_rows``.
+
+    NaN counts as null.
+    """
+    rows = F.count("*")
+    counted = summarize_columns(missing_to_null(df), df.columns, non_null=F.count, rows=lambda _: rows)
+    ordinal = F.array_position(F.lit(df.columns), F.col("column_name"))
+    data_type = F.element_at(F.lit([kind for _, kind in df.dtypes]), ordinal.cast("int"))
+    return counted.select(
+        "column_name",
+        ordinal.alias("ordinal"),
+        data_type.alias("data_type"),
+        "non_null",
+        F.expr("rows - non_null AS null_rows"),
     )
-    return missing_to_null(df).selectExpr(f"array({cells}) AS cells").selectExpr("inline(cells)")
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column: ``null_rows``, with NaN counted as null."""
-    return schema_profile(df).select("column_name", "null_rows")
+    return summarize_columns(missing_to_null(df), df.columns, null_rows=lambda value: F.count_if(F.isnull(value)))
 
 
-def text_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The frequency table of columns of mixed types, with every value as text."""
-    return value_frequencies(cast_columns(missing_to_null(project(df, columns)), columns, "string"), columns)
+def null_patterns(df: DataFrame) -> DataFrame:
+    """Each set of ``missing_columns`` that occurs together, in table order, with its ``frequency``."""
+    flags = missing_to_null(df).select(*(F.isnull(quoted(name)).alias(name) for name in df.columns))
+    names = F.array(*(F.when(F.col(quoted(name)), name) for name in df.columns))
+    patterns = count_copies(flags, df.columns, "_copies")
+    return patterns.select(F.array_compact(names).alias("missing_columns"), F.col("_copies").alias("frequency"))
 
 
 def count_values(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of a frequency table: the exact number of ``distinct_values``."""
-    counted = frequencies.groupBy("column_name").agg(F.expr("count(*) AS distinct_values"))
+    counted = count_copies(frequencies, ["column_name"], "distinct_values")
     return for_every_column(counted, columns, zeros=["distinct_values"])
 
 
-def rank_values(frequencies: DataFrame) -> DataFrame:
+def rank_values(frequencies: DataFrame | Measured) -> DataFrame:
     """A text frequency table with ``frequency_rank``: by falling frequency, then by text."""
-    order = [F.desc("frequency"), "value"]
-    placed = ranked(frequencies, ["column_name"], order, "frequency_rank")
+    placed = ranked(frequencies, ["column_name"], [F.desc("frequency"), "value"], "frequency_rank")
     return placed.withColumnRenamed("value", "value_text")
 
 
@@ -100,70 +116,10 @@ def value_counts(df: DataFrame) -> DataFrame:
     return rank_values(text_frequencies(df, columns_of_type(df, StringType, NumericType)))
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact statistics per numeric column: counts, mean, sample deviation, extremes and quartiles.
+def _sizes(rows: Column, columns: int) -> list[Column]:
+    column_count = F.lit(columns).cast("bigint")
+    return [rows.alias("row_count"), column_count.alias("column_count"), (rows * columns).alias("cell_count")]
 
-    Continuous columns are neither sorted nor shuffled whole. A first scan summarises narrow bands of
-    values. A second one fetches just the bands in which a quartile falls, and only if they hold more than
-    one value; every other band counts as copies of its smallest value, which leaves all ranks intact.
-    """
-    columns = numeric_columns(df) if columns is None else columns
-    bands = checkpoint(_summarize_bands(_banded_values(df, columns)))
-    frequencies = bands.where("n > 0 AND NOT unresolved").selectExpr(
-        "column_name", "low AS value", "n AS frequency"
-    )
-    unresolved = bands.where("unresolved").select("column_name", "band")
-    if continuous := sorted({band.column_name for band in unresolved.collect()}):
-        wanted = _banded_values(df, continuous).join(F.broadcast(unresolved), ["column_name", "band"], "semi")
-        frequencies = frequencies.union(wanted.groupBy("column_name", "value").count())
-
-    moments = bands.groupBy("column_name").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(missing) AS missing"),
-        F.expr("max(mean) AS mean"),
-        F.expr("sqrt(try_divide(sum(n * (variance + pow(band_mean - mean, 2))), sum(n) - 1)) AS stddev"),
-        F.expr("min(low) AS min_value"),
-        F.expr("max(high) AS max_value"),
-    )
-    quartiles = quantiles(frequencies, ["column_name"], QUARTILES).drop("n")
-    described = moments.join(F.broadcast(quartiles), "column_name", "left")
-    return for_every_column(described, columns, zeros=["n", "missing"]).select(
-        "column_name", "n", "missing", "mean", "stddev", "min_value", *QUARTILES, "max_value"
-    )
-
-
-def _banded_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value with its ``band``: the value rounded to nine significant bits by Veltkamp splitting.
 
-    Rounding keeps the order of values, and all doubles together fall into about a million bands.
-    """
-    values = missing_to_null(melt(cast_columns(project(df, columns), columns, "double"), columns))
-    finite = "least(greatest(value, -1e290D), 1e290D)"
-    scaled = f"{finite} * {2**44 + 1}D"
-    return values.withColumn("band", F.expr(f"{scaled} - ({scaled} - {finite})"))
-
-
-def _summarize_bands(values: DataFrame) -> DataFrame:
-    column = "(PARTITION BY column_name)"
-    holds_quartile = " OR ".join(
-        f"(upto > floor({p}D * (total - 1)) AND upto - n <= ceil({p}D * (total - 1)))"
-        for p in QUARTILES.values()
-    )
-    return (
-        values.groupBy("column_name", "band")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr("count_if(value IS NULL) AS missing"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS band_mean"),
-            F.expr("var_pop(value) AS variance"),
-        )
-        .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY column_name ORDER BY band) AS upto",
-            f"sum(n) OVER {column} AS total",
-            f"try_divide(sum(n * band_mean) OVER {column}, sum(n) OVER {column}) AS mean",
-        )
-        .withColumn("unresolved", F.expr(f"n > 0 AND low < high AND ({holds_quartile})"))
-    )
+def _extremes(column: str) -> list[Column]:
+    return [F.min(quoted(column)).alias("earliest"), F.max(quoted(column)).alias("latest")]

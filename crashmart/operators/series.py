@@ -5,16 +5,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crashmart.sources.workspace import checkpoint
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import materialize
 
 _STEPS_PER_BLOCK = 1024
 
 
 def fill_gaps(counts: DataFrame, step: str) -> DataFrame:
     """One row for every step from the first to the last. Steps without a row get zeros."""
-    counts = checkpoint(counts)
-    steps = counts.selectExpr(f"explode(sequence(min({step}), max({step}))) AS {step}")
-    return steps.join(counts, step, "left").fillna(0)
+    known = materialize(counts, start=F.zeroifnull(F.min(step)), end=F.zeroifnull(F.max(step) + 1))
+    steps = counts.sparkSession.range(**known.metrics).toDF(step)
+    return lookup(steps, known, [step], "left").fillna(0)
 
 
 def look_back(
@@ -26,11 +27,10 @@ def look_back(
     of the rows it needs from the block before.
     """
     size = max(_STEPS_PER_BLOCK, reach)
-    own_block = f"floor({step} / {size})"
-    blocks = F.expr(f"explode(sequence({own_block}, floor(({step} + {reach}) / {size})))")
+    own_block, last_block = (F.floor((F.col(step) + ahead) / size) for ahead in (0, reach))
     return (
-        series.withColumn("_block", blocks)
+        series.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
         .withColumns(dict(measures(Window.partitionBy("_block").orderBy(step))))
-        .where(f"_block = {own_block}")
+        .where(F.col("_block") == own_block)
         .drop("_block")
     )

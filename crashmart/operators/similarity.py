@@ -3,14 +3,17 @@
 Two things that differ in one place become equal once that place is left out. Everything sharing such a
 signature is linked to the signature's lowest member, so the number of links grows with the rows and not
 with their square. The links (``a``, ``b``) connect the same groups as all similar pairs would.
+
+Signatures travel as SHA-256 digests. The shorter hashes only set aside rows that can have no partner, so a
+collision among them costs a little work and never changes the result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import quoted
+from crashmart.functions.names import as_column
 from crashmart.operators.joins import lookup
 from crashmart.sources.workspace import checkpoint
 
@@ -22,102 +25,98 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFr
     square root of the length are left out first, and only those where another text matches all the rest
     are tried position by position.
     """
-    stretches = _stretches(texts.selectExpr(f"{quoted(id_column)} AS node", f"{quoted(text_column)} AS text"))
-    shared = stretches.groupBy("rest").agg(F.expr("count(*) > 1 AND bool_or(shortfall = 0) AS shared"))
-    suspects = lookup(stretches, checkpoint(shared.where("shared").select("rest")), ["rest"], "semi")
+    stretches = _stretches(texts.select(as_column(id_column).alias("node"), as_column(text_column).alias("text")))
+    matched = stretches.groupBy("rest").agg(F.expr("count(*) > 1 AND bool_or(shortfall = 0) AS is_shared"))
+    suspects = lookup(stretches, matched.where("is_shared").select("rest"), ["rest"], "semi")
     # The shorter text of a pair is already what remains of the longer one.
-    remainder = "IF(shortfall = 0, concat(left(text, place), substring(text, place + 2)), text)"
-    signed = checkpoint(
-        suspects.withColumn("place", F.expr("explode(sequence(start, stop - 1))")).selectExpr(
-            "node", f"{_digest_sql(f"concat(place, ':', {remainder})")} AS signature"
-        )
-    )
-    groups = signed.groupBy("signature").agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS members"))
-    return _links_to_lowest(signed, checkpoint(groups.where("members > 1")), ["signature"])
-
-
-def _stretches(texts: DataFrame) -> DataFrame:
-    """Hash what ``rest`` is left of a text without each stretch from ``start`` to ``stop``.
-
-    Stretches are laid out for the text's own length, and again (``shortfall`` 1) as if it had lost one
-    character within the stretch.
-    """
-    return (
-        texts.selectExpr("*", "explode(array(0, 1)) AS shortfall")
-        .withColumn("full_length", F.expr("length(text) + shortfall"))
-        .where("full_length > 0")
-        .withColumn("width", F.expr("int(ceil(sqrt(full_length)))"))
-        .withColumn("start", F.expr("explode(sequence(0, full_length - 1, width))"))
-        .withColumn("stop", F.expr("least(start + width, full_length)"))
-        .withColumn(
-            "rest",
-            F.expr("xxhash64(full_length, start, left(text, start), substring(text, stop - shortfall + 1))"),
-        )
-    )
+    remainder = F.expr("IF(shortfall = 0, concat(left(text, place), substring(text, place + 2)), text)")
+    signature = _digest(F.concat_ws(":", F.col("place").cast("string"), remainder))
+    by_place = suspects.withColumn("place", F.expr("explode(sequence(start, stop - 1))"))
+    signed = checkpoint(by_place.select("node", signature.alias("signature")))
+    return _links_to_lowest(signed, signed.groupBy("signature").agg(*_group_measures()), ["signature"])
 
 
 def near_row_links(
     rows: DataFrame, id_column: str, position_column: str, tolerance: int, columns: Sequence[str]
 ) -> DataFrame:
-    """Links between rows at most ``tolerance`` apart in an integer position that differ in one column at most.
+    """Links between rows at most ``tolerance`` apart in an integer position and equal in all but one column.
 
-    Null equals null and differs from any value. Positions are cut into cells as wide as the tolerance:
+    Null equals null and differs from any value. Positions are cut into cells one wider than the tolerance:
     rows with one signature in one cell are all linked, and neighbouring cells are linked through their
     closest rows.
     """
-    values = [f"_{place}" for place in range(len(columns))]
-    position = quoted(position_column)
-    placed = rows.where(f"{position} IS NOT NULL").selectExpr(
-        f"{quoted(id_column)} AS node",
-        f"{position} AS position",
-        f"({position} - pmod({position}, {tolerance})) DIV {tolerance} AS cell",
-        *(f"CAST({quoted(name)} AS STRING) AS {value}" for name, value in zip(columns, values, strict=True)),
-    )
-    kept = ", ".join(f"IF(left_out = {place}, NULL, {value})" for place, value in enumerate(values))
-    signed = checkpoint(
-        _rows_sharing_a_half(placed, values)
-        .withColumn("left_out", F.expr(f"explode(sequence(1 - half, {len(values)}, 2))"))
-        .where(f"left_out < {len(values)}")
-        .selectExpr(
-            "node", "position", "cell", f"{_digest_sql(f'concat(left_out, to_json(array({kept})))')} AS signature"
-        )
-    )
-    cells = checkpoint(
-        signed.groupBy("signature", "cell").agg(
-            F.expr("min(node) AS lowest"),
-            F.expr("count(*) AS members"),
-            F.expr("min(position) AS earliest"),
-            F.expr("max(position) AS latest"),
-        )
+    position, width = as_column(position_column), F.lit(tolerance + 1)
+    values = [as_column(name).cast("string") for name in columns]
+    placed = rows.where(position.isNotNull()).select(
+        as_column(id_column).alias("node"),
+        position.alias("position"),
+        F.call_function("div", position - F.pmod(position, width), width).alias("cell"),
+        F.array(F.array(*values[0::2]), F.array(*values[1::2])).alias("halves"),
     )
+    signed = checkpoint(_signatures(_rows_sharing_a_half(placed)))
+    extremes = (F.min("position").alias("earliest"), F.max("position").alias("latest"))
+    cells = checkpoint(signed.groupBy("signature", "cell").agg(*_group_measures(), *extremes))
     next_cells = cells.selectExpr("signature", "cell - 1 AS cell", "lowest AS b", "earliest AS next_position")
-    across = cells.join(next_cells, ["signature", "cell"]).where(f"next_position - latest <= {tolerance}")
+    across = cells.join(next_cells, ["signature", "cell"]).where(F.expr("next_position - latest") <= tolerance)
     return _links_to_lowest(signed, cells, ["signature", "cell"]).union(across.select("lowest", "b"))
 
 
-def _rows_sharing_a_half(placed: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Each row and ``half`` (0: even columns, 1: odd) in which it may equal a row in its cell or the next one.
+def _stretches(texts: DataFrame) -> DataFrame:
+    """Hash what ``rest`` is left of a text without each stretch from ``start`` to ``stop``.
+
+    Stretches are laid out for the text's own length, and again (``shortfall`` 1) as if it had lost one
+    character within the stretch.
+    """
+    return (
+        texts.selectExpr("*", "explode(array(0, 1)) AS shortfall")
+        .selectExpr("*", "length(text) + shortfall AS size")
+        .where("size > 0")
+        .selectExpr("*", "int(ceil(sqrt(size))) AS width")
+        .selectExpr("*", "explode(sequence(0, size - 1, width)) AS start")
+        .selectExpr("*", "least(start + width, size) AS stop")
+        .selectExpr("*", "xxhash64(size, start, left(text, start), substr(text, stop - shortfall + 1)) AS rest")
+    )
+
+
+def _rows_sharing_a_half(placed: DataFrame) -> DataFrame:
+    """Each row and ``half`` of its columns in which it may equal a row in its own or a neighbouring cell.
 
     Rows that differ in one column agree on the other half, so this sets most rows aside while shuffling
     only hashes.
     """
-    hashes = ", ".join(f"xxhash64({', '.join([str(half), *values[half::2]])})" for half in (0, 1))
-    halves = placed.selectExpr("*", f"posexplode(array({hashes})) AS (half, half_hash)")
+    hashed = placed.selectExpr(
+        "*", "posexplode(array(xxhash64(0, halves[0]), xxhash64(1, halves[1]))) AS (half, half_hash)"
+    )
     crowded = (
-        halves.selectExpr("half_hash", "explode(array(cell, cell + 1)) AS border")
+        hashed.selectExpr("half_hash", "explode(array(cell, cell + 1)) AS border")
         .groupBy("half_hash", "border")
         .count()
         .where("count > 1")
         .selectExpr("half_hash", "explode(array(border - 1, border)) AS cell")
         .distinct()
     )
-    return lookup(halves, checkpoint(crowded), ["half_hash", "cell"], "semi", nulls_match=False)
+    return lookup(hashed, crowded, ["half_hash", "cell"], "semi")
+
+
+def _signatures(candidates: DataFrame) -> DataFrame:
+    """One signature for each column of the half that a row does not share: the row without that column."""
+    rest = "concat(shared, slice(other, 1, place), slice(other, place + 2, size(other)))"
+    return (
+        candidates.selectExpr("* EXCEPT (halves)", "halves[half] AS shared", "halves[1 - half] AS other")
+        .selectExpr("*", "posexplode(other) AS (place, left_out)")
+        .withColumn("signature", _digest(F.to_json(F.struct("half", "place", F.expr(rest)))))
+        .select("node", "position", "cell", "signature")
+    )
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
-def _digest_sql(text: str) -> str:
-    return f"unhex(sha2({text}, 256))"
+def _group_measures() -> tuple[Column, Column]:
+    return F.min("node").alias("lowest"), F.count("*").alias("members")
 
 
 def _links_to_lowest(signed: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
-    lowest = groups.where("members > 1").select(*key, "lowest")
-    return lookup(signed, lowest, key, nulls_match=False).selectExpr("node AS a", "lowest AS b")
+    shared = groups.where("members > 1").select(*key, "lowest")
+    return lookup(signed, shared, key).selectExpr("node AS a", "lowest AS b")

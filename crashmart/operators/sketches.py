@@ -1,60 +1,46 @@
 """Estimates from one scan and fixed memory per column, for when exact answers cost too much."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.sql import literal, quoted
-from crashmart.operators.columns import cast_columns, missing_to_null, project
+from crashmart.functions.names import ColumnOrName, as_column
+from crashmart.operators.columns import as_doubles, melt, summarize_columns
 from crashmart.operators.frequencies import QUARTILES
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 
-def distinct_sketch(columns: Sequence[str]) -> Column:
-    """Aggregate: a mergeable sketch of one column's non-null values, or of several columns' combinations.
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """Aggregate: a mergeable sketch of the non-null values.
 
-    In a combination null is a value. Values are hashed first because the sketch would skip empty text.
+    Values are hashed first, because the sketch takes few types and would skip empty text.
     """
-    names = list(map(quoted, columns))
-    if len(names) == 1:
-        digest = f"IF({names[0]} IS NULL, NULL, xxhash64({names[0]}))"
-    else:
-        digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in names)})"
-    return F.expr(f"hll_sketch_agg({digest}, {_REGISTER_BITS})")
+    value = as_column(value)
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _REGISTER_BITS)
 
 
-def estimate_distinct(df: DataFrame, subjects: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per named column or combination: the exact count ``n`` and an ``estimate`` of the distinct values."""
-    cells = [
-        F.struct(
-            F.expr(f"{literal(subject)} AS subject"),
-            F.expr(f"count({quoted(columns[0]) if len(columns) == 1 else '*'}) AS n"),
-            F.hll_sketch_estimate(distinct_sketch(columns)).alias("estimate"),
-        )
-        for subject, columns in subjects.items()
-    ]
-    return df.agg(F.array(*cells).alias("cells")).selectExpr("inline(cells)")
+def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: the exact count ``n`` of non-null values and an ``estimate`` of the distinct ones."""
+    return summarize_columns(
+        df, columns, n=F.count, estimate=lambda value: F.hll_sketch_estimate(distinct_sketch(value))
+    )
 
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per column: exact ``n`` and extremes, and quartiles whose rank is off by ``rank_error * n`` at most."""
-    numbers = missing_to_null(cast_columns(project(df, columns), columns, "double"))
-    wanted = ", ".join(f"{probability}D" for probability in QUARTILES.values())
-    cells = ", ".join(
-        f"struct({literal(name)} AS column_name, count({value}) AS n, min({value}) AS min_value, "
-        f"percentile_approx({value}, array({wanted}), {round(2 / rank_error)}) AS quartiles, "
-        f"max({value}) AS max_value)"
-        for name, value in zip(columns, map(quoted, columns), strict=True)
-    )
-    quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    return (
-        numbers.selectExpr(f"array({cells}) AS cells")
-        .selectExpr("inline(cells)")
-        .selectExpr("column_name", "n", "min_value", *quartiles, "max_value")
+    summary = summarize_columns(
+        as_doubles(df, columns),
+        columns,
+        n=F.count,
+        min_value=F.min,
+        quartiles=lambda value: F.percentile_approx(value, list(QUARTILES.values()), round(2 / rank_error)),
+        max_value=F.max,
     )
+    quartiles = (F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES))
+    return summary.select("column_name", "n", "min_value", *quartiles, "max_value")
 
 
 def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -63,13 +49,14 @@ def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float
     Every value with at least ``share`` of its column is listed, and none with less than half of that.
     The sketch is sized so that its worst-case error stays under a quarter of ``share``.
     """
-    cells = ", ".join(f"{literal(name)}, {quoted(name)}" for name in columns)
+    listed, tracked = round(2 / share), round(30 / share)
+    top = F.call_function("approx_top_k", F.col("value"), F.lit(listed), F.lit(tracked))
     return (
-        df.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)")
+        melt(df, columns)
         .where("value IS NOT NULL")
         .groupBy("column_name")
-        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k(value, {round(2 / share)}, {round(30 / share)}) AS top"))
-        .selectExpr("column_name", "inline(top) AS (value_text, estimate)", "n")
-        .where(f"estimate >= {0.75 * share}D * n")
+        .agg(F.count("*").alias("n"), top.alias("top"))
+        .select("column_name", "n", F.inline("top").alias("value_text", "estimate"))
+        .where(F.col("estimate") >= 0.75 * share * F.col("n"))
         .select("column_name", "value_text", "n", "estimate")
     )

@@ -15,14 +15,15 @@ from crashmart.functions.dates import day_of_month, year_of
 from crashmart.functions.money import money_bounds, money_rule
 from crashmart.functions.numbers import to_integer_lenient
 from crashmart.functions.text import normalize_lower
-from crashmart.operators.columns import project, rewrite_if_present
+from crashmart.operators.columns import for_every_column, melt, project, rewrite_if_present
+from crashmart.operators.duplicates import count_copies
 from crashmart.operators.frequencies import MEDIAN, mode, quantiles, value_frequencies
 from crashmart.operators.impute import impute
 from crashmart.operators.joins import lookup
 from crashmart.operators.profile import null_counts
-from crashmart.schema import DAMAGE_BOUNDS, NUMERIC_COLUMNS, REPORT_COLUMNS, TEXT_COLUMNS
+from crashmart.schema import CLEAN_TABLE, DAMAGE_BOUNDS, NUMERIC_COLUMNS, REPORT_COLUMNS, TEXT_COLUMNS
 from crashmart.sources.tables import read_input, store
-from crashmart.sources.workspace import checkpoint, new_folder
+from crashmart.sources.workspace import new_folder
 
 # How labels are tidied before repeats are removed. Only some feeds carry the last three columns.
 TIDYING = {
@@ -50,7 +51,7 @@ def with_damage_bounds(reports: DataFrame, strict: bool = False) -> DataFrame:
 
 def damage_labels(reports: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Each distinct damage label with its ``frequency`` and bounds, so that a label is parsed only once."""
-    return with_damage_bounds(reports.groupBy(*by, "damage").agg(F.expr("count(*) AS frequency")), strict)
+    return with_damage_bounds(count_copies(reports, [*by, "damage"], "frequency"), strict)
 
 
 def damage_bound_frequencies(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,16 +63,18 @@ def damage_fill_table(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``fill_min`` and ``fill_max`` per value of ``by``, with repeated reports counted."""
     typical = quantiles(damage_bound_frequencies(reports, by), [*by, "column_name"], MEDIAN, also=[mode()])
     return typical.groupBy(*by).agg(
-        F.expr("max(IF(column_name = 'damage_min', mode, NULL)) AS fill_min"),
-        F.expr("max(IF(column_name = 'damage_max', median, NULL)) AS fill_max"),
+        F.expr("max(mode) FILTER (WHERE column_name = 'damage_min') AS fill_min"),
+        F.expr("max(median) FILTER (WHERE column_name = 'damage_max') AS fill_max"),
     )
 
 
 def damage_fills(reports: DataFrame) -> DamageFills:
+    """The fill values of a whole table. Only its damage column is read."""
     return DamageFills(*damage_fill_table(reports).first())
 
 
 def tidy_labels(reports: DataFrame) -> DataFrame:
+    """Apply :data:`TIDYING` to those of its columns that the reports have."""
     return rewrite_if_present(reports, TIDYING)
 
 
@@ -95,22 +98,23 @@ def clean(reports: DataFrame) -> DataFrame:
 def clean_each_batch(deliveries: DataFrame) -> DataFrame:
     """Clean every batch on its own, all in one pass: fill values and repeats are per ``batch_id``."""
     reports = project(deliveries, ["batch_id", *REPORT_COLUMNS])
-    fills = checkpoint(damage_fill_table(reports, by=["batch_id"]))
+    fills = damage_fill_table(reports, by=["batch_id"])
     survivors = lookup(tidy_labels(reports).distinct(), fills, ["batch_id"], "left")
-    return derive_columns(survivors, DamageFills(*map(F.col, DamageFills._fields))).drop(*DamageFills._fields)
+    cleaned = derive_columns(survivors, DamageFills(F.col("fill_min"), F.col("fill_max")))
+    return cleaned.drop("fill_min", "fill_max")
 
 
 def clean_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the clean table with the cleaned raw table, and return it as stored."""
     output = output or new_folder(spark, "clean")
-    return store(clean(read_input(spark, data_dir, "raw_accidents")), f"{output}/clean_accidents")
+    return store(clean(read_input(spark, data_dir, "raw_accidents")), f"{output}/{CLEAN_TABLE}")
 
 
 def clean_records_optional(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean all deliveries as one table, converting their optional road, light and age columns too."""
     output = output or new_folder(spark, "clean")
     feed = read_input(spark, data_dir, "crash_deliveries").drop("batch_id", "received_at")
-    return store(clean(feed), f"{output}/clean_accidents")
+    return store(clean(feed), f"{output}/{CLEAN_TABLE}")
 
 
 def clean_records_basic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -121,9 +125,10 @@ def clean_records_basic(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "clean")
     typed = read_input(spark, data_dir, "typed_accidents")
     stored = store(derive_columns(typed, damage_fills(typed)), f"{output}/accidents_clean")
-    before = null_counts(derive_columns(typed, DamageFills(None, None))).toDF("column_name", "nulls_before")
-    after = null_counts(stored).toDF("column_name", "nulls_after")
-    store(before.join(after, "column_name"), f"{output}/null_report")
+    unfilled = null_counts(project(with_damage_bounds(typed), DAMAGE_BOUNDS)).toDF("column_name", "unfilled")
+    nulls = null_counts(stored).join(F.broadcast(unfilled), "column_name", "left")
+    before, after = "coalesce(unfilled, null_rows) AS nulls_before", "null_rows AS nulls_after"
+    store(nulls.selectExpr("column_name", before, after), f"{output}/null_report")
     return stored
 
 
@@ -142,28 +147,24 @@ def damage_label_audit(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What filling does to each damage bound: the fill value, nulls and means before and after.
+    """What filling does to each damage bound: the fill value, and nulls and means before and after.
 
     ``inverted_rows`` counts the filled rows whose maximum ends up below their minimum.
     """
     raw = read_input(spark, data_dir, "raw_accidents")
-    fills = {name: F.lit(value).cast("double") for name, value in damage_fills(raw)._asdict().items()}
-    is_inverted = "coalesce(damage_max, fill_max) < coalesce(damage_min, fill_min)"
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, frequency, 0)), 0)"
-
-    def mean_of(value: str) -> str:
-        return f"try_divide(sum({value} * frequency), {rows_where(f'{value} IS NOT NULL')})"
-
-    def audit(bound: str, fill: str) -> str:
-        filled = f"coalesce({bound}, {fill})"
-        return f"""struct(
-            '{bound}' AS column_name, max({fill}) AS fill_value,
-            {rows_where(f"{bound} IS NULL")} AS nulls_before, {rows_where(f"{filled} IS NULL")} AS nulls_after,
-            {mean_of(bound)} AS mean_before, {mean_of(filled)} AS mean_after,
-            {rows_where(f"{bound} IS NULL AND {is_inverted}")} AS inverted_rows
-        )"""
-
-    audits = f"array({audit('damage_min', 'fill_min')}, {audit('damage_max', 'fill_max')})"
-    return damage_labels(raw).withColumns(fills).selectExpr(f"{audits} AS audits").selectExpr("inline(audits)")
+    fill_min, fill_max = (F.lit(fill).cast("double") for fill in damage_fills(raw))
+    is_inverted = F.coalesce("damage_max", fill_max) < F.coalesce("damage_min", fill_min)
+    audits = (
+        melt(damage_labels(raw).withColumn("is_inverted", is_inverted), DAMAGE_BOUNDS, ["frequency", "is_inverted"])
+        .withColumn("fill_value", F.when(F.col("column_name") == "damage_min", fill_min).otherwise(fill_max))
+        .withColumn("filled", F.coalesce("value", "fill_value"))
+        .groupBy("column_name", "fill_value")
+        .agg(
+            F.expr("sum(IF(value IS NULL, frequency, 0)) AS nulls_before"),
+            F.expr("sum(IF(filled IS NULL, frequency, 0)) AS nulls_after"),
+            F.expr("sum(value * frequency) / sum(IF(value IS NULL, NULL, frequency)) AS mean_before"),
+            F.expr("sum(filled * frequency) / sum(IF(filled IS NULL, NULL, frequency)) AS mean_after"),
+            F.expr("sum(IF(value IS NULL AND is_inverted, frequency, 0)) AS inverted_rows"),
+        )
+    )
+    return for_every_column(audits, DAMAGE_BOUNDS, zeros=["nulls_before", "nulls_after", "inverted_rows"])

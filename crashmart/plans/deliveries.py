@@ -1,24 +1,15 @@
-"""Taking in daily batches of reports, and watching their quality."""
+"""Taking daily batches of reports into stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashmart.functions.dates import MICROS_PER_HOUR, micros_between
-from crashmart.functions.sql import literal
-from crashmart.operators.columns import melt
 from crashmart.operators.duplicates import unseen_rows
-from crashmart.operators.frequencies import quantiles
-from crashmart.operators.joins import lookup
 from crashmart.plans.ingest import raw_table
 from crashmart.plans.measures import casualties
-from crashmart.schema import REPORT_COLUMNS, TEXT_COLUMNS
 from crashmart.sources.summary_table import SummaryTable
 from crashmart.sources.tables import Table, read_input
 from crashmart.sources.workspace import checkpoint, new_folder
 
-# A report that arrives more than this many hours after its crash is late.
-TIMELY_HOURS = 48
-
 
 def append_unseen(raw: Table, deliveries: DataFrame) -> None:
     """Append each distinct delivered report that the raw table lacks. Its own rows are not rewritten."""
@@ -39,7 +30,7 @@ def daily_summary_table(spark: SparkSession, folder: str) -> SummaryTable:
         spark,
         f"{folder}/daily_summary",
         "crash_day DATE, reports BIGINT, injuries BIGINT, deaths BIGINT, last_batch_id STRING",
-        merges={"reports": "sum", "injuries": "sum", "deaths": "sum", "last_batch_id": "max"},
+        merges={"reports": F.sum, "injuries": F.sum, "deaths": F.sum, "last_batch_id": F.max},
     )
 
 
@@ -49,83 +40,21 @@ def daily_totals(reports: DataFrame) -> DataFrame:
     return days.agg(*casualties("reports"))
 
 
-def apply_batches(summary: SummaryTable, deliveries: DataFrame) -> list[str]:
-    """Merge each batch into the summary in ascending order, unless it is in already. Lists those offered."""
-    totals = checkpoint(daily_totals(deliveries))
-    batch_ids = sorted(row[0] for row in totals.select("last_batch_id").distinct().collect())
-    for batch_id in batch_ids:
-        summary.apply(f"batch {batch_id}", totals.where(f"last_batch_id = {literal(batch_id)}"))
-    return batch_ids
+def apply_batch(summary: SummaryTable, totals: DataFrame, batch_id: str) -> bool:
+    """Merge one batch's rows of :func:`daily_totals` into the summary. Tells whether the batch was new."""
+    return summary.apply(f"batch {batch_id}", totals.where(F.col("last_batch_id") == batch_id))
 
 
 def upsert_daily_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise the raw table per day, then keep that summary current with each delivered batch.
 
-    The latest batch is then offered once more, as a retry of its day would, and adds nothing.
+    The latest batch is offered twice, as a retry of its day would, and counts once.
     """
     summary = daily_summary_table(spark, output or new_folder(spark, "summary"))
-    history = read_input(spark, data_dir, "raw_accidents").selectExpr("*", "string(NULL) AS batch_id")
+    history = read_input(spark, data_dir, "raw_accidents").withColumn("batch_id", F.lit(None).cast("string"))
     summary.apply("history", daily_totals(history))
-    deliveries = read_input(spark, data_dir, "crash_deliveries")
-    for latest in apply_batches(summary, deliveries)[-1:]:
-        apply_batches(summary, deliveries.where(f"batch_id = {literal(latest)}"))
+    totals = checkpoint(daily_totals(read_input(spark, data_dir, "crash_deliveries")))
+    batch_ids = sorted(row.last_batch_id for row in totals.select("last_batch_id").distinct().collect())
+    for batch_id in batch_ids + batch_ids[-1:]:
+        apply_batch(summary, totals, batch_id)
     return summary.read()
-
-
-def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and text column: nulls, labels new to the raw table, and the distance between the two.
-
-    ``distance`` is the total variation between the label shares, null being a label: 0 for the same mix
-    and 1 for no label in common. It equals the sum of the shares by which the batch exceeds the history,
-    so labels that only the history holds need no row.
-    """
-    raw = read_input(spark, data_dir, "raw_accidents")
-    deliveries = read_input(spark, data_dir, "crash_deliveries")
-    history = melt(raw, TEXT_COLUMNS).groupBy("column_name", "value").count()
-    history = history.toDF("known_column", "known_value", "known_count")
-    batch_sizes = deliveries.groupBy("batch_id").agg(F.expr("count(*) AS batch_rows"))
-    raw_rows = raw.count()
-    excess = f"count / batch_rows - coalesce(known_count, 0) / {max(raw_rows, 1)}"
-    return (
-        melt(deliveries, TEXT_COLUMNS, keep=["batch_id"])
-        .groupBy("batch_id", "column_name", "value")
-        .count()
-        .join(history, F.expr("column_name = known_column AND value <=> known_value"), "left")
-        .transform(lookup, checkpoint(batch_sizes), ["batch_id"])
-        .groupBy("batch_id", "column_name", "batch_rows")
-        .agg(
-            F.expr("sum(IF(value IS NULL, count, 0)) AS null_rows"),
-            F.expr("count_if(value IS NOT NULL AND known_count IS NULL) AS new_values"),
-            F.expr(f"IF({raw_rows} > 0, least(sum(greatest({excess}, 0)), 1), NULL) AS distance"),
-        )
-    )
-
-
-def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: how many reports are undated, early, late or known from earlier batches, and their lag.
-
-    ``median_lag`` and ``p95_lag`` are exact quantiles, in hours, of the lags that are not negative.
-    """
-    deliveries = read_input(spark, data_dir, "crash_deliveries")
-    lags = deliveries.select("batch_id", micros_between("crash_date", "received_at").alias("lag"))
-    counts = lags.groupBy("batch_id").agg(
-        F.expr("count(*) AS reports"),
-        F.expr("count_if(lag IS NULL) AS undated"),
-        F.expr("count_if(lag < 0) AS early"),
-        F.expr(f"count_if(lag > {TIMELY_HOURS * MICROS_PER_HOUR}) AS late"),
-    )
-    # After counting, a report has one row per batch at most, however often it was sent.
-    resent = (
-        deliveries.groupBy("batch_id", *REPORT_COLUMNS)
-        .count()
-        .withColumn("first_batch", F.min("batch_id").over(Window.partitionBy(*REPORT_COLUMNS)))
-        .groupBy("batch_id")
-        .agg(F.expr("sum(IF(batch_id > first_batch, count, 0)) AS sent_before"))
-    )
-    hours = (
-        lags.where("lag >= 0")
-        .groupBy("batch_id", F.expr(f"lag / {MICROS_PER_HOUR} AS value"))
-        .agg(F.expr("count(*) AS frequency"))
-    )
-    typical = quantiles(hours, ["batch_id"], {"median_lag": 0.5, "p95_lag": 0.95}).drop("n")
-    return counts.join(resent, "batch_id").join(typical, "batch_id", "left")

@@ -1,7 +1,7 @@
 """The results of the delivery jobs in DuckDB SQL."""
 
-from crashmart.plans.common_sql import CASUALTIES, cells, listed
-from crashmart.schema import REPORT_COLUMNS, TEXT_COLUMNS
+from crashmart.plans.common_sql import CASUALTIES, listed
+from crashmart.schema import REPORT_COLUMNS
 
 MERGE_DELIVERIES_INTO_RAW = f"""
     SELECT * FROM raw_accidents
@@ -12,34 +12,3 @@ UPSERT_DAILY_SUMMARY = f"""
     SELECT crash_date::DATE AS crash_day, count(*) AS reports, {CASUALTIES}, max(batch_id) AS last_batch_id
     FROM (SELECT * FROM raw_accidents UNION ALL BY NAME SELECT * FROM crash_deliveries) GROUP BY 1
 """
-
-BATCH_DRIFT = f"""
-    WITH delivered AS (
-        SELECT batch_id, column_name, value, count(*) AS in_batch, 0 AS in_raw
-        FROM {cells("crash_deliveries", TEXT_COLUMNS, keep="batch_id,")} GROUP BY ALL),
-    held AS (
-        SELECT unnest((SELECT list(DISTINCT batch_id) FROM crash_deliveries)), column_name, value, 0, in_raw
-        FROM (SELECT *, count(*) AS in_raw FROM {cells("raw_accidents", TEXT_COLUMNS)} GROUP BY ALL)),
-    counted AS (
-        SELECT batch_id, column_name, value, sum(in_batch) AS in_batch, sum(in_raw) AS in_raw
-        FROM (FROM delivered UNION ALL FROM held) GROUP BY ALL),
-    shares AS (
-        SELECT *, in_batch / sum(in_batch) OVER w - in_raw / nullif(sum(in_raw) OVER w, 0) AS gap
-        FROM counted WINDOW w AS (PARTITION BY batch_id, column_name))
-    SELECT batch_id, column_name, sum(in_batch)::BIGINT AS batch_rows,
-           sum(if(value IS NULL, in_batch, 0))::BIGINT AS null_rows,
-           count(value) FILTER (in_raw = 0) AS new_values, sum(abs(gap)) / 2 AS distance
-    FROM shares GROUP BY ALL
-"""
-
-DELIVERY_LATENESS = f"""
-    SELECT batch_id, count(*) AS reports, count(*) - count(lag) AS undated,
-           count(*) FILTER (lag < 0) AS early, count(*) FILTER (lag > 48) AS late,
-           count(*) FILTER (first_batch < batch_id) AS sent_before,
-           quantile_cont(lag, 0.5) FILTER (lag >= 0) AS median_lag,
-           quantile_cont(lag, 0.95) FILTER (lag >= 0) AS p95_lag
-    FROM (SELECT batch_id, (epoch_us(received_at) - epoch_us(crash_date)) / 3600e6 AS lag,
-                 min(batch_id) OVER (PARTITION BY {listed(REPORT_COLUMNS)}) AS first_batch
-          FROM crash_deliveries)
-    GROUP BY batch_id
-"""

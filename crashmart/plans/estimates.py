@@ -1,12 +1,15 @@
 """Quick profiles with a stated error, from one scan and without shuffling rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashmart.functions.dates import year_of
-from crashmart.functions.text import normalize_lower
 from crashmart.operators import sketches
+from crashmart.operators.columns import totals_of
+from crashmart.operators.duplicates import row_hash
 from crashmart.plans.cleaning import with_damage_bounds
+from crashmart.plans.dimensions import with_natural_keys
 from crashmart.schema import CONDITIONS, REPORT_COLUMNS, TEXT_COLUMNS, TIME, TRAFFIC
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import new_folder
@@ -19,7 +22,7 @@ def approx_describe(
     spark: SparkSession,
     data_dir: str,
     table: str = "lineitem",
-    columns: tuple[str, ...] = ("l_quantity", "l_extendedprice", "l_discount", "l_tax"),
+    columns: Sequence[str] = ("l_quantity", "l_extendedprice", "l_discount", "l_tax"),
 ) -> DataFrame:
     """Quartiles of large continuous columns, each within 0.1% of its true rank."""
     return sketches.estimate_quartiles(read_input(spark, data_dir, table), columns)
@@ -27,14 +30,10 @@ def approx_describe(
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each raw column's distinct values and of the sizes of the composite dimensions."""
-    raw = read_input(spark, data_dir, "raw_accidents").withColumns(
-        {"tidy_weather": normalize_lower("weather_condition"), "crash_year": year_of("crash_date")}
-    )
-    subjects = {name: [name] for name in REPORT_COLUMNS} | {
-        dimension.name: ["tidy_weather" if key == "weather_condition" else key for key in dimension.key_columns]
-        for dimension in (TRAFFIC, CONDITIONS, TIME)
-    }
-    return sketches.estimate_distinct(raw, subjects)
+    raw = read_input(spark, data_dir, "raw_accidents").withColumn("as_stored", F.struct(*REPORT_COLUMNS))
+    members = (row_hash(dimension.key_columns).alias(dimension.name) for dimension in (TRAFFIC, CONDITIONS, TIME))
+    subjects = with_natural_keys(raw).select("as_stored.*", *members)
+    return sketches.estimate_distinct(subjects, subjects.columns).withColumnRenamed("column_name", "subject")
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,29 +45,27 @@ def monthly_sketches(reports: DataFrame) -> DataFrame:
     """One row of bounded size per month: counts, and sketches of upper damage bounds and of causes."""
     return (
         with_damage_bounds(reports.where("crash_date IS NOT NULL"))
-        .groupBy(F.expr("trunc(date(crash_date), 'MONTH') AS month"))
+        .groupBy(F.trunc(F.to_date("crash_date"), "month").alias("month"))
         .agg(
-            F.expr("count(*) AS reports"),
-            F.expr("count(damage_max) AS n"),
-            F.expr(f"kll_sketch_agg_double(damage_max, {_QUANTILE_SKETCH_SIZE}) AS damage"),
-            sketches.distinct_sketch(["prim_contributory_cause"]).alias("causes"),
+            F.count("*").alias("reports"),
+            F.count("damage_max").alias("n"),
+            F.kll_sketch_agg_double("damage_max", _QUANTILE_SKETCH_SIZE).alias("damage"),
+            sketches.distinct_sketch("prim_contributory_cause").alias("causes"),
         )
     )
 
 
 def roll_up(months: DataFrame) -> DataFrame:
     """Combine monthly sketches into figures for each month, each year and ``all``."""
-    year = "format_string('%04d', year(month))"
-    periods = f"array(format_string('%s-%02d', {year}, month(month)), {year}, 'all')"
-    median = f"kll_sketch_get_quantile_double(kll_merge_agg_double(damage, {_QUANTILE_SKETCH_SIZE}), 0.5)"
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    damage = F.call_function("kll_merge_agg_double", F.col("damage"), F.lit(_QUANTILE_SKETCH_SIZE))
     return (
-        months.selectExpr("*", f"explode({periods}) AS period")
+        months.withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
-            F.expr("sum(reports) AS reports"),
-            F.expr("sum(n) AS n"),
-            F.expr(f"IF(sum(n) > 0, {median}, NULL) AS median_max"),
-            F.expr("hll_sketch_estimate(hll_union_agg(causes)) AS distinct_causes"),
+            *totals_of("reports", "n"),
+            F.when(F.sum("n") > 0, F.kll_sketch_get_quantile_double(damage, F.lit(0.5))).alias("median_max"),
+            F.hll_sketch_estimate(F.hll_union_agg("causes")).alias("distinct_causes"),
         )
     )
 

@@ -5,44 +5,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crashmart.plans.cleaning import clean
-from crashmart.schema import REPORT_SCHEMA
+from crashmart.schema import CLEAN_TABLE, REPORT_SCHEMA
 from crashmart.session import concurrently
 from crashmart.sources import json_records
 from crashmart.sources.tables import read_input, store
-from crashmart.sources.workspace import new_folder, scratch_folder
+from crashmart.sources.workspace import new_folder
 
 
 def json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the JSON export of the typed table, and list each record as it was written."""
-    export = f"{output or new_folder(spark, 'export')}/records"
-    json_records.write_records(read_input(spark, data_dir, "typed_accidents", spread=True), export)
-    written = spark.read.text(export).selectExpr("value", "from_json(value, 'MAP<STRING, STRING>') AS members")
-    return written.selectExpr(
-        "bigint(members['id']) AS id",
-        "value AS record",
-        "bigint(members['crash_date']) AS crash_date_ms",
-        "bigint(size(filter(map_values(members), member -> member IS NULL))) AS null_members",
+    output = output or new_folder(spark, "export")
+    json_records.write_records(read_input(spark, data_dir, "typed_accidents"), f"{output}/records")
+    return (
+        spark.read.text(f"{output}/records")
+        .selectExpr("value AS record", "from_json(value, 'MAP<STRING, STRING>') AS members")
+        .selectExpr(
+            "bigint(members['id']) AS id",
+            "record",
+            "bigint(members['crash_date']) AS crash_date_ms",
+            "bigint(size(filter(map_values(members), member -> member IS NULL))) AS null_members",
+        )
     )
 
 
 def json_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the records of all JSON payloads as a typed table, and broken payloads in ``quarantine``."""
+    """Store the ``records`` of all JSON payloads as a typed table, and broken payloads in ``quarantine``."""
     output = output or new_folder(spark, "import")
     payloads = read_input(spark, data_dir, "crash_json_payloads", spread=True)
-    with scratch_folder(spark) as staging:
-        records, broken = json_records.unpack_payloads(payloads, REPORT_SCHEMA, staging)
-        writes = [partial(store, records, f"{output}/records"), partial(store, broken, f"{output}/quarantine")]
-        return concurrently(spark, writes)[0]
+    records, _ = concurrently(
+        spark,
+        [
+            partial(store, json_records.unpack_payloads(payloads, REPORT_SCHEMA), f"{output}/records"),
+            partial(store, json_records.broken_payloads(payloads), f"{output}/quarantine"),
+        ],
+    )
+    return records
 
 
 def clean_json_handoff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the records of all JSON payloads, hand them on as JSON, and load the clean table from that."""
     output = output or new_folder(spark, "handoff")
-    payloads = read_input(spark, data_dir, "crash_json_payloads", spread=True)
-    with scratch_folder(spark) as staging:
-        records, broken = json_records.unpack_payloads(payloads, REPORT_SCHEMA, staging)
-        store(broken, f"{output}/quarantine")
-        cleaned = clean(records.drop("payload_id", "record_no"))
-        json_records.write_records(cleaned, f"{output}/handoff")
+    cleaned = clean(json_import(spark, data_dir, output).drop("payload_id", "record_no"))
+    json_records.write_records(cleaned, f"{output}/handoff")
     handed_on = json_records.read_records(spark, f"{output}/handoff", cleaned.schema)
-    return store(handed_on, f"{output}/clean_accidents")
+    return store(handed_on, f"{output}/{CLEAN_TABLE}")

@@ -5,35 +5,34 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashmart.functions.text import normalize_upper
 from crashmart.operators.association import cramers_v
-from crashmart.operators.columns import melt, union_all
+from crashmart.operators.columns import melt, totals_of, union_all
+from crashmart.operators.duplicates import count_copies
 from crashmart.operators.frequencies import QUARTILES, mean, mode, quantiles
 from crashmart.operators.itemsets import frequent_itemsets
 from crashmart.plans.cleaning import damage_bound_frequencies
-from crashmart.plans.measures import INJURED, injury_patterns, standard_labels, totals_of
+from crashmart.plans.measures import injury_counts, is_injury_crash, standard_labels
 from crashmart.schema import CATEGORY_COLUMNS, CIRCUMSTANCE_COLUMNS
 from crashmart.sources.tables import read_input
-from crashmart.sources.workspace import checkpoint
 
-_CIRCUMSTANCES = "array_join(items, ' & ') AS circumstances"
+_ITEM_SEPARATOR = " & "
 
 
 def damage_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every cause: the mean and exact quartiles of the upper damage bound, and the usual lower bound."""
     cause = "prim_contributory_cause"
     raw = read_input(spark, data_dir, "raw_accidents")
-    bounds = quantiles(
-        damage_bound_frequencies(raw, by=[cause]), [cause, "column_name"], QUARTILES, also=[mean(), mode()]
-    )
-    reports = raw.groupBy(cause).agg(F.expr("count(*) AS reports"))
-    of_upper = (f"max(IF(column_name = 'damage_max', {name}, NULL)) AS {name}" for name in ("n", "mean", *QUARTILES))
+    frequencies = damage_bound_frequencies(raw, by=[cause])
+    bounds = quantiles(frequencies, [cause, "column_name"], QUARTILES, also=[mean(), mode()])
+    is_upper = F.col("column_name") == "damage_max"
     return (
-        union_all([reports, bounds])
+        union_all([count_copies(raw, [cause], "reports"), bounds])
         .groupBy(cause)
         .agg(
-            F.expr("max(reports) AS reports"),
-            *map(F.expr, of_upper),
-            F.expr("max(IF(column_name = 'damage_min', mode, NULL)) AS usual_min"),
+            *totals_of("reports"),
+            *(F.max(F.when(is_upper, F.col(name))).alias(name) for name in ("n", "mean", *QUARTILES)),
+            F.max(F.when(~is_upper, F.col("mode"))).alias("usual_min"),
         )
         .fillna(0, ["n"])
     )
@@ -42,16 +41,16 @@ def damage_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def injury_risk_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every label of every circumstance: its injury rate against that of all other crashes."""
     known = read_input(spark, data_dir, "raw_accidents").where("injuries_total IS NOT NULL")
-    counts = (F.expr("count(*) AS crashes"), F.expr(f"count_if({INJURED}) AS injury_crashes"))
-    overall = known.agg(*counts).first()
-    spellings = melt(known, CIRCUMSTANCE_COLUMNS, keep=["injuries_total"]).groupBy("column_name", "value")
-    others = f"try_divide({overall.injury_crashes} - injury_crashes, {overall.crashes} - crashes)"
+    overall = known.agg(*injury_counts()).first()
+    other_rate = F.try_divide(overall.injury_crashes - F.col("injury_crashes"), overall.crashes - F.col("crashes"))
     return (
-        standard_labels(spellings.agg(*counts), ["value"])
-        .groupBy("column_name", F.expr("value AS label"))
+        melt(known, CIRCUMSTANCE_COLUMNS, keep=["injuries_total"])
+        .groupBy("column_name", "value")
+        .agg(*injury_counts())
+        .groupBy("column_name", normalize_upper("value").alias("label"))
         .agg(*totals_of("crashes", "injury_crashes"))
-        .selectExpr("*", "injury_crashes / crashes AS injury_rate", f"{others} AS other_rate")
-        .withColumn("relative_risk", F.expr("try_divide(injury_rate, other_rate)"))
+        .withColumns({"injury_rate": F.col("injury_crashes") / F.col("crashes"), "other_rate": other_rate})
+        .withColumn("relative_risk", F.try_divide("injury_rate", "other_rate"))
     )
 
 
@@ -61,34 +60,35 @@ def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return cramers_v(labels, CATEGORY_COLUMNS)
 
 
-def frequent_circumstances(spark: SparkSession, data_dir: str, support: Fraction = Fraction(2, 100)) -> DataFrame:
+def frequent_circumstances(spark: SparkSession, data_dir: str, support: Fraction = Fraction(1, 50)) -> DataFrame:
     """Every combination of circumstances that at least ``support`` of all crashes share."""
-    labels = standard_labels(read_input(spark, data_dir, "raw_accidents"))
-    patterns = checkpoint(labels.groupBy(*CIRCUMSTANCE_COLUMNS).agg(F.expr("count(*) AS crashes")))
-    return (
-        frequent_itemsets(patterns, CIRCUMSTANCE_COLUMNS, "crashes", support)
-        .selectExpr(_CIRCUMSTANCES, "bigint(size(items)) AS item_count", "crashes")
-        .withColumn("support", F.col("crashes") / labels.agg(F.count("*")).scalar())
+    raw = read_input(spark, data_dir, "raw_accidents")
+    return frequent_itemsets(raw, CIRCUMSTANCE_COLUMNS, support).select(
+        F.array_join("items", _ITEM_SEPARATOR).alias("circumstances"),
+        F.size("items").cast("bigint").alias("item_count"),
+        F.col("rows").alias("crashes"),
+        F.try_divide("rows", F.lit(raw.count())).alias("support"),
     )
 
 
 def injury_rules(
-    spark: SparkSession, data_dir: str, support: Fraction = Fraction(2, 100), lift: Fraction = Fraction(3, 2)
+    spark: SparkSession, data_dir: str, support: Fraction = Fraction(1, 50), lift: Fraction = Fraction(3, 2)
 ) -> DataFrame:
     """Combinations of circumstances under which crashes injure at least ``lift`` times as often as usual.
 
     Only combinations found in at least ``support`` of the injuring crashes are considered.
     """
-    patterns = checkpoint(injury_patterns(read_input(spark, data_dir, "raw_accidents")))
-    overall = patterns.agg(*totals_of("crashes", "injury_crashes")).fillna(0).first()
+    known = read_input(spark, data_dir, "raw_accidents").where("injuries_total IS NOT NULL")
+    overall = known.agg(*injury_counts()).first()
+    usual_rate = Fraction(overall.injury_crashes, max(overall.crashes, 1))
+    least_rate = lift * usual_rate
     # The threshold is tested on whole numbers, whose products can exceed 64 bits.
-    is_strong = (
-        f"injury_crashes * {overall.crashes * lift.denominator}BD"
-        f" >= crashes * {overall.injury_crashes * lift.numerator}BD"
-    )
+    crashes, injury_crashes = (F.col(name).cast("decimal(19, 0)") for name in ("rows", "target_rows"))
     return (
-        frequent_itemsets(patterns, CIRCUMSTANCE_COLUMNS, "injury_crashes", support, also=["crashes"])
-        .where(is_strong)
-        .selectExpr(_CIRCUMSTANCES, "crashes", "injury_crashes", "injury_crashes / crashes AS confidence")
-        .withColumn("lift", F.expr(f"confidence / try_divide({overall.injury_crashes}, {overall.crashes})"))
+        frequent_itemsets(known, CIRCUMSTANCE_COLUMNS, support, target=is_injury_crash())
+        .where(injury_crashes * least_rate.denominator >= crashes * least_rate.numerator)
+        .withColumn("items", F.array_join("items", _ITEM_SEPARATOR))
+        .toDF("circumstances", "crashes", "injury_crashes")
+        .withColumn("confidence", F.col("injury_crashes") / F.col("crashes"))
+        .withColumn("lift", F.try_divide("confidence", F.lit(float(usual_rate))))
     )

@@ -5,22 +5,22 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashmart.errors import LoadFailedError
-from crashmart.operators.columns import union_all
 from crashmart.operators.keys import require_rows
+from crashmart.operators.profile import count_rows
 from crashmart.plans.cleaning import clean
 from crashmart.plans.ingest import load_raw, raw_table
-from crashmart.plans.star import Star, as_batch
-from crashmart.plans.star_loads import FULL_BATCH
-from crashmart.schema import CLEAN_SCHEMA, FACT_TABLE
+from crashmart.plans.star import FULL_BATCH, Star, as_batch
+from crashmart.schema import CLEAN_SCHEMA, CLEAN_TABLE, FACT_TABLE, RAW_TABLE
 from crashmart.sources import filesystem
 from crashmart.sources.tables import Table
 
 # The main table of each layer.
-LAYER_TABLES = {"raw": "raw_accidents", "clean": "clean_accidents", "model": FACT_TABLE}
+LAYER_TABLES = {"raw": RAW_TABLE, "clean": CLEAN_TABLE, "model": FACT_TABLE}
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +34,15 @@ class Layers:
     model: str
 
     @classmethod
-    def under(cls, folder: str) -> "Layers":
+    def under(cls, folder: str) -> Self:
+        """All three layers side by side in one folder."""
         return cls(f"{folder}/raw", f"{folder}/clean", f"{folder}/model")
 
     def tables(self, spark: SparkSession) -> dict[str, Table]:
         """All eight tables by name."""
         return {
-            "raw_accidents": raw_table(spark, self.raw),
-            "clean_accidents": Table(spark, f"{self.clean}/clean_accidents", CLEAN_SCHEMA),
+            RAW_TABLE: raw_table(spark, self.raw),
+            CLEAN_TABLE: Table(spark, f"{self.clean}/{CLEAN_TABLE}", CLEAN_SCHEMA),
             **Star(spark, self.model).tables,
         }
 
@@ -51,18 +52,11 @@ class Layers:
             raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYER_TABLES)}")
         return self.tables(spark)[LAYER_TABLES[layer]]
 
-    def row_counts(self, spark: SparkSession) -> DataFrame:
-        """``table_name`` and ``row_count`` of all eight tables."""
-        return union_all(
-            table.read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-            for name, table in self.tables(spark).items()
-        )
-
 
 def full_load(
     spark: SparkSession, source: str, layers: Layers, on_stage: Callable[[str], None] | None = None
-) -> None:
-    """Bring all three layers up to date from the CSV files in ``source``.
+) -> DataFrame:
+    """Bring all three layers up to date from the CSV files in ``source``, and count each table's rows.
 
     Every stage can be repeated, so a run that stopped is just started again, and a second complete run
     changes nothing. ``on_stage`` hears of each finished stage: ``raw``, ``clean``, ``dimensions`` and
@@ -74,7 +68,8 @@ def full_load(
 
     def report(status: str, error: str | None = None) -> None:
         log.info("Full load %s; finished stages: %s", status, finished)
-        filesystem.write_note(spark, note, json.dumps({"status": status, "finished": finished, "error": error}))
+        progress = {"status": status, "finished": finished, "error": error}
+        filesystem.write_note(spark, note, json.dumps(progress))
 
     try:
         for stage in _stages(spark, source, layers):
@@ -86,6 +81,7 @@ def full_load(
         report("failed", repr(error))
         raise LoadFailedError(f"The full load stopped after the stages {finished}: {error}") from error
     report("succeeded")
+    return count_rows({name: table.read() for name, table in layers.tables(spark).items()})
 
 
 def _stages(spark: SparkSession, source: str, layers: Layers) -> Iterator[str]:
@@ -98,7 +94,7 @@ def _stages(spark: SparkSession, source: str, layers: Layers) -> Iterator[str]:
 
     batch = as_batch(require_rows(clean_table.read(), "The clean table"), FULL_BATCH)
     star = Star(spark, layers.model)
-    members = star.add_members(batch)
+    members = star.add_members(batch).used
     yield "dimensions"
 
     star.add_facts(batch, members)

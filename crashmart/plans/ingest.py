@@ -6,36 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions.dates import US_CLOCK, parse_timestamp, parse_timestamp_lenient
-from crashmart.functions.numbers import to_integer, to_integer_lenient, whole_number_sql
-from crashmart.operators.columns import rewrite_if_present
+from crashmart.functions.numbers import to_integer, to_integer_lenient
+from crashmart.operators.columns import rewrite_in_loop
 from crashmart.operators.joins import lookup
-from crashmart.operators.ordering import number_in_sequence
-from crashmart.schema import NUMERIC_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, TEXT_LIMITS, TYPED_SCHEMA
+from crashmart.schema import (
+    NUMERIC_COLUMNS,
+    RAW_TABLE,
+    REPORT_COLUMNS,
+    REPORT_SCHEMA,
+    TEXT_LIMITS,
+    TYPED_SCHEMA,
+    TYPED_TABLE,
+)
 from crashmart.sources import csv_files
 from crashmart.sources.tables import Table, read_input, store
 from crashmart.sources.workspace import new_folder, scratch_folder
 
+# The rule that the strict load applies to each field.
+_RULES = {"crash_date": "date"} | dict.fromkeys(NUMERIC_COLUMNS, "number") | dict.fromkeys(TEXT_LIMITS, "length")
+
 log = logging.getLogger(__name__)
 
 
 def raw_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/raw_accidents", REPORT_SCHEMA)
+    """The raw table in a folder: the 24 report columns, without a key or length limits."""
+    return Table(spark, f"{folder}/{RAW_TABLE}", REPORT_SCHEMA)
 
 
 def typed_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/accidents", TYPED_SCHEMA, text_limits=TEXT_LIMITS)
+    """The typed table in a folder: an id and the report columns, with length limits."""
+    return Table(spark, f"{folder}/{TYPED_TABLE}", TYPED_SCHEMA, text_limits=TEXT_LIMITS)
 
 
 def typed_leniently(records: DataFrame) -> DataFrame:
     """The sound records with their declared types. Unreadable dates and numbers become null."""
-    conversions = {"crash_date": parse_timestamp_lenient} | dict.fromkeys(NUMERIC_COLUMNS, to_integer_lenient)
-    return rewrite_if_present(csv_files.sound_records(records), conversions)
+    dated = csv_files.sound_records(records).withColumn("crash_date", parse_timestamp_lenient("crash_date"))
+    return rewrite_in_loop(dated, NUMERIC_COLUMNS, to_integer_lenient)
 
 
 def typed_strictly(records: DataFrame) -> DataFrame:
     """The records with their declared types. An unreadable date or number fails the job."""
-    conversions = {"crash_date": parse_timestamp} | dict.fromkeys(NUMERIC_COLUMNS, to_integer)
-    return rewrite_if_present(records, conversions)
+    dated = records.withColumn("crash_date", parse_timestamp("crash_date"))
+    return rewrite_in_loop(dated, NUMERIC_COLUMNS, to_integer)
 
 
 def violations(records: DataFrame) -> DataFrame:
@@ -43,19 +55,24 @@ def violations(records: DataFrame) -> DataFrame:
 
     The rules are ``malformed`` (the whole line, as column ``*``), ``date``, ``number`` and ``length``.
     """
-    rules = {"crash_date": ("date", f"{US_CLOCK.parse_sql('crash_date')} IS NULL")}
-    rules |= {name: ("number", f"{whole_number_sql(name)} IS NULL") for name in NUMERIC_COLUMNS}
-    rules |= {name: ("length", f"length({name}) > {limit}") for name, limit in TEXT_LIMITS.items()}
-    offending = (f"IF({is_broken}, {name}, NULL) AS {name}" for name, (_, is_broken) in rules.items())
-    cells = ", ".join(f"'{name}', '{rule}', {name}" for name, (rule, _) in rules.items())
+    rule, found = F.col("rule"), F.col("found")
+    properties = {
+        "column_name": ["*", *_RULES],
+        "rule": ["malformed", *_RULES.values()],
+        "limit": [None, *map(TEXT_LIMITS.get, _RULES)],
+    }
+    is_broken = (
+        F.when(rule == "length", F.length(found) > F.col("limit"))
+        .when(rule == "number", to_integer_lenient(found).isNull())
+        .when(rule == "date", US_CLOCK.parse(found).isNull())
+        .otherwise(True)
+    )
+    fields = F.posexplode(F.array("malformed_line", *_RULES)).alias("place", "found")
     return (
-        records.selectExpr("file_name", "line_no", "malformed_line", *offending)
-        .selectExpr(
-            "file_name",
-            "line_no",
-            f"stack({len(rules) + 1}, '*', 'malformed', malformed_line, {cells}) AS (column_name, rule, found)",
-        )
-        .where("found IS NOT NULL")
+        records.select("file_name", "line_no", fields)
+        .withColumns({name: F.get(F.lit(values), "place") for name, values in properties.items()})
+        .where(found.isNotNull() & is_broken)
+        .select("file_name", "line_no", "column_name", "rule", "found")
     )
 
 
@@ -66,7 +83,7 @@ def load_raw(spark: SparkSession, source: str, folder: str) -> bool:
     early is simply repeated. Tells whether it loaded.
     """
     raw = raw_table(spark, folder)
-    if raw.has_rows():
+    if raw.is_loaded():
         log.info("%s already has rows; nothing is loaded", raw.path)
         return False
     with scratch_folder(spark) as staging:
@@ -88,22 +105,24 @@ def load_typed(spark: SparkSession, source: str, folder: str) -> DataFrame:
     typed.create_if_absent()
     with scratch_folder(spark) as staging:
         records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
+        first_violation = F.min(F.struct("line_no", "column_name", "rule", "found"))
         reasons = (
             violations(records)
             .groupBy("file_name")
-            .agg(F.expr("count(*) AS violations"), F.expr("min(struct(line_no, column_name, rule, found)) AS reason"))
+            .agg(F.count("*").alias("violations"), first_violation.alias("reason"))
             .select("file_name", "violations", "reason.*")
         )
         refused = store(reasons, f"{folder}/refused_files")
         accepted = lookup(records, refused.select("file_name"), ["file_name"], "anti")
-        typed.append(typed_strictly(number_in_sequence(accepted, "file_name", "line_no", after=highest_id or 0)))
+        typed.append(typed_strictly(csv_files.number_records(accepted, after=highest_id or 0)))
     return refused
 
 
-def infer_column_types(spark: SparkSession, source: str) -> DataFrame:
-    """Each CSV file's column types as its records show them, to see where it departs from the schema."""
-    records = csv_files.read_records(spark, source, REPORT_COLUMNS, new_folder(spark, "records"))
-    return csv_files.infer_types(records, REPORT_COLUMNS)
+def infer_column_types(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Store each CSV file's ``column_types`` as its records show them, to see where it leaves the schema."""
+    with scratch_folder(spark) as staging:
+        records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
+        return store(csv_files.infer_types(records, REPORT_COLUMNS), f"{folder}/column_types")
 
 
 def read_line_records(spark: SparkSession, data_dir: str) -> DataFrame:

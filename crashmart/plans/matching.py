@@ -20,10 +20,12 @@ def group_repeated_reports(reports: DataFrame, minutes: int = 10) -> DataFrame:
     column. A group is everything that chains of such links connect.
     """
     timed = reports.withColumn("micros", epoch_micros("crash_date"))
-    links = near_row_links(timed, "id", "micros", minutes * MICROS_PER_MINUTE, (*TEXT_COLUMNS, *COUNT_COLUMNS))
-    members = checkpoint(connected_components(links))
-    groups = members.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
-    return lookup(members, checkpoint(groups), ["component"]).selectExpr("node AS id", "group_id", "group_size")
+    compared = (*TEXT_COLUMNS, *COUNT_COLUMNS)
+    members = connected_components(near_row_links(timed, "id", "micros", minutes * MICROS_PER_MINUTE, compared))
+    groups = members.df.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    # A group has at least two members, so there are at most half as many groups.
+    grouped = lookup(members.df, members.reduced_to(groups), ["component"])
+    return grouped.selectExpr("node AS id", "group_id", "group_size")
 
 
 def group_spellings(reports: DataFrame, column: str) -> DataFrame:
@@ -35,19 +37,18 @@ def group_spellings(reports: DataFrame, column: str) -> DataFrame:
     spellings = checkpoint(
         reports.dropna(subset=[column])
         .groupBy(normalize_upper(column).alias("spelling"))
-        .agg(F.expr("count(*) AS frequency"))
+        .agg(F.count("*").alias("frequency"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(one_edit_links(spellings, "node", "spelling"))
-    members = checkpoint(
-        spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    linked = lookup(spellings, components, ["node"], "left")
+    members = linked.withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(
         F.expr("min(struct(-frequency, spelling)).spelling AS standard"),
         F.expr("count(*) AS group_spellings"),
         F.expr("sum(frequency) AS group_frequency"),
     )
-    return lookup(members, checkpoint(groups), ["component"]).drop("node", "component")
+    return lookup(members, groups, ["component"]).drop("node", "component")
 
 
 def repeated_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,34 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
+from crashmart.operators.columns import rewrite_in_loop, sum_or_zero
 from crashmart.schema import CIRCUMSTANCE_COLUMNS
 
-# Whether a crash injured anyone. Unknown if the total is.
-INJURED = "injuries_total > 0"
+
+def is_injury_crash() -> Column:
+    """Whether a crash injured anyone. Unknown if the total is."""
+    return F.col("injuries_total") > 0
+
+
+def is_serious_crash() -> Column:
+    """Whether a crash killed or disabled anyone. Unknown if neither count is positive and one is missing."""
+    return (F.col("injuries_fatal") > 0) | (F.col("injuries_incapacitating") > 0)
 
 
 def casualties(count_as: str = "crashes") -> list[Column]:
     """Aggregates: the number of rows, ``injuries`` and ``deaths``. An unknown figure counts as 0."""
     return [
-        F.expr(f"count(*) AS {count_as}"),
-        F.expr("coalesce(sum(injuries_total), 0) AS injuries"),
-        F.expr("coalesce(sum(injuries_fatal), 0) AS deaths"),
+        F.count("*").alias(count_as),
+        sum_or_zero("injuries_total").alias("injuries"),
+        sum_or_zero("injuries_fatal").alias("deaths"),
     ]
 
 
-def totals_of(*measures: str) -> list[Column]:
-    """Aggregates that add up measures which were counted at a finer grain."""
-    return [F.expr(f"sum({name}) AS {name}") for name in measures]
+def injury_counts() -> list[Column]:
+    """Aggregates: the number of ``crashes``, and of ``injury_crashes`` among them."""
+    return [F.count("*").alias("crashes"), F.count_if(is_injury_crash()).alias("injury_crashes")]
 
 
 def standard_labels(reports: DataFrame, columns: Sequence[str] = CIRCUMSTANCE_COLUMNS) -> DataFrame:
     """Trim and upper-case labels, so that their case and outer white space do not split groups."""
-    return reports.withColumns({name: normalize_upper(name) for name in columns})
-
-
-def injury_patterns(reports: DataFrame) -> DataFrame:
-    """Each combination of circumstances with its ``crashes`` and ``injury_crashes``, where those are known."""
-    known = standard_labels(reports.where("injuries_total IS NOT NULL"))
-    return known.groupBy(*CIRCUMSTANCE_COLUMNS).agg(
-        F.expr("count(*) AS crashes"), F.expr(f"count_if({INJURED}) AS injury_crashes")
-    )
+    return rewrite_in_loop(reports, columns, normalize_upper)

@@ -8,57 +8,51 @@ from pyspark.sql.types import NumericType, StringType
 
 from crashmart.operators import association, distributions, profile
 from crashmart.operators.columns import columns_of_type, numeric_columns, union_all
-from crashmart.operators.frequencies import value_frequencies
+from crashmart.operators.frequencies import text_frequencies, value_frequencies
+from crashmart.operators.statistics import describe
 from crashmart.plans.cleaning import damage_bound_frequencies
 from crashmart.schema import COUNT_COLUMNS, NUMERIC_COLUMNS
 from crashmart.session import concurrently
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import new_folder
 
-# What a report's other columns say that each of these should hold.
-_IMPLIED_VALUES = {
-    "crash_hour": "hour(crash_date)",
-    "crash_day_of_week": "dayofweek(crash_date)",
-    "crash_month": "month(crash_date)",
-    "injuries_total": (
-        "injuries_fatal + injuries_incapacitating + injuries_non_incapacitating + injuries_reported_not_evident"
-    ),
-}
 
+def report_overview(table: DataFrame, name: str) -> DataFrame:
+    """One row with a table's size, its repeated rows, and its first and last crash if it has crash dates."""
+    overview = profile.overview(table, "crash_date" if "crash_date" in table.columns else None)
+    named = overview.select(F.lit(name).alias("table_name"), "*")
+    return named.withColumnsRenamed({"earliest": "first_crash", "latest": "last_crash"})
 
-def report_overview(reports: DataFrame, name: str) -> DataFrame:
-    """One row with a report table's size, its first and last crash and its repeated rows."""
-    overview = profile.overview(reports, "crash_date").select(F.lit(name).alias("table_name"), "*")
-    return overview.withColumnsRenamed({"earliest": "first_crash", "latest": "last_crash"})
 
-
-def publish_profile(reports: DataFrame, name: str, folder: str) -> DataFrame:
+def publish_profile(table: DataFrame, name: str, folder: str) -> DataFrame:
     """Store a table's ``columns``, ``overview``, ``value_counts``, ``correlations`` and ``box_stats``.
 
-    Columns are chosen by their type; an id is left out of correlations and box plots. Returns ``columns``.
+    Columns are chosen by their type, and a part that no column qualifies for is left out. An id takes no
+    part in correlations and box plots. Returns ``columns``.
     """
-    measures = numeric_columns(reports, exclude=["id"])
-    listed = columns_of_type(reports, StringType, NumericType)
-    unlisted = [column for column in reports.columns if column not in listed]
-    builders = {
-        "value_counts": lambda: profile.value_counts(reports),
-        "overview": lambda: report_overview(reports, name),
-        "correlations": lambda: association.correlation_matrix(reports, measures),
-        "box_stats": lambda: distributions.box_stats(value_frequencies(reports, measures), measures),
-    }
-
-    def publish(table: str) -> DataFrame:
-        return store(builders[table](), f"{folder}/{table}")
-
-    steps = [partial(profile.describe, reports), *(partial(publish, table) for table in builders)]
-    statistics, values, *_ = concurrently(reports.sparkSession, steps)
-    if unlisted:
-        values = union_all([values, profile.text_frequencies(reports, unlisted)])
-    columns = (
-        profile.schema_profile(reports)
-        .join(profile.count_values(values, reports.columns), "column_name")
-        .join(statistics.drop("n", "missing"), "column_name", "left")
-    )
+    listed = columns_of_type(table, StringType, NumericType)
+    measures = numeric_columns(table, exclude=["id"])
+    builders = {"overview": partial(report_overview, table, name)}
+    if listed:
+        builders["value_counts"] = partial(profile.value_counts, table)
+    if measures:
+        builders["correlations"] = partial(association.correlation_matrix, table, measures)
+        builders["box_stats"] = partial(distributions.box_stats, value_frequencies(table, measures), measures)
+    if numeric_columns(table):
+        builders["statistics"] = partial(describe, table)
+
+    def publish(part: str) -> DataFrame:
+        return store(builders[part](), f"{folder}/{part}")
+
+    stored = concurrently(table.sparkSession, (partial(publish, part) for part in builders))
+    parts = dict(zip(builders, stored, strict=True))
+    values = [parts["value_counts"]] if listed else []
+    if unlisted := [column for column in table.columns if column not in listed]:
+        values.append(text_frequencies(table, unlisted))
+    distinct = profile.count_values(union_all(values), table.columns)
+    columns = profile.schema_profile(table).join(F.broadcast(distinct), "column_name")
+    if "statistics" in parts:
+        columns = columns.join(F.broadcast(parts["statistics"].drop("n", "missing")), "column_name", "left")
     return store(columns, f"{folder}/columns")
 
 
@@ -81,7 +75,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_continuous(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Exact summary statistics of any table's numeric columns, also where almost every value differs."""
-    return profile.describe(read_input(spark, data_dir, table))
+    return describe(read_input(spark, data_dir, table))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +114,3 @@ def damage_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the unfilled damage bounds, scaled to overlay their histograms."""
     frequencies = damage_bound_frequencies(read_input(spark, data_dir, "typed_accidents"))
     return distributions.density_curve(frequencies)
-
-
-def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar field or injury total that contradicts the rest of its report."""
-    cells = ", ".join(f"'{name}', {name}, bigint({implied})" for name, implied in _IMPLIED_VALUES.items())
-    checked = read_input(spark, data_dir, "typed_accidents").selectExpr(
-        "id", f"stack({len(_IMPLIED_VALUES)}, {cells}) AS (column_name, found, expected)"
-    )
-    return checked.where("found != expected")

@@ -124,14 +124,3 @@ BOX_OUTLIERS = f"""
 DAMAGE_HISTOGRAM = histogram_of(cells(with_bounds("typed_accidents"), DAMAGE_BOUNDS))
 
 DAMAGE_DENSITY_CURVE = density_of(cells(with_bounds("typed_accidents"), DAMAGE_BOUNDS))
-
-CONSISTENCY_CHECKS = """
-    SELECT * FROM (
-        SELECT id, 'crash_hour' AS column_name, crash_hour AS found, hour(crash_date) AS expected
-        FROM typed_accidents
-        UNION ALL SELECT id, 'crash_day_of_week', crash_day_of_week, dayofweek(crash_date) + 1 FROM typed_accidents
-        UNION ALL SELECT id, 'crash_month', crash_month, month(crash_date) FROM typed_accidents
-        UNION ALL SELECT id, 'injuries_total', injuries_total, injuries_fatal + injuries_incapacitating
-                         + injuries_non_incapacitating + injuries_reported_not_evident FROM typed_accidents)
-    WHERE found != expected
-"""

@@ -1,33 +1,28 @@
 """Jobs that build the star or load further batches into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.errors import IntegrityError
 from crashmart.functions.dates import year_of
-from crashmart.operators.columns import union_all
-from crashmart.operators.joins import lookup
-from crashmart.plans.cleaning import clean_each_batch, clean_records, tidy_labels
-from crashmart.plans.star import Star, as_batch, in_batches, prior_dimensions, restore_batch_ids
-from crashmart.schema import TIME
+from crashmart.operators.columns import sum_or_zero, union_all
+from crashmart.operators.keys import require_rows
+from crashmart.plans.cleaning import clean_each_batch, clean_records
+from crashmart.plans.dimensions import per_dimension, prior_dimensions, stack, with_natural_keys
+from crashmart.plans.star import FULL_BATCH, Star, as_batch, in_batches, restore_batch_ids
+from crashmart.schema import CLEAN_TABLE, NATURAL_KEY_COLUMNS, TIME
 from crashmart.session import concurrently
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import checkpoint, new_folder
 
-# The batch of a load that covers the whole clean table, so that the next such load replaces it.
-FULL_BATCH = "full"
-
-
-def with_natural_keys(reports: DataFrame) -> DataFrame:
-    """Reports with their natural keys as cleaning leaves them. Fills and repeats do not affect these."""
-    return tidy_labels(reports).withColumn("crash_year", year_of("crash_date"))
-
 
 def build_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five dimensions of the raw table's reports, and list all their members."""
     star = Star(spark, output or new_folder(spark, "star"))
-    star.add_members(as_batch(with_natural_keys(read_input(spark, data_dir, "raw_accidents")), FULL_BATCH))
-    return star.members()
+    star.add_members(with_natural_keys(read_input(spark, data_dir, "raw_accidents")))
+    return stack(star.dimensions())
 
 
 def build_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,18 +33,20 @@ def build_fact(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return star.facts().drop("batch_id")
 
 
-def load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the cleaned raw table into a copy of the prior star as one batch, and return its facts."""
+def load_star(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = FULL_BATCH
+) -> DataFrame:
+    """Load the cleaned raw table into a copy of the prior star as one batch, and return its facts.
+
+    Running it again on the same ``output`` changes nothing.
+    """
     output = output or new_folder(spark, "star")
+    require_rows(read_input(spark, data_dir, "raw_accidents"), "The batch")
     star = Star(spark, output)
-
-    def copy_prior_star() -> None:
-        if star.missing_tables():
-            star.take_over(prior_dimensions(spark, data_dir), read_input(spark, data_dir, "prior_facts"))
-
-    clean, _ = concurrently(spark, [lambda: clean_records(spark, data_dir, output), copy_prior_star])
-    star.load(as_batch(clean, FULL_BATCH))
-    return in_batches(star.facts(), [FULL_BATCH]).drop("batch_id")
+    prior = prior_dimensions(spark, data_dir), read_input(spark, data_dir, "prior_facts")
+    clean, _ = concurrently(spark, [partial(clean_records, spark, data_dir, output), partial(star.take_over, *prior)])
+    star.load(as_batch(clean, batch_id))
+    return in_batches(star.facts(), [batch_id]).drop("batch_id")
 
 
 def load_star_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,25 +56,21 @@ def load_star_daily(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     output = output or new_folder(spark, "star")
     cleaned = clean_each_batch(read_input(spark, data_dir, "crash_deliveries"))
-    batches = restore_batch_ids(store(cleaned, f"{output}/clean_accidents", partitioned_by=["batch_id"]))
+    batches = restore_batch_ids(store(cleaned, f"{output}/{CLEAN_TABLE}", partitioned_by=["batch_id"]))
     star = Star(spark, output)
     star.load(batches)
-    star.load(in_batches(batches, batches.agg(F.max("batch_id")).first()))
+    latest = batches.agg(F.max("batch_id")).first()[0]
+    star.load(in_batches(batches, [latest]))
     return star.facts()
 
 
 def merge_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the deliveries' unseen members to copies of the prior dimensions, and list all members."""
     star = Star(spark, output or new_folder(spark, "star"))
-    if star.missing_tables():
-        star.take_over(prior_dimensions(spark, data_dir))
-    delivered = as_batch(with_natural_keys(read_input(spark, data_dir, "crash_deliveries")), FULL_BATCH)
-    added = star.add_members(delivered).table.where("is_new")
-    first_new_ids = added.groupBy("dimension").agg(F.expr("min(member_id) AS first_new_id"))
-    members = star.members()
-    return members.join(F.broadcast(first_new_ids), "dimension", "left").selectExpr(
-        "dimension", "member_id", "coalesce(member_id >= first_new_id, false) AS is_new", *members.columns[2:]
-    )
+    star.take_over(prior_dimensions(spark, data_dir))
+    delivered = read_input(spark, data_dir, "crash_deliveries").drop("batch_id")
+    is_new = F.col("member_id") > per_dimension(star.add_members(with_natural_keys(delivered)).highest_id)
+    return stack(star.dimensions()).select("dimension", "member_id", is_new.alias("is_new"), *NATURAL_KEY_COLUMNS)
 
 
 def reconcile(raw: DataFrame, clean: DataFrame, star: Star) -> DataFrame:
@@ -85,7 +78,7 @@ def reconcile(raw: DataFrame, clean: DataFrame, star: Star) -> DataFrame:
 
     def measure(rows: DataFrame, layer: str, by: str) -> DataFrame:
         return rows.groupBy(by).agg(
-            F.expr(f"count(*) AS {layer}_rows"), F.expr(f"sum(injuries_total) AS {layer}_injuries")
+            F.count("*").alias(f"{layer}_rows"), F.sum("injuries_total").alias(f"{layer}_injuries")
         )
 
     layers = [
@@ -97,7 +90,7 @@ def reconcile(raw: DataFrame, clean: DataFrame, star: Star) -> DataFrame:
     years = checkpoint(
         union_all(layers)
         .groupBy("crash_year")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+        .agg(*(sum_or_zero(name).alias(name) for name in measures))
         .selectExpr("crash_year", "raw_rows", "raw_rows - clean_rows AS removed_rows", *measures[1:])
     )
     wrong = years.where("fact_rows != clean_rows OR fact_injuries != clean_injuries OR removed_rows < 0")

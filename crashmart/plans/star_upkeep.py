@@ -5,63 +5,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashmart.operators.columns import project
-from crashmart.operators.joins import fit_broadcast, lookup
+from crashmart.operators.columns import melt, project
+from crashmart.operators.joins import lookup
 from crashmart.operators.keys import dangling_keys, flag_bad_keys
-from crashmart.plans.star import Dimensions, prior_dimensions
-from crashmart.plans.star_loads import with_natural_keys
-from crashmart.schema import FACT_TABLE, FOREIGN_KEYS, NATURAL_KEY_COLUMNS, Dimension
+from crashmart.operators.sizing import measure_stored
+from crashmart.plans.dimensions import (
+    Dimensions,
+    as_targets,
+    attach_keys,
+    attach_members,
+    distinct_members,
+    prior_dimensions,
+    stack,
+    with_natural_keys,
+)
+from crashmart.schema import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS, NATURAL_KEY_COLUMNS
 from crashmart.session import concurrently
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import new_folder
 
 
-def _measured(dimensions: Dimensions) -> list[tuple[Dimension, DataFrame, bool]]:
-    """Each dimension, its rows, and whether they (and so any part of them) fit a broadcast."""
-    return list(zip(dimensions, dimensions.values(), fit_broadcast(list(dimensions.values())), strict=True))
-
-
-def distinct_members(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """Each member once, under the lowest of the ids it is stored with."""
-    lowest = rows.groupBy(*dimension.key_columns).agg(F.min(dimension.id_column).alias(dimension.id_column))
-    return project(lowest, dimension.schema.names)
-
-
-def with_stored_keys(reports: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the id of each dimension's matching member, or null where the dimension has none."""
-    for dimension, rows, small in _measured(dimensions):
-        reports = lookup(reports, distinct_members(dimension, rows), dimension.key_columns, "left", small=small)
-    return reports
-
-
-def with_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add every dimension's key columns to the facts, and count the ``unresolved_keys`` that name no member."""
-    for dimension, rows, small in _measured(dimensions):
-        members = rows.selectExpr("*", f"true AS in_{dimension.name}")
-        facts = lookup(facts, members, [dimension.id_column], "left", nulls_match=False, small=small)
-    marks = [f"in_{dimension.name}" for dimension in dimensions]
-    unresolved = " + ".join(f"bigint({mark} IS NULL)" for mark in marks)
-    return facts.withColumn("unresolved_keys", F.expr(unresolved)).drop(*marks)
-
-
 def compact(facts: DataFrame, dimensions: Dimensions, folder: str) -> DataFrame:
     """Store the star in a new folder with one id per member, and return its facts.
 
     The facts are repointed first. The ids they then use exist before and after the dimensions shrink, so
     no fact ever points to a removed id.
     """
-    for dimension, rows, small in _measured(dimensions):
+    spark = facts.sparkSession
+    kept, stored = concurrently(spark, [partial(distinct_members, dimensions), partial(measure_stored, dimensions)])
+    for dimension, rows in stored.items():
         key = dimension.id_column
-        kept = distinct_members(dimension, rows).withColumnRenamed(key, "kept_id")
-        moves = lookup(rows, kept, dimension.key_columns, small=small).where(f"{key} != kept_id")
-        facts = lookup(facts, moves.select(key, "kept_id"), [key], "left", nulls_match=False, small=small)
+        moves = attach_keys(rows.df.withColumnRenamed(key, "removed_id"), {dimension: kept[dimension]})
+        moves = moves.where(F.col("removed_id") != F.col(key)).select("removed_id", key).toDF(key, "kept_id")
+        facts = lookup(facts, rows.reduced_to(moves), [key], "left")
         facts = facts.withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
-    stored = store(facts, f"{folder}/{FACT_TABLE}")
-    concurrently(
-        facts.sparkSession,
-        (partial(store, distinct_members(d, rows), f"{folder}/{d.name}") for d, rows in dimensions.items()),
-    )
-    return stored
+    repointed = store(facts, f"{folder}/{FACT_TABLE}")
+    concurrently(spark, (partial(store, rows.df, f"{folder}/{d.name}") for d, rows in kept.items()))
+    return repointed
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,21 +52,46 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null key of a stored fact that points to no dimension row."""
     facts = read_input(spark, data_dir, "prior_facts").withColumnRenamed("id", "fact_id")
-    targets = {dimension.id_column: rows for dimension, rows in prior_dimensions(spark, data_dir).items()}
-    return dangling_keys(facts, targets, keep=["fact_id"])
+    return dangling_keys(facts, as_targets(prior_dimensions(spark, data_dir)), keep=["fact_id"])
+
+
+def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the facts use each dimension, to tell when it needs compacting and whether a member is hot.
+
+    ``stored_rows`` exceeds ``members`` where reruns stored a member again. ``unused_members`` have no
+    fact under any of their ids, and ``top_share`` is the busiest member's share of the resolved ``facts``.
+    """
+    facts = read_input(spark, data_dir, "prior_facts").withColumnsRenamed({d.id_column: d.name for d in DIMENSIONS})
+    uses = melt(facts, [d.name for d in DIMENSIONS]).toDF("dimension", "member_id")
+    return (
+        stack(prior_dimensions(spark, data_dir))
+        .join(uses.groupBy("dimension", "member_id").count(), ["dimension", "member_id"], "left")
+        .groupBy("dimension", *NATURAL_KEY_COLUMNS)
+        .agg(F.expr("count(*) AS ids"), F.expr("coalesce(sum(count), 0) AS facts"))
+        .groupBy("dimension")
+        .agg(
+            F.expr("sum(ids) AS stored_rows"),
+            F.expr("count(*) AS members"),
+            F.expr("count_if(facts = 0) AS unused_members"),
+            F.expr("sum(facts) AS facts"),
+            F.expr("try_divide(max(facts), sum(facts)) AS top_share"),
+        )
+    )
 
 
 def lookup_stored_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The five stored keys of each typed report that has them all.
+    """The five stored keys of each typed report that has them all. The dimensions are not changed.
 
-    The other reports are stored in ``unmatched_reports`` with their natural keys and the ids they do have.
+    Stores ``report_keys``, whose partition ``lacks_member=true`` sets the other reports aside with a null
+    for each key that was not found.
     """
     output = output or new_folder(spark, "lookup")
     reports = with_natural_keys(read_input(spark, data_dir, "typed_accidents"))
-    keyed = with_stored_keys(project(reports, ["id", *NATURAL_KEY_COLUMNS]), prior_dimensions(spark, data_dir))
-    is_complete = " AND ".join(f"{key} IS NOT NULL" for key in FOREIGN_KEYS)
-    store(keyed.where(f"NOT ({is_complete})"), f"{output}/unmatched_reports")
-    return keyed.where(is_complete).select("id", *FOREIGN_KEYS)
+    members = distinct_members(prior_dimensions(spark, data_dir))
+    keyed = project(attach_keys(reports, members, "left"), ["id", *FOREIGN_KEYS])
+    judged = keyed.withColumn("lacks_member", F.greatest(*map(F.isnull, FOREIGN_KEYS)))
+    stored = store(judged, f"{output}/report_keys", partitioned_by=["lacks_member"])
+    return stored.where("NOT lacks_member").drop("lacks_member")
 
 
 def compact_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,5 +103,5 @@ def compact_dimensions(spark: SparkSession, data_dir: str, output: str | None =
 def flatten_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one wide table in which each fact's five keys are replaced by the members' columns."""
     output = output or new_folder(spark, "flat")
-    wide = with_members(read_input(spark, data_dir, "prior_facts"), prior_dimensions(spark, data_dir))
+    wide = attach_members(read_input(spark, data_dir, "prior_facts"), prior_dimensions(spark, data_dir))
     return store(wide.drop(*FOREIGN_KEYS), f"{output}/wide_facts")

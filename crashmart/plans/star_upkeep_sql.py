@@ -16,6 +16,17 @@ FOREIGN_KEY_CHECK = union(
     for d in DIMENSIONS
 )
 
+DIMENSION_USAGE = union(
+    f"""SELECT '{d.name}' AS dimension, sum(ids)::BIGINT AS stored_rows, count(*) AS members,
+               count(*) FILTER (uses = 0) AS unused_members, sum(uses)::BIGINT AS facts,
+               max(uses) / nullif(facts, 0) AS top_share
+        FROM (SELECT count(DISTINCT d.{d.id_column}) AS ids, count(f.{d.id_column}) AS uses
+              FROM prior_{d.name} d LEFT JOIN prior_facts f ON f.{d.id_column} = d.{d.id_column}
+              GROUP BY {listed(d.key_columns)})
+        HAVING members > 0"""
+    for d in DIMENSIONS
+)
+
 
 def matched_keys(dimensions: Sequence[Dimension]) -> str:
     joins = (f"JOIN prior_{d.name} ON {same_key('r', f'prior_{d.name}', d.key_columns)}" for d in dimensions)

@@ -1,7 +1,4 @@
-"""When and under which conditions crashes happen.
-
-Reports on the star total the facts per foreign key before they join, so no key can be hot.
-"""
+"""How the distinct raw reports develop from day to day and from year to year."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -10,115 +7,45 @@ from crashmart.functions.dates import year_of
 from crashmart.functions.text import normalize_upper
 from crashmart.operators.ordering import ranked
 from crashmart.operators.series import fill_gaps, look_back
-from crashmart.plans.measures import INJURED, casualties, totals_of
-from crashmart.schema import CONDITIONS, TIME, Dimension
+from crashmart.operators.sizing import materialize
+from crashmart.plans.measures import casualties
 from crashmart.sources.tables import read_input
-from crashmart.sources.workspace import checkpoint
 
 # A day is a spike if it exceeds the days before it by more than this many standard deviations.
 SPIKE_SCORE = 3
 BASELINE_DAYS = 28
 
 
-def _per_member(spark: SparkSession, data_dir: str, dimension: Dimension, *measures: Column) -> DataFrame:
-    totals = read_input(spark, data_dir, "prior_facts").groupBy(dimension.id_column).agg(*measures)
-    return totals.join(read_input(spark, data_dir, f"prior_{dimension.name}"), dimension.id_column)
-
-
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes and casualties of every month, with a twelve-month average and the change on a year before."""
-    months = (
-        _per_member(spark, data_dir, TIME, *casualties())
-        .where("crash_year BETWEEN 1 AND 9999 AND crash_month BETWEEN 1 AND 12")
-        .groupBy(F.expr("crash_year * 12 + crash_month - 1 AS month_no"))
-        .agg(*totals_of("crashes", "injuries", "deaths"))
-    )
-
-    def against_past_year(by_month: WindowSpec) -> dict[str, Column]:
-        year = by_month.rowsBetween(-11, 0)
-        year_before = F.lag("crashes", 12).over(by_month)
-        return {
-            "moving_average": F.when(F.count("*").over(year) == 12, F.avg("crashes").over(year)),
-            "yearly_change": F.try_divide(F.col("crashes") - year_before, year_before),
-        }
-
-    trend = look_back(fill_gaps(months, "month_no"), "month_no", 12, against_past_year)
-    return trend.selectExpr("month_no DIV 12 AS crash_year", "month_no % 12 + 1 AS crash_month", "* EXCEPT (month_no)")
-
-
-def hour_weekday_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes, their share and their injury rate in each of the 168 hours of the week."""
-    cell = ["crash_day_of_week", "crash_hour"]
-    week = spark.range(0, 7 * 24, numPartitions=1).selectExpr("id DIV 24 + 1", "id % 24").toDF(*cell)
-    measures = (F.expr("count(*) AS crashes"), F.expr(f"count_if({INJURED}) AS injury_crashes"))
-    counted = (
-        _per_member(spark, data_dir, TIME, *measures)
-        .where("crash_day_of_week BETWEEN 1 AND 7 AND crash_hour BETWEEN 0 AND 23")
-        .groupBy(*cell)
-        .agg(*totals_of("crashes", "injury_crashes"))
-    )
-    return (
-        week.join(F.broadcast(counted), cell, "left")
-        .fillna(0)
-        .selectExpr(
-            "*",
-            "try_divide(crashes, sum(crashes) OVER ()) AS share",
-            "try_divide(injury_crashes, crashes) AS injury_rate",
-        )
-    )
-
-
-def conditions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes and casualties by light, surface and weather, with every subtotal.
-
-    ``rolled_up`` tells a subtotal from a null label: it adds 4 without light, 2 without surface and 1
-    without weather.
-    """
-    measures = ("crashes", "injuries", "deaths")
-    return (
-        _per_member(spark, data_dir, CONDITIONS, *casualties())
-        .cube(*CONDITIONS.key_columns)
-        .agg(F.expr("bigint(grouping_id()) AS rolled_up"), *totals_of(*measures))
-        .selectExpr("rolled_up", *CONDITIONS.key_columns, *measures, "injuries / crashes AS injuries_per_crash")
-    )
-
-
 def top_causes_by_year(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each year's most frequent causes among distinct reports, with their share and their rank a year before."""
-    causes = checkpoint(
+    """Each year's most frequent causes, with their share and their rank in the year before."""
+    cause = normalize_upper("prim_contributory_cause")
+    causes = materialize(
         read_input(spark, data_dir, "raw_accidents")
-        .dropna(subset=["crash_date", "prim_contributory_cause"])
+        .where("crash_date IS NOT NULL AND prim_contributory_cause IS NOT NULL")
         .distinct()
-        .groupBy(year_of("crash_date").alias("crash_year"), normalize_upper("prim_contributory_cause").alias("cause"))
+        .groupBy(year_of("crash_date").alias("crash_year"), cause.alias("cause"))
         .agg(*casualties())
     )
-    ranks = ranked(causes, ["crash_year"], [F.desc("crashes"), "cause"], "cause_rank", causes.count())
-    years = causes.groupBy("crash_year").agg(F.expr("sum(crashes) AS year_crashes"))
+    ranks = ranked(causes, ["crash_year"], [F.desc("crashes"), "cause"], "cause_rank")
+    years = causes.df.groupBy("crash_year").agg(F.sum("crashes").alias("year_crashes"))
     year_before = ranks.selectExpr("crash_year + 1 AS crash_year", "cause", "cause_rank AS previous_rank")
     return (
-        ranks.where(f"cause_rank <= {top}")
+        ranks.where(F.col("cause_rank") <= top)
         .join(years, "crash_year")
         .join(year_before, ["crash_year", "cause"], "left")
-        .selectExpr(
-            "crash_year",
-            "cause",
-            "cause_rank",
-            "crashes",
-            "injuries",
-            "crashes / year_crashes AS share",
-            "previous_rank",
-        )
+        .withColumn("share", F.col("crashes") / F.col("year_crashes"))
+        .select("crash_year", "cause", "cause_rank", "crashes", "injuries", "share", "previous_rank")
     )
 
 
 def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct reports of every day, and whether they lie far above the four weeks before."""
+    """The crashes of every day, and whether they lie far above those of the four weeks before."""
     days = (
         read_input(spark, data_dir, "raw_accidents")
         .where("crash_date IS NOT NULL")
         .distinct()
-        .groupBy(F.expr("unix_date(date(crash_date)) AS day_no"))
-        .agg(F.expr("count(*) AS crashes"))
+        .groupBy(F.unix_date(F.to_date("crash_date")).alias("day_no"))
+        .agg(F.count("*").alias("crashes"))
     )
 
     def against_past_weeks(by_day: WindowSpec) -> dict[str, Column]:
@@ -131,7 +58,7 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         look_back(fill_gaps(days, "day_no"), "day_no", BASELINE_DAYS, against_past_weeks)
-        .selectExpr("date_from_unix_date(day_no) AS crash_day", "crashes", "baseline", "spread")
+        .select(F.date_from_unix_date("day_no").alias("crash_day"), "crashes", "baseline", "spread")
         .withColumn("z_score", F.expr("try_divide(crashes - baseline, spread)"))
-        .withColumn("is_spike", F.expr(f"coalesce(z_score > {SPIKE_SCORE}, false)"))
+        .withColumn("is_spike", F.coalesce(F.col("z_score") > SPIKE_SCORE, F.lit(False)))
     )

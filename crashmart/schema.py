@@ -79,6 +79,7 @@ class Dimension:
 
     @property
     def schema(self) -> StructType:
+        """The id, followed by the key columns."""
         return schema_of((self.id_column, *self.key_columns))
 
 
@@ -95,6 +96,9 @@ TIME = Dimension("dim_tiempo", "id_tiempo", ("crash_day_of_week", "crash_hour",
 DIMENSIONS = (INJURY, CAUSE, TRAFFIC, CONDITIONS, TIME)
 FACT_TABLE = "hechos_accidentes"
 
+# The tables of the layers before the star.
+RAW_TABLE, TYPED_TABLE, CLEAN_TABLE = "raw_accidents", "accidents", "clean_accidents"
+
 NATURAL_KEY_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.key_columns)
 FOREIGN_KEYS = tuple(sorted(dimension.id_column for dimension in DIMENSIONS))
 FACT_COLUMNS = (

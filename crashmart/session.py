@@ -1,4 +1,4 @@
-"""Spark sessions, the library's two size settings, and running independent jobs side by side."""
+"""Spark sessions, the library's settings, and running independent jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,37 +7,43 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-BROADCAST_BYTES = "spark.crashmart.broadcastBytes"
+SMALL_TABLE_BYTES = "spark.crashmart.smallTableBytes"
 ROWS_PER_TASK = "spark.crashmart.rowsPerTask"
 
+_CONCURRENT_ACTIONS = 8
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One star load generates more classes than the default cache holds, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no jars, and a class loader per session makes every stream compile its own copy of a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with sensible defaults. Jobs give the same results on a session built elsewhere."""
+    """A session with tuned defaults. Jobs give the same results on a session built elsewhere."""
     builder = SparkSession.builder.appName("crashmart").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this process."""
+    """Whether all tasks run inside this session's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a lookup table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+def small_table_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table is broadcast, or sorted without being cut into slices."""
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(64 * 2**20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows beyond which a sort, a join key or a database range is split over tasks."""
+    """The number of rows beyond which a join key or a range of database keys is split over tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
@@ -57,11 +63,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

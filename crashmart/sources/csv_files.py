@@ -1,103 +1,118 @@
 """Comma-separated files with a header line and one record per line.
 
 Spark's CSV reader silently repairs an unclosed quote and cannot tell line numbers, so files are read as
-text and split here. Large files are still read in parallel blocks.
+text and split here. Large files are still read in parallel blocks, and no line is shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crashmart.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from crashmart.functions.sql import quoted
-from crashmart.operators.columns import melt, missing_to_null
-from crashmart.operators.ordering import add_rows_before
+from crashmart.functions.text import null_if_token
+from crashmart.operators.columns import melt
+from crashmart.operators.numbering import number_by_split
 from crashmart.sources.tables import store
 
 # The spellings of a missing value that spreadsheets and dataframe libraries write.
 MISSING_TOKENS = (
-    "", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
-    "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "",
+    "N/A",
+    "n/a",
+    "NA",
+    "<NA>",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
+# The columns of staged records that tell where each one lies, for :func:`number_records`.
+POSITION_COLUMNS = ("_file", "_block", "_record")
+
 # One field of a line that was given a closing comma: quoted, or badly quoted, or bare. A badly quoted
 # field takes the rest of the line, and so is the only kind that ends in a comma.
 _FIELD = r'(?s)\G("(?>[^"]*)(?:""(?>[^"]*))*+"(?=,)|".*|[^,]*(?=,)),?'
-
-
-def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``line_text`` by ``malformed_line`` and one text field per name in ``columns``.
-
-    Short records are padded with nulls, and missing tokens become null. A line with extra fields or an
-    unclosed quote has only nulls, and its text in ``malformed_line``.
-    """
-    kept = [name for name in lines.columns if name != "line_text"]
-    is_malformed = f"size(_fields) > {len(columns)} OR endswith(element_at(_fields, -1), ',')"
-    fields = (f"{_unquoted_sql(f'get(_fields, {place})')} AS {quoted(c)}" for place, c in enumerate(columns))
-    records = (
-        lines.withColumn("_fields", F.expr(f"regexp_extract_all(concat(line_text, ','), r'{_FIELD}')"))
-        .withColumn("malformed_line", F.expr(f"IF({is_malformed}, line_text, NULL)"))
-        .withColumn("_fields", F.expr("IF(malformed_line IS NULL, _fields, NULL)"))
-        .selectExpr(*map(quoted, kept), "malformed_line", *fields)
-    )
-    return missing_to_null(records, MISSING_TOKENS, exclude=[*kept, "malformed_line"])
-
-
-def _unquoted_sql(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records in a table of ``file_name``, ``line_no`` and ``line_text``, like :func:`read_records`."""
-    return split_records(lines.where("line_no != 1 AND line_text != ''"), columns)
+# The types that can be inferred, each able to hold the values of those before it.
+_TYPES = ["bigint", "double", "string"]
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of the files in a folder, with the file and block they lie in, as a batch or a stream."""
     return reader.text(folder, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block",
         "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
     )
 
 
+def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``line_text`` by ``malformed_line`` and one text field per name in ``columns``.
+
+    Short records are padded with nulls, and missing tokens become null. A line with extra fields or an
+    unclosed quote has only nulls, and its text in ``malformed_line``.
+    """
+    is_malformed = (F.size("_fields") > len(columns)) | F.element_at("_fields", -1).endswith(",")
+    values = F.transform(F.transform("_fields", _unquoted), lambda text: null_if_token(text, MISSING_TOKENS))
+    return (
+        lines.withColumn("_fields", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD)))
+        .withColumn("malformed_line", F.when(is_malformed, F.col("line_text")))
+        .withColumn("_values", F.when(~is_malformed, values))
+        .withColumns({name: F.get("_values", place) for place, name in enumerate(columns)})
+        .drop("line_text", "_fields", "_values")
+    )
+
+
 def stage_records(scanned: DataFrame, columns: Sequence[str], staging: str) -> DataFrame:
     """Split the lines of :func:`scan_lines` once, keep them in ``staging`` and give them line numbers.
 
     A block knows only the order of its own lines, so numbers follow from the sizes of the blocks before
     it. The staged copy fixes the blocks and spares every later step the text.
     """
-    marked = scanned.selectExpr("*", "monotonically_increasing_id() AS _mark", "line_text = '' AS _is_empty")
-    staged = store(split_records(marked, columns), staging)
-    blocks = staged.groupBy("_file", "_block").agg(
-        F.expr("count(*) AS count"),
-        F.expr("min(_mark) AS _first_mark"),
-        F.expr("url_decode(replace(substring_index(_file, '/', -1), '+', '%2B')) AS file_name"),
-    )
-    return (
-        add_rows_before(staged.where("NOT _is_empty"), blocks, ["_file"], ["_block"])
-        .selectExpr(
-            "file_name",
-            "rows_before + _mark - _first_mark + 1 AS line_no",
-            "malformed_line",
-            *map(quoted, columns),
-        )
-        .where("line_no > 1")
-    )
+    # A counter advances only where it is evaluated, so the second one passes over empty lines.
+    counters = {
+        "_line": F.monotonically_increasing_id(),
+        "_record": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
+    }
+    staged = store(split_records(scanned.withColumns(counters), columns), staging)
+    numbered = number_by_split(staged, ["_block"], "_line", "line_no", within=["_file"])
+    records = numbered.where("line_no > 1 AND _record IS NOT NULL")
+    return records.selectExpr("file_name", "* EXCEPT (file_name, _line)")
 
 
 def read_records(spark: SparkSession, folder: str, columns: Sequence[str], staging: str) -> DataFrame:
     """The records of all files in a folder as text, with ``file_name``, ``line_no`` and ``malformed_line``.
 
-    Header lines and empty lines are left out. The result reads from the folder ``staging``.
+    Header lines and empty lines are left out. The result reads from the folder ``staging``, and also has
+    the :data:`POSITION_COLUMNS`.
     """
     return stage_records(scan_lines(spark.read, folder), columns, staging)
 
 
+def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records in a table of ``file_name``, ``line_no`` and ``line_text``, like :func:`read_records`."""
+    return split_records(lines.where("line_no != 1 AND line_text != ''"), columns)
+
+
+def number_records(records: DataFrame, name: str = "id", after: int = 0) -> DataFrame:
+    """Give all staged records of some files consecutive ids above ``after``, by file name and then line."""
+    return number_by_split(records, ["file_name", "_file", "_block"], "_record", name, after=after)
+
+
 def sound_records(records: DataFrame) -> DataFrame:
+    """The records whose line could be split."""
     return records.where("malformed_line IS NULL").drop("malformed_line")
 
 
@@ -112,18 +127,25 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Also gives the counts of values and nulls and the longest field. A column of only nulls is a double.
     """
-    width = f"""CASE
-        WHEN value RLIKE r'{INTEGER_PATTERN}' AND try_cast(value AS BIGINT) IS NOT NULL THEN 0
-        WHEN value RLIKE r'{DECIMAL_PATTERN}' THEN 1
-        WHEN value IS NOT NULL THEN 2
-    END"""
+    value = F.col("value")
+    width = (
+        F.when(value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
+        .when(value.rlike(DECIMAL_PATTERN), _TYPES.index("double"))
+        .when(value.isNotNull(), _TYPES.index("string"))
+    )
+    widest = F.coalesce(F.max(width), F.lit(_TYPES.index("double")))
     return (
         melt(sound_records(records), columns, keep=["file_name"])
         .groupBy("file_name", "column_name")
         .agg(
-            F.expr(f"array('bigint', 'double', 'string')[coalesce(max({width}), 1)] AS inferred_type"),
-            F.expr("count(value) AS non_null"),
-            F.expr("count_if(value IS NULL) AS null_rows"),
-            F.expr("bigint(max(length(value))) AS max_length"),
+            F.get(F.lit(_TYPES), widest).alias("inferred_type"),
+            F.count(value).alias("non_null"),
+            F.count_if(value.isNull()).alias("null_rows"),
+            F.max(F.length(value)).cast("bigint").alias("max_length"),
         )
     )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -2,36 +2,51 @@
 
 import logging
 import math
-import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from crashmart.errors import IntegrityError
-from crashmart.functions.sql import quoted
-from crashmart.operators.columns import cast_columns, columns_of_type
+from crashmart.functions.names import quoted
+from crashmart.operators.columns import cast_columns, conform
 from crashmart.session import is_single_machine, rows_per_task
+from crashmart.sources.workspace import scratch_folder, shared_folder
 
 DATABASE_URL = "spark.crashmart.database.url"
 
 _ROWS_PER_STATEMENT = 1000
 _WRITE_ATTEMPTS = 3
+_CUTS_PER_RANGE = 32
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Dialect:
+    """How a database quotes names, and its column type for each Spark type."""
+
+    quote: str
+    column_types: Mapping[str, str]
+
+    def name(self, column: str) -> str:
+        return self.quote + column.replace(self.quote, 2 * self.quote) + self.quote
+
 
-# Column types by JDBC subprotocol. Derby passes its timestamps through the JVM's time zone, which moves
-# some clock times, so it stores them as ISO text.
 _NUMBER_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
-_COLUMN_TYPES = {
-    "derby": _NUMBER_TYPES | {"string": "CLOB", "timestamp_ntz": "CLOB"},
-    "mysql": _NUMBER_TYPES | {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
+# Dialects by JDBC subprotocol. Derby passes its timestamps through the JVM's time zone, which moves some
+# clock times, so it stores them as ISO text.
+_DIALECTS = {
+    "derby": _Dialect('"', _NUMBER_TYPES | {"string": "CLOB", "timestamp_ntz": "CLOB"}),
+    "mysql": _Dialect("`", _NUMBER_TYPES | {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"}),
 }
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -47,12 +62,17 @@ class DatabaseTable:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     split_by: str | None = None
 
+    @property
+    def clock_columns(self) -> list[str]:
+        """The columns of clock times. They travel as text, so that no time zone applies."""
+        return [column.name for column in self.schema if isinstance(column.dataType, TimestampNTZType)]
+
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with connection properties such as ``user`` and ``password``.
 
-    MariaDB is reached with a ``jdbc:mysql:`` URL. Clock times travel as text, so no time zone applies.
+    MariaDB is reached with a ``jdbc:mysql:`` URL. A write opens at most ``connections`` connections.
     """
 
     spark: SparkSession
@@ -61,6 +81,7 @@ class Database:
     connections: int = 8
 
     def has_table(self, name: str) -> bool:
+        """Whether the connection's own schema holds a table of this name."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
@@ -68,14 +89,15 @@ class Database:
             return catalog.getTables(connection.getCatalog(), connection.getSchema(), pattern, None).next()
 
     def create_if_absent(self, table: DatabaseTable) -> None:
+        """Create the table with its primary and foreign keys, unless it exists."""
         if self.has_table(table.name):
             return
-        types = _COLUMN_TYPES[self._dialect]
-        parts = [f"{self._name(column.name)} {types[column.dataType.simpleString()]}" for column in table.schema]
+        name, types = self._dialect.name, self._dialect.column_types
+        parts = [f"{name(column.name)} {types[column.dataType.simpleString()]}" for column in table.schema]
         if table.primary_key:
-            parts.append(f"PRIMARY KEY ({self._name(table.primary_key)})")
+            parts.append(f"PRIMARY KEY ({name(table.primary_key)})")
         for column, target in table.foreign_keys.items():
-            parts.append(f"FOREIGN KEY ({self._name(column)}) REFERENCES {target} ({self._name(column)})")
+            parts.append(f"FOREIGN KEY ({name(column)}) REFERENCES {target} ({name(column)})")
         self._execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
 
     def replace(self, table: DatabaseTable, rows: DataFrame) -> None:
@@ -92,7 +114,7 @@ class Database:
 
     def append(self, table: DatabaseTable, rows: DataFrame) -> None:
         """Insert rows by column name, each task in one transaction."""
-        as_sent = cast_columns(rows, columns_of_type(rows, TimestampNTZType), "string")
+        as_sent = cast_columns(conform(rows, table.schema), table.clock_columns, "string")
         writer = as_sent.write.options(batchsize=_ROWS_PER_STATEMENT, numPartitions=self.connections)
         writer.jdbc(self.url, table.name, "append", dict(self.properties))
 
@@ -107,7 +129,8 @@ class Database:
             if self.extent(table)[0]:
                 missing = rows.join(self.read(table).select(table.primary_key), table.primary_key, "anti")
             try:
-                return self.append(table, missing)
+                self.append(table, missing)
+                return
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
                     raise
@@ -115,14 +138,11 @@ class Database:
 
     def read(self, table: DatabaseTable) -> DataFrame:
         """The whole table with its declared types, one task per range of its key."""
-        times = [column.name for column in table.schema if isinstance(column.dataType, TimestampNTZType)]
         options = {"fetchsize": str(_ROWS_PER_STATEMENT), **self.properties}
-        if times:
-            options["customSchema"] = ", ".join(f"{quoted(name)} STRING" for name in times)
+        if table.clock_columns:
+            options["customSchema"] = ", ".join(f"{quoted(name)} STRING" for name in table.clock_columns)
         rows = self.spark.read.jdbc(self.url, table.name, predicates=self._ranges(table), properties=options)
-        return rows.selectExpr(
-            *(f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in table.schema)
-        )
+        return conform(rows, table.schema)
 
     def extent(self, table: DatabaseTable, condition: str = "1 = 1") -> tuple[int, int | None, int | None]:
         """The number of rows and their lowest and highest key, computed by the database."""
@@ -134,7 +154,7 @@ class Database:
             return result.getLong(1), result.getObject(2), result.getObject(3)
 
     def _ranges(self, table: DatabaseTable) -> list[str]:
-        """Conditions that cover every row once. Crowded ranges are cut again, so gaps in the keys do no harm."""
+        """Conditions that cover every row once. Crowded ranges are cut again, so uneven keys do no harm."""
         key = self._split_column(table)
         rows, low, high = self.extent(table, f"{key} IS NOT NULL")
         target = min(rows_per_task(self.spark), max(_ROWS_PER_STATEMENT, rows // self.connections))
@@ -143,7 +163,7 @@ class Database:
         while unchecked:
             rows, low, high = unchecked.pop()
             if rows > 2 * target and low < high:
-                width = (high - low) // min(math.ceil(rows / target), 32) + 1
+                width = (high - low) // min(math.ceil(rows / target), _CUTS_PER_RANGE) + 1
                 cuts = ((start, min(start + width - 1, high)) for start in range(low, high + 1, width))
                 unchecked += [self.extent(table, f"{key} BETWEEN {start} AND {end}") for start, end in cuts]
             elif rows:
@@ -154,20 +174,20 @@ class Database:
         column = table.primary_key or table.split_by
         if column is None:
             raise ValueError(f"{table.name} needs a primary key or a column to split by")
-        return self._name(column)
+        return self._dialect.name(column)
 
     @property
-    def _dialect(self) -> str:
-        return self.url.split(":")[1]
-
-    def _name(self, column: str) -> str:
-        return quoted(column) if self._dialect == "mysql" else '"' + column.replace('"', '""') + '"'
+    def _dialect(self) -> _Dialect:
+        for subprotocol, dialect in _DIALECTS.items():
+            if self.url.startswith(f"jdbc:{subprotocol}:"):
+                return dialect
+        raise ValueError(f"The database URL must name one of: {', '.join(_DIALECTS)}")
 
     def _execute(self, statement: str) -> None:
         with self._connection() as connection:
             connection.createStatement().execute(statement)
 
-    def _connection(self):
+    def _connection(self) -> AbstractContextManager[JavaObject]:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -176,22 +196,30 @@ class Database:
 
 @contextmanager
 def open_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
-    """The caller's database, else the one that the session names, else a throwaway one.
-
-    The throwaway is Spark's bundled Derby, embedded in this process for the length of the block. Other
-    processes cannot see it, so a cluster needs a real database.
-    """
+    """The caller's database, else the one that the session names, else a throwaway one."""
     url = spark.conf.get(DATABASE_URL, None)
     if database or url:
         yield database or Database(spark, url)
-        return
-    if not is_single_machine(spark):
+    else:
+        with throwaway_database(spark) as embedded:
+            yield embedded
+
+
+@contextmanager
+def throwaway_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty database for trial runs: Spark's bundled Derby, embedded for the length of the block.
+
+    Other processes cannot see it, so a cluster needs a real database.
+    """
+    if not is_single_machine(spark) or urlparse(shared_folder(spark)).scheme not in ("", "file"):
         raise ValueError(f"Set {DATABASE_URL} to a database that every executor can reach")
-    with tempfile.TemporaryDirectory(prefix="crashmart-") as folder:
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    with scratch_folder(spark) as folder:
+        url = f"jdbc:derby:{urlparse(folder).path}/database"
         try:
-            yield Database(spark, f"jdbc:derby:{folder}/database;create=true")
+            yield Database(spark, f"{url};create=true")
         finally:
             # Derby reports a successful shutdown as an exception.
             with suppress(Py4JJavaError):
-                spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/database;shutdown=true")
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")

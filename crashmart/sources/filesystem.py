@@ -1,14 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
-
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
@@ -19,18 +20,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    system, location = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern. A missing folder has none."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
     system, location = _resolve(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"Could not create {path}")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system."""
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
@@ -39,14 +43,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
+
+
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` for the length of the block. Only that new folder is removed afterwards."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    try:
+        yield folder
     finally:
-        stream.close()
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder with its contents. Only for scratch folders that the running job created."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

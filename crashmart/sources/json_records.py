@@ -1,21 +1,19 @@
 """JSON records with explicit nulls, and clock times as milliseconds since 1970-01-01 00:00."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType, VariantType
 
-from crashmart.functions.dates import epoch_millis, from_epoch_millis_sql
-from crashmart.functions.numbers import whole_number_sql
-from crashmart.functions.sql import quoted
-from crashmart.operators.columns import columns_of_type
-from crashmart.sources.tables import store
+from crashmart.functions.dates import epoch_millis, from_epoch_millis
+from crashmart.functions.numbers import to_integer_lenient
+from crashmart.operators.columns import ColumnFunction, columns_of_type, rewrite, rewrite_in_loop
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def write_records(df: DataFrame, folder: str) -> None:
     """Replace the export in ``folder`` with one JSON object per row and line."""
-    in_millis = df.withColumns({name: epoch_millis(name) for name in columns_of_type(df, TimestampNTZType)})
+    in_millis = rewrite(df, columns_of_type(df, TimestampNTZType), epoch_millis)
     in_millis.write.json(folder, mode="overwrite", ignoreNullFields=False)
 
 
@@ -25,53 +23,57 @@ def read_records(spark: SparkSession, folder: str, schema: StructType, arrays: b
     With ``arrays``, each file is one JSON array of records instead of one record per line.
     """
     times = [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
-    as_written = StructType([StructField(c.name, LongType() if c.name in times else c.dataType) for c in schema])
-    records = spark.read.json(folder, as_written, mode="FAILFAST", multiLine=arrays)
-    return records.withColumns({name: F.expr(from_epoch_millis_sql(quoted(name))) for name in times})
+    as_written = [StructField(c.name, LongType() if c.name in times else c.dataType) for c in schema]
+    records = spark.read.json(folder, StructType(as_written), mode="FAILFAST", multiLine=arrays)
+    return rewrite(records, times, from_epoch_millis)
 
 
-def unpack_payloads(payloads: DataFrame, schema: StructType, staging: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``payload_id`` and ``payload``, a JSON array of objects, into records and broken payloads.
+def broken_payloads(payloads: DataFrame) -> DataFrame:
+    """The rows whose ``payload`` is null or not a complete JSON array of objects."""
+    return payloads.where(~_is_array_of_objects("payload"))
 
-    Records have ``payload_id``, ``record_no`` from 1 and the columns of ``schema``. A member that is
-    absent or of the wrong JSON type gives null for that column alone. A payload that is not a complete
-    array of objects gives no records at all. Each payload is parsed once, into the folder ``staging``.
+
+def unpack_payloads(payloads: DataFrame, schema: StructType) -> DataFrame:
+    """One row per object in each ``payload``: ``payload_id``, ``record_no`` from 1 and ``schema``'s columns.
+
+    A member that is absent or of the wrong JSON type gives null for that column alone. A broken payload
+    gives no rows at all.
     """
-    members = ", ".join(f"{quoted(name)}: VARIANT" for name in schema.names)
+    members = StructType([StructField(name, VariantType()) for name in schema.names])
+    parsed = F.from_json("payload", f"ARRAY<STRUCT<{members.toDDL()}>>", _STANDARD_JSON)
+    records = (
+        payloads.where(_is_array_of_objects("payload"))
+        .select("payload_id", F.posexplode(parsed).alias("place", "record"))
+        .selectExpr("payload_id", "place + 1L AS record_no", "record.*")
+    )
+    for data_type in dict.fromkeys(column.dataType for column in schema):
+        alike = [column.name for column in schema if column.dataType == data_type]
+        records = rewrite_in_loop(records, alike, _member_reader(data_type))
+    return records
+
+
+def _is_array_of_objects(payload: str) -> Column:
     # The parser stops at the end of the first value. An element after the payload proves that the payload
     # ended there too.
-    wrapped = F.from_json(F.expr("concat('[', payload, ',[]]')"), f"ARRAY<ARRAY<STRUCT<{members}>>>", _STANDARD_JSON)
-    is_sound = "size(wrapped) = 2 AND forall(get(wrapped, 0), record -> record IS NOT NULL)"
-    unpacked = (
-        payloads.withColumn("wrapped", wrapped)
-        .withColumn("records", F.expr(f"IF({is_sound}, get(wrapped, 0), NULL)"))
-        .selectExpr("payload_id", "records IS NULL AS is_broken", "IF(records IS NULL, payload, NULL) AS payload", "records")
-        .selectExpr("payload_id", "is_broken", "payload", "posexplode_outer(records) AS (place, record)")
-    )
-    carried = ["payload_id", "is_broken", "payload", "place"]
-    as_text = unpacked.selectExpr(*carried, *map(_member_text_sql, schema))
-    staged = store(as_text.selectExpr(*carried, *map(_typed_sql, schema)), staging)
-    records = staged.where("place IS NOT NULL").selectExpr(
-        "payload_id", "place + 1L AS record_no", *map(quoted, schema.names)
-    )
-    return records, staged.where("is_broken").select("payload_id", "payload")
-
-
-def _member_text_sql(column: StructField) -> str:
-    """The member as text, provided it is a JSON string for a text column and none for any other."""
-    member = f"record.{quoted(column.name)}"
-    comparison = "=" if isinstance(column.dataType, StringType) else "!="
-    fits = f"schema_of_variant({member}) {comparison} 'STRING'"
-    return f"IF({fits}, CAST({member} AS STRING), NULL) AS {quoted(column.name)}"
-
-
-def _typed_sql(column: StructField) -> str:
-    text = quoted(column.name)
-    match column.dataType:
-        case LongType():
-            value = whole_number_sql(text)
-        case TimestampNTZType():
-            value = from_epoch_millis_sql(f"try_cast({text} AS DECIMAL(18, 3))")
-        case other:
-            value = f"try_cast({text} AS {other.simpleString()})"
-    return f"{value} AS {text}"
+    wrapped = F.concat(F.lit("["), payload, F.lit(",[]]"))
+    parsed = F.from_json(wrapped, "ARRAY<ARRAY<STRUCT<>>>", _STANDARD_JSON)
+    is_sound = F.exists(F.array(parsed), lambda both: (F.size(both) == 2) & F.forall(F.get(both, 0), F.isnotnull))
+    return F.coalesce(is_sound, F.lit(False))
+
+
+def _member_reader(data_type: DataType) -> ColumnFunction:
+    """How to read a JSON value as this type. Text takes only JSON strings, and no other type takes them."""
+
+    def read(member: Column) -> Column:
+        text, is_string = member.cast("string"), F.schema_of_variant(member) == "STRING"
+        match data_type:
+            case StringType():
+                return F.when(is_string, text)
+            case LongType():
+                return F.when(~is_string, to_integer_lenient(text))
+            case TimestampNTZType():
+                return F.when(~is_string, from_epoch_millis(text.try_cast("decimal(18, 3)")))
+            case _:
+                return F.when(~is_string, text.try_cast(data_type))
+
+    return read

@@ -1,9 +1,9 @@
 """A stored summary that takes each change exactly once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ _RECEIPT = "_change-"
 class SummaryTable:
     """Aggregates by key in ``<folder>/current``, updated by merging in the aggregates of new rows.
 
-    ``merges`` names the aggregate function (``sum``, ``min`` or ``max``) that combines each measure; the
+    ``merges`` gives the aggregate function (a sum, minimum or maximum) that combines each measure; the
     other columns form the key. With ``partitioned_by``, a non-null key column of few values such as a
     day, a change rewrites only the partitions that it touches.
 
@@ -30,18 +30,20 @@ class SummaryTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        merges: Mapping[str, str],
+        merges: Mapping[str, Callable[[str], Column]],
         partitioned_by: str | None = None,
-    ):
+    ) -> None:
         fields = StructType.fromDDL(schema)
         self._spark = spark
         self._merges = merges
+        self._keys = [name for name in fields.names if name not in merges]
         self._partition = partitioned_by
         self._current = Table(spark, f"{folder}/current", fields, (partitioned_by,) if partitioned_by else ())
         self._pending = Table(spark, f"{folder}/pending", fields)
         self._applied = f"{folder}/applied"
 
     def read(self) -> DataFrame:
+        """The summary as it stands, which has no rows before the first change."""
         self._current.create_if_absent()
         return self._current.read()
 
@@ -62,15 +64,11 @@ class SummaryTable:
             change = checkpoint(change)
             touched = [row[0] for row in change.select(self._partition).distinct().collect()]
             affected = affected.where(F.col(self._partition).isin(touched))
-        merged = [F.expr(f"{function}({name}) AS {name}") for name, function in self._merges.items()]
-        return affected.unionByName(change).groupBy(*self._keys()).agg(*merged)
-
-    def _keys(self) -> Sequence[str]:
-        return [name for name in self._current.schema.names if name not in self._merges]
+        merged = [merge(name).alias(name) for name, merge in self._merges.items()]
+        return affected.unionByName(change).groupBy(*self._keys).agg(*merged)
 
     def _publish_pending(self) -> None:
-        names = filesystem.list_names(self._spark, self._pending.path) if self._pending.exists() else []
-        for receipt in (name for name in names if name.startswith(_RECEIPT)):
+        for receipt in filesystem.list_names(self._spark, self._pending.path, f"{_RECEIPT}*"):
             self._current.replace_partitions(self._pending.read())
             filesystem.make_folder(self._spark, self._applied)
             filesystem.rename(self._spark, f"{self._pending.path}/{receipt}", f"{self._applied}/{receipt}")

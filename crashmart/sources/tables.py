@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crashmart.functions.sql import literal, quoted
+from crashmart.functions.names import as_column
+from crashmart.operators.columns import conform
 from crashmart.schema import INPUT_SCHEMAS
 from crashmart.sources import filesystem
 
@@ -32,9 +34,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def store(df: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Replace the rows and schema of the table at ``path``, and return the rows as stored."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partitioned_by)
-    )
+    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partitioned_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -53,13 +53,22 @@ class Table:
     text_limits: Mapping[str, int] = field(default_factory=dict)
 
     def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
         return filesystem.exists(self.spark, self.path)
 
-    def has_rows(self) -> bool:
-        """False for a missing or empty table. A table that cannot be read raises instead."""
-        return self.exists() and not self.read().isEmpty()
+    def is_loaded(self) -> bool:
+        """False for a table that is missing or empty, or whose first write stopped while it was committing.
+
+        A table that cannot be read raises instead.
+        """
+        if not self.exists():
+            return False
+        marks = filesystem.list_names(self.spark, self.path, "_*")
+        is_unfinished = "_temporary" in marks and "_SUCCESS" not in marks
+        return not is_unfinished and not self.read().isEmpty()
 
     def create_if_absent(self) -> None:
+        """Create the table without rows, unless it exists."""
         filesystem.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -67,30 +76,30 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows and leave the stored files as they are."""
+        self._writer(rows).parquet(self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Replace all rows."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace only the partitions that occur in ``rows``. They appear once every task has finished."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
     def load_if_empty(self, rows: DataFrame) -> bool:
-        """Fill a missing or empty table and leave any other alone. Tells whether it loaded."""
-        if self.has_rows():
+        """Fill a table that is not loaded yet and leave any other alone. Tells whether it wrote."""
+        if self.is_loaded():
             return False
         self.replace(rows)
         return True
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        conformed = rows.selectExpr(*(self._conformed_sql(column) for column in self.schema))
-        return conformed.write.partitionBy(*self.partitioned_by)
-
-    def _conformed_sql(self, column: StructField) -> str:
-        name = quoted(column.name)
-        value = f"CAST({name} AS {column.dataType.simpleString()})"
-        if limit := self.text_limits.get(column.name):
-            message = literal(f"{column.name} is longer than {limit} characters")
-            value = f"IF(length({value}) > {limit}, raise_error({message}), {value})"
-        return f"{value} AS {name}"
+        limited = {name: _limited(name, limit) for name, limit in self.text_limits.items()}
+        return conform(rows, self.schema).withColumns(limited).write.partitionBy(*self.partitioned_by)
+
+
+def _limited(name: str, limit: int) -> Column:
+    text = as_column(name)
+    failure = F.raise_error(f"{name} is longer than {limit} characters")
+    return F.when(F.length(text) > limit, failure).otherwise(text)

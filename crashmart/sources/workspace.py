@@ -4,8 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +37,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared folder that lasts as long as the block."""
-    folder = new_folder(spark, "scratch")
-    filesystem.make_folder(spark, folder)
-    try:
-        yield folder
-    finally:
-        filesystem.remove_folder(spark, folder)
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts as long as the ``with`` block."""
+    return filesystem.temporary_subfolder(spark, shared_folder(spark))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from crashmart.schema import DELIVERY_SCHEMA
 from crashmart.sources.tables import Table
 
+# Takes the rows and the number of a micro-batch.
+type BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,15 +30,18 @@ class Feed:
     batch_bytes: int = 16 * 2**30
 
     def reader(self) -> DataStreamReader:
+        """A stream reader that keeps to ``batch_bytes``."""
         return self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
 
     def deliveries(self) -> DataFrame:
         """Landed Parquet files of delivered reports."""
         return self.reader().schema(DELIVERY_SCHEMA).parquet(self.source)
 
-    def start(
-        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def table(self, name: str, schema: str) -> Table:
+        """A table in the stream's folder."""
+        return Table(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema))
+
+    def start(self, stream: DataFrame, write_batch: BatchWriter, output_mode: str = "append") -> StreamingQuery:
         """Start the stream. After a failure ``write_batch`` gets the same rows and number again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -50,13 +56,15 @@ class Feed:
 class AppendOnceTable:
     """A table with a partition per micro-batch, so that a repeated batch replaces its own rows."""
 
-    def __init__(self, feed: Feed, name: str, schema: StructType):
+    def __init__(self, feed: Feed, name: str, schema: StructType) -> None:
         with_batch = StructType([*schema, StructField("micro_batch", LongType())])
         self._table = Table(feed.spark, f"{feed.folder}/{name}", with_batch, ("micro_batch",))
         self._table.create_if_absent()
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows of one micro-batch."""
         self._table.replace_partitions(rows.withColumn("micro_batch", F.lit(batch_no)))
 
     def read(self) -> DataFrame:
+        """The rows of all micro-batches so far."""
         return self._table.read().drop("micro_batch")

@@ -5,18 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from crashmart.operators.columns import project
 from crashmart.plans.cleaning import DamageFills, damage_fill_table, derive_columns, tidy_labels
 from crashmart.plans.ingest import typed_leniently
 from crashmart.plans.star import Star, as_batch
-from crashmart.schema import CLEAN_SCHEMA, LINE_SCHEMA, REPORT_COLUMNS, schema_of
+from crashmart.schema import CLEAN_SCHEMA, CLEAN_TABLE, LINE_SCHEMA, RAW_TABLE, REPORT_COLUMNS, schema_of
 from crashmart.session import concurrently, session_settings
 from crashmart.sources import csv_files
 from crashmart.sources.tables import Table
 from crashmart.sources.workspace import scratch_folder
-from crashmart.streaming.arrivals import AppendOnceTable, Feed
+from crashmart.streaming.arrivals import AppendOnceTable, BatchWriter, Feed
 
 # Every report ever seen is remembered, so that state lives on disk and only its changes are uploaded.
 _STATE_ON_DISK = {
@@ -30,12 +29,13 @@ _STATE_ON_DISK = {
 class CsvIngest:
     """Loads each landed CSV file once into ``raw``, with its name, and malformed lines into ``quarantine``."""
 
-    def __init__(self, feed: Feed):
+    def __init__(self, feed: Feed) -> None:
         self._feed = feed
-        self.raw = AppendOnceTable(feed, "raw_accidents", schema_of(("file_name", *REPORT_COLUMNS)))
+        self.raw = AppendOnceTable(feed, RAW_TABLE, schema_of(("file_name", *REPORT_COLUMNS)))
         self.quarantine = AppendOnceTable(feed, "quarantine", LINE_SCHEMA)
 
     def start(self) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped."""
         return self._feed.start(csv_files.scan_lines(self._feed.reader(), self._feed.source), self._write)
 
     def _write(self, lines: DataFrame, batch_no: int) -> None:
@@ -51,24 +51,26 @@ class CsvIngest:
 class CleanIngest:
     """Appends each distinct delivered report to ``clean``, with fill values taken from ``history``."""
 
-    def __init__(self, feed: Feed, history: DataFrame):
+    def __init__(self, feed: Feed, history: DataFrame) -> None:
         self._feed = feed
         self._history = history
-        self.clean = AppendOnceTable(feed, "clean_accidents", CLEAN_SCHEMA)
+        self.clean = AppendOnceTable(feed, CLEAN_TABLE, CLEAN_SCHEMA)
 
     def start(self) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped."""
         return _start_cleaning(self._feed, self._history, self.clean.append)
 
 
 class StarIngest:
     """Loads each distinct delivered report into ``star`` as one fact, adding members as they appear."""
 
-    def __init__(self, feed: Feed, history: DataFrame):
+    def __init__(self, feed: Feed, history: DataFrame) -> None:
         self._feed = feed
         self._history = history
         self.star = Star(feed.spark, f"{feed.folder}/model")
 
     def start(self) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped."""
         self.star.create_missing_tables()
         return _start_cleaning(self._feed, self._history, self._load)
 
@@ -76,7 +78,7 @@ class StarIngest:
         with scratch_folder(self._feed.spark) as staging:
             batch = Table(self._feed.spark, staging, CLEAN_SCHEMA)
             batch.append(reports)
-            if batch.has_rows():
+            if batch.is_loaded():
                 self.star.load(as_batch(batch.read(), f"stream-{batch_no:012d}"))
 
 
@@ -90,13 +92,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return (
         stream.withColumn("_seen", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.expr("min(_seen) = max(_seen) AS _is_new"))
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
 
 
-def _start_cleaning(feed: Feed, history: DataFrame, write_batch) -> StreamingQuery:
+def _start_cleaning(feed: Feed, history: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
     reports = first_sightings(tidy_labels(project(feed.deliveries(), REPORT_COLUMNS)))
     cleaned = derive_columns(reports, _fixed_fills(feed, history))
     with session_settings(feed.spark, _STATE_ON_DISK):
@@ -105,8 +107,7 @@ def _start_cleaning(feed: Feed, history: DataFrame, write_batch) -> StreamingQue
 
 def _fixed_fills(feed: Feed, history: DataFrame) -> DamageFills:
     """The history's fill values as of the stream's first start, so that restarts fill alike."""
-    schema = StructType.fromDDL("fill_min DOUBLE, fill_max DOUBLE")
-    stored = Table(feed.spark, f"{feed.folder}/damage_fills", schema)
-    if not stored.has_rows():
+    stored = feed.table("damage_fills", "fill_min DOUBLE, fill_max DOUBLE")
+    if not stored.is_loaded():
         stored.replace(damage_fill_table(history))
     return DamageFills(*stored.read().first())

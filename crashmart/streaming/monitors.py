@@ -5,17 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from crashmart.functions.dates import MICROS_PER_HOUR, hour_start, micros_between
 from crashmart.functions.text import normalize_upper
-from crashmart.operators.columns import melt
-from crashmart.plans.deliveries import TIMELY_HOURS
-from crashmart.plans.measures import casualties, standard_labels
+from crashmart.operators.columns import melt, summarize_columns
+from crashmart.plans.delivery_quality import TIMELY_HOURS
+from crashmart.plans.measures import casualties
 from crashmart.schema import CIRCUMSTANCE_COLUMNS, DELIVERY_SCHEMA, NUMERIC_COLUMNS
 from crashmart.session import concurrently
 from crashmart.sources.summary_table import SummaryTable
-from crashmart.sources.tables import Table
 from crashmart.streaming.arrivals import AppendOnceTable, Feed
 
 
@@ -27,26 +25,29 @@ class HourlyCounts:
     order of arrival, and no state that grows.
     """
 
-    def __init__(self, feed: Feed):
+    def __init__(self, feed: Feed) -> None:
         self._feed = feed
         self.untimely = AppendOnceTable(feed, "untimely_reports", DELIVERY_SCHEMA)
         self.counts = SummaryTable(
             feed.spark,
             f"{feed.folder}/hourly_counts",
-            "window_start TIMESTAMP_NTZ, severity STRING, reports BIGINT, injuries BIGINT, deaths BIGINT, crash_day DATE",
-            merges=dict.fromkeys(("reports", "injuries", "deaths"), "sum"),
+            "window_start TIMESTAMP_NTZ, severity STRING,"
+            " reports BIGINT, injuries BIGINT, deaths BIGINT, crash_day DATE",
+            merges=dict.fromkeys(("reports", "injuries", "deaths"), F.sum),
             partitioned_by="crash_day",
         )
 
     def start(self) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped."""
         lag = micros_between("crash_date", "received_at")
-        is_timely = lag.between(0, TIMELY_HOURS * MICROS_PER_HOUR).eqNullSafe(True)
+        is_timely = F.coalesce(lag.between(0, TIMELY_HOURS * MICROS_PER_HOUR), F.lit(False))
         return self._feed.start(self._feed.deliveries().withColumn("is_timely", is_timely), self._write)
 
     def _write(self, reports: DataFrame, batch_no: int) -> None:
+        hour, severity = hour_start("crash_date"), normalize_upper("most_severe_injury")
         hours = (
             reports.where("is_timely")
-            .groupBy(hour_start("crash_date").alias("window_start"), normalize_upper("most_severe_injury").alias("severity"))
+            .groupBy(hour.alias("window_start"), severity.alias("severity"))
             .agg(*casualties("reports"))
             .withColumn("crash_day", F.to_date("window_start"))
         )
@@ -60,26 +61,28 @@ class HourlyCounts:
 class RunningProfile:
     """Null counts and summary statistics of the numeric columns in ``profile``. Its state is one row."""
 
-    def __init__(self, feed: Feed):
-        schema = StructType.fromDDL(
+    def __init__(self, feed: Feed) -> None:
+        self._feed = feed
+        self.profile = feed.table(
+            "running_profile",
             "column_name STRING, non_null BIGINT, null_rows BIGINT,"
-            " mean DOUBLE, stddev DOUBLE, min_value BIGINT, max_value BIGINT"
+            " mean DOUBLE, stddev DOUBLE, min_value BIGINT, max_value BIGINT",
         )
-        self._feed = feed
-        self.profile = Table(feed.spark, f"{feed.folder}/running_profile", schema)
+        self.profile.create_if_absent()
 
     def start(self) -> StreamingQuery:
-        cells = ", ".join(
-            f"struct('{name}' AS column_name, count({name}) AS non_null, count(*) - count({name}) AS null_rows,"
-            f" avg({name}) AS mean, stddev_samp({name}) AS stddev,"
-            f" min({name}) AS min_value, max({name}) AS max_value)"
-            for name in NUMERIC_COLUMNS
+        """Start the stream, or resume it where it stopped."""
+        statistics = summarize_columns(
+            self._feed.deliveries(),
+            NUMERIC_COLUMNS,
+            non_null=F.count,
+            null_rows=lambda value: F.count_if(F.isnull(value)),
+            mean=F.avg,
+            stddev=F.stddev_samp,
+            min_value=F.min,
+            max_value=F.max,
         )
-        totals = self._feed.deliveries().selectExpr(f"array({cells}) AS cells")
-        return self._feed.start(totals, self._publish, "complete")
-
-    def _publish(self, totals: DataFrame, batch_no: int) -> None:
-        self.profile.replace(totals.selectExpr("inline(cells)"))
+        return self._feed.start(statistics, lambda rows, _: self.profile.replace(rows), "complete")
 
 
 class NewLabelWatch:
@@ -89,32 +92,32 @@ class NewLabelWatch:
     before it is compared with them.
     """
 
-    def __init__(self, feed: Feed, history: DataFrame):
+    def __init__(self, feed: Feed, history: DataFrame) -> None:
         self._feed = feed
         self._history = history
-        self._known = Table(
-            feed.spark, f"{feed.folder}/known_labels", StructType.fromDDL("column_name STRING, label STRING")
-        )
+        self._known = feed.table("known_labels", "column_name STRING, label STRING")
         self.labels = SummaryTable(
             feed.spark,
             f"{feed.folder}/new_labels",
-            "column_name STRING, label STRING, reports BIGINT, first_received TIMESTAMP_NTZ, last_received TIMESTAMP_NTZ",
-            merges={"reports": "sum", "first_received": "min", "last_received": "max"},
+            "column_name STRING, label STRING,"
+            " reports BIGINT, first_received TIMESTAMP_NTZ, last_received TIMESTAMP_NTZ",
+            merges={"reports": F.sum, "first_received": F.min, "last_received": F.max},
         )
 
     def start(self) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped."""
         self._known.load_if_empty(_labels(self._history).distinct())
         return self._feed.start(_labels(self._feed.deliveries(), "received_at"), self._write)
 
     def _write(self, labels: DataFrame, batch_no: int) -> None:
         seen = labels.groupBy("column_name", "label").agg(
-            F.expr("count(*) AS reports"),
-            F.expr("min(received_at) AS first_received"),
-            F.expr("max(received_at) AS last_received"),
+            F.count("*").alias("reports"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
         )
         self.labels.apply(str(batch_no), seen.join(self._known.read(), ["column_name", "label"], "anti"))
 
 
 def _labels(reports: DataFrame, *keep: str) -> DataFrame:
-    cells = melt(standard_labels(reports), CIRCUMSTANCE_COLUMNS, keep)
-    return cells.where("value IS NOT NULL").withColumnRenamed("value", "label")
+    cells = melt(reports, CIRCUMSTANCE_COLUMNS, keep).where("value IS NOT NULL")
+    return cells.select(*keep, "column_name", normalize_upper("value").alias("label"))
