@@ -40,13 +40,14 @@ def score_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     codes = [F.col(name) for name in columns]
     margins = {i: joint[i, j].sum(axis=1) for i, j in tree} | {j: joint[i, j].sum(axis=0) for i, j in tree}
-    rarities = (_entry(-np.log(shares), codes[i]) for i, shares in margins.items())
-    conflicts = (_entry(-_lift(joint[i, j]), codes[i] * joint[i, j].shape[1] + codes[j]) for i, j in tree)
+    rarities = _entries([-np.log(shares) for shares in margins.values()], [codes[i] for i in margins])
+    cells = [codes[i] * joint[i, j].shape[1] + codes[j] for i, j in tree]
+    conflicts = _entries([-_lift(joint[pair]) for pair in tree], cells)
     pair_names = F.lit([f"{columns[i]} & {columns[j]}" for i, j in tree])
     oddest = F.array_position("conflicts", F.array_max("conflicts")).cast("int")
     return (
-        coded.select("id", sum(rarities).alias("rarity"), F.array(*conflicts).alias("conflicts"))
-        .withColumn("conflict", sum(F.get("conflicts", place) for place in range(len(tree))))
+        coded.select("id", _total(rarities).alias("rarity"), conflicts.alias("conflicts"))
+        .withColumn("conflict", _total(F.col("conflicts")))
         .select(
             "id",
             F.expr("rarity + conflict AS surprise"),
@@ -96,7 +97,12 @@ def _strongest_tree(information: Mapping[Pair, float]) -> list[Pair]:
     return tree
 
 
-def _entry(table: np.ndarray, place: Column) -> Column:
-    """The entry at a place in the flattened table, or 0 for a null. The table travels as one constant."""
-    entries = F.from_json(F.lit(json.dumps(table.ravel().tolist())), "ARRAY<DOUBLE>")
-    return F.zeroifnull(F.get(entries, place))
+def _entries(tables: Sequence[np.ndarray], places: Sequence[Column]) -> Column:
+    """Each flattened table's entry at its place, or 0 for a null. The tables travel as one constant."""
+    as_json = json.dumps([table.ravel().tolist() for table in tables])
+    constant = F.from_json(F.lit(as_json), "ARRAY<ARRAY<DOUBLE>>")
+    return F.zip_with(constant, F.array(*places), lambda table, place: F.zeroifnull(F.get(table, place)))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -1,6 +1,7 @@
 """k-modes clustering of categorical rows (Huang, 1998). The same input always gives the same clusters."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -44,13 +45,13 @@ def fit_profiles(patterns: DataFrame, columns: Sequence[str], weight: str, clust
 
 def assign_clusters(df: DataFrame, columns: Sequence[str], profiles: Profiles) -> DataFrame:
     """Add the nearest ``cluster``, the lowest on ties, and the row's ``mismatches`` with its profile."""
-    values = list(map(as_column, columns))
 
-    def mismatches(profile: Profile) -> Column:
-        agreements = F.array(*map(F.equal_null, values, map(F.lit, profile)))
-        return F.array_size(F.array_remove(agreements, True))
+    @cache
+    def differs(column: str, value: str | None) -> Column:
+        return (~as_column(column).eqNullSafe(value)).cast("int")
 
-    distances = F.array(*(mismatches(profiles[cluster]) for cluster in sorted(profiles))).cast("array<int>")
+    mismatches = (sum(map(differs, columns, profiles[cluster])) for cluster in sorted(profiles))
+    distances = F.array(*mismatches).cast("array<int>")
     fewest = F.array_min("_distances")
     nearest = F.try_element_at(F.lit(sorted(profiles)), F.array_position("_distances", fewest).cast("int"))
     return (

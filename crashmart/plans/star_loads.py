@@ -1,5 +1,7 @@
 """Jobs that build the star or load further batches into it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,17 @@ from crashmart.operators.keys import require_rows
 from crashmart.plans.cleaning import clean_each_batch, clean_records
 from crashmart.plans.dimensions import per_dimension, prior_dimensions, stack, with_natural_keys
 from crashmart.plans.star import FULL_BATCH, Star, as_batch, in_batches, restore_batch_ids
-from crashmart.schema import CLEAN_TABLE, NATURAL_KEY_COLUMNS, TIME
+from crashmart.schema import NATURAL_KEY_COLUMNS, TIME
 from crashmart.session import concurrently
 from crashmart.sources.tables import read_input, store
-from crashmart.sources.workspace import checkpoint, new_folder
+from crashmart.sources.workspace import checkpoint, new_folder, scratch_folder
+
+
+@contextmanager
+def cleaned_batches(deliveries: DataFrame) -> Iterator[DataFrame]:
+    """The deliveries cleaned batch by batch, stored for the length of the block so that a star can load them."""
+    with scratch_folder(deliveries.sparkSession) as staging:
+        yield restore_batch_ids(store(clean_each_batch(deliveries), staging, partitioned_by=["batch_id"]))
 
 
 def build_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,13 +63,11 @@ def load_star_daily(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The latest batch is then offered once more, as a retry of its day would, and is found to be complete.
     """
-    output = output or new_folder(spark, "star")
-    cleaned = clean_each_batch(read_input(spark, data_dir, "crash_deliveries"))
-    batches = restore_batch_ids(store(cleaned, f"{output}/{CLEAN_TABLE}", partitioned_by=["batch_id"]))
-    star = Star(spark, output)
-    star.load(batches)
-    latest = batches.agg(F.max("batch_id")).first()[0]
-    star.load(in_batches(batches, [latest]))
+    star = Star(spark, output or new_folder(spark, "star"))
+    with cleaned_batches(read_input(spark, data_dir, "crash_deliveries")) as batches:
+        star.load(batches)
+        latest = batches.agg(F.max("batch_id")).first()[0]
+        star.load(in_batches(batches, [latest]))
     return star.facts()
 
 

@@ -1,32 +1,46 @@
-"""Comparing Spark results with DuckDB's, whatever the order of rows."""
+"""Comparing Spark results with expected rows, whatever their order."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+# What a failing Spark action raises.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement with every table of the data folder as a view."""
+    """Run a DuckDB statement with the data folder's tables as views."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order. Exact columns sort first, so rounding noise rarely affects the order."""
+    """The rows sorted by their columns, nulls first. Doubles sort last, so their rounding rarely matters."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    places = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.field(place).type))
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    table = table.sort_by([(pc.field(field.name), "ascending") for field in order], null_placement="at_start")
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
 
-    def key(row: tuple) -> list:
-        values = (row[place] for place in places)
-        return [(v is not None, float(f"{v:.8g}") if isinstance(v, float) else v) for v in values]
+def values_of(df: DataFrame, column: str) -> list:
+    """The values of one column, sorted with nulls first."""
+    return [row[0] for row in rows_of(df.select(column))]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
+
+def counted_rows(df: DataFrame) -> Counter[tuple]:
+    """How often each row occurs."""
+    return Counter(map(tuple, df.collect()))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -39,7 +53,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or all(map(_close, found, wanted)), (found, wanted)
 
 
-def _close(found, wanted) -> bool:
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(folder: Path | str) -> set[Path]:
+    """The data files below a folder. Every write names its files anew, so equal sets mean no rewrite."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
