@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import ColumnOrName, as_column
-from crashmart.functions.text import WHITE_SPACE
+from crashmart.functions.text import trim
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -19,7 +19,7 @@ def to_integer_lenient(value: ColumnOrName) -> Column:
     Fractions, words and numbers beyond 64 bits give null. A numeric column is read by its text form.
     """
     text = as_column(value).cast("string")
-    number = F.btrim(text, F.lit(WHITE_SPACE))
+    number = trim(text)
     plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
     return plain.when(number.rlike(DECIMAL_PATTERN), _whole_value(number))
 

@@ -18,13 +18,8 @@ WHITE_SPACE = (
 
 
 def trim(text: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end. Spark's own ``trim`` removes only spaces.
-
-    Trimming by a character list is slow, so text that starts and ends with a visible ASCII byte skips it.
-    """
-    text = as_column(text)
-    is_tidy = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    """The text without Unicode white space at either end. Spark's own ``trim`` removes only spaces."""
+    return F.btrim(as_column(text), F.lit(WHITE_SPACE))
 
 
 def normalize_lower(text: ColumnOrName) -> Column:
@@ -37,7 +32,7 @@ def normalize_upper(text: ColumnOrName) -> Column:
     return F.upper(trim(text))
 
 
-def null_if_token(text: ColumnOrName, tokens: Collection[str]) -> Column:
+def null_if_token(text: ColumnOrName, tokens: Collection[str | Column]) -> Column:
     """Null where the text equals one of ``tokens`` exactly, and the text elsewhere."""
     text = as_column(text)
     return F.when(~text.isin(*tokens), text)

@@ -24,5 +24,5 @@ def crash_profiles(spark: SparkSession, data_dir: str, output: str | None = None
     sizes = assign_clusters(patterns, columns, profiles).groupBy("cluster").agg(*totals_of("reports"))
     rows = [(*values, cluster) for cluster, values in profiles.items()]
     described = small_table(spark, rows, schema_of(columns).add("cluster", WHOLE))
-    store(sizes.join(described, "cluster"), f"{output}/profiles")
+    store(sizes.join(described, "cluster", "left"), f"{output}/profiles")
     return assign_clusters(reports, columns, profiles).select("id", "cluster", "mismatches")

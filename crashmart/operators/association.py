@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import quoted
-from crashmart.operators.columns import as_doubles, project, small_table
+from crashmart.operators.columns import ColumnFunction, as_doubles, project, rewrite, small_table, totals_of
 from crashmart.operators.duplicates import count_copies
 from crashmart.operators.joins import lookup
 from crashmart.operators.sizing import materialize
@@ -70,14 +70,18 @@ def pair_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.groupBy("i", "j", "a", "b").agg(F.sum("_copies").alias("frequency"))
 
 
-def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cramers_v(df: DataFrame, columns: Sequence[str], level_of: ColumnFunction | None = None) -> DataFrame:
     """Pearson's chi-square and Cramér's V for every pair of categorical columns, names in ascending order.
 
     chi-square equals n * (sum(observed² / (row total * column total)) - 1), to which combinations that
-    never occur add nothing, so the full table of a long-tailed column is never built.
+    never occur add nothing, so the full table of a long-tailed column is never built. ``level_of`` merges
+    values into levels; it is applied to the counted combinations and not to every row.
     """
     columns = sorted(columns)
-    cells = materialize(pair_frequencies(df, columns))
+    counted = pair_frequencies(df, columns)
+    if level_of:
+        counted = rewrite(counted, ["a", "b"], level_of).groupBy("i", "j", "a", "b").agg(*totals_of("frequency"))
+    cells = materialize(counted)
     with_margins = cells.df
     for side in ("a", "b"):
         margin = cells.df.groupBy("i", "j", side).agg(

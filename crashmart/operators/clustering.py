@@ -48,7 +48,8 @@ def assign_clusters(df: DataFrame, columns: Sequence[str], profiles: Profiles) -
 
     @cache
     def differs(column: str, value: str | None) -> Column:
-        return (~as_column(column).eqNullSafe(value)).cast("int")
+        # Doubles add up without overflow checks, which keeps the generated code short.
+        return F.when(as_column(column).eqNullSafe(value), 0.0).otherwise(1.0)
 
     mismatches = (sum(map(differs, columns, profiles[cluster])) for cluster in sorted(profiles))
     distances = F.array(*mismatches).cast("array<int>")

@@ -69,7 +69,8 @@ def missing_to_null(df: DataFrame, tokens: Collection[str] = (), exclude: Collec
     floats = columns_of_type(df, DoubleType, FloatType, exclude=exclude)
     texts = columns_of_type(df, StringType, exclude=exclude) if tokens else []
     without_nan = rewrite(df, floats, lambda number: F.when(~F.isnan(number), number))
-    return rewrite(without_nan, texts, lambda text: null_if_token(text, tokens))
+    constants = list(map(F.lit, tokens))
+    return rewrite(without_nan, texts, lambda text: null_if_token(text, constants))
 
 
 def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> Measured:
     lowest hash. The hash changes from pass to pass, so the graph shrinks by a constant share each time
     and even a long chain takes a logarithmic number of passes. No neighbourhood is ever collected.
     """
-    remaining = materialize(links.where("a != b").select("a", "b"))
+    remaining = materialize(_simplified(links))
     merges: list[Measured] = []
     while remaining.rows or not merges:
         merges.append(materialize(_lowest_neighbours(remaining.df, seed=len(merges))))
@@ -42,5 +42,9 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _contracted(links: DataFrame, merge: Measured) -> DataFrame:
     for end in ("a", "b"):
         links = lookup(links, merge.reduced_to(merge.df.toDF(end, f"new_{end}")), [end])
-    between_components = links.where("new_a != new_b")
-    return between_components.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return _simplified(links.selectExpr("new_a AS a", "new_b AS b"))
+
+
+def _simplified(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes once."""
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

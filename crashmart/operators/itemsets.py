@@ -8,7 +8,7 @@ columns is, so all others are pruned before each shuffle, and the result is exac
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import batched
+from itertools import batched, combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,16 +58,10 @@ def frequent_itemsets(
     )
     itemsets = patterns
     for block in batched((field.mask for field in fields), _COLUMNS_PER_PASS):
-        masks = _subset_masks(block)
-        # Each mask has at most 1 / support frequent values, which bounds the broadcast.
-        parts = _masked(patterns, masks).groupBy("itemset").agg(*counts).where(is_frequent)
-        has_frequent_part = itemset.bitwiseAND(sum(block)) == F.col("part")
-        itemsets = (
-            _masked(itemsets, [mask | ~sum(block) for mask in masks])
-            .join(F.broadcast(parts.selectExpr("itemset AS part")), has_frequent_part, "semi")
-            .groupBy("itemset")
-            .agg(*counts)
-        )
+        # Each choice of the block's columns has at most 1 / support frequent parts, which bounds the broadcast.
+        parts = _subsets(patterns, block).groupBy("part").agg(*counts).where(is_frequent).select("part")
+        candidates = _subsets(itemsets, block).join(F.broadcast(parts), "part", "semi")
+        itemsets = candidates.groupBy("itemset").agg(*counts)
 
     items = F.array(*(vocabulary.item(field.column, field.code_in(itemset)) for field in fields))
     frequent = itemsets.where(is_frequent & (itemset != 0))
@@ -85,14 +79,15 @@ def _lay_out(vocabulary: Vocabulary) -> list[_Field]:
     return fields
 
 
-def _subset_masks(field_masks: Sequence[int]) -> list[int]:
-    masks = {0}
-    for field_mask in field_masks:
-        masks |= {mask | field_mask for mask in masks}
-    return sorted(masks)
-
-
-def _masked(itemsets: DataFrame, masks: Sequence[int]) -> DataFrame:
-    """Each itemset's distinct subsets under the masks. Masks give the same subset where a field is empty."""
-    subsets = F.array(*map(F.col("itemset").bitwiseAND, masks))
-    return itemsets.withColumn("itemset", F.explode(F.array_distinct(subsets)))
+def _subsets(itemsets: DataFrame, block: Sequence[int]) -> DataFrame:
+    """Each itemset with every choice of its items in a block of fields. ``part`` is that choice alone."""
+    itemset, choice = F.col("itemset"), F.col("choice")
+    choices = {sum(fields) for size in range(len(block) + 1) for fields in combinations(block, size)}
+    empty_fields = sum(F.when(itemset.bitwiseAND(mask) == 0, mask).otherwise(0).cast("bigint") for mask in block)
+    return (
+        itemsets.withColumn("empty_fields", empty_fields)
+        .withColumn("choice", F.explode(F.lit(sorted(choices))))
+        .where("choice & empty_fields = 0")
+        .withColumn("part", itemset.bitwiseAND(choice))
+        .withColumn("itemset", itemset.bitwiseAND(choice.bitwiseOR(~sum(block))))
+    )

@@ -4,10 +4,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from crashmart.functions.names import as_column
+from crashmart.functions.names import as_column, quoted
+from crashmart.operators.columns import columns_of_type
 from crashmart.operators.sizing import Measured, as_measured
 from crashmart.session import rows_per_task
 from crashmart.sources.workspace import checkpoint
@@ -47,8 +49,8 @@ def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: a hot key's rows get one of several values, its table row each of them.
 
-    The salt comes from a row's partition and not from its content, so it also splits exact copies, and a
-    task that is run again salts its rows as before.
+    The salt comes from a row's whole numbers and its partition, so it also splits exact copies. Nothing in
+    it is random, so a task that is run again salts its rows as before.
     """
     key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in on))
     ways = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
@@ -60,11 +62,10 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
         .limit(_MOST_SALTED_KEYS)
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_ways")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
 
-    return (
-        salted(rows, "spark_partition_id() % coalesce(_ways, 1)"),
-        salted(table, "explode(sequence(0, coalesce(_ways, 1) - 1))"),
-    )
+    salts = F.coalesce("_ways", F.lit(1))
+    origin = F.hash(F.spark_partition_id(), *map(quoted, columns_of_type(rows, IntegralType)))
+    return salted(rows, F.pmod(origin, salts)), salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -12,7 +12,7 @@ from crashmart.operators.duplicates import count_copies
 from crashmart.operators.frequencies import QUARTILES, mean, mode, quantiles
 from crashmart.operators.itemsets import frequent_itemsets
 from crashmart.plans.cleaning import damage_bound_frequencies
-from crashmart.plans.measures import injury_counts, is_injury_crash, standard_labels
+from crashmart.plans.measures import injury_counts, is_injury_crash
 from crashmart.schema import CATEGORY_COLUMNS, CIRCUMSTANCE_COLUMNS
 from crashmart.sources.tables import read_input
 
@@ -56,8 +56,7 @@ def injury_risk_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square and Cramér's V of every pair of categorical columns."""
-    labels = standard_labels(read_input(spark, data_dir, "raw_accidents"), CATEGORY_COLUMNS)
-    return cramers_v(labels, CATEGORY_COLUMNS)
+    return cramers_v(read_input(spark, data_dir, "raw_accidents"), CATEGORY_COLUMNS, level_of=normalize_upper)
 
 
 def frequent_circumstances(spark: SparkSession, data_dir: str, support: Fraction = Fraction(1, 50)) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
-from crashmart.operators.columns import rewrite_in_loop, sum_or_zero
+from crashmart.operators.columns import rewrite, sum_or_zero
 from crashmart.schema import CIRCUMSTANCE_COLUMNS
 
 
@@ -36,4 +36,4 @@ def injury_counts() -> list[Column]:
 
 def standard_labels(reports: DataFrame, columns: Sequence[str] = CIRCUMSTANCE_COLUMNS) -> DataFrame:
     """Trim and upper-case labels, so that their case and outer white space do not split groups."""
-    return rewrite_in_loop(reports, columns, normalize_upper)
+    return rewrite(reports, columns, normalize_upper)

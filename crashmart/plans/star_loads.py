@@ -27,6 +27,13 @@ def cleaned_batches(deliveries: DataFrame) -> Iterator[DataFrame]:
         yield restore_batch_ids(store(clean_each_batch(deliveries), staging, partitioned_by=["batch_id"]))
 
 
+def build_star(clean: DataFrame, folder: str) -> Star:
+    """The star of a whole stored clean table, in ``folder``."""
+    star, batch = Star(clean.sparkSession, folder), as_batch(clean, FULL_BATCH)
+    star.add_facts(batch, star.add_members(batch).used)
+    return star
+
+
 def build_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five dimensions of the raw table's reports, and list all their members."""
     star = Star(spark, output or new_folder(spark, "star"))
@@ -37,9 +44,7 @@ def build_dimensions(spark: SparkSession, data_dir: str, output: str | None = No
 def build_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw table, build a star from it and return the facts: one per clean row."""
     output = output or new_folder(spark, "star")
-    star = Star(spark, output)
-    star.load(as_batch(clean_records(spark, data_dir, output), FULL_BATCH))
-    return star.facts().drop("batch_id")
+    return build_star(clean_records(spark, data_dir, output), output).facts().drop("batch_id")
 
 
 def load_star(
@@ -64,10 +69,12 @@ def load_star_daily(spark: SparkSession, data_dir: str, output: str | None = Non
     The latest batch is then offered once more, as a retry of its day would, and is found to be complete.
     """
     star = Star(spark, output or new_folder(spark, "star"))
+    star.create_missing_tables()
     with cleaned_batches(read_input(spark, data_dir, "crash_deliveries")) as batches:
-        star.load(batches)
         latest = batches.agg(F.max("batch_id")).first()[0]
-        star.load(in_batches(batches, [latest]))
+        if latest is not None:
+            star.load(batches)
+            star.load(in_batches(batches, [latest]))
     return star.facts()
 
 
@@ -110,6 +117,4 @@ def reconcile_layers(spark: SparkSession, data_dir: str, output: str | None = No
     """Build the clean table and the star, and show per year that only repeated reports were lost."""
     output = output or new_folder(spark, "layers")
     clean = clean_records(spark, data_dir, output)
-    star = Star(spark, output)
-    star.load(as_batch(clean, FULL_BATCH))
-    return reconcile(read_input(spark, data_dir, "raw_accidents"), clean, star)
+    return reconcile(read_input(spark, data_dir, "raw_accidents"), clean, build_star(clean, output))

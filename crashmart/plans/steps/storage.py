@@ -31,7 +31,7 @@ def jdbc_scan(
     """Store the delivered reports as a database's raw layer, which has no key, and read them back."""
     output = output or new_folder(spark, "extract")
     with open_database(spark, database) as database:
-        database.replace(layer_table("raw"), read_input(spark, data_dir, "crash_deliveries", spread=True))
+        database.replace(layer_table("raw"), read_input(spark, data_dir, "crash_deliveries"))
         return extract_layer(database, "raw", output)
 
 

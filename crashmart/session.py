@@ -18,6 +18,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One star load generates more classes than the default cache holds, so each batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so a stage that generates one runs faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs add no jars, and a class loader per session makes every stream compile its own copy of a plan.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes wide plans slow to build.

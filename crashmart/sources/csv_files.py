@@ -1,18 +1,19 @@
 """Comma-separated files with a header line and one record per line.
 
 Spark's CSV reader silently repairs an unclosed quote and cannot tell line numbers, so files are read as
-text and split here. Large files are still read in parallel blocks, and no line is shuffled.
+text, and only lines that are well formed are handed to its parser. Large files are still read in parallel
+blocks, and no line is shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashmart.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from crashmart.functions.text import null_if_token
-from crashmart.operators.columns import melt
+from crashmart.operators.columns import melt, missing_to_null
 from crashmart.operators.numbering import number_by_split
 from crashmart.sources.tables import store
 
@@ -41,9 +42,10 @@ MISSING_TOKENS = (
 # The columns of staged records that tell where each one lies, for :func:`number_records`.
 POSITION_COLUMNS = ("_file", "_block", "_record")
 
-# One field of a line that was given a closing comma: quoted, or badly quoted, or bare. A badly quoted
-# field takes the rest of the line, and so is the only kind that ends in a comma.
-_FIELD = r'(?s)\G("(?>[^"]*)(?:""(?>[^"]*))*+"(?=,)|".*|[^,]*(?=,)),?'
+# A field is quoted, with inner quotes doubled, or else does not start with a quote.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+# The non-character that Spark's CSV parser takes for the end of a record.
+_RECORD_END = "\uffff"
 # The types that can be inferred, each able to hold the values of those before it.
 _TYPES = ["bigint", "double", "string"]
 
@@ -64,15 +66,17 @@ def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Short records are padded with nulls, and missing tokens become null. A line with extra fields or an
     unclosed quote has only nulls, and its text in ``malformed_line``.
     """
-    is_malformed = (F.size("_fields") > len(columns)) | F.element_at("_fields", -1).endswith(",")
-    values = F.transform(F.transform("_fields", _unquoted), lambda text: null_if_token(text, MISSING_TOKENS))
-    return (
-        lines.withColumn("_fields", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD)))
-        .withColumn("malformed_line", F.when(is_malformed, F.col("line_text")))
-        .withColumn("_values", F.when(~is_malformed, values))
-        .withColumns({name: F.get("_values", place) for place, name in enumerate(columns)})
-        .drop("line_text", "_fields", "_values")
+    line = F.col("line_text")
+    is_sound = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z") & ~line.contains(_RECORD_END)
+    # An empty field in front keeps the parser from swallowing a byte order mark.
+    schema = StructType([StructField(name, StringType()) for name in ("_front", *columns)])
+    fields = F.from_csv(F.concat(F.lit(","), line), schema.toDDL(), {"escape": '"'})
+    records = (
+        lines.withColumn("malformed_line", F.when(~is_sound, line))
+        .withColumn("_fields", F.when(F.isnull("malformed_line"), fields))
+        .selectExpr("* EXCEPT (line_text, _fields)", "_fields.* EXCEPT (_front)")
     )
+    return missing_to_null(records, MISSING_TOKENS, exclude=set(records.columns) - set(columns))
 
 
 def stage_records(scanned: DataFrame, columns: Sequence[str], staging: str) -> DataFrame:
@@ -144,8 +148,3 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(F.length(value)).cast("bigint").alias("max_length"),
         )
     )
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

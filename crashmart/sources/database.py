@@ -24,6 +24,13 @@ DATABASE_URL = "spark.crashmart.database.url"
 _ROWS_PER_STATEMENT = 1000
 _WRITE_ATTEMPTS = 3
 _CUTS_PER_RANGE = 32
+# A throwaway database needs no log file and no flushing, and no writer should lock out the others.
+_THROWAWAY_DERBY = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+    "derby.locks.escalationThreshold": str(2**31 - 1),
+    "derby.storage.pageCacheSize": "8000",
+}
 
 log = logging.getLogger(__name__)
 
@@ -101,21 +108,34 @@ class Database:
         self._execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
 
     def replace(self, table: DatabaseTable, rows: DataFrame) -> None:
-        """Replace the table's schema and rows."""
-        if self.has_table(table.name):
-            self._execute(f"DROP TABLE {table.name}")
-        self.create_if_absent(table)
-        if table.primary_key:
-            self.insert_missing(table, rows)
-            return
-        self.append(table, rows)
-        if self.extent(table)[0] != rows.count():
-            raise IntegrityError(f"A repeated task stored rows of {table.name} twice; replace it again")
+        """Replace the table's schema and rows.
+
+        Without a primary key nothing stops a repeated task from storing its rows twice, so the rows are
+        counted afterwards, and the table is written anew if there are too many.
+        """
+        for _ in range(_WRITE_ATTEMPTS):
+            if self.has_table(table.name):
+                self._execute(f"DROP TABLE {table.name}")
+            self.create_if_absent(table)
+            if table.primary_key:
+                self.insert_missing(table, rows)
+                return
+            self.append(table, rows)
+            if self.extent(table)[0] == rows.count():
+                return
+        raise IntegrityError(f"{table.name} does not hold as many rows as were sent")
 
     def append(self, table: DatabaseTable, rows: DataFrame) -> None:
-        """Insert rows by column name, each task in one transaction."""
+        """Insert rows by column name, in one transaction per connection.
+
+        Each connection fills its own range of the primary key in order, so they do not compete for pages.
+        """
         as_sent = cast_columns(conform(rows, table.schema), table.clock_columns, "string")
-        writer = as_sent.write.options(batchsize=_ROWS_PER_STATEMENT, numPartitions=self.connections)
+        if key := table.primary_key:
+            as_sent = as_sent.repartitionByRange(self.connections, key).sortWithinPartitions(key)
+        else:
+            as_sent = as_sent.repartition(self.connections)
+        writer = as_sent.write.option("batchsize", _ROWS_PER_STATEMENT)
         writer.jdbc(self.url, table.name, "append", dict(self.properties))
 
     def insert_missing(self, table: DatabaseTable, rows: DataFrame) -> None:
@@ -213,9 +233,7 @@ def throwaway_database(spark: SparkSession) -> Iterator[Database]:
     """
     if not is_single_machine(spark) or urlparse(shared_folder(spark)).scheme not in ("", "file"):
         raise ValueError(f"Set {DATABASE_URL} to a database that every executor can reach")
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    with scratch_folder(spark) as folder:
+    with scratch_folder(spark) as folder, _jvm_defaults(spark, _THROWAWAY_DERBY):
         url = f"jdbc:derby:{urlparse(folder).path}/database"
         try:
             yield Database(spark, f"{url};create=true")
@@ -223,3 +241,17 @@ def throwaway_database(spark: SparkSession) -> Iterator[Database]:
             # Derby reports a successful shutdown as an exception.
             with suppress(Py4JJavaError):
                 spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+
+
+@contextmanager
+def _jvm_defaults(spark: SparkSession, properties: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give these values to the JVM system properties that have none."""
+    system = spark._jvm.java.lang.System
+    unset = [name for name in properties if system.getProperty(name) is None]
+    try:
+        for name in unset:
+            system.setProperty(name, properties[name])
+        yield
+    finally:
+        for name in unset:
+            system.clearProperty(name)

@@ -1,8 +1,19 @@
 """JSON records with explicit nulls, and clock times as milliseconds since 1970-01-01 00:00."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    VariantType,
+)
 
 from crashmart.functions.dates import epoch_millis, from_epoch_millis
 from crashmart.functions.numbers import to_integer_lenient
@@ -30,7 +41,7 @@ def read_records(spark: SparkSession, folder: str, schema: StructType, arrays: b
 
 def broken_payloads(payloads: DataFrame) -> DataFrame:
     """The rows whose ``payload`` is null or not a complete JSON array of objects."""
-    return payloads.where(~_is_array_of_objects("payload"))
+    return payloads.where(F.isnull(_objects_in("payload", members=[])))
 
 
 def unpack_payloads(payloads: DataFrame, schema: StructType) -> DataFrame:
@@ -39,26 +50,27 @@ def unpack_payloads(payloads: DataFrame, schema: StructType) -> DataFrame:
     A member that is absent or of the wrong JSON type gives null for that column alone. A broken payload
     gives no rows at all.
     """
-    members = StructType([StructField(name, VariantType()) for name in schema.names])
-    parsed = F.from_json("payload", f"ARRAY<STRUCT<{members.toDDL()}>>", _STANDARD_JSON)
-    records = (
-        payloads.where(_is_array_of_objects("payload"))
-        .select("payload_id", F.posexplode(parsed).alias("place", "record"))
-        .selectExpr("payload_id", "place + 1L AS record_no", "record.*")
-    )
+    objects = F.posexplode(_objects_in("payload", schema.names)).alias("place", "record")
+    records = payloads.select("payload_id", objects).selectExpr("payload_id", "place + 1L AS record_no", "record.*")
     for data_type in dict.fromkeys(column.dataType for column in schema):
         alike = [column.name for column in schema if column.dataType == data_type]
         records = rewrite_in_loop(records, alike, _member_reader(data_type))
     return records
 
 
-def _is_array_of_objects(payload: str) -> Column:
+def _objects_in(payload: str, members: Sequence[str]) -> Column:
+    """The objects of a JSON array with these members as variants, or null if the payload is anything else."""
+    record = StructType([StructField(name, VariantType()) for name in members])
     # The parser stops at the end of the first value. An element after the payload proves that the payload
     # ended there too.
     wrapped = F.concat(F.lit("["), payload, F.lit(",[]]"))
-    parsed = F.from_json(wrapped, "ARRAY<ARRAY<STRUCT<>>>", _STANDARD_JSON)
-    is_sound = F.exists(F.array(parsed), lambda both: (F.size(both) == 2) & F.forall(F.get(both, 0), F.isnotnull))
-    return F.coalesce(is_sound, F.lit(False))
+
+    def first_if_sound(both: Column) -> Column:
+        return F.when((F.size(both) == 2) & F.forall(F.get(both, 0), F.isnotnull), F.get(both, 0))
+
+    # Passing the parsed value through a lambda keeps the optimizer from repeating the parse for each use.
+    parsed = F.from_json(wrapped, ArrayType(ArrayType(record)), _STANDARD_JSON)
+    return F.get(F.transform(F.array(parsed), first_if_sound), 0)
 
 
 def _member_reader(data_type: DataType) -> ColumnFunction:

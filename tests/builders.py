@@ -58,11 +58,11 @@ def awkward_reports() -> list[dict[str, object]]:
     return [
         dict.fromkeys(REPORT_COLUMNS),
         dict.fromkeys(REPORT_COLUMNS),
-        report(crash_date=SKIPPED_CLOCK_TIME, weather_condition="　Fog \n"),
+        report(crash_date=SKIPPED_CLOCK_TIME, weather_condition="\u3000Fog\u00a0\n"),
         report(crash_date=SKIPPED_CLOCK_TIME, weather_condition="fog"),
         report(crash_date=datetime(2018, 12, 1, 23, 59, 59, 999_999), weather_condition=" \t", road_defect=""),
         report(prim_contributory_cause="O'BRIEN \\ \"WAY\" 🚧", damage="$900 - $401 - $7"),
-        report(prim_contributory_cause="Ａ WIDE LETTER", damage=" turnover "),
+        report(prim_contributory_cause="\uff21 WIDE LETTER", damage=" turnover "),
         report(prim_contributory_cause="🚗 FIRST", damage="$-5 - $1,0,0", num_units=-3, crash_hour=99),
         report(lighting_condition=None, roadway_surface_cond="DAYLIGHT", injuries_total=7, injuries_fatal=None),
         report(lighting_condition="DAYLIGHT", roadway_surface_cond=None, most_severe_injury="N/A"),

@@ -10,7 +10,7 @@ SOUND_LABELS = {
     " over $9,000 ": ("over", 1500, None),
     "ROLLOVER": ("over", 1500, None),
     "OVER $1,000 - $2,000": ("over", 1500, None),
-    "\t$501 - $1,500 ": ("range", 501, 1500),
+    "\t$501 - $1,500\u00a0": ("range", 501, 1500),
     "$900 - 401": ("range", 900, 401),
     "$1 - $2 - later": ("range", 1, 2),
     "-$5 - $7": ("range", -5, 7),

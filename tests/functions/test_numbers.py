@@ -9,7 +9,7 @@ from tests.comparison import JOB_FAILURE
 
 
 def test_whole_values_are_read_and_everything_else_is_null(spark):
-    expected = {"25": 25, "25.0": 25, " +25 ": 25, "4e1": 40, "-1": -1, "0e999999999999": 0}
+    expected = {"25": 25, "25.0": 25, "\u00a0+25 ": 25, "4e1": 40, "-1": -1, "0e999999999999": 0}
     expected |= {str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.0": -(2**63), "9007199254740993.0": 2**53 + 1}
     rejected = ["25.5", "25d", "NaN", "", ".", "1,000", "0x10", "٣", str(2**63), "1e-999999999", "1e999999999", None]
     expected |= dict.fromkeys([*rejected, "1." + "0" * 40 + "1"])

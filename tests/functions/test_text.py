@@ -6,13 +6,13 @@ from tests.builders import evaluate
 
 def test_trim_removes_every_kind_of_white_space_and_nothing_else(spark):
     expected = {f"{space}a{space}b{space}{space}": f"a{space}b" for space in text.WHITE_SPACE}
-    expected |= {"": "", " \t": "", "~x": "~x", "é": "é", "​x": "​x", "x\x1f": "x\x1f", None: None}
+    expected |= {"": "", " \t": "", "~x": "~x", "é": "é", "\u200bx": "\u200bx", "x\x1f": "x\x1f", None: None}
     assert evaluate(spark, text.trim, expected) == expected
 
 
 def test_normalizing_changes_case_beyond_ascii(spark):
     assert evaluate(spark, text.normalize_lower, [" NÉVOA\n"]) == {" NÉVOA\n": "névoa"}
-    assert evaluate(spark, text.normalize_upper, [" névoa"]) == {" névoa": "NÉVOA"}
+    assert evaluate(spark, text.normalize_upper, ["\u00a0névoa"]) == {"\u00a0névoa": "NÉVOA"}
 
 
 def test_tokens_must_match_exactly(spark):

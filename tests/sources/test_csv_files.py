@@ -24,13 +24,14 @@ def test_quoting_padding_and_missing_tokens(spark):
         "short": ("short", None, None),
         ",,back\\": (None, None, "back\\"),
         '"""",","': ('"', ",", None),
+        "\ufeffa,#\x00,\r": ("\ufeffa", "#\x00", "\r"),
     }
     assert split(spark, expected) == [(None, *fields) for fields in expected.values()]
 
 
 def test_extra_fields_and_broken_quotes_make_a_line_malformed(spark):
     # Broken lines, made up for the test.
-    lines = ["1,2,3,4", "1,2,3,", '1,"open', '1,"doubled""', '"closed"early,2', '"']
+    lines = ["1,2,3,4", "1,2,3,", '1,"open', '1,"doubled""', '"closed"early,2', '"', "cut\uffffoff"]
     assert split(spark, lines) == [(line, None, None, None) for line in lines]
 
 
