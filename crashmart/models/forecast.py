@@ -14,8 +14,17 @@ from crashmart.sources.workspace import checkpoint
 
 # With less history than this, a trend cannot be told from the seasons.
 _DAYS_FOR_A_TREND = 2 * 365
+_RECENT_DAYS = 365
+_BUSY_DAY_QUANTILE = 0.99
 # The columns of each factor of the model, and the crashes' worth of evidence that pulls it towards 1.
-_FACTORS = {("cause",): 0, ("weekday",): 20, ("month",): 20, ("cause", "month"): 100}
+_FACTORS = {
+    ("cause",): 0,
+    ("weekday",): 20,
+    ("month",): 20,
+    ("cause", "month"): 100,
+    ("is_recent",): 20,
+    ("cause", "is_recent"): 100,
+}
 
 
 def forecast_causes(reports: DataFrame, first_day: date, days: int, share: Fraction) -> DataFrame:
@@ -23,7 +32,32 @@ def forecast_causes(reports: DataFrame, first_day: date, days: int, share: Fract
 
     Covers the causes with at least ``share`` of the history, so the model's table has at most
     ``1 / share`` rows per calendar day. A forecast is a linear trend of all crashes times factors for the
-    cause, the weekday, the month, and the cause's own season.
+    cause, the weekday, the month, the cause's own season, and the level of the last year.
+    """
+    series = _daily_series(reports, first_day, days, share)
+    fitted = series.select(
+        "*",
+        F.dayofweek("crash_day").alias("weekday"),
+        F.month("crash_day").alias("month"),
+        (F.datediff(F.lit(first_day), "crash_day") <= _RECENT_DAYS).alias("is_recent"),
+        _trend(series).alias("forecast"),
+    )
+    for columns, evidence in _FACTORS.items():
+        fitted = fitted.withColumn("forecast", F.col("forecast") * _correction(columns, evidence))
+    return fitted.where("known IS NULL").select("cause", "crash_day", "actual", "forecast")
+
+
+def daily_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 1), days: int = 31
+) -> DataFrame:
+    """A month of daily forecasts for each cause with at least 1% of the earlier crashes, beside the truth."""
+    return forecast_causes(read_input(spark, data_dir, "raw_accidents"), first_day, days, Fraction(1, 100))
+
+
+def _daily_series(reports: DataFrame, first_day: date, days: int, share: Fraction) -> DataFrame:
+    """The ``actual`` count of each common cause on every day, and as ``known`` the count to learn from.
+
+    The latter is held to about twice a busy day, so that one flood of repeated reports sets no pattern.
     """
     cause, crash_day = normalize_upper("prim_contributory_cause"), F.to_date("crash_date")
     daily = checkpoint(
@@ -33,9 +67,10 @@ def forecast_causes(reports: DataFrame, first_day: date, days: int, share: Fract
     )
     is_history = F.col("crash_day") < first_day
     total, earliest = daily.where(is_history).agg(sum_or_zero("actual"), F.min("crash_day")).first()
-    earliest = earliest or first_day
-    calendar = F.sequence(F.lit(earliest), F.lit(first_day + timedelta(days=days - 1)))
-    series = checkpoint(
+    calendar = F.sequence(F.lit(earliest or first_day), F.lit(first_day + timedelta(days=days - 1)))
+    busy_day = F.percentile(F.when(is_history, F.col("actual")), _BUSY_DAY_QUANTILE).over(Window.partitionBy("cause"))
+    plausible = 2 * busy_day + 1
+    return checkpoint(
         daily.where(is_history)
         .groupBy("cause")
         .agg(F.sum("actual").alias("crashes"))
@@ -43,28 +78,19 @@ def forecast_causes(reports: DataFrame, first_day: date, days: int, share: Fract
         .select("cause", F.explode(calendar).alias("crash_day"))
         .join(daily, ["cause", "crash_day"], "left")
         .fillna(0, ["actual"])
-        .withColumn("known", F.when(is_history, F.col("actual")))
+        .withColumn("known", F.when(is_history, F.least("actual", plausible)))
     )
-    has_trend = (first_day - earliest).days >= _DAYS_FOR_A_TREND
-    start = _trend(series) if has_trend else F.lit(1.0)
-    fitted = series.withColumns({"weekday": F.dayofweek("crash_day"), "month": F.month("crash_day"), "forecast": start})
-    for columns, evidence in _FACTORS.items():
-        fitted = fitted.withColumn("forecast", F.col("forecast") * _correction(columns, evidence))
-    return fitted.where("known IS NULL").select("cause", "crash_day", "actual", "forecast")
-
-
-def daily_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 1), days: int = 31
-) -> DataFrame:
-    """A month of daily forecasts for each cause with at least 1% of the earlier crashes, beside the truth."""
-    return forecast_causes(read_input(spark, data_dir, "raw_accidents"), first_day, days, Fraction(1, 100))
 
 
 def _trend(series: DataFrame) -> Column:
-    """The least-squares line through the history, kept above a tenth of its mean."""
+    """The least-squares line through the history, kept above a tenth of its mean. A short history is flat."""
     day_no = F.unix_date("crash_day")
-    line = series.agg(F.regr_slope("known", day_no), F.regr_intercept("known", day_no), F.avg("known"))
-    slope, intercept, mean = (value or 0.0 for value in line.first())
+    line = series.where("known IS NOT NULL").agg(
+        F.max(day_no) - F.min(day_no), F.regr_slope("known", day_no), F.regr_intercept("known", day_no), F.avg("known")
+    )
+    span, slope, intercept, mean = line.first()
+    if span is None or span < _DAYS_FOR_A_TREND:
+        return F.lit(1.0)
     return F.greatest(intercept + slope * day_no, F.lit(mean / 10))
 
 

@@ -1,4 +1,4 @@
-"""How columns vary together: correlation, principal components and Cramér's V."""
+"""How columns vary together: correlations, principal components, Cramér's V and dependencies."""
 
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement, product
@@ -11,7 +11,9 @@ from crashmart.functions.names import quoted
 from crashmart.operators.columns import ColumnFunction, as_doubles, project, rewrite, small_table, totals_of
 from crashmart.operators.duplicates import count_copies
 from crashmart.operators.joins import lookup
+from crashmart.operators.ordering import running_totals
 from crashmart.operators.sizing import materialize
+from crashmart.sources.workspace import checkpoint
 
 # The places of two columns.
 type Pair = tuple[int, int]
@@ -37,6 +39,25 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _for_every_pair(measured, columns, list(product(places, repeat=2))).fillna(0, ["n"])
 
 
+def rank_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spearman's ``rho`` for each pair of numeric columns, over the ``n`` rows where both are present.
+
+    Ranks are taken per pair from its table of counts, with ties sharing their mean rank, so no rows are
+    sorted. ``rho`` is null if either column is constant on those rows.
+    """
+    cells = materialize(pair_frequencies(as_doubles(df, columns), columns))
+    with_ranks = cells.df
+    for side in ("a", "b"):
+        margin = cells.reduced_to(cells.df.groupBy("i", "j", side).agg(*totals_of("frequency")))
+        centred_rank = F.expr("running_total - (frequency + group_total) / 2").alias(f"rank_{side}")
+        ranks = running_totals(margin, ["i", "j"], [side], F.col("frequency")).select("i", "j", side, centred_rank)
+        with_ranks = lookup(with_ranks, cells.reduced_to(ranks), ["i", "j", side])
+    spread = F.expr("sqrt(sum(frequency * rank_a * rank_a) * sum(frequency * rank_b * rank_b))")
+    rho = F.try_divide(F.expr("sum(frequency * rank_a * rank_b)"), spread)
+    measured = with_ranks.groupBy("i", "j").agg(F.sum("frequency").alias("n"), rho.alias("rho"))
+    return _for_every_pair(measured, columns, _ascending_pairs(columns)).fillna(0, ["n"])
+
+
 def principal_components(df: DataFrame, columns: Sequence[str], components: int = 3) -> DataFrame:
     """The leading eigenvectors of the correlation matrix of the complete rows, without constant columns.
 
@@ -59,29 +80,28 @@ def principal_components(df: DataFrame, columns: Sequence[str], components: int
     return small_table(df.sparkSession, rows, schema)
 
 
-def pair_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pair_frequencies(df: DataFrame, columns: Sequence[str], level_of: ColumnFunction | None = None) -> DataFrame:
     """The contingency tables of all pairs of columns of one type, from one scan.
 
     A row gives the places ``i < j`` of two columns, their non-null values ``a`` and ``b``, and the
     ``frequency`` of that combination. Equal rows are merged before they are taken apart by column pair.
+    ``level_of`` merges values into levels; it is applied to the counted combinations and not to every row.
     """
-    pairs = list(combinations(range(len(columns)), 2))
-    cells = _value_pairs(count_copies(df, columns, "_copies"), columns, pairs, keep=["_copies"])
-    return cells.groupBy("i", "j", "a", "b").agg(F.sum("_copies").alias("frequency"))
+    cells = _value_pairs(count_copies(df, columns, "_copies"), columns, _ascending_pairs(columns), keep=["_copies"])
+    counted = cells.groupBy("i", "j", "a", "b").agg(F.sum("_copies").alias("frequency"))
+    if level_of is None:
+        return counted
+    return rewrite(counted, ["a", "b"], level_of).groupBy("i", "j", "a", "b").agg(*totals_of("frequency"))
 
 
 def cramers_v(df: DataFrame, columns: Sequence[str], level_of: ColumnFunction | None = None) -> DataFrame:
     """Pearson's chi-square and Cramér's V for every pair of categorical columns, names in ascending order.
 
     chi-square equals n * (sum(observed² / (row total * column total)) - 1), to which combinations that
-    never occur add nothing, so the full table of a long-tailed column is never built. ``level_of`` merges
-    values into levels; it is applied to the counted combinations and not to every row.
+    never occur add nothing, so the full table of a long-tailed column is never built.
     """
     columns = sorted(columns)
-    counted = pair_frequencies(df, columns)
-    if level_of:
-        counted = rewrite(counted, ["a", "b"], level_of).groupBy("i", "j", "a", "b").agg(*totals_of("frequency"))
-    cells = materialize(counted)
+    cells = materialize(pair_frequencies(df, columns, level_of))
     with_margins = cells.df
     for side in ("a", "b"):
         margin = cells.df.groupBy("i", "j", side).agg(
@@ -101,8 +121,34 @@ def cramers_v(df: DataFrame, columns: Sequence[str], level_of: ColumnFunction |
         .withColumn("cramers_v", F.expr("sqrt(phi_square / freedom)"))
         .drop("phi_square", "freedom")
     )
-    every_pair = _for_every_pair(measured, columns, list(combinations(range(len(columns)), 2)))
-    return every_pair.fillna(0, ["n", "levels_a", "levels_b"])
+    return _for_every_pair(measured, columns, _ascending_pairs(columns)).fillna(0, ["n", "levels_a", "levels_b"])
+
+
+def dependencies(df: DataFrame, columns: Sequence[str], level_of: ColumnFunction | None = None) -> DataFrame:
+    """How far each categorical column, the ``determinant``, fixes the value of each other, the ``dependent``.
+
+    Of the ``n`` rows with both values, ``exceptions`` lack the dependent value that is usual for their
+    determinant. ``strength`` is the share of wrong guesses that knowing the determinant avoids (Goodman and
+    Kruskal's lambda), null for a constant dependent. Pairs that share no rows are left out.
+    """
+    both_directions = F.expr("stack(2, i, j, a, b, j, i, b, a) AS (determinant, dependent, given, outcome)")
+    cells = checkpoint(pair_frequencies(df, columns, level_of).select(both_directions, "frequency"))
+    pair = ["determinant", "dependent"]
+    wrong_guesses = F.sum("frequency") - F.max("frequency")
+    informed = cells.groupBy(*pair, "given").agg(wrong_guesses.alias("exceptions"))
+    return (
+        cells.groupBy(*pair, "outcome")
+        .agg(*totals_of("frequency"))
+        .groupBy(*pair)
+        .agg(F.sum("frequency").alias("n"), wrong_guesses.alias("blind_errors"))
+        .join(informed.groupBy(*pair).agg(*totals_of("exceptions")), pair)
+        .withColumns({name: F.get(F.lit(list(columns)), name) for name in pair})
+        .selectExpr(*pair, "n", "exceptions", "1 - try_divide(exceptions, blind_errors) AS strength")
+    )
+
+
+def _ascending_pairs(columns: Sequence[str]) -> list[Pair]:
+    return list(combinations(range(len(columns)), 2))
 
 
 def _value_pairs(

@@ -1,5 +1,6 @@
 """Choosing, rewriting and reshaping columns."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -25,6 +26,14 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return columns_of_type(df, NumericType, exclude=exclude)
 
 
+def group_by_type(df: DataFrame, columns: Iterable[str]) -> list[list[str]]:
+    """The given names, with one list for each type among their columns."""
+    alike = defaultdict(list)
+    for name in columns:
+        alike[df.schema[name].dataType].append(name)
+    return list(alike.values())
+
+
 def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Pick and order columns by their exact names, dots and spaces included."""
     return df.selectExpr(*map(quoted, columns))

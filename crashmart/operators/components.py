@@ -24,8 +24,8 @@ def connected_components(links: DataFrame) -> Measured:
     for merge in reversed(merges):
         later = components.reduced_to(components.df.toDF("component", "final"))
         followed = lookup(merge.df, later, ["component"], "left")
-        components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
-    return components
+        components = merge.reduced_to(followed.select("node", F.coalesce("final", "component").alias("component")))
+    return materialize(components.df)
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

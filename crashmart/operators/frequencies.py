@@ -4,13 +4,12 @@ A frequency table has some group columns, a ``value`` and its ``frequency``. Cou
 it merges the copies of a hot value before anything is shuffled or sorted.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.columns import cast_columns, melt, missing_to_null, union_all
+from crashmart.operators.columns import cast_columns, group_by_type, melt, missing_to_null, union_all
 from crashmart.operators.ordering import running_totals
 from crashmart.operators.sizing import Measured
 
@@ -30,17 +29,10 @@ def value_frequencies(
     return cells.where("value IS NOT NULL").groupBy(*by, "column_name", "value").agg(frequency.alias("frequency"))
 
 
-def frequencies_by_type(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    """One frequency table for each type among the columns. Every column is still read only once."""
-    alike = defaultdict(list)
-    for name in columns:
-        alike[df.schema[name].dataType].append(name)
-    return [value_frequencies(df, names) for names in alike.values()]
-
-
 def text_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The frequency table of columns of mixed types. Values become text after they have been counted."""
-    return union_all(cast_columns(table, ["value"], "string") for table in frequencies_by_type(df, columns))
+    tables = (value_frequencies(df, alike) for alike in group_by_type(df, columns))
+    return union_all(cast_columns(table, ["value"], "string") for table in tables)
 
 
 def mode() -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import quoted
-from crashmart.operators.columns import cast_columns, missing_to_null, union_all
-from crashmart.operators.frequencies import MEDIAN, frequencies_by_type, mode, quantiles, value_frequencies
+from crashmart.operators.columns import cast_columns, group_by_type, missing_to_null, union_all
+from crashmart.operators.frequencies import MEDIAN, mode, quantiles, value_frequencies
 from crashmart.session import concurrently
 
 
@@ -16,10 +16,19 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Columns are counted together with the others of their type, so numbers are compared as numbers.
     """
-    modes = (table.groupBy("column_name").agg(mode()) for table in frequencies_by_type(df, columns))
+    modes = (value_frequencies(df, alike).groupBy("column_name").agg(mode()) for alike in group_by_type(df, columns))
     return union_all(cast_columns(table, ["mode"], "string") for table in modes)
 
 
+def group_modes(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group that has any value, with the mode of each column. No task holds a group's values."""
+    modes = []
+    for alike in group_by_type(df, columns):
+        found = value_frequencies(df, alike, by).groupBy(*by, "column_name").agg(mode())
+        modes.append(found.select(*by, *(F.when(found.column_name == c, found["mode"]).alias(c) for c in alike)))
+    return union_all(modes).groupBy(*by).agg(*(F.max(quoted(name)).alias(name) for name in columns))
+
+
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and the exact ``median``, which averages the middle two of an even count."""
     return quantiles(value_frequencies(df, columns), ["column_name"], MEDIAN).drop("n")

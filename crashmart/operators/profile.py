@@ -13,13 +13,13 @@ from crashmart.operators.columns import (
     missing_to_null,
     sum_or_zero,
     summarize_columns,
-    totals_of,
     union_all,
 )
-from crashmart.operators.duplicates import count_copies
+from crashmart.operators.duplicates import count_copies, count_duplicates
 from crashmart.operators.frequencies import text_frequencies
+from crashmart.operators.joins import lookup
 from crashmart.operators.ordering import ranked
-from crashmart.operators.sizing import Measured
+from crashmart.operators.sizing import Measured, materialize
 
 
 def preview(df: DataFrame, key: str, rows: int = 10) -> DataFrame:
@@ -51,20 +51,18 @@ def time_range(df: DataFrame, column: str) -> DataFrame:
 
 
 def overview(df: DataFrame, time_column: str | None = None, id_column: str = "id") -> DataFrame:
-    """One row with the table's size, the range of its time column and its repeated rows, from one scan.
+    """One row with the table's size, the range of its time column and its repeated rows.
 
     ``duplicate_rows`` compares all columns. ``duplicates_without_id`` ignores the id, if there is one,
     because a generated id hides every repeat.
     """
-    copies = count_copies(df, df.columns, "_copies").withColumn("_versions", F.lit(1))
-    if id_column in df.columns:
-        content = [quoted(name) for name in df.columns if name != id_column]
-        copies = copies.groupBy(*content).agg(*totals_of("_copies", "_versions"))
-    return copies.agg(
+    without_id = sum_or_zero(F.col("_copies") - 1)
+    with_id = F.lit(_duplicates_with_id(df, id_column)) if id_column in df.columns else without_id
+    return count_copies(df, [name for name in df.columns if name != id_column], "_copies").agg(
         *_sizes(sum_or_zero("_copies"), len(df.columns)),
         *(_extremes(time_column) if time_column else []),
-        sum_or_zero(F.expr("_copies - _versions")).alias("duplicate_rows"),
-        sum_or_zero(F.expr("_copies - 1")).alias("duplicates_without_id"),
+        with_id.cast("bigint").alias("duplicate_rows"),
+        without_id.alias("duplicates_without_id"),
     )
 
 
@@ -116,6 +114,14 @@ def value_counts(df: DataFrame) -> DataFrame:
     return rank_values(text_frequencies(df, columns_of_type(df, StringType, NumericType)))
 
 
+def _duplicates_with_id(df: DataFrame, id_column: str) -> int:
+    """Only rows that share their id can be equal, so the others are not shuffled a second time."""
+    shared_ids = materialize(count_copies(df, [id_column]).where("copies > 1"))
+    if not shared_ids.rows:
+        return 0
+    return count_duplicates(lookup(df, shared_ids, [id_column], "semi", nulls_match=True)).first()[0]
+
+
 def _sizes(rows: Column, columns: int) -> list[Column]:
     column_count = F.lit(columns).cast("bigint")
     return [rows.alias("row_count"), column_count.alias("column_count"), (rows * columns).alias("cell_count")]

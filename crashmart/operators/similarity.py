@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.names import as_column
 from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import Measured, materialize
 from crashmart.sources.workspace import checkpoint
 
 
@@ -33,7 +34,8 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFr
     signature = _digest(F.concat_ws(":", F.col("place").cast("string"), remainder))
     by_place = suspects.withColumn("place", F.expr("explode(sequence(start, stop - 1))"))
     signed = checkpoint(by_place.select("node", signature.alias("signature")))
-    return _links_to_lowest(signed, signed.groupBy("signature").agg(*_group_measures()), ["signature"])
+    shared = signed.groupBy("signature").agg(*_group_measures()).where("members > 1")
+    return _links_to_lowest(signed, shared, ["signature"])
 
 
 def near_row_links(
@@ -55,10 +57,12 @@ def near_row_links(
     )
     signed = checkpoint(_signatures(_rows_sharing_a_half(placed)))
     extremes = (F.min("position").alias("earliest"), F.max("position").alias("latest"))
-    cells = checkpoint(signed.groupBy("signature", "cell").agg(*_group_measures(), *extremes))
-    next_cells = cells.selectExpr("signature", "cell - 1 AS cell", "lowest AS b", "earliest AS next_position")
-    across = cells.join(next_cells, ["signature", "cell"]).where(F.expr("next_position - latest") <= tolerance)
-    return _links_to_lowest(signed, cells, ["signature", "cell"]).union(across.select("lowest", "b"))
+    key = ["signature", "cell"]
+    cells = materialize(signed.groupBy(*key).agg(*_group_measures(), *extremes))
+    next_cells = cells.df.selectExpr("signature", "cell - 1 AS cell", "lowest AS b", "earliest AS next_position")
+    across = lookup(cells.df, cells.reduced_to(next_cells), key).where(F.expr("next_position - latest") <= tolerance)
+    within = _links_to_lowest(signed, cells.reduced_to(cells.df.where("members > 1")), key)
+    return within.union(across.select("lowest", "b"))
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
@@ -117,6 +121,5 @@ def _group_measures() -> tuple[Column, Column]:
     return F.min("node").alias("lowest"), F.count("*").alias("members")
 
 
-def _links_to_lowest(signed: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
-    shared = groups.where("members > 1").select(*key, "lowest")
-    return lookup(signed, shared, key).selectExpr("node AS a", "lowest AS b")
+def _links_to_lowest(signed: DataFrame, groups: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
+    return lookup(signed, groups, key).selectExpr("node AS a", "lowest AS b")

@@ -15,28 +15,34 @@ CASUALTIES = (
 
 
 def listed(items: Iterable[str]) -> str:
+    """The items separated by commas."""
     return ", ".join(items)
 
 
 def union(selects: Iterable[str]) -> str:
+    """All rows of the statements, matched by column name."""
     return " UNION ALL BY NAME ".join(f"({select})" for select in selects)
 
 
 def trimmed(text: str) -> str:
+    """A text expression without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def standard(text: str) -> str:
+    """A text expression trimmed and in upper case."""
     return f"upper({trimmed(text)})"
 
 
 def whole(text: str) -> str:
+    """The value of decimal text if it is whole, and else null."""
     number = f"try_cast({trimmed(text)} AS DECIMAL(38, 18))"
     is_whole = f"regexp_full_match({trimmed(text)}, '{DECIMAL}') AND {number} % 1 = 0"
     return f"CASE WHEN {is_whole} THEN try_cast({number} AS BIGINT) END"
 
 
 def amount(piece: str) -> str:
+    """The integer in a piece of a money label, or null."""
     bare = trimmed(f"replace(replace({piece}, '$', ''), ',', '')")
     return f"CASE WHEN regexp_full_match({bare}, '[+-]?[0-9]+') THEN try_cast({bare} AS DOUBLE) END"
 
@@ -51,11 +57,13 @@ def cells(table: str, columns: Iterable[str], value: str = "{}", keep: str = "")
 
 
 def quartiles(value: str) -> str:
+    """The aggregates ``q1``, ``median`` and ``q3``."""
     points = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     return listed(f"quantile_cont({value}, {p}) AS {name}" for name, p in points.items())
 
 
 def statistics(value: str) -> str:
+    """The aggregates of a numeric summary: mean, deviation, extremes and quartiles."""
     return (
         f"avg({value}) AS mean, stddev_samp({value}) AS stddev,"
         f" min({value}) AS min_value, {quartiles(value)}, max({value}) AS max_value"
@@ -81,6 +89,7 @@ def with_bounds(table: str) -> str:
 
 
 def mode_of(column: str, table: str) -> str:
+    """A subquery of a column's most frequent value, the lowest on ties."""
     return f"(SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 
 
@@ -96,17 +105,21 @@ def filled(rows: str, history: str) -> str:
 
 
 def tidy_weather(table: str) -> str:
+    """A subquery with the weather trimmed and in lower case."""
     return f"(SELECT * REPLACE (lower({trimmed('weather_condition')}) AS weather_condition) FROM {table})"
 
 
 def natural_keys(table: str) -> str:
+    """A subquery with the tidy weather and the crash year."""
     return f"(SELECT *, year(crash_date) AS crash_year FROM {tidy_weather(table)})"
 
 
 def cleaned(table: str, history: str | None = None) -> str:
+    """The clean table of ``table``, with fill values from ``history`` or else from itself."""
     survivors = f"(SELECT DISTINCT {listed(REPORT_COLUMNS)} FROM {tidy_weather(table)})"
     return f"SELECT {listed(CLEAN_COLUMNS)} FROM {filled(survivors, history or table)}"
 
 
 def same_key(left: str, right: str, columns: Iterable[str]) -> str:
+    """The condition that two rows agree in these columns, null matching null."""
     return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in columns)

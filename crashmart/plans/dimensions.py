@@ -8,7 +8,7 @@ so five of them take no more Spark jobs than one.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions.dates import year_of
@@ -83,25 +83,30 @@ def resolve_members(reports: DataFrame, stored: Dimensions) -> Resolution:
     if "batch_id" not in reports.columns:
         reports = reports.withColumn("batch_id", F.lit(""))
     merged = stack({dimension: _merged_members(dimension, reports, rows) for dimension, rows in stored.items()})
-    highest = {d.name: F.zeroifnull(F.max(F.when(belongs_to(d), F.col("highest_id")))) for d in stored}
-    known = materialize(merged, unseen=F.count_if(F.isnull("member_id")), **highest)
-    highest_id = {dimension: known.metrics[dimension.name] for dimension in stored}
-    used = known.df.where("first_batch IS NOT NULL AND member_id IS NOT NULL")
+    of_all_members = Observation()
+    highest = (F.zeroifnull(F.max(F.when(belongs_to(d), F.col("highest_id")))).alias(d.name) for d in stored)
+    offered = merged.observe(of_all_members, *highest).where("first_batch IS NOT NULL")
+    known = materialize(offered, unseen=F.count_if(F.isnull("member_id")))
+    highest_id = {dimension: of_all_members.get[dimension.name] for dimension in stored}
     if not known.metrics["unseen"]:
-        return Resolution(_unstack(known.reduced_to(used), stored), {}, highest_id)
+        return Resolution(_unstack(known, stored), {}, highest_id)
 
     unseen = known.reduced_to(known.df.where("member_id IS NULL"))
     placed = ranked(unseen, ["dimension"], ["first_batch", *_key_columns(stored)], "place")
     numbered = placed.withColumn("member_id", per_dimension(highest_id) + F.col("place")).drop("place")
     new = materialize(numbered, **{dimension.name: F.count_if(belongs_to(dimension)) for dimension in stored})
     added = {dimension: _part(new.df, dimension) for dimension in stored if new.metrics[dimension.name]}
-    return Resolution(_unstack(known.reduced_to(used.unionByName(new.df)), stored), added, highest_id)
+    used = known.reduced_to(known.df.where("member_id IS NOT NULL").unionByName(new.df))
+    return Resolution(_unstack(used, stored), added, highest_id)
 
 
 def attach_keys(reports: DataFrame, members: Members, how: str = "inner") -> DataFrame:
-    """Add the id of each dimension's matching member. With ``left``, a report without one gets null."""
-    for dimension, rows in members.items():
-        reports = lookup(reports, rows, dimension.key_columns, how, nulls_match=True)
+    """Add the id of each dimension's matching member. With ``left``, a report without one gets null.
+
+    Small dimensions come first, so that a shuffle for a large one carries their ids and not their labels.
+    """
+    for dimension in sorted(members, key=lambda dimension: members[dimension].bytes):
+        reports = lookup(reports, members[dimension], dimension.key_columns, how, nulls_match=True)
     return reports
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
-from crashmart.operators.association import cramers_v
+from crashmart.operators.association import cramers_v, dependencies
 from crashmart.operators.columns import melt, totals_of, union_all
 from crashmart.operators.duplicates import count_copies
 from crashmart.operators.frequencies import QUARTILES, mean, mode, quantiles
@@ -59,6 +59,11 @@ def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return cramers_v(read_input(spark, data_dir, "raw_accidents"), CATEGORY_COLUMNS, level_of=normalize_upper)
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categorical columns nearly determine others, and so belong in one dimension or can fill each other."""
+    return dependencies(read_input(spark, data_dir, "raw_accidents"), CATEGORY_COLUMNS, level_of=normalize_upper)
+
+
 def frequent_circumstances(spark: SparkSession, data_dir: str, support: Fraction = Fraction(1, 50)) -> DataFrame:
     """Every combination of circumstances that at least ``support`` of all crashes share."""
     raw = read_input(spark, data_dir, "raw_accidents")

@@ -50,6 +50,19 @@ FACTOR_ASSOCIATION = f"WITH {_LABELS} " + union(
     _association(a, b) for a, b in combinations(sorted(CATEGORY_COLUMNS), 2)
 )
 
+COLUMN_DEPENDENCIES = f"""
+    WITH {_LABELS}, numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS report FROM labels),
+    stated AS (FROM {cells("numbered", CATEGORY_COLUMNS, keep="report,")} WHERE value IS NOT NULL),
+    guesses AS (
+        SELECT a.column_name AS determinant, b.column_name AS dependent, b.value AS outcome,
+               mode(b.value) OVER (PARTITION BY a.column_name, b.column_name, a.value) AS informed,
+               mode(b.value) OVER (PARTITION BY a.column_name, b.column_name) AS blind
+        FROM stated a JOIN stated b ON a.report = b.report AND a.column_name != b.column_name)
+    SELECT determinant, dependent, count(*) AS n, count(*) FILTER (outcome != informed) AS exceptions,
+           1 - exceptions / nullif(count(*) FILTER (outcome != blind), 0) AS strength
+    FROM guesses GROUP BY 1, 2
+"""
+
 
 def _itemsets(table: str) -> str:
     items = listed(f"'{name}=' || {name}" for name in CIRCUMSTANCE_COLUMNS)

@@ -15,7 +15,7 @@ from crashmart.operators.profile import count_rows
 from crashmart.plans.cleaning import clean
 from crashmart.plans.ingest import load_raw, raw_table
 from crashmart.plans.star import FULL_BATCH, Star, as_batch
-from crashmart.schema import CLEAN_SCHEMA, CLEAN_TABLE, FACT_TABLE, RAW_TABLE
+from crashmart.schema import CLEAN_SCHEMA, CLEAN_TABLE, FACT_TABLE, RAW_TABLE, for_layer
 from crashmart.sources import filesystem
 from crashmart.sources.tables import Table
 
@@ -48,9 +48,7 @@ class Layers:
 
     def table_of(self, spark: SparkSession, layer: str) -> Table:
         """The main table of ``raw``, ``clean`` or ``model``."""
-        if layer not in LAYER_TABLES:
-            raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYER_TABLES)}")
-        return self.tables(spark)[LAYER_TABLES[layer]]
+        return self.tables(spark)[for_layer(layer, LAYER_TABLES)]
 
 
 def full_load(

@@ -17,13 +17,16 @@ from crashmart.schema import (
     TEXT_LIMITS,
     TYPED_SCHEMA,
     TYPED_TABLE,
+    WHOLE,
+    schema_of,
 )
 from crashmart.sources import csv_files
-from crashmart.sources.tables import Table, read_input, store
+from crashmart.sources.tables import Table, store
 from crashmart.sources.workspace import new_folder, scratch_folder
 
 # The rule that the strict load applies to each field.
 _RULES = {"crash_date": "date"} | dict.fromkeys(NUMERIC_COLUMNS, "number") | dict.fromkeys(TEXT_LIMITS, "length")
+_LOADED_FILES_SCHEMA = schema_of(["file_name"]).add("after_id", WHOLE)
 
 log = logging.getLogger(__name__)
 
@@ -93,28 +96,38 @@ def load_raw(spark: SparkSession, source: str, folder: str) -> bool:
     return True
 
 
+def refusals(records: DataFrame) -> DataFrame:
+    """Each file with a violation: its count of ``violations``, and the first of them as the reason."""
+    first_violation = F.min(F.struct("line_no", "column_name", "rule", "found"))
+    return (
+        violations(records)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("violations"), first_violation.alias("reason"))
+        .select("file_name", "violations", "reason.*")
+    )
+
+
 def load_typed(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Append the flawless CSV files in ``source`` to the typed table in ``folder``, creating it if absent.
 
-    A file with any violation is refused whole. Ids continue after the highest stored one, in the order of
-    file names and lines. Returns ``refused_files`` as stored: each one's count of ``violations`` and the
-    first of them as the reason.
+    A file with any violation is refused whole, and one whose name is in ``loaded_files`` is passed over,
+    so the load can be repeated once refused files are mended. Ids continue after the highest stored one,
+    in the order of file names and lines. Returns the :func:`refusals` as stored in ``refused_files``.
     """
     typed = typed_table(spark, folder)
-    highest_id = typed.read().agg(F.max("id")).first()[0] if typed.exists() else None
-    typed.create_if_absent()
+    loaded_files = Table(spark, f"{folder}/loaded_files", _LOADED_FILES_SCHEMA, partitioned_by=("after_id",))
+    highest_id = typed.read().agg(F.zeroifnull(F.max("id"))).first()[0] if typed.exists() else 0
+    for table in (typed, loaded_files):
+        table.create_if_absent()
     with scratch_folder(spark) as staging:
         records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
-        first_violation = F.min(F.struct("line_no", "column_name", "rule", "found"))
-        reasons = (
-            violations(records)
-            .groupBy("file_name")
-            .agg(F.count("*").alias("violations"), first_violation.alias("reason"))
-            .select("file_name", "violations", "reason.*")
-        )
-        refused = store(reasons, f"{folder}/refused_files")
-        accepted = lookup(records, refused.select("file_name"), ["file_name"], "anti")
-        typed.append(typed_strictly(csv_files.number_records(accepted, after=highest_id or 0)))
+        refused = store(refusals(records), f"{folder}/refused_files")
+        # Files are listed before their rows are written. The entry counts only once the ids have moved on.
+        loaded = loaded_files.read().where(F.col("after_id") < highest_id)
+        left_out = refused.select("file_name").union(loaded.select("file_name"))
+        accepted = lookup(records, left_out, ["file_name"], "anti")
+        loaded_files.replace_partitions(accepted.select("file_name", F.lit(highest_id).alias("after_id")).distinct())
+        typed.append(typed_strictly(csv_files.number_records(accepted, after=highest_id)))
     return refused
 
 
@@ -125,13 +138,8 @@ def infer_column_types(spark: SparkSession, source: str, folder: str) -> DataFra
         return store(csv_files.infer_types(records, REPORT_COLUMNS), f"{folder}/column_types")
 
 
-def read_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the CSV files that the data folder keeps line by line, as text."""
-    lines = read_input(spark, data_dir, "crash_csv_lines", spread=True)
-    return csv_files.records_of_lines(lines, REPORT_COLUMNS)
-
-
 def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every line and field for which the strict load would refuse a CSV file."""
     output = output or new_folder(spark, "validation")
-    return store(violations(read_line_records(spark, data_dir)), f"{output}/violations")
+    records = csv_files.read_line_table(spark, data_dir, REPORT_COLUMNS)
+    return store(violations(records), f"{output}/violations")

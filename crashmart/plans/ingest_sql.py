@@ -14,12 +14,14 @@ def _field(place: int) -> str:
 
 
 def us_time(text: str) -> str:
+    """The time that text states as month/day/year with a 12-hour clock, or null."""
     shape = r"\d\d?/\d\d?/\d{4} (0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M"
     parsed = f"try_strptime(upper({text}), '%m/%d/%Y %I:%M:%S %p')"
     return f"CASE WHEN regexp_full_match(upper({text}), '{shape}') THEN {parsed} END"
 
 
 def any_time(text: str) -> str:
+    """The time that trimmed text states in any accepted form, or null."""
     shape = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
     iso = f"CASE WHEN regexp_full_match({trimmed(text)}, '{shape}') THEN try_cast({trimmed(text)} AS TIMESTAMP) END"
     return f"coalesce({us_time(trimmed(text))}, {iso})"

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from crashmart.functions.dates import MICROS_PER_MINUTE, epoch_micros
 from crashmart.functions.text import normalize_upper
 from crashmart.operators.components import connected_components
+from crashmart.operators.impute import group_modes
 from crashmart.operators.joins import lookup
 from crashmart.operators.similarity import near_row_links, one_edit_links
-from crashmart.schema import COUNT_COLUMNS, TEXT_COLUMNS
+from crashmart.operators.sizing import materialize
+from crashmart.plans.measures import standard_labels
+from crashmart.schema import CALENDAR_COLUMNS, CATEGORY_COLUMNS, COUNT_COLUMNS, TEXT_COLUMNS
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import checkpoint, new_folder
 
+# Calendar fields are left out, because they may change with the few minutes between two reports.
+_COMPARED = (*TEXT_COLUMNS, *COUNT_COLUMNS)
+
 
 def group_repeated_reports(reports: DataFrame, minutes: int = 10) -> DataFrame:
     """Each report that describes the same crash as another, with the group's lowest id and its size.
@@ -20,8 +26,7 @@ def group_repeated_reports(reports: DataFrame, minutes: int = 10) -> DataFrame:
     column. A group is everything that chains of such links connect.
     """
     timed = reports.withColumn("micros", epoch_micros("crash_date"))
-    compared = (*TEXT_COLUMNS, *COUNT_COLUMNS)
-    members = connected_components(near_row_links(timed, "id", "micros", minutes * MICROS_PER_MINUTE, compared))
+    members = connected_components(near_row_links(timed, "id", "micros", minutes * MICROS_PER_MINUTE, _COMPARED))
     groups = members.df.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     # A group has at least two members, so there are at most half as many groups.
     grouped = lookup(members.df, members.reduced_to(groups), ["component"])
@@ -56,8 +61,42 @@ def repeated_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_repeated_reports(read_input(spark, data_dir, "typed_accidents"))
 
 
+def merge_repeated_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the typed table with one row per crash, and the number of ``reports`` that it was merged from.
+
+    A group of repeated reports keeps its lowest id and the time of its earliest report. Every other column
+    gets the value that most of them state, the lowest on ties, so a gap in one report is closed by another.
+    """
+    output = output or new_folder(spark, "crashes")
+    typed = read_input(spark, data_dir, "typed_accidents")
+    groups = materialize(group_repeated_reports(typed))
+    repeated = checkpoint(lookup(typed, groups, ["id"]))
+    earliest = F.min(F.struct("crash_date", "id", *CALENDAR_COLUMNS)).dropFields("id")
+    merged = (
+        repeated.groupBy("group_id")
+        .agg(F.count("*").alias("reports"), earliest.alias("earliest"))
+        .join(group_modes(repeated, ["group_id"], _COMPARED), "group_id", "left")
+        .selectExpr("group_id AS id", "earliest.*", *_COMPARED, "reports")
+    )
+    single = lookup(typed, groups, ["id"], "anti").withColumn("reports", F.lit(1))
+    return store(single.unionByName(merged), f"{output}/crashes")
+
+
 def cause_spelling_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a mapping from every spelling of a cause to one standard, so typos stop splitting members."""
     output = output or new_folder(spark, "spellings")
     mapping = group_spellings(read_input(spark, data_dir, "raw_accidents"), "prim_contributory_cause")
     return store(mapping, f"{output}/cause_spellings")
+
+
+def standardize_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the raw reports with trimmed, upper-cased labels and each cause in its standard spelling.
+
+    Loading this table instead of the raw one keeps typos and respellings out of the dimensions.
+    """
+    output = output or new_folder(spark, "spellings")
+    cause = "prim_contributory_cause"
+    standards = cause_spelling_groups(spark, data_dir, output).select(F.col("spelling").alias(cause), "standard")
+    tidy = standard_labels(read_input(spark, data_dir, "raw_accidents"), CATEGORY_COLUMNS)
+    respelled = lookup(tidy, standards, [cause], "left").withColumn(cause, F.col("standard")).drop("standard")
+    return store(respelled, f"{output}/standard_reports")

@@ -25,10 +25,10 @@ def report_overview(table: DataFrame, name: str) -> DataFrame:
 
 
 def publish_profile(table: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store a table's ``columns``, ``overview``, ``value_counts``, ``correlations`` and ``box_stats``.
+    """Store a table's ``overview``, ``value_counts``, ``statistics``, ``correlations`` and ``box_stats``.
 
     Columns are chosen by their type, and a part that no column qualifies for is left out. An id takes no
-    part in correlations and box plots. Returns ``columns``.
+    part in correlations and box plots. Also stores and returns ``columns``, with one row for each.
     """
     listed = columns_of_type(table, StringType, NumericType)
     measures = numeric_columns(table, exclude=["id"])
@@ -88,6 +88,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.correlation_matrix(read_input(spark, data_dir, "typed_accidents"), NUMERIC_COLUMNS)
 
 
+def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's correlation of the typed table's numeric columns, which a few wild counts cannot distort."""
+    return association.rank_correlations(read_input(spark, data_dir, "typed_accidents"), NUMERIC_COLUMNS)
+
+
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main directions in which vehicle and injury counts vary together."""
     return association.principal_components(read_input(spark, data_dir, "typed_accidents"), COUNT_COLUMNS)

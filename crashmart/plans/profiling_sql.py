@@ -1,25 +1,28 @@
 """The exact profiles in DuckDB SQL."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations, product
 
 from crashmart.plans.common_sql import cells, listed, quartiles, statistics, union, with_bounds
 from crashmart.schema import DAMAGE_BOUNDS, INPUT_SCHEMAS, NUMERIC_COLUMNS, REPORT_COLUMNS, TYPED_SCHEMA, WHOLE
 
 
 def first_rows(count: int) -> str:
+    """The typed reports with the lowest ids, numbered."""
     return f"SELECT row_number() OVER (ORDER BY id) AS row_no, * FROM typed_accidents ORDER BY id LIMIT {count}"
 
 
 def described(table: str, columns: Sequence[str]) -> str:
+    """The summary statistics of numeric columns."""
     return union(
         f"""SELECT '{name}' AS column_name, count(x) AS n, count(*) - count(x) AS missing, {statistics("x")}
-            FROM (SELECT nullif({name}::DOUBLE, 'NaN'::DOUBLE) AS x FROM {table})"""
+            FROM (SELECT if(isnan({name}), NULL, {name}::DOUBLE) AS x FROM {table})"""
         for name in columns
     )
 
 
 def ranked_values(columns: Sequence[str]) -> str:
+    """Every value of some raw columns with its frequency and rank."""
     return f"""
         SELECT column_name, value AS value_text, count(*) AS frequency,
                row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS frequency_rank
@@ -28,6 +31,7 @@ def ranked_values(columns: Sequence[str]) -> str:
 
 
 def histogram_of(values: str) -> str:
+    """Thirty bins per column of a subquery of ``column_name`` and ``value``."""
     return f"""
         WITH v AS (FROM {values} WHERE value IS NOT NULL),
         bins AS (
@@ -43,6 +47,7 @@ def histogram_of(values: str) -> str:
 
 
 def density_of(values: str) -> str:
+    """A curve of 200 points per column of a subquery of ``column_name`` and ``value``."""
     return f"""
         WITH v AS (FROM {values} WHERE value IS NOT NULL),
         grid AS (
@@ -97,6 +102,15 @@ CORRELATION_MATRIX = union(
     for a, b in product(NUMERIC_COLUMNS, repeat=2)
 )
 
+_MEAN_RANK = "rank() OVER (ORDER BY {0}) + (count(*) OVER (PARTITION BY {0}) - 1) / 2"
+
+RANK_CORRELATIONS = union(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n, nullif(corr(x, y), 'NaN'::DOUBLE) AS rho
+        FROM (SELECT {_MEAN_RANK.format(a)} AS x, {_MEAN_RANK.format(b)} AS y
+              FROM typed_accidents WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""
+    for a, b in combinations(NUMERIC_COLUMNS, 2)
+)
+
 _SIDES = f"""
     WITH v AS (FROM {cells("typed_accidents", NUMERIC_COLUMNS)} WHERE value IS NOT NULL),
     sides AS (

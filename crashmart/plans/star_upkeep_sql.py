@@ -29,6 +29,7 @@ DIMENSION_USAGE = union(
 
 
 def matched_keys(dimensions: Sequence[Dimension]) -> str:
+    """The lowest matching ids of each typed report that has a member in all these dimensions."""
     joins = (f"JOIN prior_{d.name} ON {same_key('r', f'prior_{d.name}', d.key_columns)}" for d in dimensions)
     return f"""
         SELECT id, {listed(f"min({d.id_column}) AS {d.id_column}" for d in dimensions)}

@@ -3,36 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crashmart.operators import keys
-from crashmart.plans.databases import extract_layer, layer_table
 from crashmart.plans.ingest import raw_table, typed_table
-from crashmart.sources.database import Database, open_database
-from crashmart.sources.tables import read_input, store
+from crashmart.sources.tables import read_input, read_layer, store
 from crashmart.sources.workspace import new_folder
 
-# The table in which a data folder keeps each layer.
-_LAYER_INPUTS = {
-    "raw": "raw_accidents",
-    "typed": "typed_accidents",
-    "clean": "clean_accidents",
-    "model": "prior_facts",
-}
-
 
 def layer_scan(spark: SparkSession, data_dir: str, layer: str = "raw") -> DataFrame:
     """The whole table of a layer that the data folder holds. An unknown layer is refused."""
-    if layer not in _LAYER_INPUTS:
-        raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(_LAYER_INPUTS)}")
-    return read_input(spark, data_dir, _LAYER_INPUTS[layer])
-
-
-def jdbc_scan(
-    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
-) -> DataFrame:
-    """Store the delivered reports as a database's raw layer, which has no key, and read them back."""
-    output = output or new_folder(spark, "extract")
-    with open_database(spark, database) as database:
-        database.replace(layer_table("raw"), read_input(spark, data_dir, "crash_deliveries"))
-        return extract_layer(database, "raw", output)
+    return read_layer(spark, data_dir, layer)
 
 
 def overwrite_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from crashmart.plans.common_sql import listed
 from crashmart.schema import REPORT_COLUMNS
 
 LAYER_SCAN = LOAD_IF_EMPTY = "SELECT * FROM raw_accidents"
-JDBC_SCAN = f"SELECT {listed(REPORT_COLUMNS)} FROM crash_deliveries"
 OVERWRITE_SINK = REQUIRE_ROWS = "SELECT * FROM crash_deliveries"
-APPEND_SINK = f"SELECT * EXCLUDE id FROM typed_accidents UNION ALL {JDBC_SCAN}"
+APPEND_SINK = f"""
+    SELECT * EXCLUDE id FROM typed_accidents UNION ALL SELECT {listed(REPORT_COLUMNS)} FROM crash_deliveries
+"""
 TYPED_INSERT = "SELECT * FROM typed_accidents"

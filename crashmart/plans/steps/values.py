@@ -7,23 +7,24 @@ from crashmart.operators.columns import rewrite
 from crashmart.operators.impute import impute
 from crashmart.operators.joins import lookup
 from crashmart.plans.cleaning import with_damage_bounds
-from crashmart.plans.ingest import read_line_records, violations
-from crashmart.schema import DAMAGE_BOUNDS
-from crashmart.sources.csv_files import sound_records
+from crashmart.plans.ingest import violations
+from crashmart.schema import DAMAGE_BOUNDS, REPORT_COLUMNS
+from crashmart.sources.csv_files import read_line_table, sound_records
 from crashmart.sources.tables import read_input
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash time of every record in the CSV files that the strict load accepts."""
-    records = read_line_records(spark, data_dir)
+    records = read_line_table(spark, data_dir, REPORT_COLUMNS)
     accepted = lookup(records, violations(records).select("file_name").distinct(), ["file_name"], "anti")
     return accepted.select("file_name", "line_no", dates.parse_timestamp("crash_date").alias("crash_date"))
 
 
 def parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every CSV record as written, and the crash time that the raw load reads from it."""
-    written = sound_records(read_line_records(spark, data_dir)).select("file_name", "line_no", "crash_date")
-    return written.withColumn("crash_time", dates.parse_timestamp_lenient("crash_date"))
+    records = sound_records(read_line_table(spark, data_dir, REPORT_COLUMNS))
+    parsed = dates.parse_timestamp_lenient("crash_date")
+    return records.select("file_name", "line_no", "crash_date", parsed.alias("crash_time"))
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """How the distinct raw reports develop from day to day and from year to year."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crashmart.functions.dates import year_of
 from crashmart.functions.text import normalize_upper
+from crashmart.operators.columns import totals_of
+from crashmart.operators.duplicates import count_copies
+from crashmart.operators.frequencies import mode
 from crashmart.operators.ordering import ranked
 from crashmart.operators.series import fill_gaps, look_back
 from crashmart.operators.sizing import materialize
@@ -20,9 +23,8 @@ def top_causes_by_year(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     """Each year's most frequent causes, with their share and their rank in the year before."""
     cause = normalize_upper("prim_contributory_cause")
     causes = materialize(
-        read_input(spark, data_dir, "raw_accidents")
-        .where("crash_date IS NOT NULL AND prim_contributory_cause IS NOT NULL")
-        .distinct()
+        _dated_crashes(spark, data_dir)
+        .where("prim_contributory_cause IS NOT NULL")
         .groupBy(year_of("crash_date").alias("crash_year"), cause.alias("cause"))
         .agg(*casualties())
     )
@@ -40,13 +42,8 @@ def top_causes_by_year(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes of every day, and whether they lie far above those of the four weeks before."""
-    days = (
-        read_input(spark, data_dir, "raw_accidents")
-        .where("crash_date IS NOT NULL")
-        .distinct()
-        .groupBy(F.unix_date(F.to_date("crash_date")).alias("day_no"))
-        .agg(F.count("*").alias("crashes"))
-    )
+    crashes = _dated_crashes(spark, data_dir).withColumn("day_no", F.unix_date(F.to_date("crash_date")))
+    days = count_copies(crashes, ["day_no"], "crashes")
 
     def against_past_weeks(by_day: WindowSpec) -> dict[str, Column]:
         before = by_day.rowsBetween(-BASELINE_DAYS, -1)
@@ -62,3 +59,28 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("z_score", F.expr("try_divide(crashes - baseline, spread)"))
         .withColumn("is_spike", F.coalesce(F.col("z_score") > SPIKE_SCORE, F.lit(False)))
     )
+
+
+def weather_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more crashes happen on days of each weather than on comparable days.
+
+    A day's ``weather`` is the one that most of its reports state. Its ``expected`` crashes are the mean of
+    the days with crashes on the same weekday in the same month, which takes out trend, season and week.
+    """
+    day = F.to_date("crash_date").alias("crash_day")
+    comparable = Window.partitionBy(F.trunc("crash_day", "month"), F.dayofweek("crash_day"))
+    return (
+        _dated_crashes(spark, data_dir)
+        .groupBy(day, normalize_upper("weather_condition").alias("value"))
+        .agg(F.count("*").alias("frequency"))
+        .groupBy("crash_day")
+        .agg(mode().alias("weather"), F.sum("frequency").alias("crashes"))
+        .withColumn("expected", F.avg("crashes").over(comparable))
+        .groupBy("weather")
+        .agg(F.count("*").alias("days"), *totals_of("crashes", "expected"))
+        .withColumn("ratio", F.col("crashes") / F.col("expected"))
+    )
+
+
+def _dated_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "raw_accidents").where("crash_date IS NOT NULL").distinct()

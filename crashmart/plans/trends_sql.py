@@ -31,3 +31,14 @@ DAILY_SPIKES = """
     SELECT *, (crashes - baseline) / nullif(spread, 0) AS z_score, coalesce(z_score > 3, false) AS is_spike
     FROM compared
 """
+
+WEATHER_DAY_EFFECT = f"""
+    WITH reports AS (
+        SELECT crash_date::DATE AS crash_day, {standard("weather_condition")} AS stated
+        FROM (SELECT DISTINCT * FROM raw_accidents) WHERE crash_date IS NOT NULL),
+    days AS (
+        SELECT crash_day, first(stated ORDER BY copies DESC, stated NULLS FIRST) AS weather, count(*) AS n
+        FROM (SELECT *, count(*) OVER (PARTITION BY crash_day, stated) AS copies FROM reports) GROUP BY 1)
+    SELECT weather, count(*) AS days, sum(n)::BIGINT AS crashes, sum(usual) AS expected, crashes / expected AS ratio
+    FROM (SELECT *, avg(n) OVER (PARTITION BY strftime(crash_day, '%Y %m %a')) AS usual FROM days) GROUP BY 1
+"""

@@ -1,6 +1,6 @@
 """The declared shape of crash reports and of the star that models them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -142,3 +142,11 @@ INPUT_SCHEMAS = {
     "prior_facts": FACT_SCHEMA,
     **{f"prior_{dimension.name}": dimension.schema for dimension in DIMENSIONS},
 }
+LAYER_INPUTS = {"raw": RAW_TABLE, "typed": "typed_accidents", "clean": CLEAN_TABLE, "model": "prior_facts"}
+
+
+def for_layer[T](layer: str, by_layer: Mapping[str, T]) -> T:
+    """A layer's entry. An unknown layer is refused and not taken for some default."""
+    if layer not in by_layer:
+        raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(by_layer)}")
+    return by_layer[layer]

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from crashmart.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from crashmart.operators.columns import melt, missing_to_null
 from crashmart.operators.numbering import number_by_split
-from crashmart.sources.tables import store
+from crashmart.sources.tables import read_input, store
 
 # The spellings of a missing value that spreadsheets and dataframe libraries write.
 MISSING_TOKENS = (
@@ -105,8 +105,9 @@ def read_records(spark: SparkSession, folder: str, columns: Sequence[str], stagi
     return stage_records(scan_lines(spark.read, folder), columns, staging)
 
 
-def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records in a table of ``file_name``, ``line_no`` and ``line_text``, like :func:`read_records`."""
+def read_line_table(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`read_records`, for the files that a data folder keeps line by line."""
+    lines = read_input(spark, data_dir, "crash_csv_lines", spread=True)
     return split_records(lines.where("line_no != 1 AND line_text != ''"), columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from crashmart.functions.names import as_column
 from crashmart.operators.columns import conform
-from crashmart.schema import INPUT_SCHEMAS
+from crashmart.schema import INPUT_SCHEMAS, LAYER_INPUTS, for_layer
 from crashmart.sources import filesystem
 
 # Spark does not split a scan into pieces smaller than this.
@@ -32,6 +32,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def read_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    """The table in which a data folder keeps a layer."""
+    return read_input(spark, data_dir, for_layer(layer, LAYER_INPUTS))
+
+
 def store(df: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Replace the rows and schema of the table at ``path``, and return the rows as stored."""
     df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partitioned_by))

@@ -52,7 +52,7 @@ def either_route(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Sample tables large enough to judge estimates and models by."""
+    """Sample tables large enough to test the accuracy of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

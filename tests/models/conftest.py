@@ -1,4 +1,4 @@
-"""The sample reports as pandas frames, to judge models by."""
+"""The sample reports as pandas frames, to compare predictions with."""
 
 import pytest
 

@@ -17,6 +17,7 @@ def test_estimates_beat_the_median_and_fill_only_the_gaps(spark, sample_dir, typ
 
 
 def test_without_training_rows_there_is_no_estimate(spark, tmp_path):
-    reports = [report(id=1, damage="OVER"), report(id=2, crash_date=None), report(id=3, crash_date=datetime(2024, 1, 1))]
+    undated, later = report(id=2, crash_date=None), report(id=3, crash_date=datetime(2024, 1, 1))
+    reports = [report(id=1, damage="OVER"), undated, later]
     filled = impute_damage_learned(spark, write_inputs(tmp_path, typed_accidents=reports))
     assert rows_of(filled) == [(1, None, None, None), (2, 1500, None, 1500), (3, 1500, None, 1500)]

@@ -6,7 +6,7 @@ import pytest
 
 from crashmart.models.forecast import daily_forecast, forecast_causes
 from tests.builders import report, table
-from tests.comparison import rows_of
+from tests.comparison import rows_of, values_of
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir, raw):
@@ -21,6 +21,14 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir, raw):
     assert ((found.forecast - found.actual) ** 2).sum() <= 0.85 * ((repeated - found.actual) ** 2).sum()
 
 
+def test_neither_a_date_decades_back_nor_a_flood_of_copies_moves_the_forecast(spark):
+    history = [report(crash_date=day) for day in pd.date_range("2022-12-01", "2024-11-30") for _ in range(3)]
+    flood = [report(crash_date=datetime(2023, 12, 24))] * 1000
+    reports = table(spark, [*history, *flood, report(crash_date=datetime(1970, 1, 1))])
+    forecast = forecast_causes(reports, date(2024, 12, 1), 7, Fraction(1, 100))
+    assert values_of(forecast, "forecast") == pytest.approx([3] * 7, rel=0.1)
+
+
 def test_a_steady_history_is_continued_whatever_happens_afterwards(spark):
     history = [report(crash_date=datetime(2024, 11, day)) for day in range(1, 29) for _ in range(3)]
     others = [*[report(crash_date=datetime(2024, 11, 30))] * 50, report(crash_date=None), {}]

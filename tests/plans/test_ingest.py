@@ -3,8 +3,10 @@ from datetime import datetime
 import pytest
 
 from crashmart.plans import ingest
+from crashmart.sources.tables import Table
 from tests.builders import csv_line, write_csv
 from tests.comparison import JOB_FAILURE, rows_of
+from tests.faults import InjectedError, failing
 
 
 def test_the_lenient_load_runs_once_and_quarantines_malformed_lines(spark, tmp_path):
@@ -24,10 +26,10 @@ def test_a_missing_source_fails_the_load(spark, tmp_path):
     assert not ingest.raw_table(spark, str(tmp_path)).exists()
 
 
-def test_the_strict_load_takes_each_file_whole_or_not_at_all(spark, tmp_path):
-    folder = str(tmp_path / "typed")
-    write_csv(tmp_path / "first" / "a.csv", [csv_line(num_units=3, intersection_related_i="é" * 10)])
-    write_csv(tmp_path / "first" / "B.csv", [csv_line(num_units=1), "", csv_line(num_units=" 2.0")])
+def test_the_strict_load_takes_each_file_whole_and_once_or_not_at_all(spark, tmp_path):
+    source, folder = tmp_path / "source", str(tmp_path / "typed")
+    write_csv(source / "a.csv", [csv_line(num_units=3, intersection_related_i="é" * 10)])
+    write_csv(source / "B.csv", [csv_line(num_units=1), "", csv_line(num_units=" 2.0")])
     flaws = {
         "date": csv_line(crash_date="2023-07-29"),
         "length": csv_line(intersection_related_i="é" * 11),
@@ -35,12 +37,14 @@ def test_the_strict_load_takes_each_file_whole_or_not_at_all(spark, tmp_path):
         "number": csv_line(num_units="2.5"),
     }
     for rule, line in flaws.items():
-        write_csv(tmp_path / "first" / f"{rule}.csv", [csv_line(), line, line])
-    refused = ingest.load_typed(spark, str(tmp_path / "first"), folder)
+        write_csv(source / f"{rule}.csv", [csv_line(), line, line])
+    refused = ingest.load_typed(spark, str(source), folder)
     reasons = refused.select("file_name", "violations", "line_no", "rule")
     assert rows_of(reasons) == [(f"{rule}.csv", 2, 3, rule) for rule in flaws]
 
-    write_csv(tmp_path / "second" / "0.csv", [csv_line(num_units=4)], line_end="\r\n")
-    ingest.load_typed(spark, str(tmp_path / "second"), folder)
+    write_csv(source / "date.csv", [csv_line(num_units=4)], line_end="\r\n")
+    with failing(Table, "append"), pytest.raises(InjectedError):
+        ingest.load_typed(spark, str(source), folder)
+    ingest.load_typed(spark, str(source), folder)
     typed = ingest.typed_table(spark, folder).read()
     assert rows_of(typed.select("id", "num_units")) == [(1, 1), (2, 2), (3, 3), (4, 4)]

@@ -40,6 +40,24 @@ def test_repeated_reports(spark, tmp_path):
     )
 
 
+def test_a_group_merges_into_its_earliest_time_and_its_usual_values(spark, tmp_path):
+    late = {"crash_date": datetime(2023, 7, 29, 13, 4)}
+    early = {"crash_date": datetime(2023, 7, 29, 12, 58), "crash_hour": 12}
+    undated = report(id=1, crash_date=None)
+    group = [report(id=5, alignment=None, **late), report(id=7, **late), report(id=9, num_units=1, **early)]
+    merged = matching.merge_repeated_reports(spark, write_inputs(tmp_path, typed_accidents=[undated, *group]))
+    found = [row.asDict() for row in sorted(merged.collect())]
+    assert found == [undated | {"reports": 1}, report(id=5, reports=3, **early)]
+
+
+def test_standardizing_keeps_every_report(spark, tmp_path):
+    causes = ["SPEEDING", "SPEEDING", " speding", "ICE", None]
+    raw = [report(prim_contributory_cause=cause, alignment="bend\n") for cause in causes]
+    standardized = matching.standardize_labels(spark, write_inputs(tmp_path, raw_accidents=raw))
+    expected = [(cause, "BEND") for cause in (None, "ICE", *["SPEEDING"] * 3)]
+    assert rows_of(standardized.select("prim_contributory_cause", "alignment")) == expected
+
+
 def misspelt(draw, text):
     place = draw.randint(0, len(text))
     return text[:place] + draw.choice(["", "A", "É", "🚗"]) + text[place + draw.randint(0, 1) :]
@@ -51,7 +69,8 @@ def test_cause_spellings(spark, tmp_path):
     causes = ["", "A", "AB", "BA", "SPEEDING", "AAAABAAAA", "1:X", "".join(draw.choices("AB", k=3000))]
     causes += [causes[-1][:-1] + "C", causes[-1][:-2] + "DD"]
     for _ in range(120):
-        causes.append(misspelt(draw, misspelt(draw, draw.choice(causes)) if draw.random() < 0.3 else causes[-8]))
+        once = misspelt(draw, draw.choice(causes))
+        causes.append(misspelt(draw, once) if draw.random() < 0.3 else once)
     stored = [*causes, " speeding\n", *["SPEEDING"] * 60]
     data_dir = write_inputs(tmp_path, raw_accidents=[report(prim_contributory_cause=c) for c in (*stored, None)])
     counts = Counter(cause.strip().upper() for cause in stored)
