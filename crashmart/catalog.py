@@ -3,7 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +13,18 @@ from crashmart import models, plans
 
 type Job = Callable[..., DataFrame]
 
+# How an option of each type is read from text.
+_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    bool: lambda text: bool(["false", "true"].index(text)),
+    Fraction: Fraction,
+    date: date.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)`` in the packages of jobs, module by module."""
@@ -27,9 +41,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def stores_tables(job: Job) -> bool:
-    """Whether the job writes tables, and so takes an ``output`` folder."""
-    return "output" in inspect.signature(job).parameters
+def options_of(job: Job) -> dict[str, Callable[[str], object]]:
+    """The job's optional arguments that can be given as text, each with the function that reads it."""
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    return {option.name: _READERS[option.annotation] for option in optional if option.annotation in _READERS}
 
 
 def _is_job(member: object) -> bool:

@@ -17,8 +17,10 @@ from crashmart.plans.profiling import publish_profile
 from crashmart.plans.star import Star
 from crashmart.plans.star_loads import cleaned_batches
 from crashmart.session import build_session
+from crashmart.sources import csv_files
 from crashmart.sources.database import Database
 from crashmart.sources.tables import store
+from crashmart.sources.workspace import scratch_folder
 from crashmart.streaming.arrivals import Feed
 from crashmart.streaming.loads import CleanIngest, CsvIngest, StarIngest
 from crashmart.streaming.monitors import HourlyCounts, NewLabelWatch, RunningProfile
@@ -37,7 +39,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.command is None:
         for name, job in catalog.jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(name, *(f"[{option}=]" for option in catalog.options_of(job)))
+            print(f"    {inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("crashmart").setLevel(logging.INFO)
@@ -49,9 +52,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run a job on a data folder."""
     job = catalog.jobs()[arguments.job]
-    if arguments.output and not catalog.stores_tables(job):
-        raise SystemExit(f"{arguments.job} stores no tables of its own; keep its rows with --result")
-    result = job(spark, arguments.data_dir, **({"output": arguments.output} if arguments.output else {}))
+    readers = catalog.options_of(job)
+    try:
+        options = {name: readers[name](text) for name, text in arguments.options}
+    except (KeyError, ValueError) as error:
+        raise SystemExit(f"Bad option ({error}); {arguments.job} takes: {', '.join(readers) or 'none'}") from error
+    result = job(spark, arguments.data_dir, **options)
     return store(result, arguments.result) if arguments.result else result
 
 
@@ -79,8 +85,11 @@ def _infer_types(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _profile(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Publish the profile of any flat Parquet table."""
-    return publish_profile(spark.read.parquet(arguments.table), arguments.table, arguments.folder)
+    """Publish the profile of any flat Parquet table, or of a folder of CSV files."""
+    with scratch_folder(spark) as staging:
+        path = arguments.table
+        table = csv_files.read_inferred(spark, path, staging) if arguments.csv else spark.read.parquet(path)
+        return publish_profile(table, path, arguments.folder)
 
 
 def _extract(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -142,14 +151,14 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="the folder for the tables that the job stores")
+    run.add_argument("options", type=_setting, nargs="*", metavar="NAME=VALUE", help="such as output=FOLDER")
     run.add_argument("--result", help="a Parquet table to replace with the returned rows")
 
     add("load", _load, "source", "raw", "clean", "model")
     add("load-typed", _load_typed, "source", "folder")
     add("load-batches", _load_batches, "deliveries", "model")
     add("infer-types", _infer_types, "source", "folder")
-    add("profile", _profile, "table", "folder")
+    add("profile", _profile, "table", "folder").add_argument("--csv", action="store_true")
     add("extract", _extract, "url", "folder").add_argument("--layer", choices=databases.LAYERS, required=True)
     add("upload", _upload, "table", "url").add_argument("--layer", choices=databases.LAYERS, required=True)
     add("publish", _publish, "model", "url", "quarantine")

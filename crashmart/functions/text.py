@@ -2,7 +2,7 @@
 
 import operator
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,10 +32,10 @@ def normalize_upper(text: ColumnOrName) -> Column:
     return F.upper(trim(text))
 
 
-def null_if_token(text: ColumnOrName, tokens: Collection[str | Column]) -> Column:
+def null_if_token(text: ColumnOrName, tokens: list[str] | Column) -> Column:
     """Null where the text equals one of ``tokens`` exactly, and the text elsewhere."""
     text = as_column(text)
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~F.array_contains(F.lit(tokens), text), text)
 
 
 def classify_contains(text: ColumnOrName, rules: Mapping[str, Sequence[str]], default: str) -> Column:

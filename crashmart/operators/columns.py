@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,10 +76,11 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 def missing_to_null(df: DataFrame, tokens: Collection[str] = (), exclude: Collection[str] = ()) -> DataFrame:
     """Make null the only way to be missing: NaN in numbers and ``tokens`` in text become null."""
     floats = columns_of_type(df, DoubleType, FloatType, exclude=exclude)
-    texts = columns_of_type(df, StringType, exclude=exclude) if tokens else []
     without_nan = rewrite(df, floats, lambda number: F.when(~F.isnan(number), number))
-    constants = list(map(F.lit, tokens))
-    return rewrite(without_nan, texts, lambda text: null_if_token(text, constants))
+    if not tokens:
+        return without_nan
+    texts = columns_of_type(df, StringType, exclude=exclude)
+    return rewrite(without_nan, texts, partial(null_if_token, tokens=F.lit(list(tokens))))
 
 
 def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -78,9 +78,9 @@ def tidy_labels(reports: DataFrame) -> DataFrame:
     return rewrite_if_present(reports, TIDYING)
 
 
-def derive_columns(reports: DataFrame, fills: DamageFills) -> DataFrame:
+def derive_columns(reports: DataFrame, fills: DamageFills, strict: bool = False) -> DataFrame:
     """Replace ``crash_date`` by its year and day of the month, and ``damage`` by its filled bounds."""
-    lower, upper = money_bounds("damage")
+    lower, upper = money_bounds("damage", strict)
     derived = {
         "crash_year": year_of("crash_date"),
         "crash_day_of_month": day_of_month("crash_date"),
@@ -90,9 +90,12 @@ def derive_columns(reports: DataFrame, fills: DamageFills) -> DataFrame:
     return reports.withColumns(derived).drop("crash_date", "damage")
 
 
-def clean(reports: DataFrame) -> DataFrame:
-    """The whole recipe: tidy labels, one copy of each report, date parts and filled damage bounds."""
-    return derive_columns(tidy_labels(reports).distinct(), damage_fills(reports))
+def clean(reports: DataFrame, strict: bool = False) -> DataFrame:
+    """The whole recipe: tidy labels, one copy of each report, date parts and filled damage bounds.
+
+    With ``strict``, a malformed damage range fails the job instead of being filled.
+    """
+    return derive_columns(tidy_labels(reports).distinct(), damage_fills(reports), strict)
 
 
 def clean_each_batch(deliveries: DataFrame) -> DataFrame:
@@ -104,10 +107,10 @@ def clean_each_batch(deliveries: DataFrame) -> DataFrame:
     return cleaned.drop("fill_min", "fill_max")
 
 
-def clean_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_records(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Replace the clean table with the cleaned raw table, and return it as stored."""
     output = output or new_folder(spark, "clean")
-    return store(clean(read_input(spark, data_dir, "raw_accidents")), f"{output}/{CLEAN_TABLE}")
+    return store(clean(read_input(spark, data_dir, "raw_accidents"), strict), f"{output}/{CLEAN_TABLE}")
 
 
 def clean_records_optional(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crashmart.functions.names import as_column
 from crashmart.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from crashmart.operators.columns import melt, missing_to_null
 from crashmart.operators.numbering import number_by_split
@@ -149,3 +150,17 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(F.length(value)).cast("bigint").alias("max_length"),
         )
     )
+
+
+def read_inferred(spark: SparkSession, folder: str, staging: str) -> DataFrame:
+    """CSV files of any one layout as a table, with names from the header and types from all the records.
+
+    A malformed line fails the read. The result reads from the folder ``staging``.
+    """
+    columns = spark.read.csv(folder, header=True, escape='"').columns
+    records = read_records(spark, folder, columns, staging)
+    if (line := malformed_lines(records).first()) is not None:
+        raise ValueError(f"Line {line.line_no} of {line.file_name} is malformed")
+    shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
+    widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
+    return records.select(*(as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns))

@@ -21,7 +21,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+                # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -17,8 +17,7 @@ from tests.builders import CSV_HEADER, awkward_reports, csv_line
 
 _TEST_SETTINGS = {
     "spark.driver.memory": "3g",
-    # Tests run many tiny plans, which the quick compiler alone serves best.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving, so that any dependence on the session's zone shows.

@@ -51,6 +51,7 @@ def test_the_basic_recipe_reports_nulls_before_and_after(spark, tmp_path):
     assert rows_of(nulls) == [("alignment", 1, 1), ("damage_max", 2, 0), ("damage_min", 1, 0)]
 
 
-def test_a_strict_audit_fails_on_a_malformed_range(spark, data_dir):
+@pytest.mark.parametrize("job", [cleaning.clean_records, cleaning.damage_label_audit])
+def test_strict_mode_fails_on_a_malformed_range(spark, data_dir, job):
     with pytest.raises(JOB_FAILURE, match="Malformed money range"):
-        cleaning.damage_label_audit(spark, data_dir, strict=True).collect()
+        job(spark, data_dir, strict=True).collect()

@@ -3,6 +3,8 @@ import gzip
 import io
 import random
 
+import pytest
+
 from crashmart.operators.columns import small_table
 from crashmart.session import session_settings
 from crashmart.sources import csv_files
@@ -74,3 +76,17 @@ def test_types_are_inferred_from_every_field_as_written(spark):
     inferred = {row.file_name: row for row in csv_files.infer_types(records, ["a"]).collect()}
     assert {name: row.inferred_type for name, row in inferred.items()} == {n: kind for n, (_, kind) in fields.items()}
     assert inferred["whole"][3:] == (2, 1, 3)
+
+
+def test_files_of_any_layout_get_the_widest_type_that_one_of_them_shows(spark, tmp_path):
+    source, staging = tmp_path / "source", str(tmp_path / "staging")
+    source.mkdir()
+    (source / "a.csv").write_text("units,cost.low,the note,unused\n1,2,3,\n")
+    (source / "b.csv").write_text("units,cost.low,the note,unused\nN/A,2.5,x\n")
+    table = csv_files.read_inferred(spark, str(source), staging)
+    assert table.dtypes == [("units", "bigint"), ("cost.low", "double"), ("the note", "string"), ("unused", "double")]
+    assert rows_of(table) == [(None, 2.5, "x", None), (1, 2.0, "3", None)]
+
+    (source / "c.csv").write_text("units,cost.low,the note,unused\n1,2,3,4,5\n")
+    with pytest.raises(ValueError, match=r"Line 2 of c\.csv is malformed"):
+        csv_files.read_inferred(spark, str(source), staging)

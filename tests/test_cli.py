@@ -5,25 +5,26 @@ import pytest
 from crashmart.cli import main
 from crashmart.sources.database import throwaway_database
 from tests.builders import csv_line, report, write_csv, write_inputs
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, values_of
 
 
 def test_list_describes_the_jobs(capsys):
     main(["list"])
-    assert "clean_records " in capsys.readouterr().out
+    assert "clean_records [output=] [strict=]" in capsys.readouterr().out
 
 
-def test_run_stores_the_result(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, raw_accidents=[report()] * 3)
-    main(["run", "row_count", data_dir, "--result", str(tmp_path / "result")], spark)
-    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(3,)]
+def test_run_passes_options_and_stores_the_result(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, typed_accidents=[report(id=number) for number in (7, 3, 5)])
+    main(["run", "preview", data_dir, "rows=2", "--result", str(tmp_path / "result")], spark)
+    assert values_of(spark.read.parquet(str(tmp_path / "result")), "id") == [3, 5]
 
 
 @pytest.mark.parametrize(
     "arguments",
     [
         ["run", "no_such_job", "data"],
-        ["run", "row_count", "data", "--output", "folder"],
+        ["run", "row_count", "data", "output=folder"],
+        ["run", "clean_records", "data", "strict=maybe"],
         ["stream", "clean", "source", "folder"],
         ["--conf", "no-value", "list"],
     ],
