@@ -86,10 +86,11 @@ def _infer_types(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Publish the profile of any flat Parquet table, or of a folder of CSV files."""
+    path, folder = arguments.table, arguments.folder
+    if not arguments.csv:
+        return publish_profile(spark.read.parquet(path), path, folder)
     with scratch_folder(spark) as staging:
-        path = arguments.table
-        table = csv_files.read_inferred(spark, path, staging) if arguments.csv else spark.read.parquet(path)
-        return publish_profile(table, path, arguments.folder)
+        return publish_profile(csv_files.read_inferred(spark, path, staging, f"{folder}/quarantine"), path, folder)
 
 
 def _extract(spark: SparkSession, arguments: Namespace) -> DataFrame:

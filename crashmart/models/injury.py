@@ -100,9 +100,12 @@ def severity_classifier(
     model = fit_classifier(lookup(graded, classes, ["grade"]), classes=min(classes.rows, _OWN_CLASSES + 1))
     model = linear.save_and_load(model, f"{output}/severity_model")
     grades = store(classes.df, f"{output}/grades")
+    scored = with_chances(model, reports.where(~is_earlier))
+    if classes.rows == 1:
+        # A model needs two classes, but the second one then stands for no grade.
+        scored = scored.withColumn("chances", F.lit([1.0]))
     return (
-        with_chances(model, reports.where(~is_earlier))
-        .selectExpr("id", "grade AS actual", "posexplode_outer(chances) AS (label, chance)")
+        scored.selectExpr("id", "grade AS actual", "posexplode_outer(chances) AS (label, chance)")
         .join(F.broadcast(grades) if classes.is_small else grades, "label")
         .selectExpr("id", "grade", "grade = actual AS is_actual", "chance * share AS probability")
     )

@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 from crashmart.operators.joins import lookup
 from crashmart.operators.sizing import Measured, as_measured
+from crashmart.session import rows_per_task
 from crashmart.sources.workspace import checkpoint
 
 type Order = Sequence[str | Column]
 
+# Slices are dealt to tasks by hash, so it takes several for each to even out the work.
+_SLICES_PER_TASK = 4
+
 
 def running_totals(table: DataFrame | Measured, groups: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add ``running_total``, the weight up to and including each row in its group, and ``group_total``.
 
-    A table measured to be small takes a plain window. A larger one is cut into sorted slices that are
+    A table measured to fit one task takes a plain window. A larger one is cut into sorted slices that are
     summed on their own; only groups that span slices need a correction, at most two rows per slice.
     """
     table = as_measured(table)
-    if table.is_small:
+    spark = table.df.sparkSession
+    if table.is_small and table.rows <= rows_per_task(spark):
         return _window_totals(table.df, groups, order, weight)
 
     # Range boundaries come from sampling, so they are fixed by a checkpoint before being used twice.
-    in_ranges = table.df.repartitionByRange(table.slices, *groups, *order)
+    slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = table.df.repartitionByRange(slices, *groups, *order)
     sliced = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*groups, "_slice"]
     piece_weights = sliced.groupBy(*piece).agg(F.sum(weight).alias("_own"))

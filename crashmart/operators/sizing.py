@@ -1,6 +1,5 @@
 """Measuring tables, so that broadcasts and sorts rest on facts and not on the optimizer's estimates."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -27,15 +26,10 @@ class Measured:
     bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
-    @property
-    def slices(self) -> int:
-        """The number of small tables that this one would fill."""
-        return max(1, math.ceil(self.bytes / small_table_bytes(self.df.sparkSession)))
-
     @property
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
-        return self.slices == 1
+        return self.bytes <= small_table_bytes(self.df.sparkSession)
 
     def reduced_to(self, df: DataFrame) -> Self:
         """Pass the bounds on to a table that was filtered, projected or aggregated from this one."""

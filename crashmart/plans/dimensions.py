@@ -2,7 +2,7 @@
 
 Natural keys compare exactly, and null matches null. A member stored under several ids resolves to the
 lowest. Dimensions are worked on together as one stacked table, whose ``dimension`` column tells them apart,
-so five of them take no more Spark jobs than one.
+so one Spark action serves all five.
 """
 
 from collections.abc import Iterable, Mapping
@@ -74,25 +74,24 @@ def distinct_members(dimensions: Dimensions) -> Members:
     return _unstack(materialize(lowest), dimensions)
 
 
-def resolve_members(reports: DataFrame, stored: Dimensions) -> Resolution:
+def resolve_members(reports: DataFrame, stored: Dimensions, turn: Column | int = 0) -> Resolution:
     """Find the id of every member that the reports use, and give ids to those not stored yet.
 
-    New members are numbered after their dimension's highest id: by the first ``batch_id`` that holds them,
-    if the reports have that column, and then by natural key with nulls first.
+    New members are numbered after their dimension's highest id: by the lowest ``turn`` among their
+    reports, such as the number of a batch, and then by natural key with nulls first.
     """
-    if "batch_id" not in reports.columns:
-        reports = reports.withColumn("batch_id", F.lit(""))
+    reports = reports.withColumn("turn", F.lit(turn))
     merged = stack({dimension: _merged_members(dimension, reports, rows) for dimension, rows in stored.items()})
     of_all_members = Observation()
     highest = (F.zeroifnull(F.max(F.when(belongs_to(d), F.col("highest_id")))).alias(d.name) for d in stored)
-    offered = merged.observe(of_all_members, *highest).where("first_batch IS NOT NULL")
+    offered = merged.observe(of_all_members, *highest).where("first_turn IS NOT NULL")
     known = materialize(offered, unseen=F.count_if(F.isnull("member_id")))
     highest_id = {dimension: of_all_members.get[dimension.name] for dimension in stored}
     if not known.metrics["unseen"]:
         return Resolution(_unstack(known, stored), {}, highest_id)
 
     unseen = known.reduced_to(known.df.where("member_id IS NULL"))
-    placed = ranked(unseen, ["dimension"], ["first_batch", *_key_columns(stored)], "place")
+    placed = ranked(unseen, ["dimension"], ["first_turn", *_key_columns(stored)], "place")
     numbered = placed.withColumn("member_id", per_dimension(highest_id) + F.col("place")).drop("place")
     new = materialize(numbered, **{dimension.name: F.count_if(belongs_to(dimension)) for dimension in stored})
     added = {dimension: _part(new.df, dimension) for dimension in stored if new.metrics[dimension.name]}
@@ -123,12 +122,12 @@ def attach_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 def _merged_members(dimension: Dimension, reports: DataFrame, stored: DataFrame) -> DataFrame:
     """Each member of either side once. Grouping instead of joining merges a hot member before the shuffle."""
     return (
-        union_all([reports.selectExpr(*dimension.key_columns, "batch_id"), stored])
+        union_all([reports.selectExpr(*dimension.key_columns, "turn"), stored])
         .groupBy(*dimension.key_columns)
         .agg(
             _lowest_id(dimension.id_column),
             F.max(dimension.id_column).alias("highest_id"),
-            F.min("batch_id").alias("first_batch"),
+            F.min("turn").alias("first_turn"),
         )
     )
 

@@ -40,13 +40,13 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def small_table_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a table is broadcast, or sorted without being cut into slices."""
+    """The measured size up to which every executor can hold a copy of a table."""
     return int(spark.conf.get(SMALL_TABLE_BYTES, str(64 * 2**20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows beyond which a join key or a range of database keys is split over tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+    """The number of rows beyond which a sort, a join key or a range of database keys is split over tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
 @contextmanager

@@ -64,8 +64,8 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``line_text`` by ``malformed_line`` and one text field per name in ``columns``.
 
-    Short records are padded with nulls, and missing tokens become null. A line with extra fields or an
-    unclosed quote has only nulls, and its text in ``malformed_line``.
+    Short records are padded with nulls, and missing tokens become null. A line with extra fields, a broken
+    quote or the non-character U+FFFF has only nulls, and its text in ``malformed_line``.
     """
     line = F.col("line_text")
     is_sound = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z") & ~line.contains(_RECORD_END)
@@ -152,15 +152,14 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, folder: str, staging: str) -> DataFrame:
+def read_inferred(spark: SparkSession, folder: str, staging: str, quarantine: str) -> DataFrame:
     """CSV files of any one layout as a table, with names from the header and types from all the records.
 
-    A malformed line fails the read. The result reads from the folder ``staging``.
+    Malformed lines are stored in ``quarantine``. The result reads from the folder ``staging``.
     """
     columns = spark.read.csv(folder, header=True, escape='"').columns
     records = read_records(spark, folder, columns, staging)
-    if (line := malformed_lines(records).first()) is not None:
-        raise ValueError(f"Line {line.line_no} of {line.file_name} is malformed")
+    store(malformed_lines(records), quarantine)
     shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
     widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
     return records.select(*(as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns))

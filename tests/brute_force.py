@@ -18,4 +18,5 @@ def one_edit_apart(first: str, second: str) -> bool:
     shorter, longer = sorted((first, second), key=len)
     if len(shorter) == len(longer):
         return sum(a != b for a, b in zip(shorter, longer, strict=True)) == 1
-    return any(longer[:place] + longer[place + 1 :] == shorter for place in range(len(longer)))
+    deletions = (longer[:place] + longer[place + 1 :] for place in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in deletions

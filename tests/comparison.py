@@ -28,10 +28,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows sorted by their columns, nulls first. Doubles sort last, so their rounding rarely matters."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(pc.field(field.name), "ascending") for field in order], null_placement="at_start")
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _sorted(table).columns), strict=True))
 
 
 def values_of(df: DataFrame, column: str) -> list:
@@ -46,10 +43,12 @@ def counted_rows(df: DataFrame) -> Counter[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, repeats counted. Doubles may differ by rounding."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     shapes = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert shapes[0] == shapes[1], shapes
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    if actual.columns == expected.columns:
+        return
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert found == wanted or all(map(_close, found, wanted)), (found, wanted)
 
@@ -64,6 +63,12 @@ def stored_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def _sorted(table: DataFrame | pa.Table) -> pa.Table:
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(pc.field(field.name), "ascending") for field in order], null_placement="at_start")
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

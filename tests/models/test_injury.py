@@ -61,10 +61,11 @@ def test_the_severity_model_beats_the_training_shares(spark, sample_dir, earlier
     assert ((graded.probability - actual) ** 2).sum() <= 0.96 * ((graded.grade.map(shares) - actual) ** 2).sum()
 
 
-def test_every_grade_of_a_long_tail_gets_a_chance(spark, tmp_path):
-    reports = [report(most_severe_injury=f"grade {n}") for n in range(20)] + [{"crash_date": HELD_OUT_TIME}]
+@pytest.mark.parametrize("grades", [1, 20])
+def test_chances_add_up_for_a_single_grade_and_for_a_long_tail(spark, tmp_path, grades):
+    reports = [report(most_severe_injury=f"grade {n}") for n in range(grades)] + [{"crash_date": HELD_OUT_TIME}]
     scored = injury.severity_classifier(spark, write_inputs(tmp_path, typed_accidents=numbered(reports))).collect()
-    assert {(row.grade, row.is_actual) for row in scored} == {(f"GRADE {n}", None) for n in range(20)}
+    assert {(row.grade, row.is_actual) for row in scored} == {(f"GRADE {n}", None) for n in range(grades)}
     assert sum(row.probability for row in scored) == pytest.approx(1)
 
 

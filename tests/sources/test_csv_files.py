@@ -79,14 +79,11 @@ def test_types_are_inferred_from_every_field_as_written(spark):
 
 
 def test_files_of_any_layout_get_the_widest_type_that_one_of_them_shows(spark, tmp_path):
-    source, staging = tmp_path / "source", str(tmp_path / "staging")
+    source, quarantine = tmp_path / "source", str(tmp_path / "quarantine")
     source.mkdir()
     (source / "a.csv").write_text("units,cost.low,the note,unused\n1,2,3,\n")
-    (source / "b.csv").write_text("units,cost.low,the note,unused\nN/A,2.5,x\n")
-    table = csv_files.read_inferred(spark, str(source), staging)
+    (source / "b.csv").write_text("units,cost.low,the note,unused\nN/A,2.5,x\nmore,than,four,fields,here\n")
+    table = csv_files.read_inferred(spark, str(source), str(tmp_path / "staging"), quarantine)
     assert table.dtypes == [("units", "bigint"), ("cost.low", "double"), ("the note", "string"), ("unused", "double")]
     assert rows_of(table) == [(None, 2.5, "x", None), (1, 2.0, "3", None)]
-
-    (source / "c.csv").write_text("units,cost.low,the note,unused\n1,2,3,4,5\n")
-    with pytest.raises(ValueError, match=r"Line 2 of c\.csv is malformed"):
-        csv_files.read_inferred(spark, str(source), staging)
+    assert rows_of(spark.read.parquet(quarantine)) == [("b.csv", 3, "more,than,four,fields,here")]

@@ -1,7 +1,9 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from crashmart.catalog import jobs
 from crashmart.cli import main
 from crashmart.sources.database import throwaway_database
 from tests.builders import csv_line, report, write_csv, write_inputs
@@ -13,6 +15,12 @@ def test_list_describes_the_jobs(capsys):
     assert "clean_records [output=] [strict=]" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    main_jobs = [name for name, job in jobs().items() if ".steps." not in job.__module__]
+    assert [name for name in main_jobs if f"`{name}`" not in readme] == []
+
+
 def test_run_passes_options_and_stores_the_result(spark, tmp_path):
     data_dir = write_inputs(tmp_path, typed_accidents=[report(id=number) for number in (7, 3, 5)])
     main(["run", "preview", data_dir, "rows=2", "--result", str(tmp_path / "result")], spark)
