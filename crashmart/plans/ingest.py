@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashmart.errors import IntegrityError
 from crashmart.functions.dates import US_CLOCK, parse_timestamp, parse_timestamp_lenient
 from crashmart.functions.numbers import to_integer, to_integer_lenient
-from crashmart.operators.columns import rewrite_in_loop
+from crashmart.operators.columns import rewrite_in_loop, sum_or_zero
 from crashmart.operators.joins import lookup
 from crashmart.schema import (
     NUMERIC_COLUMNS,
@@ -26,7 +27,7 @@ from crashmart.sources.workspace import new_folder, scratch_folder
 
 # The rule that the strict load applies to each field.
 _RULES = {"crash_date": "date"} | dict.fromkeys(NUMERIC_COLUMNS, "number") | dict.fromkeys(TEXT_LIMITS, "length")
-_LOADED_FILES_SCHEMA = schema_of(["file_name"]).add("after_id", WHOLE)
+_LOADED_FILES_SCHEMA = schema_of(["file_name"]).add("count", WHOLE).add("after_id", WHOLE)
 
 log = logging.getLogger(__name__)
 
@@ -116,9 +117,9 @@ def load_typed(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """
     typed = typed_table(spark, folder)
     loaded_files = Table(spark, f"{folder}/loaded_files", _LOADED_FILES_SCHEMA, partitioned_by=("after_id",))
-    highest_id = typed.read().agg(F.zeroifnull(F.max("id"))).first()[0] if typed.exists() else 0
-    for table in (typed, loaded_files):
-        table.create_if_absent()
+    loaded_files.create_if_absent()
+    highest_id = _highest_id(typed, loaded_files) if typed.exists() else 0
+    typed.create_if_absent()
     with scratch_folder(spark) as staging:
         records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
         refused = store(refusals(records), f"{folder}/refused_files")
@@ -126,7 +127,7 @@ def load_typed(spark: SparkSession, source: str, folder: str) -> DataFrame:
         loaded = loaded_files.read().where(F.col("after_id") < highest_id)
         left_out = refused.select("file_name").union(loaded.select("file_name"))
         accepted = lookup(records, left_out, ["file_name"], "anti")
-        loaded_files.replace_partitions(accepted.select("file_name", F.lit(highest_id).alias("after_id")).distinct())
+        loaded_files.replace_partitions(accepted.groupBy("file_name", F.lit(highest_id).alias("after_id")).count())
         typed.append(typed_strictly(csv_files.number_records(accepted, after=highest_id)))
     return refused
 
@@ -143,3 +144,12 @@ def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "validation")
     records = csv_files.read_line_table(spark, data_dir, REPORT_COLUMNS)
     return store(violations(records), f"{output}/violations")
+
+
+def _highest_id(typed: Table, loaded_files: Table) -> int:
+    """The highest stored id, or 0. Fails if a load stopped after publishing only part of its rows."""
+    stored, highest_id = typed.read().agg(F.count("*"), F.zeroifnull(F.max("id"))).first()
+    listed = loaded_files.read().where(F.col("after_id") < highest_id).agg(sum_or_zero("count")).first()[0]
+    if stored < listed:
+        raise IntegrityError(f"{typed.path} holds {stored} rows, but its loaded files have {listed} records")
+    return highest_id

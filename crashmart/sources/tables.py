@@ -1,5 +1,6 @@
 """Parquet tables. Write errors always fail the job, and each table expects one writer at a time."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -81,8 +82,13 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and leave the stored files as they are."""
-        self._writer(rows).parquet(self.path, "append")
+        """Add rows and leave the stored files as they are.
+
+        Hadoop publishes every finished task that it finds under the job's attempt number. A number of its
+        own keeps this write from publishing what a killed one left behind.
+        """
+        attempt = secrets.randbelow(2**31)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows."""

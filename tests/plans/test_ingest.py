@@ -2,9 +2,11 @@ from datetime import datetime
 
 import pytest
 
+from crashmart.errors import IntegrityError
 from crashmart.plans import ingest
+from crashmart.schema import TYPED_SCHEMA
 from crashmart.sources.tables import Table
-from tests.builders import csv_line, write_csv
+from tests.builders import csv_line, report, table, write_csv
 from tests.comparison import JOB_FAILURE, rows_of
 from tests.faults import InjectedError, failing
 
@@ -48,3 +50,11 @@ def test_the_strict_load_takes_each_file_whole_and_once_or_not_at_all(spark, tmp
     ingest.load_typed(spark, str(source), folder)
     typed = ingest.typed_table(spark, folder).read()
     assert rows_of(typed.select("id", "num_units")) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_a_strict_load_that_published_only_part_of_its_rows_is_noticed(spark, tmp_path):
+    write_csv(tmp_path / "source" / "a.csv", [csv_line(), csv_line()])
+    ingest.load_typed(spark, str(tmp_path / "source"), str(tmp_path))
+    ingest.typed_table(spark, str(tmp_path)).replace(table(spark, [report(id=1)], TYPED_SCHEMA))
+    with pytest.raises(IntegrityError, match="holds 1 rows, but its loaded files have 2"):
+        ingest.load_typed(spark, str(tmp_path / "source"), str(tmp_path))

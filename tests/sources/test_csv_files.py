@@ -3,8 +3,6 @@ import gzip
 import io
 import random
 
-import pytest
-
 from crashmart.operators.columns import small_table
 from crashmart.session import session_settings
 from crashmart.sources import csv_files

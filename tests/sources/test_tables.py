@@ -35,6 +35,13 @@ def test_overlong_text_fails_the_write_and_adds_nothing(table, rows):
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_an_append_does_not_publish_what_a_killed_writer_left_behind(table, rows):
+    table.append(rows((1, "a")))
+    store(rows((2, "b")), f"{table.path}/_temporary/0/task_202501010000_0001_m_000000")
+    table.append(rows((2, "b")))
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_only_a_missing_or_empty_table_is_loaded(table, rows):
     assert table.load_if_empty(rows())
     assert table.load_if_empty(rows((1, "a")))
