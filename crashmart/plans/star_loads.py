@@ -13,10 +13,10 @@ from crashmart.operators.columns import sum_or_zero, union_all
 from crashmart.operators.keys import require_rows
 from crashmart.plans.cleaning import clean_each_batch, clean_records
 from crashmart.plans.dimensions import per_dimension, prior_dimensions, stack, with_natural_keys
-from crashmart.plans.star import FULL_BATCH, Star, as_batch, in_batches, restore_batch_ids
-from crashmart.schema import NATURAL_KEY_COLUMNS, TIME
+from crashmart.plans.star import FULL_BATCH, Star, as_batch, in_batches
+from crashmart.schema import CLEAN_COLUMNS, NATURAL_KEY_COLUMNS, TIME, schema_of
 from crashmart.session import concurrently
-from crashmart.sources.tables import read_input, store
+from crashmart.sources.tables import Table, read_input
 from crashmart.sources.workspace import checkpoint, new_folder, scratch_folder
 
 
@@ -24,7 +24,9 @@ from crashmart.sources.workspace import checkpoint, new_folder, scratch_folder
 def cleaned_batches(deliveries: DataFrame) -> Iterator[DataFrame]:
     """The deliveries cleaned batch by batch, stored for the length of the block so that a star can load them."""
     with scratch_folder(deliveries.sparkSession) as staging:
-        yield restore_batch_ids(store(clean_each_batch(deliveries), staging, partitioned_by=["batch_id"]))
+        batches = Table(deliveries.sparkSession, staging, schema_of((*CLEAN_COLUMNS, "batch_id")), ("batch_id",))
+        batches.append(clean_each_batch(deliveries))
+        yield batches.read()
 
 
 def build_star(clean: DataFrame, folder: str) -> Star:
@@ -60,7 +62,7 @@ def load_star(
     prior = prior_dimensions(spark, data_dir), read_input(spark, data_dir, "prior_facts")
     clean, _ = concurrently(spark, [partial(clean_records, spark, data_dir, output), partial(star.take_over, *prior)])
     star.load(as_batch(clean, batch_id))
-    return in_batches(star.facts(), [batch_id]).drop("batch_id")
+    return star.facts([batch_id]).drop("batch_id")
 
 
 def load_star_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashmart.sources import filesystem
@@ -41,10 +40,10 @@ class SummaryTable:
         self._current = Table(spark, f"{folder}/current", fields, (partitioned_by,) if partitioned_by else ())
         self._pending = Table(spark, f"{folder}/pending", fields)
         self._applied = f"{folder}/applied"
+        self._current.create_if_absent()
 
     def read(self) -> DataFrame:
         """The summary as it stands, which has no rows before the first change."""
-        self._current.create_if_absent()
         return self._current.read()
 
     def apply(self, change_id: str, change: DataFrame) -> bool:
@@ -59,11 +58,12 @@ class SummaryTable:
         return True
 
     def _merged(self, change: DataFrame) -> DataFrame:
-        affected = self.read()
         if self._partition:
             change = checkpoint(change)
             touched = [row[0] for row in change.select(self._partition).distinct().collect()]
-            affected = affected.where(F.col(self._partition).isin(touched))
+            affected = self._current.read_partitions(touched)
+        else:
+            affected = self._current.read()
         merged = [merge(name).alias(name) for name, merge in self._merges.items()]
         return affected.unionByName(change).groupBy(*self._keys).agg(*merged)
 

@@ -1,7 +1,8 @@
 """Parquet tables. Write errors always fail the job, and each table expects one writer at a time."""
 
+import re
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashmart.functions.names import as_column
-from crashmart.operators.columns import conform
+from crashmart.operators.columns import conform, small_table
 from crashmart.schema import INPUT_SCHEMAS, LAYER_INPUTS, for_layer
 from crashmart.sources import filesystem
 
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Partition values that Spark writes into folder names unescaped.
+_PLAIN_FOLDER_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -79,7 +82,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Later appends do not show in the result."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        # Partition columns hold no nulls, but Spark gives empty text the same folder name.
+        return stored.fillna("", self.partitioned_by) if self.partitioned_by else stored
+
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        """The rows with these values of the one partition column.
+
+        Spark lists every file of a table before it prunes. Where the values are their own folder names, only
+        those folders are opened, so the cost does not grow with the table.
+        """
+        [column] = self.partitioned_by
+        if not all(_PLAIN_FOLDER_NAME.fullmatch(str(value)) for value in values):
+            return self.read().where(as_column(column).isin(*values))
+        folders = (f"{self.path}/{column}={value}" for value in values)
+        stored = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not stored:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are.

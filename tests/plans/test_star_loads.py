@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from crashmart.plans import star_loads, star_loads_sql
 from crashmart.plans.dimensions import prior_dimensions, stack
-from crashmart.plans.star import PRIOR_BATCH, Star, in_batches
+from crashmart.plans.star import PRIOR_BATCH, Star
 from crashmart.plans.steps.keys import row_ids
 from crashmart.schema import CLEAN_TABLE
 from crashmart.sources.tables import read_input
@@ -31,7 +31,7 @@ def test_a_load_leaves_the_prior_star_as_it_is_and_can_be_repeated(spark, data_d
     star, prior_facts = Star(spark, str(tmp_path)), read_input(spark, data_dir, "prior_facts")
     assert_same_rows(facts.drop("id"), run_sql(star_loads_sql.FACTS_ADDED_TO_PRIOR_STAR, data_dir))
     assert_consecutive_ids(facts, after=prior_facts.agg(F.max("id")).first()[0])
-    assert_same_rows(in_batches(star.facts(), [PRIOR_BATCH]).drop("batch_id"), prior_facts)
+    assert_same_rows(star.facts([PRIOR_BATCH]).drop("batch_id"), prior_facts)
     assert set(rows_of(stack(prior_dimensions(spark, data_dir)))) < set(rows_of(stack(star.dimensions())))
 
 

@@ -76,3 +76,12 @@ def test_partitions_without_new_rows_stay(spark, tmp_path, rows):
     table.replace(rows((1, "007"), (2, "a/b")))
     table.replace_partitions(rows((3, "a/b")))
     assert rows_of(table.read()) == [(1, "007"), (3, "a/b")]
+
+
+def test_chosen_partitions_are_read_without_listing_the_others(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), StructType.fromDDL(SCHEMA), partitioned_by=("label",))
+    table.replace(rows((1, "007"), (2, "a/b"), (3, ""), (4, "other")))
+    plain = table.read_partitions(["007", "absent"])
+    assert (rows_of(plain), len(plain.inputFiles())) == ([(1, "007")], 1)
+    assert rows_of(table.read_partitions(["a/b", ""])) == [(2, "a/b"), (3, "")]
+    assert rows_of(table.read_partitions(["absent"])) == []
