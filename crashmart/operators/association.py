@@ -151,9 +151,7 @@ def _ascending_pairs(columns: Sequence[str]) -> list[Pair]:
     return list(combinations(range(len(columns)), 2))
 
 
-def _value_pairs(
-    df: DataFrame, columns: Sequence[str], pairs: Sequence[Pair], keep: Sequence[str] = ()
-) -> DataFrame:
+def _value_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[Pair], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and pair of column places ``i`` and ``j`` that hold values ``a`` and ``b``."""
     places = F.arrays_zip(F.lit([i for i, _ in pairs]), F.lit([j for _, j in pairs]))
     return (

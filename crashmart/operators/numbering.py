@@ -37,9 +37,7 @@ def number_by_split(
     return placed.select((F.col(place) + F.col("_offset")).alias(name), "*").drop("_split", "_offset")
 
 
-def number_stored_rows(
-    stored: DataFrame, name: str = "id", *, after: int = 0, order: Sequence[str] = ()
-) -> DataFrame:
+def number_stored_rows(stored: DataFrame, name: str = "id", *, after: int = 0, order: Sequence[str] = ()) -> DataFrame:
     """Give the rows of a Parquet table consecutive ids above ``after``, in the order of storage.
 
     ``stored`` must hold whole files. They are taken in the order of the non-null ``order`` columns, each

@@ -49,9 +49,7 @@ def build_fact(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return build_star(clean_records(spark, data_dir, output), output).facts().drop("batch_id")
 
 
-def load_star(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = FULL_BATCH
-) -> DataFrame:
+def load_star(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = FULL_BATCH) -> DataFrame:
     """Load the cleaned raw table into a copy of the prior star as one batch, and return its facts.
 
     Running it again on the same ``output`` changes nothing.
@@ -84,8 +82,8 @@ def merge_dimensions(spark: SparkSession, data_dir: str, output: str | None = No
     """Append the deliveries' unseen members to copies of the prior dimensions, and list all members."""
     star = Star(spark, output or new_folder(spark, "star"))
     star.take_over(prior_dimensions(spark, data_dir))
-    delivered = read_input(spark, data_dir, "crash_deliveries").drop("batch_id")
-    is_new = F.col("member_id") > per_dimension(star.add_members(with_natural_keys(delivered)).highest_id)
+    merged = star.add_members(with_natural_keys(read_input(spark, data_dir, "crash_deliveries")))
+    is_new = F.col("member_id") > per_dimension(merged.highest_id)
     return stack(star.dimensions()).select("dimension", "member_id", is_new.alias("is_new"), *NATURAL_KEY_COLUMNS)
 
 

@@ -49,9 +49,7 @@ NUMERIC_COLUMNS = tuple(name for name, kind in _REPORT_TYPES.items() if kind ==
 CALENDAR_COLUMNS = ("crash_hour", "crash_day_of_week", "crash_month")
 COUNT_COLUMNS = tuple(name for name in NUMERIC_COLUMNS if name not in CALENDAR_COLUMNS)
 CATEGORY_COLUMNS = tuple(name for name in TEXT_COLUMNS if name != "damage")
-CIRCUMSTANCE_COLUMNS = tuple(
-    name for name in CATEGORY_COLUMNS if name not in ("crash_type", "most_severe_injury")
-)
+CIRCUMSTANCE_COLUMNS = tuple(name for name in CATEGORY_COLUMNS if name not in ("crash_type", "most_severe_injury"))
 OPTIONAL_COLUMNS = ("road_condition", "light_condition", "age_of_driver")
 DAMAGE_BOUNDS = ("damage_min", "damage_max")
 CLEAN_COLUMNS = (
@@ -89,9 +87,7 @@ CAUSE = Dimension("dim_causa", "id_causa", ("prim_contributory_cause",))
 TRAFFIC = Dimension(
     "dim_trafico", "id_trafico", ("intersection_related_i", "traffic_control_device", "trafficway_type")
 )
-CONDITIONS = Dimension(
-    "dim_clima", "id_clima", ("lighting_condition", "roadway_surface_cond", "weather_condition")
-)
+CONDITIONS = Dimension("dim_clima", "id_clima", ("lighting_condition", "roadway_surface_cond", "weather_condition"))
 TIME = Dimension("dim_tiempo", "id_tiempo", ("crash_day_of_week", "crash_hour", "crash_month", "crash_year"))
 DIMENSIONS = (INJURY, CAUSE, TRAFFIC, CONDITIONS, TIME)
 FACT_TABLE = "hechos_accidentes"

@@ -162,4 +162,5 @@ def read_inferred(spark: SparkSession, folder: str, staging: str, quarantine: st
     store(malformed_lines(records), quarantine)
     shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
     widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
-    return records.select(*(as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns))
+    typed = (as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns)
+    return sound_records(records).select(*typed)

@@ -19,6 +19,12 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Partition values that Spark writes into folder names unescaped.
 _PLAIN_FOLDER_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
+# Hadoop keeps a write's files in ``_temporary/<attempt>`` and at the end publishes all that it finds there. Each
+# append draws its own number, so that it never publishes what a killed one left behind. Replacing always uses
+# the same number, so that an unfinished replacement can be recognised.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
+REPLACING_ATTEMPT = 2**31 - 1
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``name`` of a data folder, with its declared schema if it has one.
@@ -66,15 +72,12 @@ class Table:
         return filesystem.exists(self.spark, self.path)
 
     def is_loaded(self) -> bool:
-        """False for a table that is missing or empty, or whose first write stopped while it was committing.
+        """False for a table that is missing or empty, or that was being replaced when its writer stopped.
 
         A table that cannot be read raises instead.
         """
-        if not self.exists():
-            return False
-        marks = filesystem.list_names(self.spark, self.path, "_*")
-        is_unfinished = "_temporary" in marks and "_SUCCESS" not in marks
-        return not is_unfinished and not self.read().isEmpty()
+        is_unfinished = filesystem.exists(self.spark, f"{self.path}/_temporary/{REPLACING_ATTEMPT}")
+        return self.exists() and not is_unfinished and not self.read().isEmpty()
 
     def create_if_absent(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -102,17 +105,13 @@ class Table:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and leave the stored files as they are.
-
-        Hadoop publishes every finished task that it finds under the job's attempt number. A number of its
-        own keeps this write from publishing what a killed one left behind.
-        """
-        attempt = secrets.randbelow(2**31)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
+        """Add rows and leave the stored files as they are."""
+        self._writer(rows).option(_ATTEMPT, secrets.randbelow(REPLACING_ATTEMPT)).parquet(self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        writer = self._writer(rows).option(_ATTEMPT, REPLACING_ATTEMPT)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace only the partitions that occur in ``rows``. They appear once every task has finished."""

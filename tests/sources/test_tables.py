@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from crashmart.operators.columns import small_table
-from crashmart.sources.tables import Table, store
+from crashmart.sources.tables import REPLACING_ATTEMPT, Table, store
 from tests.comparison import JOB_FAILURE, rows_of, stored_files
 
 SCHEMA = "id BIGINT, label STRING"
@@ -49,10 +49,12 @@ def test_only_a_missing_or_empty_table_is_loaded(table, rows):
     assert rows_of(table.read()) == [(1, "a")]
 
 
-def test_a_first_load_that_stopped_while_committing_is_repeated(table, rows):
+def test_a_load_is_repeated_after_an_unfinished_replacement_but_not_after_an_unfinished_append(table, rows):
     table.replace(rows((1, "a")))
     Path(table.path, "_SUCCESS").unlink()
-    Path(table.path, "_temporary").mkdir()
+    Path(table.path, "_temporary", "0").mkdir(parents=True)
+    assert table.is_loaded()
+    Path(table.path, "_temporary", str(REPLACING_ATTEMPT)).mkdir()
     assert table.load_if_empty(rows((1, "a"), (2, "b")))
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
