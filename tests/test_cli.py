@@ -5,6 +5,7 @@ import pytest
 
 from crashmart.catalog import jobs
 from crashmart.cli import main
+from crashmart.plans.databases import layer_table
 from crashmart.sources.database import throwaway_database
 from tests.builders import csv_line, report, write_csv, write_inputs
 from tests.comparison import assert_same_rows, values_of
@@ -42,6 +43,22 @@ def test_wrong_arguments_end_with_a_message(spark, arguments):
         main(arguments, spark)
 
 
+def test_landed_files_can_be_inspected_loaded_strictly_and_uploaded(spark, tmp_path):
+    source, folder = str(tmp_path / "source"), str(tmp_path / "tables")
+    write_csv(Path(source, "a.csv"), [csv_line(), csv_line(num_units=3)])
+    main(["infer-types", source, folder], spark)
+    main(["profile", source, folder, "--csv"], spark)
+    main(["load-typed", source, folder], spark)
+    inferred, profiled = (
+        spark.read.parquet(f"{folder}/{name}").where("column_name = 'num_units'").first()
+        for name in ("column_types", "columns")
+    )
+    assert (inferred.inferred_type, profiled.median) == ("bigint", 2.5)
+    with throwaway_database(spark) as database:
+        main(["upload", f"{folder}/accidents", database.url, "--layer", "typed"], spark)
+        assert database.extent(layer_table("typed")) == (2, 1, 2)
+
+
 def test_a_stream_takes_what_has_landed_and_stops(spark, tmp_path):
     write_csv(tmp_path / "source" / "a.csv", [csv_line()])
     main(["stream", "csv", str(tmp_path / "source"), str(tmp_path)], spark)
