@@ -42,9 +42,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store bytes that fit in memory as one file."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 @contextmanager
