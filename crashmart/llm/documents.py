@@ -54,11 +54,12 @@ class Corpus:
         """All rows, with the fields of the struct that ``results`` derives from each row's note.
 
         ``notes`` has at most one row per key. ``results`` gets it as a struct, which is null where there is none.
+        Notes grow with the corpus and Spark only guesses their size, so they are never broadcast.
         """
         name = f"note_{uuid.uuid4().hex}"
         note = F.col(name)
         matches = [value == note[part] for part, value in self.key.items()]
-        joined = self.rows.join(notes.select(F.struct("*").alias(name)), matches, "left")
+        joined = self.rows.join(notes.select(F.struct("*").alias(name)).hint("merge"), matches, "left")
         return with_fields(joined, results(note)).drop(name)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,8 @@ class SubwordClassifier:
 
 
 def train_classifier(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     *,
     sample_rows: int = 5000,
     sample_bytes: int = 2**24,
@@ -69,46 +71,49 @@ def train_classifier(
     updates: int = 15_000,
     learning_rate: float = 0.5,
     seed: int = 0,
+    id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "label",
 ) -> SubwordClassifier:
-    """Learn from a uniform sample of the rows that have a label. A null text is an empty one.
+    """Learn from a uniform sample of the documents whose id has a non-null label. A null text is an empty one.
 
     The sample holds whole texts: at most ``sample_rows`` of them and ``sample_bytes`` in all. Rows equal in text
     and label count once, so a flood of copies cannot fill it. It is chosen by a hash of the content, so the same
     rows give the same classifier however they are stored. Without labelled rows the classifier knows no label.
     """
-    rows = labelled.select(text_or_empty(text_column).alias("text"), as_column(label_column).alias("label"))
-    sample = _sample(rows.where("label IS NOT NULL"), sample_rows, sample_bytes, seed)
-    given = sample["label"].to_pylist()
-    labels = tuple(sorted(set(given)))
+    texts = docs.select(as_column(id_column), text_or_empty(text_column)).toDF("id", "text")
+    known = labels.select(as_column(id_column), as_column(label_column)).toDF("id", "label").dropna()
+    sample, given = _sample(texts, known, sample_rows, sample_bytes, seed)
+    classes = tuple(sorted(set(given)))
     random = np.random.default_rng(seed)
     model = SubwordClassifier(
-        labels,
+        classes,
         embeddings=np.zeros((buckets, dimensions), np.float32),
-        output=random.normal(0, dimensions**-0.5, (dimensions, len(labels))).astype(np.float32),
-        bias=np.zeros(len(labels), np.float32),
+        output=random.normal(0, dimensions**-0.5, (dimensions, len(classes))).astype(np.float32),
+        bias=np.zeros(len(classes), np.float32),
     )
-    if labels:
-        bags = list(_bags(sample["text"].combine_chunks(), buckets))
+    if classes:
+        bags = list(_bags(sample, buckets))
         epochs = [random.permutation(len(bags)) for _ in range(updates // len(bags) + 1)]
         rates = np.linspace(learning_rate, 0, updates, endpoint=False).tolist()
         for row, rate in zip(np.concatenate(epochs), rates, strict=False):
-            _descend(model, *bags[row], labels.index(given[row]), rate)
+            _descend(model, *bags[row], classes.index(given[row]), rate)
     return model
 
 
-def _sample(rows: DataFrame, sample_rows: int, sample_bytes: int, seed: int) -> pa.Table:
-    """Draw on hashes and sizes alone, then fetch only the texts that fit."""
-    drawn = rows.withColumn("lot", F.xxhash64(F.lit(seed), "text", "label"))
-    sizes = drawn.select("lot", F.octet_length("text")).distinct().orderBy("lot").limit(sample_rows)
-    chosen, room = [], sample_bytes
-    for lot, size in sizes.collect():
+def _sample(texts: DataFrame, labels: DataFrame, rows: int, room: int, seed: int) -> tuple[pa.Array, list]:
+    """Texts and their labels. Only hashes and sizes are joined and drawn, and only the texts that fit are fetched."""
+    texts = texts.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
+    sizes = texts.select("id", "lot", F.octet_length("text").alias("size")).join(labels, "id")
+    chosen = []
+    for lot, label, size in sizes.select("lot", "label", "size").distinct().sort("lot", "label").take(rows):
         if size <= room:
-            chosen.append(f"{lot}L")
+            chosen.append((lot, label))
             room -= size
-    is_chosen = F.expr(f"lot IN ({', '.join(chosen) or 'NULL'})")
-    return drawn.where(is_chosen).distinct().toArrow().sort_by("lot")
+    lots = ", ".join(f"{lot}L" for lot, _ in chosen) or "NULL"
+    fetched = texts.where(f"lot IN ({lots})").select("lot", "text").distinct().toArrow()
+    places = pc.index_in(pa.array([lot for lot, _ in chosen], pa.int64()), fetched["lot"])
+    return fetched["text"].take(places).combine_chunks(), [label for _, label in chosen]
 
 
 def _descend(model: SubwordClassifier, buckets: np.ndarray, shares: np.ndarray, target: int, rate: float) -> None:

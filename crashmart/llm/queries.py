@@ -97,8 +97,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> DataFrame:
     """Each document's chance of being good, by a classifier that has not seen the held-out fifth."""
     docs = _documents(spark, data_dir).select("doc_id", "text", _is_held_out().alias("held_out"))
-    labels = read_input(spark, data_dir, "labels").select("doc_id", "quality")
-    classifier = train_classifier(docs.where("NOT held_out").join(labels, "doc_id"), label_column="quality")
+    labels = read_input(spark, data_dir, "labels")
+    classifier = train_classifier(docs.where("NOT held_out"), labels, label_column="quality")
     scored = docs.select("doc_id", "held_out", classifier.chance("text", label=1).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 

@@ -25,8 +25,9 @@ from crashmart.llm.word_cache import WordCache
 # Cached beside the ids of a word on which the two libraries disagree. No vocabulary is this large.
 _DISAGREEMENT = 2**32 - 1
 
+# Two bytes that UTF-8 never uses. Control pieces decode to the first, which keeps the bytes around them apart.
+_GAP, _INVALID = b"\xfe", b"\xff"
 _REPLACE_EACH_BYTE = "crashmart.replace_each_byte"
-codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1))
 
 
 def encode(text: ColumnOrName, model_path: str) -> Column:
@@ -54,13 +55,15 @@ class Codec:
     """The work of :func:`encode` and :func:`decode` on Arrow arrays."""
 
     def __init__(self, model_file: bytes) -> None:
+        codecs.register_error(_REPLACE_EACH_BYTE, _replace_each_byte)
         self._model = PieceModel.parse(model_file)
         self._tokenizer = self._model.to_tokenizer()
         self._original = SentencePieceProcessor(model_proto=model_file)
         self._cache = WordCache(self._encode_words)
         self._cuts_words = _words_are_independent(self._model)
         self._surfaces = pa.array(_surfaces(self._model, "") + _surfaces(self._model, MARKER), pa.binary())
-        self._is_control = np.isin(np.arange(len(self._model.pieces)), self._model.ids_of(Kind.CONTROL))
+        skipped = MARKER if self._model.squeezes_spaces else None
+        self._is_silent = np.array([kind == Kind.CONTROL or text == skipped for text, _, kind in self._model.pieces])
         self._unknown = self._model.ids_of(Kind.UNKNOWN)[0]
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -90,10 +93,7 @@ class Codec:
 
     def _opening_places(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The places up to each text's first piece that is no control, nor a lone marker if spaces are squeezed."""
-        is_silent = self._is_control
-        if self._model.squeezes_spaces:
-            is_silent = pc.binary_length(self._surfaces[len(is_silent) :]).to_numpy() == 0
-        spoken = np.append(np.flatnonzero(~is_silent[ids]), len(ids))
+        spoken = np.append(np.flatnonzero(~self._is_silent[ids]), len(ids))
         ends = np.minimum(spoken[np.searchsorted(spoken, offsets[:-1])] + 1, offsets[1:])
         return arrays.ranges(offsets[:-1], ends - offsets[:-1])
 
@@ -116,15 +116,19 @@ def _words_are_independent(model: PieceModel) -> bool:
     return model.dummy_prefix and not crosses_words and (model.squeezes_spaces or not model.character_map)
 
 
+def _replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "" if error.object[error.start] in _GAP else "\ufffd", error.start + 1
+
+
 def _surfaces(model: PieceModel, dropped_prefix: str) -> list[bytes]:
     def surface(text: str, kind: Kind) -> bytes:
         match kind:
             case Kind.CONTROL:
-                return b""
+                return _GAP
             case Kind.UNKNOWN:
                 return model.unknown_surface.encode()
             case Kind.BYTE:
-                return bytes.fromhex(text.removeprefix("<0x").removesuffix(">"))
+                return bytes.fromhex(text.removeprefix("<0x").removesuffix(">")).replace(_GAP, _INVALID)
         return text.removeprefix(dropped_prefix).replace(MARKER, " ").encode()
 
     return [surface(text, kind) for text, _, kind in model.pieces]

@@ -17,6 +17,9 @@ _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _MARKER_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
+# How far below the lowest piece a unigram model scores an unknown character.
+_UNKNOWN_PENALTY = 10
+
 # Protocol buffer wire types, and the sizes of the fixed ones.
 _VARINT, _DELIMITED = 0, 2
 _FIXED_BYTES = {1: 8, 5: 4}
@@ -59,7 +62,8 @@ class PieceModel:
         """Read a model file. Raises ``ValueError`` if it is damaged or uses a feature that cannot be rebuilt."""
         parts = list(_fields(content))
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(parts).get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in parts if number == part)))
+            for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         model = cls(
             pieces=tuple(_piece(dict(_fields(value))) for number, value in parts if number == _PIECES),
@@ -105,9 +109,10 @@ class PieceModel:
             yield normalizers.Prepend(" ")
 
     def _unigram(self) -> models.Model:
-        """Only normal pieces may match text. The others get a score that any other division beats."""
+        """Only normal pieces may match text. The others get a score that any division into known pieces beats."""
         lowest = min((piece.score for piece in self.pieces if piece.kind == Kind.NORMAL), default=0.0)
-        scored = [(text, score if kind == Kind.NORMAL else (lowest - 10) * len(text)) for text, score, kind in self.pieces]
+        worst = lowest - _UNKNOWN_PENALTY - 1
+        scored = [(text, score if kind == Kind.NORMAL else worst * len(text)) for text, score, kind in self.pieces]
         return models.Unigram(scored, self.ids_of(Kind.UNKNOWN)[0], self.byte_fallback)
 
     def _bpe(self) -> models.Model:

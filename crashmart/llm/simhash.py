@@ -86,7 +86,7 @@ def drop_near_duplicates(
     rows = corpus.keyed(fingerprint(text_column, shingle_words).alias("fingerprint"))
     members = _members(rows.withColumn("leader", F.struct(*KEY)), radius, bucket_rows)
     leaders = members.groupBy("component").agg(F.min("leader").alias("leader")).select("leader.*")
-    kept = corpus.keyed(F.struct("*").alias("row")).dropDuplicates(list(KEY)).join(leaders, list(KEY))
+    kept = corpus.keyed(F.struct("*").alias("row")).dropDuplicates(list(KEY)).join(leaders.hint("merge"), list(KEY))
     return kept.select("row.*")
 
 

@@ -104,7 +104,7 @@ def _cut_out(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
                     }
                 )
 
-    return texts.join(suspects, list(KEY)).mapInArrow(cut, f"anchor BIGINT, content BINARY, {_PLACE}")
+    return texts.join(suspects.hint("merge"), list(KEY)).mapInArrow(cut, f"anchor BIGINT, content BINARY, {_PLACE}")
 
 
 def _earliest_copies(stretches: DataFrame) -> DataFrame:
