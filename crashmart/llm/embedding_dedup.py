@@ -5,10 +5,11 @@
    of bits, and compares each point with a fixed window of its successors. Close vectors share long prefixes.
 3. The verified pairs of all passes are united into components.
 4. A window cannot show a point more partners than it is wide, so links are then counted exactly within each
-   component, in tiles of matrix products. No pair is ever emitted as a row.
+   component: by geometry in its core, and else in tiles of matrix products. No pair is emitted as a row.
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -21,15 +22,19 @@ from crashmart.llm import arrays
 from crashmart.llm.documents import map_values
 from crashmart.llm.graph import components, spanning_links
 from crashmart.llm.runtime import prepare_workers
+from crashmart.operators.columns import sum_or_zero, union_all
 from crashmart.operators.joins import lookup
 from crashmart.operators.ordering import ranked
+from crashmart.operators.sizing import materialize
 from crashmart.sources.workspace import checkpoint
 
 _CODE_BITS = 63
 # A sorted pass is cut into blocks of this many windows, each of which also gets the first window of the next.
 _WINDOWS_PER_BLOCK = 4
-# A component of up to this many points is one tile. Beyond that, tiles grow in size and number alike.
-_TILE_POINTS = 128
+# A component of up to this many points is one tile. Beyond that, its parts grow in size and number alike, up to a
+# size that a task can hold.
+_TILE_POINTS, _MOST_PART_POINTS = 128, 8192
+_ROUNDING_MARGIN = 1e-9
 _PRODUCTS_IN_MEMORY = 2**21
 
 
@@ -65,13 +70,10 @@ def near_duplicate_vectors(
     passes = passes_needed(largest or 0, threshold, window, miss_rate)
     found = components(_window_links(points, passes, window, threshold, seed))
 
-    members = checkpoint(lookup(points, found, ["node"]))
-    summaries = members.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("points"))
-    members = lookup(members, summaries, ["component"])
-    linked = _count_links(members, threshold).join(members.select("node", "point", "component_id"), "node")
-    only_copies = lookup(points.where("weight > 1"), found, ["node"], "anti")
+    linked = _count_links(checkpoint(lookup(points, found, ["node"], has_hot_keys=False)), threshold)
+    only_copies = lookup(points.where("weight > 1"), found, ["node"], "anti", has_hot_keys=False)
     only_copies = only_copies.selectExpr("point", "weight - 1 AS n_links", "id AS component_id")
-    verdicts = linked.drop("node").unionByName(only_copies)
+    verdicts = linked.unionByName(only_copies)
     component_id = F.coalesce("component_id", "id")
     return lookup(rows.select("id", "point"), verdicts, ["point"], "left").select(
         F.col("id").alias(id_column),
@@ -125,23 +127,75 @@ def _window_links(points: DataFrame, passes: int, window: int, threshold: float,
     rank, block_points = F.col("rank") - 1, _WINDOWS_PER_BLOCK * window
     blocks = F.array(F.floor(rank / block_points), F.floor(F.greatest(rank - window, F.lit(0)) / block_points))
     placed = ranked(entries, order, ["code", "point"], "rank").select("node", *order, "rank")
-    with_vectors = placed.join(points.select("node", "vector"), "node")
+    with_vectors = placed.join(points.select("node", "vector").hint("merge"), "node")
     in_blocks = with_vectors.withColumn("block", F.explode(F.array_distinct(blocks)))
     return in_blocks.groupBy(*order, "block").applyInArrow(link, "a BIGINT, b BIGINT")
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Each member's ``n_links``. A component is dealt into parts, and every two parts meet in one tile."""
+    """Each member's ``point``, ``n_links`` and ``component_id``.
+
+    A component's fringe and its core are each dealt into parts. Every two parts meet in one tile, unless both
+    belong to the core, whose points are known to link with each other.
+    """
 
     def count(tile: pa.Table) -> pa.Table:
         return _count_in_tile(tile, threshold)
 
-    parts = F.ceil(F.sqrt(F.col("points") / _TILE_POINTS))
-    own, every = F.pmod(F.xxhash64("point"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    dealt = members.select("component", "node", "weight", "vector", own.alias("part"), every.alias("other"))
-    tiles = dealt.withColumn("tile", F.sort_array(F.array("part", "other")))
-    counted = tiles.groupBy("component", "tile").applyInArrow(count, "node BIGINT, reached BIGINT")
-    return counted.groupBy("node").agg((F.sum("reached") - 1).alias("n_links"))
+    def parts(points: Column) -> Column:
+        return F.ceil(F.greatest(F.sqrt(points / _TILE_POINTS), points / _MOST_PART_POINTS))
+
+    members, in_core = checkpoint(_with_core(members, threshold)), F.col("in_core")
+    summaries = members.groupBy("component").agg(
+        F.min("id").alias("component_id"),
+        F.sum(F.when(in_core, F.col("weight"))).alias("core_weight"),
+        parts(F.count_if(~in_core)).alias("fringe_parts"),
+        parts(F.count_if(in_core)).alias("core_parts"),
+    )
+    members = lookup(members, summaries, ["component"])
+    dealt = members.where("fringe_parts > 0").selectExpr(
+        *("component", "point", "weight", "vector"),
+        "IF(in_core, fringe_parts + pmod(hash(point), core_parts), pmod(hash(point), fringe_parts)) AS part",
+        "explode(sequence(0, fringe_parts + IF(in_core, 0, core_parts) - 1)) AS other",
+    )
+    tiles = dealt.withColumn("tile", F.sort_array(F.array("part", "other"))).groupBy("component", "tile")
+    in_own_core = members.selectExpr("point", "component_id", "IF(in_core, core_weight, 0) AS reached")
+    return (
+        union_all([in_own_core, tiles.applyInArrow(count, "point STRING, reached BIGINT")])
+        .groupBy("point")
+        .agg((F.sum("reached") - 1).alias("n_links"), F.min("component_id").alias("component_id"))
+    )
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Add ``in_core``: whether a point lies within half the threshold's angle of its component's mean direction.
+
+    Any two such points are linked by the triangle inequality, so a tight cluster costs no more than its size.
+    """
+
+    def dot(left: Column, right: Column) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+    directed = members.withColumn("direction", map_values(_directions, "ARRAY<DOUBLE>", F.col("vector")))
+    means = (
+        directed.select("component", F.posexplode("direction"))
+        .groupBy("component", "pos")
+        .agg(F.avg("col").alias("x"))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("mean"))
+    )
+    means = materialize(means, values=sum_or_zero(F.size("mean")))
+    means = replace(means, bytes=means.bytes + 8 * means.metrics["values"])
+    mean, least = F.col("mean"), math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    in_core = dot(F.col("direction"), mean) > least * F.sqrt(dot(mean, mean))
+    return lookup(directed, means, ["component"]).withColumn("in_core", in_core).drop("direction", "mean")
+
+
+def _directions(vectors: pa.Array) -> pa.Array:
+    values, offsets = arrays.items_of(vectors)
+    values, owner = values.to_numpy().astype(np.float64), arrays.owners(offsets)
+    values /= np.maximum.reduceat(np.abs(values), offsets[:-1])[owner]
+    return arrays.list_array(values / np.sqrt(arrays.piece_sums(values**2, offsets, np.float64))[owner], offsets)
 
 
 def _codes(vectors: pa.Array, passes: int, seed: int) -> pa.Array:
@@ -176,7 +230,7 @@ def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
         for rows in np.array_split(askers, 1 + len(askers) * len(partners) // _PRODUCTS_IN_MEMORY):
             is_close = (_cosines(matrix[rows], matrix[partners]) >= threshold) | (rows[:, None] == partners)
             reached[rows] = is_close @ weights[partners]
-    return pa.table({"node": tile["node"], "reached": reached})
+    return pa.table({"point": tile["point"], "reached": reached})
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -20,7 +20,6 @@ from crashmart.llm import arrays
 from crashmart.llm.documents import map_texts, with_fields
 from crashmart.llm.quantile_sketch import merge, quantiles, sketch
 from crashmart.operators.joins import lookup
-from crashmart.operators.sizing import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 

@@ -40,7 +40,8 @@ def test_pairs_at_the_threshold_a_chain_a_dense_cluster_and_copies(spark):
     random = np.random.default_rng(3)
     vectors = list(random.standard_normal((900, 32)))
     vectors += [at_cosine(random, vectors[place], (0.9801, 0.9799)[place % 3 == 0]) for place in range(200)]
-    vectors += [at_cosine(random, vectors[300], 0.989) for _ in range(600)] + [vectors[301]] * 300
+    vectors += [at_cosine(random, vectors[300], random.uniform(0.985, 1)) for _ in range(900)]
+    vectors += [at_cosine(random, vectors[302], 0.999) for _ in range(300)] + [vectors[301]] * 300
     for _ in range(60):
         vectors.append(at_cosine(random, vectors[-2], 0.985))
     rows = [(5000 - place, vector.tolist(), place % 2) for place, vector in enumerate(vectors)]
