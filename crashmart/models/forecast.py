@@ -1,50 +1,62 @@
-"""Forecasts of daily crash counts per cause."""
+"""Forecasts of daily crash counts per cause.
+
+Spark reduces the reports to counts per cause and day. The daily total of all common causes gets a model of trend,
+weekday and month, and each cause takes its recent share of that, adjusted for its own season. Days count less the
+older they are and the further they lie above the model, so neither a stray date nor a flood of copies sets a pattern.
+"""
 
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
-from crashmart.operators.columns import sum_or_zero
+from crashmart.operators.columns import small_table, sum_or_zero
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import materialize
 from crashmart.operators.vocabulary import least_count
 from crashmart.sources.tables import read_input
 from crashmart.sources.workspace import checkpoint
 
-# With less history than this, a trend cannot be told from the seasons.
-_DAYS_FOR_A_TREND = 2 * 365
-_RECENT_DAYS = 365
-_BUSY_DAY_QUANTILE = 0.99
-# The columns of each factor of the model, and the crashes' worth of evidence that pulls it towards 1.
-_FACTORS = {
-    ("cause",): 0,
-    ("weekday",): 20,
-    ("month",): 20,
-    ("cause", "month"): 100,
-    ("is_recent",): 20,
-    ("cause", "is_recent"): 100,
-}
+_DAYS_PER_YEAR = 365.25
+_HALF_LIFE_YEARS = 2
+# Recording began once this share of the weighted days with reports had passed. Empty days count only from then.
+_STRAY_SHARE = 0.002
+# How far counts vary from day to day beyond chance, and the deviations from which on a day loses weight.
+_RELATIVE_SPREAD, _USUAL_DEVIATIONS = 0.2, 4
+# The prior deviations of the level, the trend per year, and each weekday and month, all as logarithms.
+_PRIOR_SPREADS = np.array([np.inf, 0.1, *[0.25] * (7 + 12)])
+# The crashes' worth of evidence that pulls a cause's share in a month towards its share in all months.
+_SEASON_EVIDENCE = 100
+_NEWTON_STEPS = 25
 
 
 def forecast_causes(reports: DataFrame, first_day: date, days: int, share: Fraction) -> DataFrame:
     """The ``actual`` count and the ``forecast`` for ``days`` days from ``first_day``, from earlier reports.
 
-    Covers the causes with at least ``share`` of the history, so the model's table has at most
-    ``1 / share`` rows per calendar day. A forecast is a linear trend of all crashes times factors for the
-    cause, the weekday, the month, the cause's own season, and the level of the last year.
+    Covers the causes with at least ``share`` of the history. One total per day with reports is collected.
     """
-    series = _daily_series(reports, first_day, days, share)
-    fitted = series.select(
-        "*",
-        F.dayofweek("crash_day").alias("weekday"),
-        F.month("crash_day").alias("month"),
-        (F.datediff(F.lit(first_day), "crash_day") <= _RECENT_DAYS).alias("is_recent"),
-        _trend(series).alias("forecast"),
+    spark = reports.sparkSession
+    daily = _daily_counts(reports, first_day, share)
+    totals = daily.where(F.col("crash_day") < first_day).groupBy("crash_day").sum("actual").toArrow()
+    if not totals.num_rows:
+        return small_table(spark, [], "cause STRING, crash_day DATE, actual BIGINT, forecast DOUBLE")
+    past, counts = (column.to_numpy() for column in totals.sort_by("crash_day").columns)
+    coefficients, weights = _fit_totals(past, counts, np.datetime64(first_day))
+    future = [first_day + timedelta(days=day) for day in range(days)]
+    expected = np.exp(_design(np.array(future, "datetime64[D]"), np.datetime64(first_day)) @ coefficients)
+
+    day_weights = small_table(spark, zip(past.tolist(), weights, strict=True), "crash_day DATE, weight DOUBLE")
+    calendar = F.arrays_zip(F.lit(future).alias("crash_day"), F.lit(expected.tolist()).alias("expected"))
+    return (
+        _monthly_shares(lookup(daily, day_weights, ["crash_day"]))
+        .select("*", F.inline(calendar))
+        .where(F.col("month") == F.month("crash_day"))
+        .join(daily.where(F.col("crash_day") >= first_day), ["cause", "crash_day"], "left")
+        .selectExpr("cause", "crash_day", "coalesce(actual, 0) AS actual", "share * expected AS forecast")
     )
-    for columns, evidence in _FACTORS.items():
-        fitted = fitted.withColumn("forecast", F.col("forecast") * _correction(columns, evidence))
-    return fitted.where("known IS NULL").select("cause", "crash_day", "actual", "forecast")
 
 
 def daily_forecast(
@@ -54,49 +66,66 @@ def daily_forecast(
     return forecast_causes(read_input(spark, data_dir, "raw_accidents"), first_day, days, Fraction(1, 100))
 
 
-def _daily_series(reports: DataFrame, first_day: date, days: int, share: Fraction) -> DataFrame:
-    """The ``actual`` count of each common cause on every day, and as ``known`` the count to learn from.
-
-    The latter is held to about twice a busy day, so that one flood of repeated reports sets no pattern.
-    """
+def _daily_counts(reports: DataFrame, first_day: date, share: Fraction) -> DataFrame:
+    """The ``actual`` count of each common cause on the days that have any."""
     cause, crash_day = normalize_upper("prim_contributory_cause"), F.to_date("crash_date")
-    daily = checkpoint(
+    in_history = sum_or_zero(F.when(F.col("crash_day") < first_day, F.col("actual")))
+    daily = materialize(
         reports.where("crash_date IS NOT NULL AND prim_contributory_cause IS NOT NULL")
         .groupBy(cause.alias("cause"), crash_day.alias("crash_day"))
-        .agg(F.count("*").alias("actual"))
-    )
-    is_history = F.col("crash_day") < first_day
-    total, earliest = daily.where(is_history).agg(sum_or_zero("actual"), F.min("crash_day")).first()
-    calendar = F.sequence(F.lit(earliest or first_day), F.lit(first_day + timedelta(days=days - 1)))
-    busy_day = F.percentile(F.when(is_history, F.col("actual")), _BUSY_DAY_QUANTILE).over(Window.partitionBy("cause"))
-    plausible = 2 * busy_day + 1
-    return checkpoint(
-        daily.where(is_history)
-        .groupBy("cause")
-        .agg(F.sum("actual").alias("crashes"))
-        .where(F.col("crashes") >= least_count(total, share))
-        .select("cause", F.explode(calendar).alias("crash_day"))
-        .join(daily, ["cause", "crash_day"], "left")
-        .fillna(0, ["actual"])
-        .withColumn("known", F.when(is_history, F.least("actual", plausible)))
+        .agg(F.count("*").alias("actual")),
+        history=in_history,
     )
+    causes = daily.df.groupBy("cause").agg(in_history.alias("crashes"))
+    common = causes.where(F.col("crashes") >= least_count(daily.metrics["history"], share))
+    return checkpoint(lookup(daily.df, common, ["cause"], "semi"))
 
 
-def _trend(series: DataFrame) -> Column:
-    """The least-squares line through the history, kept above a tenth of its mean. A short history is flat."""
-    day_no = F.unix_date("crash_day")
-    line = series.where("known IS NOT NULL").agg(
-        F.max(day_no) - F.min(day_no), F.regr_slope("known", day_no), F.regr_intercept("known", day_no), F.avg("known")
-    )
-    span, slope, intercept, mean = line.first()
-    if span is None or span < _DAYS_FOR_A_TREND:
-        return F.lit(1.0)
-    return F.greatest(intercept + slope * day_no, F.lit(mean / 10))
-
-
-def _correction(columns: tuple[str, ...], evidence: int) -> Column:
-    """The ratio of observed to so far expected crashes among the history's days that share these columns."""
-    alike = Window.partitionBy(*columns)
-    observed = F.sum("known").over(alike)
-    expected = F.sum(F.when(F.isnotnull("known"), F.col("forecast"))).over(alike)
-    return F.coalesce(F.try_divide(observed + evidence, expected + evidence), F.lit(1))
+def _fit_totals(past: np.ndarray, counts: np.ndarray, first_day: np.datetime64) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients of a log-linear model of the counts on the sorted ``past`` days, and each day's weight.
+
+    Priors pull trend and seasons towards none, so they come in gradually as the history grows.
+    """
+    recorded = np.cumsum(_recency(past, past[-1]))
+    began = past[np.searchsorted(recorded, _STRAY_SHARE * recorded[-1])]
+    calendar = np.union1d(past, np.arange(began, first_day))
+    places = np.searchsorted(calendar, past)
+    observed = np.bincount(places, counts, len(calendar))
+    design, recency = _design(calendar, first_day), _recency(calendar, first_day)
+
+    precisions = _PRIOR_SPREADS**-2
+    coefficients = np.zeros(len(precisions))
+    coefficients[0] = np.log(np.median(counts))
+    for _ in range(_NEWTON_STEPS):
+        mean = np.exp(design @ coefficients)
+        inflation = 1 + _RELATIVE_SPREAD**2 * mean
+        deviations = (observed - mean) / np.sqrt(1 + mean * inflation)
+        weights = recency / np.maximum(1, deviations / _USUAL_DEVIATIONS) ** 2
+        slope = design.T @ (weights * (observed - mean) / inflation) - precisions * coefficients
+        curvature = design.T * (weights * mean / inflation) @ design + np.diag(precisions)
+        step = np.linalg.solve(curvature, slope)
+        coefficients += step / max(1, np.abs(step).max())
+    return coefficients, weights[places]
+
+
+def _recency(days: np.ndarray, latest: np.datetime64) -> np.ndarray:
+    return 0.5 ** ((latest - days).astype(float) / _DAYS_PER_YEAR / _HALF_LIFE_YEARS)
+
+
+def _design(days: np.ndarray, first_day: np.datetime64) -> np.ndarray:
+    """One row per day: 1, its time, its weekday and its month. Time levels off over decades, as trends do."""
+    decades = (days - first_day).astype(float) / _DAYS_PER_YEAR / 10
+    weekday, month = days.astype(int) % 7, days.astype("datetime64[M]").astype(int) % 12
+    return np.column_stack([np.ones(len(days)), 10 * np.arctan(decades), np.eye(7)[weekday], np.eye(12)[month]])
+
+
+def _monthly_shares(weighted: DataFrame) -> DataFrame:
+    """Each cause's ``share`` of the weighted crashes in each ``month``. The windows see twelve rows per cause."""
+    crashes = F.col("actual") * F.col("weight")
+    by_month = (sum_or_zero(F.when(F.month("crash_day") == month, crashes)) for month in range(1, 13))
+    causes = weighted.groupBy("cause").agg(F.sum(crashes).alias("in_all"), F.array(*by_month).alias("by_month"))
+    months = causes.select("cause", "in_all", F.posexplode("by_month").alias("place", "in_month"))
+    all_causes = Window.partitionBy("place")
+    usual = F.zeroifnull(F.try_divide("in_all", F.sum("in_all").over(all_causes)))
+    share = (F.col("in_month") + _SEASON_EVIDENCE * usual) / (F.sum("in_month").over(all_causes) + _SEASON_EVIDENCE)
+    return months.select("cause", (F.col("place") + 1).alias("month"), share.alias("share"))

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_upper
 from crashmart.models import linear
-from crashmart.operators.columns import small_table, sum_or_zero, union_all
-from crashmart.operators.joins import lookup
-from crashmart.operators.sizing import Measured, materialize
+from crashmart.operators.columns import small_table, union_all
 from crashmart.operators.vocabulary import Vocabulary
 from crashmart.plans.measures import injury_counts, is_injury_crash
 from crashmart.schema import CALENDAR_COLUMNS, CIRCUMSTANCE_COLUMNS
@@ -26,8 +24,6 @@ FEATURES = (*CIRCUMSTANCE_COLUMNS, "num_units", *CALENDAR_COLUMNS)
 
 # The inverse variance of the normal prior on every coefficient. Its pull fades as the data grow.
 _PRIOR_PRECISION = 5.0
-# Grades beyond this many share one more class, and split its probability by their training counts.
-_OWN_CLASSES = 15
 
 
 def fit_classifier(examples: DataFrame, classes: int) -> PipelineModel:
@@ -89,25 +85,24 @@ def severity_classifier(
 ) -> DataFrame:
     """The chance of each injury grade for every later crash, from a model of the earlier ones.
 
-    Saves the model and ``grades``, which tells the class of each grade, and scores with both.
+    Every grade is a class of its own. Saves the model and ``grades``, which numbers them, and scores with both.
     """
     output = output or new_folder(spark, "severity")
     typed = read_input(spark, data_dir, "typed_accidents")
     reports = typed.withColumn("grade", normalize_upper("most_severe_injury"))
     is_earlier = linear.dated_before(training_ends)
     graded = reports.where(is_earlier & F.isnotnull("most_severe_injury"))
-    classes = _classes_of_grades(graded)
-    model = fit_classifier(lookup(graded, classes, ["grade"]), classes=min(classes.rows, _OWN_CLASSES + 1))
-    model = linear.save_and_load(model, f"{output}/severity_model")
-    grades = store(classes.df, f"{output}/grades")
-    scored = with_chances(model, reports.where(~is_earlier))
-    if classes.rows == 1:
-        # A model needs two classes, but the second one then stands for no grade.
-        scored = scored.withColumn("chances", F.lit([1.0]))
+    names = sorted(row.grade for row in graded.select("grade").distinct().collect())
+    classes = store(small_table(spark, enumerate(names), "label INT, grade STRING"), f"{output}/grades")
+    grades = F.lit([row.grade for row in sorted(classes.collect())]).cast("array<string>")
+    examples = graded.withColumn("label", (F.array_position(grades, F.col("grade")) - 1).cast("int"))
+    model = linear.save_and_load(fit_classifier(examples, classes=len(names)), f"{output}/severity_model")
+    # A model needs two classes, but with one grade the second stands for none.
+    chance = F.lit(1.0) if len(names) == 1 else F.expr("chances[label]")
     return (
-        scored.selectExpr("id", "grade AS actual", "posexplode_outer(chances) AS (label, chance)")
-        .join(F.broadcast(grades) if classes.is_small else grades, "label")
-        .selectExpr("id", "grade", "grade = actual AS is_actual", "chance * share AS probability")
+        with_chances(model, reports.where(~is_earlier))
+        .select("id", "chances", F.col("grade").alias("actual"), F.posexplode(grades).alias("label", "grade"))
+        .select("id", "grade", F.expr("grade = actual AS is_actual"), chance.alias("probability"))
     )
 
 
@@ -141,14 +136,3 @@ def adjusted_injury_odds(
 def _fit_weighted(estimator: LogisticRegression, examples: DataFrame, vocabulary: Vocabulary) -> PipelineModel:
     patterns = linear.by_pattern(examples, vocabulary, "label").agg(F.sum("weight").alias("weight"))
     return linear.fit(estimator, checkpoint(patterns), vocabulary)
-
-
-def _classes_of_grades(graded: DataFrame) -> Measured:
-    """Each ``grade`` with its class ``label`` and its ``share`` of that class."""
-    counts = materialize(graded.groupBy("grade").count(), reports=sum_or_zero("count"))
-    leading = dict(counts.df.orderBy(F.desc("count"), "grade").limit(_OWN_CLASSES).collect())
-    other_reports = counts.metrics["reports"] - sum(leading.values())
-    place = F.array_position(F.lit(list(leading)).cast("array<string>"), F.col("grade"))
-    label = F.when(place > 0, place - 1).otherwise(_OWN_CLASSES)
-    share = F.when(place > 0, 1.0).otherwise(F.try_divide("count", F.lit(other_reports)))
-    return materialize(counts.df.select("grade", label.cast("int").alias("label"), share.alias("share")))

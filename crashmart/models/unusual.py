@@ -14,26 +14,30 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashmart.functions.text import normalize_upper
 from crashmart.operators.association import Pair, pair_frequencies
+from crashmart.operators.duplicates import count_copies
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import materialize
 from crashmart.operators.vocabulary import Vocabulary
 from crashmart.schema import CATEGORY_COLUMNS, COUNT_COLUMNS
 from crashmart.sources.tables import read_input
+from crashmart.sources.workspace import checkpoint
 
 COLUMNS = (*CATEGORY_COLUMNS, *COUNT_COLUMNS)
 
-# Values below this share, or beyond this many, count as one rare value of their column. That bounds the
-# size of the model.
-_OWN_LEVEL_SHARE = Fraction(1, 1000)
-_MOST_LEVELS = 64
+# Values below this share are too few to show what they go with, so in the tree they stand together. Each still
+# has its own rarity.
+_OWN_LEVEL_SHARE = Fraction(1, 500)
 
 
 def score_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``id``: ``rarity``, ``conflict``, their sum ``surprise`` (all in nats), and the ``oddest_pair``.
 
     A conflict above 0 means that the report's related values meet less often than chance would have it.
-    A null says nothing either way.
+    Rarity follows each value's own frequency, however low. A null says nothing either way.
     """
-    vocabulary = Vocabulary.learn(reports, columns, _OWN_LEVEL_SHARE).most_frequent(_MOST_LEVELS)
+    vocabulary = Vocabulary.learn(reports, columns, _OWN_LEVEL_SHARE)
     coded = vocabulary.encode(reports)
     joint = _joint_shares(coded, vocabulary)
     tree = _strongest_tree({pair: float((shares * _lift(shares)).sum()) for pair, shares in joint.items()})
@@ -46,7 +50,8 @@ def score_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     pair_names = F.lit([f"{columns[i]} & {columns[j]}" for i, j in tree])
     oddest = F.array_position("conflicts", F.array_max("conflicts")).cast("int")
     return (
-        coded.select("id", _total(rarities).alias("rarity"), conflicts.alias("conflicts"))
+        lookup(coded, _rarity_among_the_rare(reports, vocabulary), ["id"], "left", has_hot_keys=False)
+        .select("id", (_total(rarities) + F.zeroifnull("_further")).alias("rarity"), conflicts.alias("conflicts"))
         .withColumn("conflict", _total(F.col("conflicts")))
         .select(
             "id",
@@ -64,6 +69,18 @@ def unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports(read_input(spark, data_dir, "typed_accidents"), COLUMNS)
 
 
+def _rarity_among_the_rare(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per ``id`` with a rare value: how much ``_further`` rarity it takes to tell which of the rare values it has."""
+    columns = vocabulary.columns
+    coded = vocabulary.encode(reports.withColumn("_values", F.array(*(F.col(name).cast("string") for name in columns))))
+    cells = coded.select("id", "_values", F.posexplode(F.array(*columns)).alias("place", "code")).where("code = 0")
+    rare = checkpoint(cells.select("id", "place", normalize_upper(F.expr("_values[place]")).alias("label")))
+    labels = materialize(count_copies(rare, ["place", "label"], "of_label"))
+    pools = labels.reduced_to(labels.df.groupBy("place").agg(F.sum("of_label").alias("of_pool")))
+    counted = lookup(lookup(rare, labels, ["place", "label"]), pools, ["place"])
+    return counted.groupBy("id").agg(F.expr("sum(ln(of_pool / of_label)) AS _further"))
+
+
 def _joint_shares(coded: DataFrame, vocabulary: Vocabulary) -> dict[Pair, np.ndarray]:
     """The joint distribution of every pair of columns, with a little mass on combinations never seen.
 

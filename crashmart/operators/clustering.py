@@ -1,21 +1,22 @@
 """k-modes clustering of categorical rows (Huang, 1998). The same input always gives the same clusters."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import cache
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import as_column, quoted
 from crashmart.operators.columns import melt, project
+from crashmart.operators.duplicates import row_hash
 from crashmart.operators.frequencies import mode
 
 # The values of one row, and the typical row of each cluster by its number.
 type Profile = tuple[str | None, ...]
 type Profiles = Mapping[int, Profile]
 
-_SEED_CANDIDATES = 2000
+_TRIALS_PER_SEED = 24
 _DRAW_RESOLUTION = 2**40
 
 
@@ -26,7 +27,7 @@ def fit_profiles(patterns: DataFrame, columns: Sequence[str], weight: str, clust
     profile and takes new profiles from them, until nothing changes. That happens because a pass either
     lowers the total mismatches or moves a tied value lower. A cluster that loses all rows disappears.
     """
-    profiles = _best_seeds(_draw_candidates(patterns, columns, weight), clusters)
+    profiles = _seeds(patterns, columns, weight, clusters)
     while profiles:
         modes = (
             melt(assign_clusters(patterns, columns, profiles), columns, keep=["cluster", weight])
@@ -62,27 +63,38 @@ def assign_clusters(df: DataFrame, columns: Sequence[str], profiles: Profiles) -
     )
 
 
-def _draw_candidates(patterns: DataFrame, columns: Sequence[str], weight: str) -> list[Profile]:
-    """A repeatable weighted draw of rows to start from (Efraimidis and Spirakis, 2006)."""
-    names = list(map(quoted, columns))
-    uniform = (F.pmod(F.xxhash64(*names), _DRAW_RESOLUTION) + 0.5) / _DRAW_RESOLUTION
-    draw = patterns.orderBy(-F.log(uniform) / as_column(weight), *names).limit(_SEED_CANDIDATES)
+def _seeds(patterns: DataFrame, columns: Sequence[str], weight: str, clusters: int) -> Profiles:
+    """Greedy seeding (Arthur and Vassilvitskii, 2007), with every step over all patterns.
+
+    Candidates for the next seed are drawn in proportion to their rows times their mismatches so far, and the one
+    that leaves the fewest mismatches in the whole table is taken.
+    """
+    seeds: dict[int, Profile] = {}
+    values = F.array(*map(quoted, columns))
+    for cluster in range(1, clusters + 1):
+        so_far = F.coalesce(F.array_min(_mismatches(values, list(seeds.values()))), F.lit(len(columns)))
+        unmatched = patterns.withColumn("_so_far", so_far).where("_so_far > 0")
+        candidates = _draw(unmatched, columns, as_column(weight) * F.col("_so_far"), seed=cluster)
+        if not candidates:
+            break
+        tried = unmatched.select(quoted(weight), "_so_far", F.posexplode(_mismatches(values, candidates)))
+        left = tried.groupBy("pos").agg(F.sum(as_column(weight) * F.least("_so_far", "col")).alias("left"))
+        seeds[cluster] = candidates[min(left.select("left", "pos").collect()).pos]
+    return seeds
+
+
+def _draw(patterns: DataFrame, columns: Sequence[str], weight: Column, seed: int) -> list[Profile]:
+    """A repeatable weighted draw without replacement (Efraimidis and Spirakis, 2006)."""
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), row_hash(columns)), _DRAW_RESOLUTION) + 0.5) / _DRAW_RESOLUTION
+    draw = patterns.orderBy(-F.log(uniform) / weight, *map(quoted, columns)).limit(_TRIALS_PER_SEED)
     return [tuple(row) for row in project(draw, columns).collect()]
 
 
-def _best_seeds(candidates: Sequence[Profile], clusters: int) -> Profiles:
-    """Greedily pick the candidates that save the most mismatches among the candidates."""
-    if not candidates:
-        return {}
-    distances = np.zeros((len(candidates), len(candidates)), dtype=np.int16)
-    for values in zip(*candidates, strict=True):
-        numbers = {value: number for number, value in enumerate(values)}
-        codes = np.array([numbers[value] for value in values])
-        distances += codes[:, None] != codes[None, :]
-    nearest = np.full(len(candidates), len(candidates[0]), dtype=np.int16)
-    profiles = {}
-    for cluster in range(1, clusters + 1):
-        best = np.minimum(distances, nearest).sum(axis=1).argmin()
-        nearest = np.minimum(nearest, distances[best])
-        profiles[cluster] = candidates[best]
-    return profiles
+def _mismatches(values: Column, profiles: Sequence[Profile]) -> Column:
+    """The number of differing values for each profile. The profiles travel as one constant."""
+
+    def count(profile: Column) -> Column:
+        differs = F.zip_with(values, profile, lambda own, typical: (~own.eqNullSafe(typical)).cast("int"))
+        return F.aggregate(differs, F.lit(0), lambda total, one: total + one)
+
+    return F.transform(F.from_json(F.lit(json.dumps(profiles)), "ARRAY<ARRAY<STRING>>"), count)

@@ -10,13 +10,10 @@ from pyspark.sql.types import IntegralType
 
 from crashmart.functions.names import as_column, quoted
 from crashmart.operators.columns import columns_of_type
-from crashmart.operators.sizing import Measured, as_measured
-from crashmart.session import rows_per_task
+from crashmart.operators.sizing import Measured, as_measured, fixed_row_bytes
+from crashmart.session import rows_per_task, small_table_bytes
 from crashmart.sources.workspace import checkpoint
 
-# Keys beyond this many of the largest are joined unsalted; each holds under 0.01% of the rows.
-_MOST_SALTED_KEYS = 10_000
-
 
 def lookup(
     rows: DataFrame,
@@ -25,16 +22,20 @@ def lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    has_hot_keys: bool = True,
 ) -> DataFrame:
     """Attach to ``rows`` the other columns of ``table``, which has at most one row per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A table measured to be small is broadcast, and
     ``rows`` is not shuffled. Otherwise both sides are, with each hot key split over as many tasks as it
-    needs. With ``nulls_match``, null is a key value like any other.
+    needs. With ``nulls_match``, null is a key value like any other. Where no key can have many ``rows``,
+    ``has_hot_keys=False`` saves the pass that counts them.
     """
     table = as_measured(table)
     if table.is_small:
         return _join(rows, F.broadcast(table.df), on, how, nulls_match)
+    if not has_hot_keys:
+        return _join(rows, table.df.hint("merge"), on, how, nulls_match)
     salted_rows, salted_table = _salt_hot_keys(rows, table.df, on)
     return _join(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how, nulls_match).drop("_salt")
 
@@ -50,21 +51,23 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
     """Add ``_salt`` to both sides: a hot key's rows get one of several values, its table row each of them.
 
     The salt comes from a row's whole numbers and its partition, so it also splits exact copies. Nothing in
-    it is random, so a task that is run again salts its rows as before.
+    it is random, so a task that is run again salts its rows as before. Hot keys are recorded in as many hash
+    slots as can be broadcast. A key that shares a hot one's slot is split too, which does no harm.
     """
     key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in on))
     ways = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
-    hot_keys = checkpoint(
-        rows.groupBy(key_hash.alias("_hot_key"))
+    slots = F.lit(max(1, small_table_bytes(rows.sparkSession) // fixed_row_bytes(2)))
+    hot_slots = checkpoint(
+        rows.groupBy(key_hash.alias("_key"))
         .agg(ways.alias("_ways"))
         .where("_ways > 1")
-        .orderBy(F.desc("_ways"), "_hot_key")
-        .limit(_MOST_SALTED_KEYS)
+        .groupBy(F.pmod("_key", slots).alias("_slot"))
+        .agg(F.max("_ways").alias("_ways"))
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
+        marked = side.join(F.broadcast(hot_slots), F.pmod(key_hash, slots) == F.col("_slot"), "left")
+        return marked.withColumn("_salt", salt).drop("_slot", "_ways")
 
     salts = F.coalesce("_ways", F.lit(1))
     origin = F.hash(F.spark_partition_id(), *map(quoted, columns_of_type(rows, IntegralType)))

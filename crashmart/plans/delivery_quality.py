@@ -1,19 +1,20 @@
 """Watching the daily batches: what changes in them, and how late they bring their reports."""
 
-import math
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashmart.functions.dates import MICROS_PER_HOUR, micros_between
-from crashmart.operators.columns import melt, sum_or_zero, totals_of
+from crashmart.operators.columns import melt, small_table, totals_of
 from crashmart.operators.duplicates import count_copies
 from crashmart.operators.frequencies import quantiles
 from crashmart.operators.joins import lookup
-from crashmart.operators.sizing import materialize
 from crashmart.plans.cleaning import damage_fill_table, damage_fills, damage_labels
 from crashmart.schema import REPORT_COLUMNS, TEXT_COLUMNS
 from crashmart.sources.tables import read_input
+from crashmart.sources.workspace import checkpoint
 
 # A report that arrives more than this many hours after its crash is late.
 TIMELY_HOURS = 48
@@ -92,37 +93,50 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(resent, "batch_id").join(typical, "batch_id", "left")
 
 
-def crash_count_nowcast(spark: SparkSession, data_dir: str, horizon_days: int = 5) -> DataFrame:
-    """How many crashes each recent day will show once the reports still under way have arrived.
+def first_arrivals(deliveries: DataFrame) -> DataFrame:
+    """The number of distinct dated reports, ``reported``, per ``crash_day`` and day of their first ``arrival``."""
+    reports = deliveries.groupBy(*REPORT_COLUMNS).agg(F.to_date(F.min("received_at")).alias("arrival"))
+    dated = reports.withColumn("crash_day", F.to_date("crash_date")).where("crash_day <= arrival")
+    return checkpoint(count_copies(dated, ["crash_day", "arrival"], "reported"))
 
-    Covers the days since deliveries began. ``reported`` counts the distinct reports that first arrived
-    within ``horizon_days`` of their crash day, ``completeness`` is the share that a day of that age has
-    usually got, and ``expected`` corrects for the rest. Growth from one day of age to the next is measured
-    on the days old enough to show it (the chain-ladder method).
+
+def nowcast(arrivals: DataFrame) -> DataFrame:
+    """For each crash day since the first arrival: ``reported`` so far, its ``completeness``, and the ``expected`` end.
+
+    Growth from one day of age to the next is measured on all the days old enough to show it (the chain-ladder
+    method). Delays longer than the feed has run show only in its reports of older crashes, so their share of
+    all arrivals is taken to be still missing from every day. Two numbers per day of the feed are collected.
     """
-    deliveries = read_input(spark, data_dir, "crash_deliveries").withColumn("arrival", F.to_date("received_at"))
-    first_day, last_day = map(F.lit, deliveries.agg(F.min("arrival"), F.max("arrival")).first())
-    age, delay = F.datediff(last_day, "crash_day"), F.datediff("arrival", "crash_day")
-    arrivals = (
-        deliveries.where(F.to_date("crash_date") >= first_day)
-        .groupBy(*REPORT_COLUMNS)
-        .agg(F.min("arrival").alias("arrival"))
-        .withColumn("crash_day", F.to_date("crash_date"))
-        .where(delay.between(0, horizon_days))
-    )
-    steps = range(1, horizon_days + 1)
-    counted = {
-        f"{when}_{step}": sum_or_zero(F.when((age >= step) & (delay <= reach), F.col("reported")))
-        for step in steps
-        for when, reach in (("before", step - 1), ("after", step))
-    }
-    triangle = materialize(count_copies(arrivals, ["crash_day", "arrival"], "reported"), **counted)
-    totals = triangle.metrics
-    growth = [totals[f"after_{s}"] / totals[f"before_{s}"] if totals[f"before_{s}"] else 1.0 for s in steps]
-    completeness_by_age = F.lit([1 / math.prod(growth[days:]) for days in range(horizon_days + 1)])
+    first_day, last_day = map(F.lit, arrivals.agg(F.min("arrival"), F.max("arrival")).first())
+    days = arrivals.withColumns({"delay": F.datediff("arrival", "crash_day"), "age": F.datediff(last_day, "crash_day")})
+    seen_in_time = F.sum(F.when(F.col("delay") <= F.datediff(last_day, first_day), F.col("reported")))
+    [complete] = days.agg(seen_in_time / F.sum("reported")).first()
+    days = days.where(F.col("crash_day") >= first_day)
+    by_delay, by_age = (Counter(dict(days.groupBy(step).sum("reported").collect())) for step in ("delay", "age"))
+
+    # Going back from the oldest day, ``known`` holds what the days of at least this age had by that age.
+    completeness, known = [], 0
+    for age in range(max(by_age, default=0), -1, -1):
+        completeness.append((age, complete))
+        known += by_age[age]
+        if known > by_delay[age]:
+            complete *= 1 - by_delay[age] / known
+        known -= by_delay[age]
     return (
-        triangle.df.groupBy("crash_day")
+        days.groupBy("crash_day", "age")
         .agg(*totals_of("reported"))
-        .withColumn("completeness", F.get(completeness_by_age, F.least(age, F.lit(horizon_days))))
-        .withColumn("expected", F.col("reported") / F.col("completeness"))
+        .join(small_table(arrivals.sparkSession, completeness, "age INT, completeness DOUBLE"), "age")
+        .selectExpr("crash_day", "reported", "completeness", "reported / completeness AS expected")
     )
+
+
+def crash_count_nowcast(spark: SparkSession, data_dir: str, table: str = "crash_deliveries") -> DataFrame:
+    """How many crashes each recent day will show once the reports still under way have arrived, however late."""
+    return nowcast(first_arrivals(read_input(spark, data_dir, table)))
+
+
+def nowcast_backtest(spark: SparkSession, data_dir: str, as_of: date = date(2024, 6, 30)) -> DataFrame:
+    """The nowcast as it stood on an earlier day of a long feed, beside each day's ``eventual`` count by now."""
+    arrivals = first_arrivals(read_input(spark, data_dir, "crash_delivery_year"))
+    eventual = arrivals.groupBy("crash_day").agg(F.sum("reported").alias("eventual"))
+    return nowcast(arrivals.where(F.col("arrival") <= as_of)).join(eventual, "crash_day")

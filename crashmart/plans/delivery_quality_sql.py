@@ -48,21 +48,37 @@ BATCH_FILL_SHIFT = f"""
     FROM batches
 """
 
-CRASH_COUNT_NOWCAST = f"""
-    WITH reports AS (
-        SELECT crash_date::DATE AS crash_day, min(received_at)::DATE - crash_date::DATE AS delay,
-               (SELECT max(received_at)::DATE FROM crash_deliveries) - crash_date::DATE AS age
-        FROM crash_deliveries GROUP BY {listed(REPORT_COLUMNS)}),
-    timely AS (
-        FROM reports
-        WHERE delay BETWEEN 0 AND 5 AND crash_day >= (SELECT min(received_at)::DATE FROM crash_deliveries)),
-    steps AS (
-        SELECT step, count(*) FILTER (delay < step) / count(*) AS share
-        FROM (SELECT *, unnest(range(1, 6)) AS step FROM timely)
-        WHERE age >= step AND delay <= step GROUP BY step HAVING share > 0),
-    days AS (
-        SELECT crash_day, reported,
-               coalesce((SELECT product(share) FROM steps WHERE step > age), 1) AS completeness
-        FROM (SELECT crash_day, age, count(*) AS reported FROM timely GROUP BY ALL))
-    SELECT *, reported / completeness AS expected FROM days
+
+def _first_arrivals(table: str) -> str:
+    return f"""(
+        SELECT crash_date::DATE AS crash_day, min(received_at)::DATE AS arrival
+        FROM {table} GROUP BY {listed(REPORT_COLUMNS)} HAVING crash_day <= arrival
+    )"""
+
+
+def _nowcast(arrivals: str) -> str:
+    return f"""
+        WITH reports AS (
+            SELECT crash_day, arrival - crash_day AS delay, max(arrival) OVER () - crash_day AS age,
+                   max(arrival) OVER () - min(arrival) OVER () AS span
+            FROM {arrivals}),
+        cells AS (SELECT crash_day, age, delay, count(*) AS n FROM reports WHERE age <= span GROUP BY ALL),
+        steps AS (
+            SELECT step, sum(n) FILTER (delay < step) / sum(n) AS share
+            FROM (SELECT *, unnest(range(delay, age + 1)) AS step FROM cells) GROUP BY step),
+        days AS (
+            SELECT crash_day, reported,
+                   coalesce((SELECT product(share) FROM steps WHERE step > age), 1)
+                   * (SELECT avg((delay <= span)::INT) FROM reports) AS completeness
+            FROM (SELECT crash_day, age, sum(n)::BIGINT AS reported FROM cells GROUP BY ALL))
+        SELECT *, reported / completeness AS expected FROM days
+    """
+
+
+CRASH_COUNT_NOWCAST = _nowcast(_first_arrivals("crash_deliveries"))
+
+NOWCAST_BACKTEST = f"""
+    FROM ({_nowcast(_first_arrivals("crash_delivery_year") + " WHERE arrival <= '2024-06-30'")})
+    JOIN (SELECT crash_day, count(*) AS eventual FROM {_first_arrivals("crash_delivery_year")} GROUP BY ALL)
+    USING (crash_day)
 """

@@ -133,6 +133,7 @@ INPUT_SCHEMAS = {
     "raw_accidents": REPORT_SCHEMA,
     "typed_accidents": TYPED_SCHEMA,
     "crash_deliveries": DELIVERY_SCHEMA,
+    "crash_delivery_year": schema_of(("batch_id", "received_at", *REPORT_COLUMNS)),
     "crash_csv_lines": LINE_SCHEMA,
     "crash_json_payloads": schema_of(("payload_id", "payload")),
     "prior_facts": FACT_SCHEMA,
@@ -140,6 +141,18 @@ INPUT_SCHEMAS = {
 }
 LAYER_INPUTS = {"raw": RAW_TABLE, "typed": "typed_accidents", "clean": CLEAN_TABLE, "model": "prior_facts"}
 
+# Where the loads store those tables: in the folder of their layer, which may also be the data folder itself.
+LOADED_AS = {
+    name: (f"{layer}/{table}", table)
+    for name, layer, table in (
+        (RAW_TABLE, "raw", RAW_TABLE),
+        ("typed_accidents", "typed", TYPED_TABLE),
+        (CLEAN_TABLE, "clean", CLEAN_TABLE),
+        ("prior_facts", "model", FACT_TABLE),
+        *((f"prior_{dimension.name}", "model", dimension.name) for dimension in DIMENSIONS),
+    )
+}
+
 
 def for_layer[T](layer: str, by_layer: Mapping[str, T]) -> T:
     """A layer's entry. An unknown layer is refused and not taken for some default."""

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from crashmart.models.forecast import daily_forecast, forecast_causes
+from crashmart.sources.tables import read_input
 from tests.builders import report, table
 from tests.comparison import rows_of, values_of
 
@@ -21,6 +22,15 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir, raw):
     assert ((found.forecast - found.actual) ** 2).sum() <= 0.85 * ((repeated - found.actual) ** 2).sum()
 
 
+@pytest.mark.parametrize("year", [1, 1024, 1900])
+def test_one_ancient_report_changes_nothing(spark, sample_dir, year):
+    reports = read_input(spark, sample_dir, "raw_accidents")
+    before = daily_forecast(spark, sample_dir)
+    stray = table(spark, [report(crash_date=datetime(year, 6, 1), prim_contributory_cause=before.first().cause)])
+    after = forecast_causes(reports.union(stray), date(2024, 12, 1), 31, Fraction(1, 100))
+    assert values_of(after, "forecast") == pytest.approx(values_of(before, "forecast"), rel=1e-3)
+
+
 def test_neither_a_date_decades_back_nor_a_flood_of_copies_moves_the_forecast(spark):
     history = [report(crash_date=day) for day in pd.date_range("2022-12-01", "2024-11-30") for _ in range(3)]
     flood = [report(crash_date=datetime(2023, 12, 24))] * 1000

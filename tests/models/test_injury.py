@@ -69,6 +69,15 @@ def test_chances_add_up_for_a_single_grade_and_for_a_long_tail(spark, tmp_path,
     assert sum(row.probability for row in scored) == pytest.approx(1)
 
 
+def test_each_of_twenty_separable_grades_is_predicted_equally_well(spark, tmp_path):
+    kinds = [report(most_severe_injury=f"grade {n}", first_crash_type=f"type {n}") for n in range(20)]
+    reports = numbered(kinds * 200 + [row | {"crash_date": HELD_OUT_TIME} for row in kinds])
+    scored = injury.severity_classifier(spark, write_inputs(tmp_path, typed_accidents=reports))
+    chances = [row.probability for row in scored.where("is_actual").collect()]
+    assert chances == pytest.approx([chances[0]] * 20, abs=0.01)
+    assert chances[0] > 0.8
+
+
 def test_adjusted_odds_equal_those_of_newtons_method(spark, sample_dir, raw):
     known = raw.dropna(subset="injuries_total")
     counts = {(name, label): n for name in CIRCUMSTANCE_COLUMNS for label, n in known[name].value_counts().items()}

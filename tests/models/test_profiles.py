@@ -34,3 +34,9 @@ def test_profiles_do_not_depend_on_partitioning_and_null_is_a_value(spark):
     fitted = [fit_profiles(patterns.repartition(parts), ["x", "y"], "n", clusters=2) for parts in (1, 3)]
     assert fitted[0] == fitted[1]
     assert set(fitted[0].values()) == {(None, None), ("a", "b")}
+
+
+def test_a_small_distant_group_among_thousands_of_patterns_gets_a_seed(spark):
+    near = spark.range(6000).selectExpr("string(id) AS x", *(f"'a' AS {name}" for name in "pqrs"), "1 AS n")
+    far = spark.range(1).selectExpr(*(f"'z' AS {name}" for name in "xpqrs"), "300 AS n")
+    assert ("z",) * 5 in fit_profiles(near.union(far), list("xpqrs"), "n", clusters=2).values()

@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+
 from crashmart.models.unusual import unusual_reports
 from tests.builders import report, write_inputs
 
@@ -21,3 +23,12 @@ def test_common_values_that_never_meet_outscore_a_single_rare_value(spark, tmp_p
     assert scores[contradictory["id"]].oddest_pair == "weather_condition & roadway_surface_cond"
     assert max(scores, key=lambda key: scores[key].rarity) == outlier["id"]
     assert scores[blank["id"]].surprise == 0
+
+
+def test_the_rarer_a_label_the_higher_its_score_however_long_the_tail(spark, tmp_path):
+    causes = ["common"] * 1500 + ["scarce"] * 40 + ["twice", " Twice"] + [f"once {n}" for n in range(900)]
+    reports = [report(id=n, prim_contributory_cause=cause) for n, cause in enumerate(causes)]
+    scores = unusual_reports(spark, write_inputs(tmp_path, typed_accidents=reports)).collect()
+    surprise = {causes[row.id]: row.surprise for row in scores}
+    gaps = [surprise[cause] - surprise["common"] for cause in ("scarce", "twice", "once 0")]
+    assert gaps == pytest.approx([math.log(1500 / times) for times in (40, 2, 1)], abs=0.01)

@@ -50,6 +50,14 @@ def test_a_hot_key_is_spread_over_tasks_when_the_table_is_large(spark, rows, lab
     assert max(per_task.values()) <= KEYS.count(7) / 2
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_hot_keys_are_all_split_even_if_there_are_more_than_can_be_broadcast(spark, labels):
+    rows = spark.range(50 * 60).selectExpr("id", "id % 50 AS key")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = counted_rows(lookup(rows, labels, ["key"]).select("key", F.spark_partition_id()))
+    assert (per_task.total(), max(per_task.values()) < 60) == (50 * 60, True)
+
+
 def test_tables_are_measured_with_the_bytes_of_their_text(spark):
     texts = small_table(spark, [("né",), (None,)], "text STRING")
     size = (2, 2 * fixed_row_bytes(1) + 3)

@@ -47,3 +47,16 @@ def test_the_nowcast_scales_young_days_by_the_growth_of_older_ones(spark, tmp_pa
     data_dir = write_inputs(tmp_path, crash_deliveries=[*reports, sent_again])
     nowcast = [row[1:] for row in rows_of(delivery_quality.crash_count_nowcast(spark, data_dir))]
     assert nowcast == [(5, 1, 5), pytest.approx((8, 0.8, 10)), pytest.approx((6, 0.4, 15))]
+
+
+def test_the_nowcast_counts_every_delay_and_expects_those_longer_than_the_feed(spark, tmp_path):
+    # Of four reports, one took 20 days within the feed's time, and one took longer than the feed has run.
+    reports = [delivered(10, 10), delivered(10, 30, num_units=1), delivered(30, 30), delivered(1, 29)]
+    nowcast = rows_of(delivery_quality.crash_count_nowcast(spark, write_inputs(tmp_path, crash_deliveries=reports)))
+    assert [row[1:3] for row in nowcast] == [(2, 0.75), (1, 0.375)]
+
+
+def test_the_nowcast_of_a_past_day_is_closer_to_the_outcome_than_the_counts_were(spark, sample_dir):
+    recent = delivery_quality.nowcast_backtest(spark, sample_dir).where("crash_day >= '2024-05-01'")
+    reported, expected, eventual = recent.groupBy().sum("reported", "expected", "eventual").first()
+    assert abs(expected - eventual) < abs(reported - eventual) / 2
