@@ -9,5 +9,9 @@ class IntegrityError(RuntimeError):
     """Stored tables break a key or disagree with each other."""
 
 
+class UnreadableInputError(ValueError):
+    """A file or table that a job was pointed to is missing, or would be passed over by Spark."""
+
+
 class LoadFailedError(RuntimeError):
     """A run of the full load stopped before its last stage. It is safe to start it again."""

@@ -1,40 +1,29 @@
 """Consecutive row ids for large tables, without shuffling or sorting the rows."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.columns import small_table
 from crashmart.operators.joins import lookup
-from crashmart.operators.sizing import Measured, fixed_row_bytes
+from crashmart.operators.ordering import running_totals
+from crashmart.operators.sizing import Measured, materialize
+from crashmart.sources.workspace import checkpoint
 
 
-def number_by_split(
-    df: DataFrame, splits: Sequence[str], place: str, name: str, *, after: int = 0, within: Sequence[str] = ()
-) -> DataFrame:
-    """Put in front the column ``name``, which counts up from ``after + 1`` in each group of ``within``.
+def place_in_task() -> Column:
+    """A counter that starts at 0 in each task and advances only for the rows on which it is evaluated."""
+    return F.monotonically_increasing_id() % 2**33
 
-    The ``within`` and ``splits`` columns identify the file or file block that a row lies in, and splits
-    are taken in their order. ``place`` counts the rows of a split without gaps, from any start. A row's
-    number is its place plus the sizes of the earlier splits, so a task that is run again gives the same
-    numbers. One count per split is collected, which is less than Spark itself keeps to plan the scan.
+
+def rows_before(sizes: Measured, splits: Sequence[str], size: str, within: Sequence[str] = ()) -> Measured:
+    """For a table of one row per file or file block: ``_before``, the total ``size`` of the earlier ones.
+
+    Splits are taken in the order of the ``splits`` columns, anew in each group of ``within``. A row's number is
+    that total plus its place in its own split, so a task that is run again gives the same numbers.
     """
-    marked = df.withColumn("_split", F.xxhash64(*within, *splits))
-    sizes = marked.groupBy(*within, *splits, "_split").agg(F.count("*"), F.min(place), F.max(place))
-    rows_before: Counter[tuple] = Counter()
-    offsets: dict[int, int] = {}
-    for *position, split, rows, first, last in sorted(sizes.collect()):
-        if rows != last - first + 1 or split in offsets:
-            raise ValueError(f"The split {position} cannot be numbered; were some of its rows left out?")
-        group = tuple(position[: len(within)])
-        offsets[split] = after + rows_before[group] + 1 - first
-        rows_before[group] += rows
-
-    table = small_table(df.sparkSession, offsets.items(), "_split BIGINT, _offset BIGINT")
-    placed = lookup(marked, Measured(table, len(offsets), len(offsets) * fixed_row_bytes(2)), ["_split"])
-    return placed.select((F.col(place) + F.col("_offset")).alias(name), "*").drop("_split", "_offset")
+    totals = running_totals(sizes, within, splits, F.col(size))
+    return materialize(totals.select(*within, *splits, (F.col("running_total") - F.col(size)).alias("_before")))
 
 
 def number_stored_rows(stored: DataFrame, name: str = "id", *, after: int = 0, order: Sequence[str] = ()) -> DataFrame:
@@ -44,4 +33,19 @@ def number_stored_rows(stored: DataFrame, name: str = "id", *, after: int = 0, o
     of which is constant within a file, as a partition column is.
     """
     located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
-    return number_by_split(located, [*order, "_file"], "_place", name, after=after).drop("_file", "_place")
+    return _numbered(located, [*order, "_file"], name, after).drop("_file")
+
+
+def number_rows(df: DataFrame, name: str = "id", *, after: int = 0) -> DataFrame:
+    """Give any rows consecutive ids above ``after``. A checkpoint fixes which row gets which."""
+    located = df.withColumns({"_task": F.spark_partition_id(), "_place": place_in_task()})
+    return _numbered(checkpoint(located), ["_task"], name, after).drop("_task")
+
+
+def _numbered(located: DataFrame, splits: Sequence[str], name: str, after: int) -> DataFrame:
+    sizes = located.groupBy(*splits).agg(F.expr("count(*) AS _rows"), F.expr("max(_place) AS _last"))
+    sizes = materialize(sizes, incomplete=F.expr("count_if(_rows != _last + 1)"))
+    if sizes.metrics["incomplete"]:
+        raise ValueError("Files cannot be numbered when some of their rows are left out")
+    placed = lookup(located, rows_before(sizes, splits, "_rows"), splits)
+    return placed.select((F.expr("_before + _place") + (after + 1)).alias(name), "*").drop("_before", "_place")

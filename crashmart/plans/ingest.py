@@ -2,16 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.errors import IntegrityError
 from crashmart.functions.dates import US_CLOCK, parse_timestamp, parse_timestamp_lenient
 from crashmart.functions.numbers import to_integer, to_integer_lenient
-from crashmart.operators.columns import rewrite_in_loop, sum_or_zero
-from crashmart.operators.joins import lookup
+from crashmart.operators.columns import project, rewrite_in_loop, small_table, sum_or_zero
+from crashmart.plans.cleaning import clean
 from crashmart.schema import (
+    CLEAN_TABLE,
     NUMERIC_COLUMNS,
+    OPTIONAL_COLUMNS,
     RAW_TABLE,
     REPORT_COLUMNS,
     REPORT_SCHEMA,
@@ -22,12 +24,13 @@ from crashmart.schema import (
     schema_of,
 )
 from crashmart.sources import csv_files
-from crashmart.sources.tables import Table, store
-from crashmart.sources.workspace import new_folder, scratch_folder
+from crashmart.sources.csv_headers import read_by_header
+from crashmart.sources.tables import InsertOnlyTable, Table, store
+from crashmart.sources.workspace import new_folder
 
 # The rule that the strict load applies to each field.
 _RULES = {"crash_date": "date"} | dict.fromkeys(NUMERIC_COLUMNS, "number") | dict.fromkeys(TEXT_LIMITS, "length")
-_LOADED_FILES_SCHEMA = schema_of(["file_name"]).add("count", WHOLE).add("after_id", WHOLE)
+_LOADED_FILES_SCHEMA = schema_of(["file_name"]).add("count", WHOLE).add("load", WHOLE)
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +40,14 @@ def raw_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/{RAW_TABLE}", REPORT_SCHEMA)
 
 
-def typed_table(spark: SparkSession, folder: str) -> Table:
+def typed_table(spark: SparkSession, folder: str) -> InsertOnlyTable:
     """The typed table in a folder: an id and the report columns, with length limits."""
-    return Table(spark, f"{folder}/{TYPED_TABLE}", TYPED_SCHEMA, text_limits=TEXT_LIMITS)
+    return InsertOnlyTable(spark, f"{folder}/{TYPED_TABLE}", TYPED_SCHEMA, text_limits=TEXT_LIMITS)
 
 
 def typed_leniently(records: DataFrame) -> DataFrame:
     """The sound records with their declared types. Unreadable dates and numbers become null."""
-    dated = csv_files.sound_records(records).withColumn("crash_date", parse_timestamp_lenient("crash_date"))
-    return rewrite_in_loop(dated, NUMERIC_COLUMNS, to_integer_lenient)
+    return _with_lenient_types(csv_files.sound_records(records))
 
 
 def typed_strictly(records: DataFrame) -> DataFrame:
@@ -59,25 +61,9 @@ def violations(records: DataFrame) -> DataFrame:
 
     The rules are ``malformed`` (the whole line, as column ``*``), ``date``, ``number`` and ``length``.
     """
-    rule, found = F.col("rule"), F.col("found")
-    properties = {
-        "column_name": ["*", *_RULES],
-        "rule": ["malformed", *_RULES.values()],
-        "limit": [None, *map(TEXT_LIMITS.get, _RULES)],
-    }
-    is_broken = (
-        F.when(rule == "length", F.length(found) > F.col("limit"))
-        .when(rule == "number", to_integer_lenient(found).isNull())
-        .when(rule == "date", US_CLOCK.parse(found).isNull())
-        .otherwise(True)
-    )
-    fields = F.posexplode(F.array("malformed_line", *_RULES)).alias("place", "found")
-    return (
-        records.select("file_name", "line_no", fields)
-        .withColumns({name: F.get(F.lit(values), "place") for name, values in properties.items()})
-        .where(found.isNotNull() & is_broken)
-        .select("file_name", "line_no", "column_name", "rule", "found")
-    )
+    broken = records.select("file_name", "line_no", F.inline(_broken_fields()))
+    column, rule = (F.get(F.lit(names), "place") for names in (["*", *_RULES], ["malformed", *_RULES.values()]))
+    return broken.select("file_name", "line_no", column.alias("column_name"), rule.alias("rule"), "found")
 
 
 def load_raw(spark: SparkSession, source: str, folder: str) -> bool:
@@ -90,13 +76,28 @@ def load_raw(spark: SparkSession, source: str, folder: str) -> bool:
     if raw.is_loaded():
         log.info("%s already has rows; nothing is loaded", raw.path)
         return False
-    with scratch_folder(spark) as staging:
-        records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
-        store(csv_files.malformed_lines(records), f"{folder}/quarantine")
-        raw.replace(typed_leniently(records))
+    with csv_files.open_lines(spark, source) as lines:
+        store(csv_files.malformed_lines(lines, REPORT_COLUMNS), f"{folder}/quarantine")
+        raw.replace(typed_leniently(csv_files.records_of(lines, REPORT_COLUMNS)))
     return True
 
 
+def load_by_header(spark: SparkSession, source: str, raw_folder: str, clean_folder: str) -> DataFrame:
+    """Replace the raw and the clean table from CSV files whose columns differ, and return the clean one.
+
+    Columns are matched by each file's own header, and quoted fields may hold line breaks. A report column that a
+    file lacks is null. Any other column is kept as text, and takes part when cleaning compares rows.
+    """
+    with csv_files.open_lines(spark, source) as lines:
+        records, malformed = read_by_header(lines, REPORT_COLUMNS)
+        store(malformed, f"{raw_folder}/quarantine")
+        raw = store(_with_lenient_types(records), f"{raw_folder}/{RAW_TABLE}")
+    optional = [name for name in OPTIONAL_COLUMNS if name in raw.columns]
+    unknown = [name for name in raw.columns if name not in (*REPORT_COLUMNS, *optional)]
+    cleaned = clean(project(raw, [*REPORT_COLUMNS, *optional, *unknown]))
+    return store(project(cleaned, sorted(cleaned.columns, key=unknown.__contains__)), f"{clean_folder}/{CLEAN_TABLE}")
+
+
 def refusals(records: DataFrame) -> DataFrame:
     """Each file with a violation: its count of ``violations``, and the first of them as the reason."""
     first_violation = F.min(F.struct("line_no", "column_name", "rule", "found"))
@@ -111,31 +112,35 @@ def refusals(records: DataFrame) -> DataFrame:
 def load_typed(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Append the flawless CSV files in ``source`` to the typed table in ``folder``, creating it if absent.
 
-    A file with any violation is refused whole, and one whose name is in ``loaded_files`` is passed over,
+    A file with any violation is refused whole, and one whose name is in ``loaded_files`` is not even opened,
     so the load can be repeated once refused files are mended. Ids continue after the highest stored one,
     in the order of file names and lines. Returns the :func:`refusals` as stored in ``refused_files``.
     """
     typed = typed_table(spark, folder)
-    loaded_files = Table(spark, f"{folder}/loaded_files", _LOADED_FILES_SCHEMA, partitioned_by=("after_id",))
-    loaded_files.create_if_absent()
-    highest_id = _highest_id(typed, loaded_files) if typed.exists() else 0
-    typed.create_if_absent()
-    with scratch_folder(spark) as staging:
-        records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
-        refused = store(refusals(records), f"{folder}/refused_files")
-        # Files are listed before their rows are written. The entry counts only once the ids have moved on.
-        loaded = loaded_files.read().where(F.col("after_id") < highest_id)
-        left_out = refused.select("file_name").union(loaded.select("file_name"))
-        accepted = lookup(records, left_out, ["file_name"], "anti")
-        loaded_files.replace_partitions(accepted.groupBy("file_name", F.lit(highest_id).alias("after_id")).count())
-        typed.append(typed_strictly(csv_files.number_records(accepted, after=highest_id)))
+    loaded_files = Table(spark, f"{folder}/loaded_files", _LOADED_FILES_SCHEMA, partitioned_by=("load",))
+    names = small_table(spark, zip(csv_files.list_files(spark, source)), "landed STRING")
+    for table in (typed, loaded_files):
+        table.create_if_absent()
+    # Files are listed before their rows are written. The entry counts only once its load is published.
+    load = typed.loads() + 1
+    loaded = loaded_files.read().where(F.col("load") < load)
+    highest_id = _highest_id(typed, loaded)
+    new = names.join(loaded, csv_files.original_name(F.col("landed")) == F.col("file_name"), "anti")
+    with csv_files.open_lines(spark, source, sorted(row.landed for row in new.collect())) as lines:
+        census = csv_files.Census.take(csv_files.split_records(lines, REPORT_COLUMNS), F.size(_broken_fields()) > 0)
+        flawed = csv_files.split_records(census.flagged_lines(), REPORT_COLUMNS)
+        refused = store(refusals(flawed), f"{folder}/refused_files")
+        accepted = census.without(refused)
+        loaded_files.replace_partitions(accepted.records_per_file().withColumn("load", F.lit(load)))
+        if not accepted.records_per_file().isEmpty():
+            typed.append(typed_strictly(csv_files.records_of(accepted.with_ids(lines, highest_id), REPORT_COLUMNS)))
     return refused
 
 
 def infer_column_types(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Store each CSV file's ``column_types`` as its records show them, to see where it leaves the schema."""
-    with scratch_folder(spark) as staging:
-        records = csv_files.read_records(spark, source, REPORT_COLUMNS, staging)
+    with csv_files.open_lines(spark, source) as lines:
+        records = csv_files.records_of(lines, REPORT_COLUMNS)
         return store(csv_files.infer_types(records, REPORT_COLUMNS), f"{folder}/column_types")
 
 
@@ -146,10 +151,31 @@ def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None =
     return store(violations(records), f"{output}/violations")
 
 
-def _highest_id(typed: Table, loaded_files: Table) -> int:
-    """The highest stored id, or 0. Fails if a load stopped after publishing only part of its rows."""
+def _with_lenient_types(records: DataFrame) -> DataFrame:
+    dated = records.withColumn("crash_date", parse_timestamp_lenient("crash_date"))
+    return rewrite_in_loop(dated, NUMERIC_COLUMNS, to_integer_lenient)
+
+
+def _broken_fields() -> Column:
+    """A record's violations: the ``place`` of the field, the whole line coming first, and the text ``found``."""
+    rules, limits = F.lit(["malformed", *_RULES.values()]), F.lit([None, *map(TEXT_LIMITS.get, _RULES)])
+
+    def if_broken(found: Column, place: Column) -> Column:
+        is_broken = (
+            F.when(rules[place] == "length", F.length(found) > limits[place])
+            .when(rules[place] == "number", to_integer_lenient(found).isNull())
+            .when(rules[place] == "date", US_CLOCK.parse(found).isNull())
+            .otherwise(True)
+        )
+        return F.when(found.isNotNull() & is_broken, F.struct(place.alias("place"), found.alias("found")))
+
+    return F.array_compact(F.transform(F.array("malformed_line", *_RULES), if_broken))
+
+
+def _highest_id(typed: Table, loaded: DataFrame) -> int:
+    """The highest stored id, or 0. Fails if the table has lost rows of the files that it has loaded."""
     stored, highest_id = typed.read().agg(F.count("*"), F.zeroifnull(F.max("id"))).first()
-    listed = loaded_files.read().where(F.col("after_id") < highest_id).agg(sum_or_zero("count")).first()[0]
+    listed = loaded.agg(sum_or_zero("count")).first()[0]
     if stored < listed:
         raise IntegrityError(f"{typed.path} holds {stored} rows, but its loaded files have {listed} records")
     return highest_id

@@ -1,23 +1,26 @@
 """The steps that read, tidy and fill single values."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashmart.functions import dates, money, numbers, text
 from crashmart.operators.columns import rewrite
 from crashmart.operators.impute import impute
-from crashmart.operators.joins import lookup
 from crashmart.plans.cleaning import with_damage_bounds
-from crashmart.plans.ingest import violations
 from crashmart.schema import DAMAGE_BOUNDS, REPORT_COLUMNS
 from crashmart.sources.csv_files import read_line_table, sound_records
 from crashmart.sources.tables import read_input
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crash time of every record in the CSV files that the strict load accepts."""
-    records = read_line_table(spark, data_dir, REPORT_COLUMNS)
-    accepted = lookup(records, violations(records).select("file_name").distinct(), ["file_name"], "anti")
-    return accepted.select("file_name", "line_no", dates.parse_timestamp("crash_date").alias("crash_date"))
+    """The crash time of every CSV record in the one format of the strict load, or the ``problem`` with it.
+
+    A ``malformed`` line, and a ``date`` in any other format, are set aside with a null time.
+    """
+    records = read_line_table(spark, data_dir, REPORT_COLUMNS).withColumn("parsed", dates.US_CLOCK.parse("crash_date"))
+    is_unreadable = F.isnotnull("crash_date") & F.isnull("parsed")
+    problem = F.when(F.isnotnull("malformed_line"), "malformed").when(is_unreadable, "date")
+    return records.select("file_name", "line_no", F.col("parsed").alias("crash_date"), problem.alias("problem"))
 
 
 def parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """The results of the value steps in DuckDB SQL."""
 
 from crashmart.plans.common_sql import amount, mode_of, standard, trimmed, whole, with_bounds
-from crashmart.plans.ingest_sql import TEXT_RECORDS, VALIDATE_CSV_FILES, any_time, us_time
+from crashmart.plans.ingest_sql import TEXT_RECORDS, any_time, us_time
 
 _BOUNDS = with_bounds("typed_accidents")
 
 PARSE_TIMESTAMP = f"""
-    SELECT file_name, line_no, {us_time("crash_date")} AS crash_date FROM ({TEXT_RECORDS})
-    WHERE file_name NOT IN (SELECT file_name FROM ({VALIDATE_CSV_FILES}))
+    SELECT file_name, line_no, {us_time("crash_date")} AS crash_date,
+           CASE WHEN malformed_line IS NOT NULL THEN 'malformed'
+                WHEN crash_date IS NOT NULL AND {us_time("crash_date")} IS NULL THEN 'date' END AS problem
+    FROM ({TEXT_RECORDS})
 """
 PARSE_TIMESTAMP_LENIENT = f"""
     SELECT file_name, line_no, crash_date, {any_time("crash_date")} AS crash_time

@@ -5,17 +5,25 @@ text, and only lines that are well formed are handed to its parser. Large files
 blocks, and no line is shuffled.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crashmart.errors import UnreadableInputError
 from crashmart.functions.names import as_column
 from crashmart.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from crashmart.operators.columns import melt, missing_to_null
-from crashmart.operators.numbering import number_by_split
+from crashmart.operators.joins import lookup
+from crashmart.operators.numbering import place_in_task, rows_before
+from crashmart.operators.sizing import Measured, materialize
+from crashmart.session import session_settings
+from crashmart.sources import filesystem
 from crashmart.sources.tables import read_input, store
 
 # The spellings of a missing value that spreadsheets and dataframe libraries write.
@@ -40,81 +48,176 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# The columns of staged records that tell where each one lies, for :func:`number_records`.
-POSITION_COLUMNS = ("_file", "_block", "_record")
-
 # A field is quoted, with inner quotes doubled, or else does not start with a quote.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:{OPEN_FIELD}"|(?!")[^,]*+)'
 # The non-character that Spark's CSV parser takes for the end of a record.
 _RECORD_END = "\uffff"
 # The types that can be inferred, each able to hold the values of those before it.
 _TYPES = ["bigint", "double", "string"]
 
+# The names that Spark's readers pass over, and those among them that are its own bookkeeping.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_MARKER_NAME = re.compile(r"_SUCCESS|_temporary|\..*\.crc", re.DOTALL)
+_BLOCK = ["file_name", "_block"]
+
+
+def landing_name(file_name: str) -> str:
+    """The name under which to land a file so that Spark reads it. Records get the original name back."""
+    return re.sub(r"\A(?:[_.]|%(?=5F|2E|25))", lambda first: f"%{ord(first[0]):02X}", file_name)
+
+
+def original_name(landed: Column) -> Column:
+    """The inverse of :func:`landing_name`."""
+    first, rest = F.left(landed, F.lit(3)), F.substr(landed, F.lit(4))
+    return F.when(first.isin("%5F", "%2E", "%25"), F.concat(F.url_decode(first), rest)).otherwise(landed)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the data files in a folder. Raises if it is missing or holds one that Spark would not read."""
+    if not filesystem.exists(spark, folder):
+        raise UnreadableInputError(f"{folder} does not exist")
+    names = [name for name in filesystem.list_names(spark, folder) if not _MARKER_NAME.fullmatch(name)]
+    if hidden := {name: landing_name(name) for name in names if _HIDDEN_NAME.fullmatch(name)}:
+        raise UnreadableInputError(f"Spark would skip files in {folder}; finish them or rename them: {hidden}")
+    return names
+
+
+def one_block_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, scans never put two file blocks in one task, so a task's rows count a block's lines."""
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    settings = {"spark.sql.files.openCostInBytes": block_bytes, "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+    return session_settings(spark, settings)
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The lines of some files, as a batch or a stream that must run with :func:`one_block_per_task`.
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of the files in a folder, with the file and block they lie in, as a batch or a stream."""
-    return reader.text(folder, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
+    Besides ``file_name`` and ``line_text``, a line has its ``_block``, its ``_place`` there from 0, the
+    ``_line_end`` that was cut off, and its place as a ``_record``, which is null for the header and empty lines.
+    """
+    name = original_name(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
+    lines = reader.text(paths, lineSep="\n").select(
+        name.alias("file_name"),
+        F.expr("_metadata.file_block_start AS _block"),
+        place_in_task().alias("_place"),
+        F.expr("IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text"),
+        F.expr("IF(endswith(value, '\\r'), '\\r\\n', '\\n') AS _line_end"),
     )
+    return lines.withColumn("_record", F.when(F.expr("line_text != '' AND _block + _place > 0"), place_in_task()))
+
+
+@contextmanager
+def open_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Iterator[DataFrame]:
+    """The :func:`scan_lines` of a folder's files, or of those with these ``names``, for use within the block."""
+    listed = list_files(spark, folder)
+    paths = folder if names in (None, listed) else [f"{folder}/{_without_wildcards(name)}" for name in names]
+    with one_block_per_task(spark):
+        yield scan_lines(spark.read, paths)
+
+
+@dataclass(frozen=True)
+class Census:
+    """What one scan tells: the size of every block, and the lines that were flagged.
+
+    A block knows only the order of its own lines. Line numbers and ids follow from the sizes of the blocks before.
+    """
+
+    tally: Measured
+
+    @classmethod
+    def take(cls, lines: DataFrame, is_flagged: Column | bool = False) -> "Census":
+        """Count the lines of :func:`scan_lines`, keeping those records that are flagged."""
+        is_kept = F.isnotnull("_record") & F.lit(is_flagged)
+        kept = lines.withColumn("_kept", F.when(is_kept, F.struct("_place", "line_text")))
+        sizes = F.count("*").alias("_lines"), F.count("_record").alias("_records")
+        return cls(materialize(kept.groupBy(*_BLOCK, "_kept").agg(*sizes).select("*", "_kept.*").drop("_kept")))
+
+    def flagged_lines(self) -> DataFrame:
+        """``file_name``, ``line_no`` and ``line_text``."""
+        flagged = self.with_line_numbers(self.tally.df.where("_place IS NOT NULL"))
+        return flagged.select("file_name", "line_no", "line_text")
+
+    def with_line_numbers(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``line_no`` in its file, from 1."""
+        placed = lookup(lines, rows_before(self._blocks(), ["_block"], "_lines", within=["file_name"]), _BLOCK)
+        return placed.withColumn("line_no", F.expr("_before + _place + 1")).drop("_before")
+
+    def with_ids(self, records: DataFrame, after: int) -> DataFrame:
+        """Give the records of the counted files consecutive ids above ``after``, by file name and then line."""
+        placed = lookup(records, rows_before(self._blocks(), _BLOCK, "_records"), _BLOCK)
+        return placed.withColumn("id", F.expr("_before + _record") + (after + 1)).drop("_before")
+
+    def without(self, files: DataFrame) -> "Census":
+        """The census of all but the files with these distinct values of ``file_name``."""
+        others = lookup(self.tally.df, self.tally.reduced_to(files.select("file_name")), ["file_name"], "anti")
+        return Census(self.tally.reduced_to(others))
+
+    def records_per_file(self) -> DataFrame:
+        """``file_name`` and ``count`` for each file that has a record."""
+        return self.tally.df.groupBy("file_name").agg(F.sum("_records").alias("count")).where("count > 0")
+
+    def _blocks(self) -> Measured:
+        sizes = self.tally.df.groupBy(*_BLOCK).agg(*(F.sum(size).alias(size) for size in ("_lines", "_records")))
+        return self.tally.reduced_to(sizes) if self.tally.is_small else materialize(sizes)
+
+
+def is_malformed(line: Column, fields: int) -> Column:
+    """Whether a record has a broken quote or more than this many fields."""
+    return ~line.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{fields - 1}}}+\z")
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a well-formed record without their quotes, whatever characters they hold."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),")), unquoted)
 
 
 def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``line_text`` by ``malformed_line`` and one text field per name in ``columns``.
+    """Add ``malformed_line`` and one text field per name in ``columns``.
 
-    Short records are padded with nulls, and missing tokens become null. A line with extra fields, a broken
-    quote or the non-character U+FFFF has only nulls, and its text in ``malformed_line``.
+    Short records are padded with nulls, and missing tokens become null. A line with extra fields or a broken
+    quote has only nulls, and its text in ``malformed_line``.
     """
-    line = F.col("line_text")
-    is_sound = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z") & ~line.contains(_RECORD_END)
+    line, names = F.col("line_text"), ("_front", *columns)
+
+    def as_struct(fields: Column) -> Column:
+        return F.struct(*(F.get(fields, place).alias(name) for place, name in enumerate(names)))
+
     # An empty field in front keeps the parser from swallowing a byte order mark.
-    schema = StructType([StructField(name, StringType()) for name in ("_front", *columns)])
-    fields = F.from_csv(F.concat(F.lit(","), line), schema.toDDL(), {"escape": '"'})
+    padded = F.concat(F.lit(","), line)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    parsed = F.from_csv(padded, schema.toDDL(), {"escape": '"'})
+    matched = F.transform(F.array(split_fields(padded)), as_struct)[0]
+    fields = F.when(line.contains(_RECORD_END), matched).otherwise(parsed)
     records = (
-        lines.withColumn("malformed_line", F.when(~is_sound, line))
+        lines.withColumn("malformed_line", F.when(is_malformed(line, len(columns)), line))
         .withColumn("_fields", F.when(F.isnull("malformed_line"), fields))
-        .selectExpr("* EXCEPT (line_text, _fields)", "_fields.* EXCEPT (_front)")
+        .selectExpr("* EXCEPT (_fields)", "_fields.* EXCEPT (_front)")
     )
     return missing_to_null(records, MISSING_TOKENS, exclude=set(records.columns) - set(columns))
 
 
-def stage_records(scanned: DataFrame, columns: Sequence[str], staging: str) -> DataFrame:
-    """Split the lines of :func:`scan_lines` once, keep them in ``staging`` and give them line numbers.
+def records_of(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`split_records` of scanned lines, without headers and empty lines."""
+    return split_records(lines.where("_record IS NOT NULL"), columns)
 
-    A block knows only the order of its own lines, so numbers follow from the sizes of the blocks before
-    it. The staged copy fixes the blocks and spares every later step the text.
-    """
-    # A counter advances only where it is evaluated, so the second one passes over empty lines.
-    counters = {
-        "_line": F.monotonically_increasing_id(),
-        "_record": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
-    }
-    staged = store(split_records(scanned.withColumns(counters), columns), staging)
-    numbered = number_by_split(staged, ["_block"], "_line", "line_no", within=["_file"])
-    records = numbered.where("line_no > 1 AND _record IS NOT NULL")
-    return records.selectExpr("file_name", "* EXCEPT (file_name, _line)")
-
-
-def read_records(spark: SparkSession, folder: str, columns: Sequence[str], staging: str) -> DataFrame:
-    """The records of all files in a folder as text, with ``file_name``, ``line_no`` and ``malformed_line``.
-
-    Header lines and empty lines are left out. The result reads from the folder ``staging``, and also has
-    the :data:`POSITION_COLUMNS`.
-    """
-    return stage_records(scan_lines(spark.read, folder), columns, staging)
+
+def store_records(spark: SparkSession, folder: str, columns: Sequence[str], path: str) -> DataFrame:
+    """Store the records of a folder's files as text, with ``file_name``, ``line_no`` and ``malformed_line``."""
+    with open_lines(spark, folder) as lines:
+        records = records_of(Census.take(lines).with_line_numbers(lines), columns)
+        return store(records.select("file_name", "line_no", "malformed_line", *map(as_column, columns)), path)
 
 
 def read_line_table(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Like :func:`read_records`, for the files that a data folder keeps line by line."""
+    """Records as :func:`store_records` gives them, for the files that a data folder keeps line by line."""
     lines = read_input(spark, data_dir, "crash_csv_lines", spread=True)
-    return split_records(lines.where("line_no != 1 AND line_text != ''"), columns)
-
-
-def number_records(records: DataFrame, name: str = "id", after: int = 0) -> DataFrame:
-    """Give all staged records of some files consecutive ids above ``after``, by file name and then line."""
-    return number_by_split(records, ["file_name", "_file", "_block"], "_record", name, after=after)
+    return split_records(lines.where("line_no != 1 AND line_text != ''"), columns).drop("line_text")
 
 
 def sound_records(records: DataFrame) -> DataFrame:
@@ -122,10 +225,9 @@ def sound_records(records: DataFrame) -> DataFrame:
     return records.where("malformed_line IS NULL").drop("malformed_line")
 
 
-def malformed_lines(records: DataFrame) -> DataFrame:
-    """The lines to quarantine: ``file_name``, ``line_no`` and ``line_text``."""
-    malformed = records.where("malformed_line IS NOT NULL")
-    return malformed.selectExpr("file_name", "line_no", "malformed_line AS line_text")
+def malformed_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The scanned lines to quarantine: ``file_name``, ``line_no`` and ``line_text``."""
+    return Census.take(lines, is_malformed(F.col("line_text"), len(columns))).flagged_lines()
 
 
 def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -152,15 +254,20 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, folder: str, staging: str, quarantine: str) -> DataFrame:
-    """CSV files of any one layout as a table, with names from the header and types from all the records.
+def read_inferred(spark: SparkSession, folder: str, path: str, quarantine: str) -> DataFrame:
+    """Store CSV files of any one layout at ``path``, with names from the header and types from all the records.
 
-    Malformed lines are stored in ``quarantine``. The result reads from the folder ``staging``.
+    Malformed lines are stored in ``quarantine``.
     """
     columns = spark.read.csv(folder, header=True, escape='"').columns
-    records = read_records(spark, folder, columns, staging)
-    store(malformed_lines(records), quarantine)
-    shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
-    widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
-    typed = (as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns)
-    return sound_records(records).select(*typed)
+    with open_lines(spark, folder) as lines:
+        store(malformed_lines(lines, columns), quarantine)
+        records = records_of(lines, columns)
+        shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
+        widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
+        typed = (as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns)
+        return store(sound_records(records).select(*typed), path)
+
+
+def _without_wildcards(name: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)

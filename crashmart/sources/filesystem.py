@@ -34,7 +34,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system."""
+    """Move a file or folder within its file system."""
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
@@ -53,9 +53,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 @contextmanager
-def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_subfolder(spark: SparkSession, parent: str, prefix: str = "scratch") -> Iterator[str]:
     """A new folder in ``parent`` for the length of the block. Only that new folder is removed afterwards."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     make_folder(spark, folder)
     try:
         yield folder

@@ -2,7 +2,8 @@
 
 import re
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashmart.functions.names import as_column
-from crashmart.operators.columns import conform, small_table
-from crashmart.schema import INPUT_SCHEMAS, LAYER_INPUTS, for_layer
+from crashmart.operators.columns import conform, project, small_table
+from crashmart.schema import INPUT_SCHEMAS, LAYER_INPUTS, LOADED_AS, for_layer
 from crashmart.sources import filesystem
+from crashmart.sources.workspace import scratch_folder
 
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -29,12 +31,16 @@ REPLACING_ATTEMPT = 2**31 - 1
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``name`` of a data folder, with its declared schema if it has one.
 
+    The folder holds it as ``<name>.parquet``, or under the name and layer in which the loads store it.
     ``spread`` is for jobs with heavy work per row: a table too small to give every core a split is
     repartitioned. Larger tables are never shuffled for this.
     """
-    path = f"{data_dir}/{name}.parquet"
-    reader = spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else spark.read
-    table = reader.parquet(path)
+    places = [f"{data_dir}/{place}" for place in (f"{name}.parquet", *LOADED_AS.get(name, ()))]
+    path = next((place for place in places if filesystem.exists(spark, place)), places[0])
+    if name in INPUT_SCHEMAS:
+        table = project(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path), INPUT_SCHEMAS[name].names)
+    else:
+        table = spark.read.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2:
@@ -48,8 +54,12 @@ def read_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 
 
 def store(df: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the rows and schema of the table at ``path``, and return the rows as stored."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partitioned_by))
+    """Replace the rows and schema of the table at ``path``, and return the rows as stored.
+
+    If computing the rows fails, the old table stays as it is.
+    """
+    with _safe_to_overwrite(df, path) as rows:
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partitioned_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -109,9 +119,10 @@ class Table:
         self._writer(rows).option(_ATTEMPT, secrets.randbelow(REPLACING_ATTEMPT)).parquet(self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        writer = self._writer(rows).option(_ATTEMPT, REPLACING_ATTEMPT)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        """Replace all rows. If computing or checking the new ones fails, the old ones stay."""
+        with _safe_to_overwrite(self._checked(rows), self.path) as checked:
+            writer = checked.write.partitionBy(*self.partitioned_by).option(_ATTEMPT, REPLACING_ATTEMPT)
+            writer.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace only the partitions that occur in ``rows``. They appear once every task has finished."""
@@ -125,8 +136,44 @@ class Table:
         return True
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._checked(rows).write.partitionBy(*self.partitioned_by)
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
         limited = {name: _limited(name, limit) for name, limit in self.text_limits.items()}
-        return conform(rows, self.schema).withColumns(limited).write.partitionBy(*self.partitioned_by)
+        return conform(rows, self.schema).withColumns(limited)
+
+
+class InsertOnlyTable(Table):
+    """A table whose appends appear whole or not at all, even if the writer dies while it commits.
+
+    Each append is written to a folder that readers skip, and published by renaming that to ``load=<number>``.
+    """
+
+    def loads(self) -> int:
+        """The number of appends that have been published."""
+        return len(filesystem.list_names(self.spark, self.path, "load=*"))
+
+    def read(self) -> DataFrame:
+        """The rows of all published appends."""
+        return super().read().drop("load")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as the next load."""
+        with filesystem.temporary_subfolder(self.spark, self.path, prefix="_unpublished") as hidden:
+            self._writer(rows).parquet(f"{hidden}/rows")
+            filesystem.rename(self.spark, f"{hidden}/rows", f"{self.path}/load={self.loads() + 1}")
+
+
+@contextmanager
+def _safe_to_overwrite(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Spark empties a table before it computes what replaces it. So where there is one, compute that first."""
+    spark = rows.sparkSession
+    if not filesystem.exists(spark, path) or not filesystem.size_in_bytes(spark, path):
+        yield rows
+        return
+    with scratch_folder(spark) as scratch:
+        rows.write.parquet(f"{scratch}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
 
 
 def _limited(name: str, limit: int) -> Column:

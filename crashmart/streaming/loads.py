@@ -1,7 +1,5 @@
 """Streams that fill the raw table, the clean table and the star."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from crashmart.plans.cleaning import DamageFills, damage_fill_table, derive_colu
 from crashmart.plans.ingest import typed_leniently
 from crashmart.plans.star import Star, as_batch
 from crashmart.schema import CLEAN_SCHEMA, CLEAN_TABLE, LINE_SCHEMA, RAW_TABLE, REPORT_COLUMNS, schema_of
-from crashmart.session import concurrently, session_settings
+from crashmart.session import session_settings
 from crashmart.sources import csv_files
 from crashmart.sources.tables import Table
 from crashmart.sources.workspace import scratch_folder
@@ -35,17 +33,15 @@ class CsvIngest:
         self.quarantine = AppendOnceTable(feed, "quarantine", LINE_SCHEMA)
 
     def start(self) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped."""
-        return self._feed.start(csv_files.scan_lines(self._feed.reader(), self._feed.source), self._write)
+        """Start the stream, or resume it where it stopped. Raises if a file has landed that Spark would skip."""
+        feed = self._feed
+        csv_files.list_files(feed.spark, feed.source)
+        with csv_files.one_block_per_task(feed.spark):
+            return feed.start(csv_files.scan_lines(feed.reader(), feed.source), self._write)
 
     def _write(self, lines: DataFrame, batch_no: int) -> None:
-        with scratch_folder(self._feed.spark) as staging:
-            records = csv_files.stage_records(lines, REPORT_COLUMNS, staging)
-            writes = [
-                partial(self.raw.append, typed_leniently(records), batch_no),
-                partial(self.quarantine.append, csv_files.malformed_lines(records), batch_no),
-            ]
-            concurrently(self._feed.spark, writes)
+        self.quarantine.append(csv_files.malformed_lines(lines, REPORT_COLUMNS), batch_no)
+        self.raw.append(typed_leniently(csv_files.records_of(lines, REPORT_COLUMNS)), batch_no)
 
 
 class CleanIngest:

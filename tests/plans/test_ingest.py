@@ -1,13 +1,15 @@
+import gzip
 from datetime import datetime
 
 import pytest
 
-from crashmart.errors import IntegrityError
+from crashmart.errors import IntegrityError, UnreadableInputError
 from crashmart.plans import ingest
 from crashmart.schema import TYPED_SCHEMA
-from crashmart.sources.tables import Table
+from crashmart.sources import filesystem
+from crashmart.sources.tables import store
 from tests.builders import csv_line, report, table, write_csv
-from tests.comparison import JOB_FAILURE, rows_of
+from tests.comparison import rows_of
 from tests.faults import InjectedError, failing
 
 
@@ -23,7 +25,7 @@ def test_the_lenient_load_runs_once_and_quarantines_malformed_lines(spark, tmp_p
 
 
 def test_a_missing_source_fails_the_load(spark, tmp_path):
-    with pytest.raises(JOB_FAILURE):
+    with pytest.raises(UnreadableInputError):
         ingest.load_raw(spark, str(tmp_path / "absent"), str(tmp_path))
     assert not ingest.raw_table(spark, str(tmp_path)).exists()
 
@@ -45,16 +47,40 @@ def test_the_strict_load_takes_each_file_whole_and_once_or_not_at_all(spark, tmp
     assert rows_of(reasons) == [(f"{rule}.csv", 2, 3, rule) for rule in flaws]
 
     write_csv(source / "date.csv", [csv_line(num_units=4)], line_end="\r\n")
-    with failing(Table, "append"), pytest.raises(InjectedError):
+    with failing(filesystem, "rename"), pytest.raises(InjectedError):
         ingest.load_typed(spark, str(source), folder)
     ingest.load_typed(spark, str(source), folder)
     typed = ingest.typed_table(spark, folder).read()
     assert rows_of(typed.select("id", "num_units")) == [(1, 1), (2, 2), (3, 3), (4, 4)]
 
 
-def test_a_strict_load_that_published_only_part_of_its_rows_is_noticed(spark, tmp_path):
+def test_a_typed_table_that_has_lost_rows_is_noticed(spark, tmp_path):
     write_csv(tmp_path / "source" / "a.csv", [csv_line(), csv_line()])
     ingest.load_typed(spark, str(tmp_path / "source"), str(tmp_path))
-    ingest.typed_table(spark, str(tmp_path)).replace(table(spark, [report(id=1)], TYPED_SCHEMA))
+    store(table(spark, [report(id=1)], TYPED_SCHEMA), f"{tmp_path}/accidents/load=1")
     with pytest.raises(IntegrityError, match="holds 1 rows, but its loaded files have 2"):
         ingest.load_typed(spark, str(tmp_path / "source"), str(tmp_path))
+
+
+def test_a_second_strict_load_opens_only_the_new_files(spark, tmp_path):
+    source, folder = tmp_path / "source", str(tmp_path)
+    source.mkdir()
+    (source / "%5Ffirst.csv.gz").write_bytes(gzip.compress(f"header\n{csv_line(num_units=1)}\n".encode()))
+    ingest.load_typed(spark, str(source), folder)
+    # Damage made up for the test, which would fail any job that opened the file.
+    (source / "%5Ffirst.csv.gz").write_bytes(b"no longer gzip")
+    write_csv(source / "next [2]*.csv", [csv_line(num_units=2, alignment="\uffff")])
+    for _ in range(2):
+        assert ingest.load_typed(spark, str(source), folder).isEmpty()
+    assert rows_of(ingest.typed_table(spark, folder).read().select("id", "num_units")) == [(1, 1), (2, 2)]
+
+
+def test_the_load_by_header_carries_optional_columns_and_line_breaks_to_the_clean_table(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    (tmp_path / "source" / "a.csv").write_text('age_of_driver,weather_condition,alignment\n34.0,"FOG\n","A\r\nB"\n')
+    (tmp_path / "source" / "b.csv").write_text("district,num_units\nnorth,2.0\nnorth,2\n")
+    clean = ingest.load_by_header(spark, f"{tmp_path}/source", f"{tmp_path}/raw", f"{tmp_path}/clean")
+    assert rows_of(clean.select("district", "num_units", "age_of_driver", "weather_condition", "alignment")) == [
+        (None, None, 34, "fog", "A\r\nB"),
+        ("north", 2, None, None, None),
+    ]

@@ -3,17 +3,20 @@ import gzip
 import io
 import random
 
+import pytest
+
+from crashmart.errors import UnreadableInputError
 from crashmart.operators.columns import small_table
 from crashmart.session import session_settings
 from crashmart.sources import csv_files
-from tests.comparison import rows_of
+from tests.comparison import rows_of, values_of
 
 COLUMNS = ["a", "b", "c"]
 
 
 def split(spark, lines):
     numbered = small_table(spark, enumerate(lines), "line_no INT, line_text STRING")
-    return [row[1:] for row in rows_of(csv_files.split_records(numbered, COLUMNS))]
+    return [row[2:] for row in rows_of(csv_files.split_records(numbered, COLUMNS))]
 
 
 def test_quoting_padding_and_missing_tokens(spark):
@@ -24,6 +27,7 @@ def test_quoting_padding_and_missing_tokens(spark):
         "short": ("short", None, None),
         ",,back\\": (None, None, "back\\"),
         '"""",","': ('"', ",", None),
+        'not\uffffcut,"""\uffff,",NA': ("not\uffffcut", '"\uffff,', None),
         "\ufeffa,#\x00,\r": ("\ufeffa", "#\x00", "\r"),
     }
     assert split(spark, expected) == [(None, *fields) for fields in expected.values()]
@@ -31,7 +35,7 @@ def test_quoting_padding_and_missing_tokens(spark):
 
 def test_extra_fields_and_broken_quotes_make_a_line_malformed(spark):
     # Broken lines, made up for the test.
-    lines = ["1,2,3,4", "1,2,3,", '1,"open', '1,"doubled""', '"closed"early,2', '"', "cut\uffffoff"]
+    lines = ["1,2,3,4", "1,2,3,", '1,"open', '1,"doubled""', '"closed"early,2', '"']
     assert split(spark, lines) == [(line, None, None, None) for line in lines]
 
 
@@ -54,10 +58,23 @@ def test_lines_and_records_are_numbered_across_blocks_and_files(spark, tmp_path)
     expected = [("a.csv.gz", 2, "first"), ("a.csv.gz", 3, " ")]
     expected += [("b 100%+.csv", number, text) for number, text in lines.items() if text]
     small_blocks = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
-    with session_settings(spark, small_blocks):
-        records = csv_files.read_records(spark, str(source), COLUMNS, str(tmp_path / "staging"))
-    numbered = csv_files.number_records(records, after=10).select("id", "file_name", "line_no", "a")
-    assert rows_of(numbered) == [(number, *record) for number, record in enumerate(expected, start=11)]
+    with session_settings(spark, small_blocks), csv_files.open_lines(spark, str(source)) as scanned:
+        census = csv_files.Census.take(scanned)
+        records = csv_files.records_of(census.with_ids(census.with_line_numbers(scanned), after=10), COLUMNS)
+        numbered = rows_of(records.select("id", "file_name", "line_no", "a"))
+    assert numbered == [(number, *record) for number, record in enumerate(expected, start=11)]
+
+
+def test_files_that_spark_would_skip_are_reported_and_can_be_landed_under_a_safe_name(spark, tmp_path):
+    source, names = tmp_path / "source", ["%25.csv", "%5Fa.csv", "%other.csv", ".b.csv", "_late.csv"]
+    source.mkdir()
+    for name in names:
+        (source / csv_files.landing_name(name)).write_text("a\n1\n")
+    (source / "_SUCCESS").touch()
+    assert values_of(csv_files.store_records(spark, str(source), COLUMNS, f"{tmp_path}/records"), "file_name") == names
+    (source / "_unseen.csv").write_text("a\n1\n")
+    with pytest.raises(UnreadableInputError, match="_unseen.csv"):
+        csv_files.list_files(spark, str(source))
 
 
 def test_types_are_inferred_from_every_field_as_written(spark):

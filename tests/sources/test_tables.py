@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from crashmart.operators.columns import small_table
-from crashmart.sources.tables import REPLACING_ATTEMPT, Table, store
+from crashmart.sources import filesystem
+from crashmart.sources.tables import REPLACING_ATTEMPT, InsertOnlyTable, Table, store
 from tests.comparison import JOB_FAILURE, rows_of, stored_files
+from tests.faults import InjectedError, failing
 
 SCHEMA = "id BIGINT, label STRING"
 
@@ -73,6 +75,26 @@ def test_storing_replaces_the_schema_too(spark, tmp_path, rows):
     assert spark.read.parquet(str(tmp_path)).columns == ["other"]
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark, table, rows):
+    table.replace(rows((1, "a")))
+    with pytest.raises(JOB_FAILURE, match="longer than 3"):
+        table.replace(rows((2, "long")))
+    with pytest.raises(JOB_FAILURE, match="made up"):
+        store(spark.range(1).selectExpr("id + int(raise_error('made up')) AS id"), table.path)
+    assert rows_of(table.read()) == [(1, "a")]
+
+
+def test_an_insert_that_dies_before_its_one_rename_shows_nothing(spark, tmp_path, rows):
+    table = InsertOnlyTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
+    table.append(rows((1, "a")))
+    store(rows((9, "left by a killed writer")), f"{tmp_path}/_unpublished-0/rows")
+    with failing(filesystem, "rename"), pytest.raises(InjectedError):
+        table.append(rows((2, "b"), (3, "c")).repartition(2))
+    assert rows_of(table.read()) == [(1, "a")]
+    table.append(rows((2, "b")))
+    assert (rows_of(table.read()), table.loads()) == ([(1, "a"), (2, "b")], 2)
+
+
 def test_partitions_without_new_rows_stay(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), StructType.fromDDL(SCHEMA), partitioned_by=("label",))
     table.replace(rows((1, "007"), (2, "a/b")))
