@@ -1,7 +1,10 @@
 """Relational databases over JDBC. Rows travel between executors and the database, in parallel."""
 
+import dataclasses
+import hashlib
 import logging
 import math
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -11,19 +14,24 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from crashmart.errors import IntegrityError
 from crashmart.functions.names import quoted
-from crashmart.operators.columns import cast_columns, conform
+from crashmart.operators.columns import cast_columns, conform, project
+from crashmart.operators.duplicates import fingerprint
+from crashmart.operators.numbering import number_rows
 from crashmart.session import is_single_machine, rows_per_task
-from crashmart.sources.workspace import scratch_folder, shared_folder
+from crashmart.sources.workspace import checkpoint, scratch_folder, shared_folder
 
 DATABASE_URL = "spark.crashmart.database.url"
+# The hidden primary key of tables that declare none.
+ROW_ID = "row_id"
 
 _ROWS_PER_STATEMENT = 1000
 _WRITE_ATTEMPTS = 3
-_CUTS_PER_RANGE = 32
+_ALL_ROWS = "1 = 1"
+_BATCH_KEY = "batch_key"
 # A throwaway database needs no log file and no flushing, and no writer should lock out the others.
 _THROWAWAY_DERBY = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -37,10 +45,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Dialect:
-    """How a database quotes names, and its column type for each Spark type."""
+    """How a database quotes names, divides integers and hashes a value, and its type for each Spark type."""
 
     quote: str
+    divided_by: str
     column_types: Mapping[str, str]
+    hashes: Mapping[str, str]
 
     def name(self, column: str) -> str:
         return self.quote + column.replace(self.quote, 2 * self.quote) + self.quote
@@ -48,10 +58,20 @@ class _Dialect:
 
 _NUMBER_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
 # Dialects by JDBC subprotocol. Derby passes its timestamps through the JVM's time zone, which moves some
-# clock times, so it stores them as ISO text.
+# clock times, so it stores them as ISO text. It has no hash function, so numbers and lengths stand in.
 _DIALECTS = {
-    "derby": _Dialect('"', _NUMBER_TYPES | {"string": "CLOB", "timestamp_ntz": "CLOB"}),
-    "mysql": _Dialect("`", _NUMBER_TYPES | {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"}),
+    "derby": _Dialect(
+        '"',
+        "/",
+        _NUMBER_TYPES | {"string": "CLOB", "timestamp_ntz": "CLOB"},
+        {"bigint": "MOD({}, 65521)", "int": "MOD({}, 65521)", "string": "LENGTH({})"},
+    ),
+    "mysql": _Dialect(
+        "`",
+        "DIV",
+        _NUMBER_TYPES | {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
+        dict.fromkeys(("bigint", "int", "string", "timestamp_ntz"), "CRC32({})"),
+    ),
 }
 
 
@@ -59,15 +79,27 @@ _DIALECTS = {
 class DatabaseTable:
     """A table's name, columns and keys.
 
-    ``foreign_keys`` maps a column to the table whose primary key has the same name. ``split_by`` is the
-    integer column along which a table without a primary key is read in parallel.
+    ``foreign_keys`` maps a column to the table whose primary key has the same name. A table without an integer
+    ``primary_key`` is created with a hidden one, which makes writes repeatable and reads even. A table that is
+    loaded ``by_batch`` has a ``batch_id`` column, and a hidden index on its hash.
     """
 
     name: str
     schema: StructType
     primary_key: str | None = None
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
-    split_by: str | None = None
+    by_batch: bool = False
+
+    @property
+    def key(self) -> str:
+        """The primary key, declared or hidden."""
+        return self.primary_key or ROW_ID
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns and the hidden ones."""
+        hidden = {ROW_ID: not self.primary_key, _BATCH_KEY: self.by_batch}
+        return StructType([*self.schema, *(StructField(name, LongType()) for name in hidden if hidden[name])])
 
     @property
     def clock_columns(self) -> list[str]:
@@ -87,114 +119,154 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def has_table(self, name: str) -> bool:
-        """Whether the connection's own schema holds a table of this name."""
+    def has_table(self, name: str, column: str | None = None) -> bool:
+        """Whether the connection's own schema holds a table of this name, with this column if one is given."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            pattern = stored_name.replace("_", catalog.getSearchStringEscape() + "_")
-            return catalog.getTables(connection.getCatalog(), connection.getSchema(), pattern, None).next()
+            underscore = catalog.getSearchStringEscape() + "_"
+            patterns = (part.replace("_", underscore) for part in (stored_name, column or "%"))
+            return catalog.getColumns(connection.getCatalog(), connection.getSchema(), *patterns).next()
 
     def create_if_absent(self, table: DatabaseTable) -> None:
         """Create the table with its primary and foreign keys, unless it exists."""
         if self.has_table(table.name):
             return
         name, types = self._dialect.name, self._dialect.column_types
-        parts = [f"{name(column.name)} {types[column.dataType.simpleString()]}" for column in table.schema]
-        if table.primary_key:
-            parts.append(f"PRIMARY KEY ({name(table.primary_key)})")
+        parts = [f"{name(column.name)} {types[column.dataType.simpleString()]}" for column in table.stored_schema]
+        parts.append(f"PRIMARY KEY ({name(table.key)})")
         for column, target in table.foreign_keys.items():
             parts.append(f"FOREIGN KEY ({name(column)}) REFERENCES {target} ({name(column)})")
-        self._execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
+        self.execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
+        if table.by_batch:
+            self.execute(f"CREATE INDEX {table.name}_batches ON {table.name} ({name(_BATCH_KEY)}, {name(table.key)})")
 
     def replace(self, table: DatabaseTable, rows: DataFrame) -> None:
-        """Replace the table's schema and rows.
-
-        Without a primary key nothing stops a repeated task from storing its rows twice, so the rows are
-        counted afterwards, and the table is written anew if there are too many.
-        """
-        for _ in range(_WRITE_ATTEMPTS):
-            if self.has_table(table.name):
-                self._execute(f"DROP TABLE {table.name}")
-            self.create_if_absent(table)
-            if table.primary_key:
-                self.insert_missing(table, rows)
-                return
-            self.append(table, rows)
-            if self.extent(table)[0] == rows.count():
-                return
-        raise IntegrityError(f"{table.name} does not hold as many rows as were sent")
+        """Replace the table's schema and rows. The old table stays until the new one is complete beside it."""
+        successor = dataclasses.replace(table, name=f"{table.name}_{uuid.uuid4().hex[:8]}")
+        self.create_if_absent(successor)
+        try:
+            self.insert_missing(successor, rows if table.primary_key else _with_keys(rows, table, after=0))
+        except Exception:
+            self.execute(f"DROP TABLE {successor.name}")
+            raise
+        if self.has_table(table.name):
+            self.execute(f"DROP TABLE {table.name}")
+        self.execute(f"RENAME TABLE {successor.name} TO {table.name}")
 
-    def append(self, table: DatabaseTable, rows: DataFrame) -> None:
-        """Insert rows by column name, in one transaction per connection.
+    def replace_batch(self, table: DatabaseTable, batch_id: str, rows: DataFrame) -> bool:
+        """Make ``rows``, which come without keys, the rows of one batch. Tells whether that changed anything.
 
-        Each connection fills its own range of the primary key in order, so they do not compete for pages.
+        New rows get keys above all stored ones and are inserted before the old ones go. So a load that stops
+        midway loses nothing, and its repeat finds the batch different and replaces it again.
         """
-        as_sent = cast_columns(conform(rows, table.schema), table.clock_columns, "string")
-        if key := table.primary_key:
-            as_sent = as_sent.repartitionByRange(self.connections, key).sortWithinPartitions(key)
-        else:
-            as_sent = as_sent.repartition(self.connections)
-        writer = as_sent.write.option("batchsize", _ROWS_PER_STATEMENT)
-        writer.jdbc(self.url, table.name, "append", dict(self.properties))
-
-    def insert_missing(self, table: DatabaseTable, rows: DataFrame) -> None:
-        """Insert the rows whose primary key the table lacks.
+        batch_key = int.from_bytes(hashlib.sha256(batch_id.encode()).digest()[:8], signed=True)
+        in_batch = f"{self._dialect.name(_BATCH_KEY)} = {batch_key}"
+        rows = rows.withColumns({"batch_id": F.lit(batch_id), _BATCH_KEY: F.lit(batch_key)})
+        if self.extent(table, in_batch)[0]:
+            checksum = fingerprint([name for name in table.schema.names if name != table.key])
+            if self.read(table, in_batch).agg(checksum).first() == rows.agg(checksum).first():
+                return False
+        [[highest]] = self._query(f"SELECT COALESCE(MAX({self._dialect.name(table.key)}), 0) FROM {table.name}")
+        self.insert_missing(table, _with_keys(rows, table, after=highest), among=in_batch)
+        self.execute(f"DELETE FROM {table.name} WHERE {in_batch} AND {self._dialect.name(table.key)} <= {highest}")
+        return True
+
+    def synchronize(self, table: DatabaseTable, rows: DataFrame) -> None:
+        """Make a table with a primary key equal to ``rows``, touching only the rows that differ."""
+        if self.extent(table)[0]:
+            stale = checkpoint(self.read(table).exceptAll(conform(rows, table.schema)).select(table.key))
+            if not stale.isEmpty():
+                listed = DatabaseTable(f"stale_{uuid.uuid4().hex[:8]}", stale.schema, table.key)
+                key = self._dialect.name(table.key)
+                self.replace(listed, stale)
+                try:
+                    self.execute(f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {listed.name})")
+                finally:
+                    self.execute(f"DROP TABLE {listed.name}")
+        self.insert_missing(table, rows)
+
+    def insert_missing(self, table: DatabaseTable, rows: DataFrame, among: str = _ALL_ROWS) -> None:
+        """Insert the rows whose primary key the table lacks. Only stored rows that meet ``among`` can have one.
 
         If an executor is lost just after it committed, the repeat of its task breaks the primary key and
         fails the write. The next attempt sends only what is still missing.
         """
+        keys_only = DatabaseTable(table.name, StructType([table.stored_schema[table.key]]), table.key)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows
-            if self.extent(table)[0]:
-                missing = rows.join(self.read(table).select(table.primary_key), table.primary_key, "anti")
+            if self.extent(table, among)[0]:
+                missing = rows.join(self.read(keys_only, among), table.key, "anti")
             try:
-                self.append(table, missing)
+                self._append(table, missing)
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
                     raise
                 log.warning("Writing %s failed; sending the missing rows again", table.name)
 
-    def read(self, table: DatabaseTable) -> DataFrame:
-        """The whole table with its declared types, one task per range of its key."""
+    def read(self, table: DatabaseTable, condition: str = _ALL_ROWS) -> DataFrame:
+        """The rows that meet a condition, with their declared types, in tasks of even size."""
         options = {"fetchsize": str(_ROWS_PER_STATEMENT), **self.properties}
         if table.clock_columns:
             options["customSchema"] = ", ".join(f"{quoted(name)} STRING" for name in table.clock_columns)
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=self._ranges(table), properties=options)
+        shares = self._key_ranges(table, condition) if self.has_table(table.name, table.key) else self._buckets(table)
+        predicates = [f"{condition} AND {share}" for share in shares or [_ALL_ROWS]]
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=options)
         return conform(rows, table.schema)
 
-    def extent(self, table: DatabaseTable, condition: str = "1 = 1") -> tuple[int, int | None, int | None]:
+    def extent(self, table: DatabaseTable, condition: str = _ALL_ROWS) -> tuple[int, int | None, int | None]:
         """The number of rows and their lowest and highest key, computed by the database."""
-        key = self._split_column(table)
+        [extent] = self._extents(table, condition)
+        return extent
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
         with self._connection() as connection:
-            statement = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table.name} WHERE {condition}"
-            result = connection.createStatement().executeQuery(statement)
-            result.next()
-            return result.getLong(1), result.getObject(2), result.getObject(3)
-
-    def _ranges(self, table: DatabaseTable) -> list[str]:
-        """Conditions that cover every row once. Crowded ranges are cut again, so uneven keys do no harm."""
-        key = self._split_column(table)
-        rows, low, high = self.extent(table, f"{key} IS NOT NULL")
-        target = min(rows_per_task(self.spark), max(_ROWS_PER_STATEMENT, rows // self.connections))
-        conditions = [f"{key} IS NULL"]
-        unchecked = [(rows, low, high)]
+            connection.createStatement().execute(statement)
+
+    def _append(self, table: DatabaseTable, rows: DataFrame) -> None:
+        """One transaction per connection. Each fills its own range of keys in order, so none competes for pages."""
+        as_sent = cast_columns(conform(rows, table.stored_schema), table.clock_columns, "string")
+        in_ranges = as_sent.repartitionByRange(self.connections, table.key).sortWithinPartitions(table.key)
+        writer = in_ranges.write.option("batchsize", _ROWS_PER_STATEMENT)
+        writer.jdbc(self.url, table.name, "append", dict(self.properties))
+
+    def _key_ranges(self, table: DatabaseTable, condition: str) -> list[str]:
+        """Conditions that cover every row once. One query sizes all cuts of a range, and crowded ones are cut again."""
+        key = self._dialect.name(table.key)
+        unchecked = [self.extent(table, condition)]
+        target = min(rows_per_task(self.spark), max(_ROWS_PER_STATEMENT, unchecked[0][0] // self.connections))
+        ranges = []
         while unchecked:
             rows, low, high = unchecked.pop()
+            between = f"{key} BETWEEN {low} AND {high}"
             if rows > 2 * target and low < high:
-                width = (high - low) // min(math.ceil(rows / target), _CUTS_PER_RANGE) + 1
-                cuts = ((start, min(start + width - 1, high)) for start in range(low, high + 1, width))
-                unchecked += [self.extent(table, f"{key} BETWEEN {start} AND {end}") for start, end in cuts]
+                cut = f"{key} {self._dialect.divided_by} {max(1, (high - low) // math.ceil(rows / target))}"
+                unchecked += self._extents(table, f"{condition} AND {between}", cut)
             elif rows:
-                conditions.append(f"{key} BETWEEN {low} AND {high}")
-        return conditions
-
-    def _split_column(self, table: DatabaseTable) -> str:
-        column = table.primary_key or table.split_by
-        if column is None:
-            raise ValueError(f"{table.name} needs a primary key or a column to split by")
-        return self._dialect.name(column)
+                ranges.append(between)
+        return ranges
+
+    def _buckets(self, table: DatabaseTable) -> list[str]:
+        """Conditions on a hash of the row, for a table that was made without any key. Each costs a full scan."""
+        dialect = self._dialect
+        templates = {column.name: dialect.hashes.get(column.dataType.simpleString(), "0") for column in table.schema}
+        terms = (f"COALESCE({template.format(dialect.name(name))}, 0)" for name, template in templates.items())
+        row_hash = " + ".join(f"{2 * place + 1} * {term}" for place, term in enumerate(terms))
+        return [f"MOD(ABS({row_hash}), {self.connections}) = {bucket}" for bucket in range(self.connections)]
+
+    def _extents(self, table: DatabaseTable, condition: str, cut: str | None = None) -> list[tuple]:
+        keys = f"SELECT {self._dialect.name(table.key)} AS k, {cut or 0} AS cut FROM {table.name} WHERE {condition}"
+        return self._query(f"SELECT COUNT(*), MIN(k), MAX(k) FROM ({keys}) AS t" + (" GROUP BY cut" if cut else ""))
+
+    def _query(self, statement: str) -> list[tuple]:
+        with self._connection() as connection:
+            result, rows = connection.createStatement().executeQuery(statement), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(map(result.getObject, places)))
+            return rows
 
     @property
     def _dialect(self) -> _Dialect:
@@ -203,10 +275,6 @@ class Database:
                 return dialect
         raise ValueError(f"The database URL must name one of: {', '.join(_DIALECTS)}")
 
-    def _execute(self, statement: str) -> None:
-        with self._connection() as connection:
-            connection.createStatement().execute(statement)
-
     def _connection(self) -> AbstractContextManager[JavaObject]:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
@@ -243,6 +311,11 @@ def throwaway_database(spark: SparkSession) -> Iterator[Database]:
                 spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
+def _with_keys(rows: DataFrame, table: DatabaseTable, after: int) -> DataFrame:
+    others = [name for name in table.stored_schema.names if name != table.key]
+    return number_rows(project(rows, others), table.key, after=after)
+
+
 @contextmanager
 def _jvm_defaults(spark: SparkSession, properties: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give these values to the JVM system properties that have none."""

@@ -20,7 +20,7 @@ def declared(name, schema, **keys):
 
 def test_replacing_and_reading_keeps_every_value(spark, database):
     database.replace(declared("kept", "old INT", primary_key="old"), spark.range(2).toDF("old"))
-    table = declared("kept", "hour BIGINT, at TIMESTAMP_NTZ, label STRING, cost DOUBLE", split_by="hour")
+    table = declared("kept", "hour BIGINT, at TIMESTAMP_NTZ, label STRING, cost DOUBLE")
     rows = [(2**63 - 1, SKIPPED_CLOCK_TIME, " é🚗 " * 10_000, 0.1), (-(2**63), None, "", 0.0), *[(None,) * 4] * 2]
     sent = small_table(spark, rows, table.schema)
     database.replace(table, sent)
@@ -37,6 +37,18 @@ def test_tasks_read_even_shares_however_the_ids_are_spread(spark, database):
     assert max(counted_rows(extracted.select(F.spark_partition_id())).values()) <= 20
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_tables_without_a_key_are_read_evenly_although_all_rows_share_an_hour(spark, database):
+    ours, theirs = (declared(name, "hour BIGINT, units BIGINT, label STRING") for name in ("ours", "theirs"))
+    sent = spark.range(160).selectExpr("8L AS hour", "nullif(id, 5) - 80 AS units", "'x' AS label")
+    database.replace(ours, sent)
+    database.execute('CREATE TABLE theirs ("hour" BIGINT, "units" BIGINT, "label" CLOB)')
+    database.execute('INSERT INTO theirs SELECT "hour", "units", "label" FROM ours')
+    for table in (ours, theirs):
+        assert_same_rows(database.read(table), sent)
+        assert max(counted_rows(database.read(table).select(F.spark_partition_id())).values()) <= 21
+
+
 def test_a_repeated_insert_sends_only_the_missing_rows(spark, database):
     table = declared("resumed", "id BIGINT", primary_key="id")
     database.replace(table, spark.range(3))
@@ -44,12 +56,13 @@ def test_a_repeated_insert_sends_only_the_missing_rows(spark, database):
     assert database.extent(table) == (5, 0, 4)
 
 
-def test_the_database_enforces_foreign_keys_and_the_write_fails(spark, database):
+def test_the_database_enforces_foreign_keys_and_a_failed_write_leaves_the_old_rows(spark, database):
     database.create_if_absent(declared("roads", "road BIGINT", primary_key="road"))
     crashes = declared("crashes", "id BIGINT, road BIGINT", primary_key="id", foreign_keys={"road": "roads"})
+    database.replace(crashes, small_table(spark, [(7, None)], crashes.schema))
     with pytest.raises(JOB_FAILURE, match="foreign key"):
         database.replace(crashes, small_table(spark, [(1, 404)], crashes.schema))
-    assert database.extent(crashes) == (0, None, None)
+    assert database.extent(crashes) == (1, 7, 7)
 
 
 def test_credentials_do_not_show_in_logs(spark):
