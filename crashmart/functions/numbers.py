@@ -14,21 +14,31 @@ _PLAIN_WHOLE = r"\A[+-]?[0-9]+(?:\.0*)?\z"
 
 
 def to_integer_lenient(value: ColumnOrName) -> Column:
-    """Decimal text with a whole value (``25``, `` 25.0``, ``4e1``) as a bigint.
+    """A number, or decimal text (``25``, `` 25.0``, ``4e1``), as a bigint if its value is whole.
 
-    Fractions, words and numbers beyond 64 bits give null. A numeric column is read by its text form.
+    Fractions, words and numbers beyond 64 bits give null.
     """
-    text = as_column(value).cast("string")
+    value = as_column(value)
+    text, real = value.cast("string"), value.try_cast("double")
     number = trim(text)
-    plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-    return plain.when(number.rlike(DECIMAL_PATTERN), _whole_value(number))
+    # The type is known when the plan is made, so the optimizer keeps only the branches for it.
+    return (
+        F.when(F.typeof(value).isin("tinyint", "smallint", "int", "bigint"), value.try_cast("bigint"))
+        .when(F.typeof(value).isin("float", "double"), F.when(_is_whole(real), real.try_cast("bigint")))
+        .when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(number.rlike(DECIMAL_PATTERN), _whole_value(number))
+    )
 
 
 def to_integer(value: ColumnOrName) -> Column:
     """Like :func:`to_integer_lenient`, but a value that is neither missing nor whole fails the job."""
     text = as_column(value).cast("string")
     failure = F.raise_error(F.concat(F.lit("Not a whole number: "), text))
-    return F.when(text != "NaN", F.coalesce(to_integer_lenient(text), failure))
+    return F.coalesce(to_integer_lenient(value), F.when(text != "NaN", failure))
+
+
+def _is_whole(real: Column) -> Column:
+    return (real == F.rint(real)) & (real < 2.0**63)
 
 
 def _whole_value(number: Column) -> Column:

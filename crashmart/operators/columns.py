@@ -93,12 +93,14 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
     return df.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), "column_name", "value")
 
 
-def summarize_columns(df: DataFrame, columns: Sequence[str], **aggregates: ColumnFunction) -> DataFrame:
-    """One row per column with its ``column_name`` and each named aggregate. One scan; no rows are shuffled."""
+def summarize_columns(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **aggregates: ColumnFunction
+) -> DataFrame:
+    """Per column and value of ``by``: ``column_name`` and each named aggregate. One scan; no rows are shuffled."""
     values = list(map(as_column, columns))
     listed = (F.array(*map(aggregate, values)).alias(name) for name, aggregate in aggregates.items())
-    summary = df.agg(F.lit(list(columns)).alias("column_name"), *listed)
-    return summary.select(F.inline(F.arrays_zip("column_name", *aggregates)))
+    summary = df.groupBy(*by).agg(F.lit(list(columns)).alias("column_name"), *listed)
+    return summary.select(*by, F.inline(F.arrays_zip("column_name", *aggregates)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -1,16 +1,20 @@
 """Estimates from one scan and fixed memory per column, for when exact answers cost too much."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import ColumnOrName, as_column
-from crashmart.operators.columns import as_doubles, melt, summarize_columns
+from crashmart.operators.columns import as_doubles, for_every_column, melt, summarize_columns, totals_of
 from crashmart.operators.frequencies import QUARTILES
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+_KLL_SIZE_TIMES_ERROR = 16
+# The square root of a million tasks, which is about what a hundred terabytes take.
+_MERGERS = 1000
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -24,23 +28,35 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact count ``n`` of non-null values and an ``estimate`` of the distinct ones."""
-    return summarize_columns(
-        df, columns, n=F.count, estimate=lambda value: F.hll_sketch_estimate(distinct_sketch(value))
-    )
+    partial = summarize_columns(_with_merger(df), columns, by=["_merger"], n=F.count, sketch=distinct_sketch)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate")
+    return for_every_column(partial.groupBy("column_name").agg(*totals_of("n"), estimate), columns, ["n", "estimate"])
 
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Per column: exact ``n`` and extremes, and quartiles whose rank is off by ``rank_error * n`` at most."""
-    summary = summarize_columns(
-        as_doubles(df, columns),
+    """Per column: exact ``n`` and extremes, and quartiles whose rank is off by ``rank_error * n`` at most.
+
+    The KLL sketch is sized for a fifth of that error at 99% confidence, which leaves no real chance of more.
+    """
+    size = math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error)
+    partial = summarize_columns(
+        _with_merger(as_doubles(df, columns)),
         columns,
+        by=["_merger"],
         n=F.count,
-        min_value=F.min,
-        quartiles=lambda value: F.percentile_approx(value, list(QUARTILES.values()), round(2 / rank_error)),
-        max_value=F.max,
+        low=F.min,
+        high=F.max,
+        sketch=lambda value: F.kll_sketch_agg_double(value, size),
+    )
+    merged = F.call_function("kll_merge_agg_double", F.col("sketch"), F.lit(size))
+    quartiles = (
+        F.when(F.sum("n") > 0, F.kll_sketch_get_quantile_double(merged, F.lit(probability))).alias(name)
+        for name, probability in QUARTILES.items()
     )
-    quartiles = (F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES))
-    return summary.select("column_name", "n", "min_value", *quartiles, "max_value")
+    summary = partial.groupBy("column_name").agg(
+        *totals_of("n"), F.min("low").alias("min_value"), *quartiles, F.max("high").alias("max_value")
+    )
+    return for_every_column(summary, columns, ["n"])
 
 
 def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -50,13 +66,20 @@ def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float
     The sketch is sized so that its worst-case error stays under a quarter of ``share``.
     """
     listed, tracked = round(2 / share), round(30 / share)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(listed), F.lit(tracked))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed}) AS top")
     return (
-        melt(df, columns)
+        melt(_with_merger(df), columns, keep=["_merger"])
         .where("value IS NOT NULL")
+        .groupBy("column_name", "_merger")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("n"), top.alias("top"))
+        .agg(*totals_of("n"), top)
         .select("column_name", "n", F.inline("top").alias("value_text", "estimate"))
         .where(F.col("estimate") >= 0.75 * share * F.col("n"))
         .select("column_name", "value_text", "n", "estimate")
     )
+
+
+def _with_merger(df: DataFrame) -> DataFrame:
+    """Add the group in which a task's sketches are merged first, so that no task has to merge them all."""
+    return df.withColumn("_merger", F.spark_partition_id() % _MERGERS)

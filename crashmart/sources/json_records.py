@@ -20,6 +20,7 @@ from crashmart.functions.numbers import to_integer_lenient
 from crashmart.operators.columns import ColumnFunction, columns_of_type, rewrite, rewrite_in_loop
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_crashmart_seal"
 
 
 def write_records(df: DataFrame, folder: str) -> None:
@@ -55,18 +56,20 @@ def unpack_payloads(payloads: DataFrame, schema: StructType) -> DataFrame:
     for data_type in dict.fromkeys(column.dataType for column in schema):
         alike = [column.name for column in schema if column.dataType == data_type]
         records = rewrite_in_loop(records, alike, _member_reader(data_type))
-    return records
+    return records.drop(_SEAL)
 
 
 def _objects_in(payload: str, members: Sequence[str]) -> Column:
     """The objects of a JSON array with these members as variants, or null if the payload is anything else."""
-    record = StructType([StructField(name, VariantType()) for name in members])
+    record = StructType([StructField(name, VariantType()) for name in members]).add(_SEAL, LongType())
     # The parser stops at the end of the first value. An element after the payload proves that the payload
-    # ended there too.
-    wrapped = F.concat(F.lit("["), payload, F.lit(",[]]"))
+    # ended there too. It holds the payload's hash, so that the payload cannot supply it.
+    seal = F.xxhash64(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',[{{"{_SEAL}":'), seal.cast("string"), F.lit("}]]"))
 
     def first_if_sound(both: Column) -> Column:
-        return F.when((F.size(both) == 2) & F.forall(F.get(both, 0), F.isnotnull), F.get(both, 0))
+        is_sealed = F.get(F.get(both, 1), 0)[_SEAL] == seal
+        return F.when(is_sealed & F.forall(F.get(both, 0), F.isnotnull), F.get(both, 0))
 
     # Passing the parsed value through a lambda keeps the optimizer from repeating the parse for each use.
     parsed = F.from_json(wrapped, ArrayType(ArrayType(record)), _STANDARD_JSON)

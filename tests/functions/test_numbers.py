@@ -5,7 +5,7 @@ import pytest
 
 from crashmart.functions.numbers import to_integer, to_integer_lenient
 from tests.builders import evaluate
-from tests.comparison import JOB_FAILURE
+from tests.comparison import JOB_FAILURE, plan_of
 
 
 def test_whole_values_are_read_and_everything_else_is_null(spark):
@@ -23,6 +23,13 @@ def test_all_forms_of_a_decimal_agree_with_exact_arithmetic(spark):
     assert evaluate(spark, to_integer_lenient, expected) == expected
 
 
+def test_numeric_columns_are_converted_without_patterns(spark):
+    expected = {-3.0: -3, 0.5: None, 2.0**62: 2**62, 2.0**63: None, -(2.0**63): -(2**63), float("inf"): None}
+    assert evaluate(spark, to_integer_lenient, expected, "DOUBLE") == expected
+    assert evaluate(spark, to_integer, [2**63 - 1], "BIGINT") == {2**63 - 1: 2**63 - 1}
+    assert "RLIKE" not in plan_of(spark.range(3).selectExpr("id / 1 AS x").select(to_integer("x").alias("n")))
+
+
 def test_strict_conversion_keeps_missing_values(spark):
     converted = evaluate(spark, to_integer, [2.0, 1e7, None, float("nan")], "DOUBLE")
     assert list(converted.values()) == [2, 10_000_000, None, None]

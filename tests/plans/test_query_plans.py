@@ -41,11 +41,12 @@ def test_the_large_table_is_not_shuffled(spark, data_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [estimates.approx_distinct_counts, estimates.approx_frequent_values, profiling.correlation_matrix]
+    ("job", "merges"),
+    [(estimates.approx_distinct_counts, 2), (estimates.approx_frequent_values, 2), (profiling.correlation_matrix, 1)],
 )
-def test_all_columns_share_one_scan_and_one_shuffle(spark, data_dir, job):
+def test_all_columns_share_one_scan_and_sketches_are_merged_in_two_levels(spark, data_dir, job, merges):
     result = job(spark, data_dir)
-    assert (plan_of(result).count("FileScan"), shuffles(result)) == (1, 1)
+    assert (plan_of(result).count("FileScan"), shuffles(result)) == (1, merges)
 
 
 def test_only_the_needed_column_is_read(spark, data_dir):

@@ -61,7 +61,7 @@ def test_a_member_of_the_wrong_type_spoils_only_its_column(spark, schema):
 def test_a_broken_payload_gives_no_records_at_all(spark, schema):
     # Broken payloads, made up for the test.
     broken = [None, "", "null", "{}", '[{}, {"units"', "[{}", "[{}] []", "[{}],[{}]", "[{}, 1]", "[{}, null]"]
-    broken += ["[[{}]]", '[""]', "[{'units': 1}]", '[{"units": NaN}]', "[{},]"]
+    broken += ["[[{}]]", '[""]', "[{'units': 1}]", '[{"units": NaN}]', "[{},]", '[{"units":1}],[]]', "[{}],[{}]]"]
     payloads = payloads_of(spark, [*broken, "[]", " [{}]\n"])
     assert values_of(json_records.broken_payloads(payloads), "payload_id") == list(range(len(broken)))
     assert values_of(json_records.unpack_payloads(payloads, schema), "payload_id") == [len(broken) + 1]
