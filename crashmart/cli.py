@@ -13,6 +13,7 @@ from crashmart import catalog
 from crashmart.operators.profile import count_rows
 from crashmart.plans import databases, ingest
 from crashmart.plans.full_load import Layers, full_load
+from crashmart.plans.layer_reports import publish_layer_reports
 from crashmart.plans.profiling import publish_profile
 from crashmart.plans.star import Star
 from crashmart.plans.star_loads import cleaned_batches
@@ -71,6 +72,21 @@ def _load_typed(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return ingest.load_typed(spark, arguments.source, arguments.folder)
 
 
+def _load_by_header(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Replace the raw and the clean table from CSV files whose columns are matched by their headers."""
+    return ingest.load_by_header(spark, arguments.source, arguments.raw, arguments.clean)
+
+
+def _report(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Publish the profile and the star reports of the layers that a load has stored."""
+    return publish_layer_reports(spark, Layers(arguments.raw, arguments.clean, arguments.model), arguments.folder)
+
+
+def _load_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Load a Parquet table of reports as one batch into a database's raw table, clean table and star."""
+    databases.load_batch(_database(spark, arguments.url), arguments.batch_id, spark.read.parquet(arguments.reports))
+
+
 def _load_batches(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Clean a Parquet table of delivered batches and load them into a star."""
     star = Star(spark, arguments.model)
@@ -157,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", _load, "source", "raw", "clean", "model")
     add("load-typed", _load_typed, "source", "folder")
+    add("load-by-header", _load_by_header, "source", "raw", "clean")
+    add("load-database", _load_database, "reports", "batch_id", "url")
+    add("report", _report, "raw", "clean", "model", "folder")
     add("load-batches", _load_batches, "deliveries", "model")
     add("infer-types", _infer_types, "source", "folder")
     add("profile", _profile, "table", "folder").add_argument("--csv", action="store_true")

@@ -30,16 +30,23 @@ def count_duplicates(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     return copies.agg(sum_or_zero(F.col("_copies") - 1).alias("duplicate_rows"))
 
 
-def unseen_rows(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """The distinct rows of ``offered`` that ``held`` lacks, in the columns of ``held``.
+def possibly_among(held: DataFrame, offered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of ``held`` that equal an ``offered`` one in ``columns``, and perhaps others.
 
     A day's rows are few next to the history. If their hashes can be broadcast, held rows with other
-    hashes are left out at the scan and never shuffled. The comparison itself is always on whole rows.
+    hashes are left out at the scan and never shuffled.
     """
+    hashed = F.xxhash64(*map(quoted, columns)).alias("_hash")
+    hashes = materialize(offered.select(hashed).distinct())
+    if hashes.is_small and project(offered, columns).dtypes == project(held, columns).dtypes:
+        return lookup(held.select("*", hashed), hashes, ["_hash"], "semi").drop("_hash")
+    return held
+
+
+def unseen_rows(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct rows of ``offered`` that ``held`` lacks, compared in all the columns of ``held``."""
     offered = project(offered, held.columns)
-    hashes = materialize(offered.selectExpr("xxhash64(*) AS _hash").distinct())
-    if hashes.is_small and offered.dtypes == held.dtypes:
-        held = lookup(held.selectExpr("*", "xxhash64(*) AS _hash"), hashes, ["_hash"], "semi").drop("_hash")
+    held = possibly_among(held, offered, held.columns)
     return (
         offered.withColumn("_is_held", F.lit(False))
         .union(held.withColumn("_is_held", F.lit(True)))

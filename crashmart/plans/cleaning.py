@@ -61,7 +61,13 @@ def damage_bound_frequencies(reports: DataFrame, by: Sequence[str] = ()) -> Data
 
 def damage_fill_table(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``fill_min`` and ``fill_max`` per value of ``by``, with repeated reports counted."""
-    typical = quantiles(damage_bound_frequencies(reports, by), [*by, "column_name"], MEDIAN, also=[mode()])
+    return fills_of_labels(damage_labels(reports, by), by)
+
+
+def fills_of_labels(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`damage_fill_table` of reports that have been reduced to their :func:`damage_labels`."""
+    frequencies = value_frequencies(labels, DAMAGE_BOUNDS, by, weight="frequency")
+    typical = quantiles(frequencies, [*by, "column_name"], MEDIAN, also=[mode()])
     return typical.groupBy(*by).agg(
         F.expr("max(mode) FILTER (WHERE column_name = 'damage_min') AS fill_min"),
         F.expr("max(median) FILTER (WHERE column_name = 'damage_max') AS fill_max"),

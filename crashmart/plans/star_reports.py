@@ -23,8 +23,15 @@ _Z_95 = 1.96
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes and casualties of every month, with a twelve-month average and the change on a year before."""
+    return monthly_totals(read_input(spark, data_dir, "prior_facts"), prior_dimensions(spark, data_dir, [TIME])[TIME])
+
+
+def monthly_totals(facts: DataFrame, times: DataFrame) -> DataFrame:
+    """The :func:`monthly_trend` of any facts and their time dimension."""
     months = (
-        _per_member(spark, data_dir, TIME, *casualties())
+        facts.groupBy(TIME.id_column)
+        .agg(*casualties())
+        .join(times, TIME.id_column)
         .where("crash_year BETWEEN 1 AND 9999 AND crash_month BETWEEN 1 AND 12")
         .groupBy(F.expr("crash_year * 12 + crash_month - 1 AS month_no"))
         .agg(*totals_of("crashes", "injuries", "deaths"))

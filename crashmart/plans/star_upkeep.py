@@ -44,6 +44,16 @@ def compact(facts: DataFrame, dimensions: Dimensions, folder: str) -> DataFrame:
     return repointed
 
 
+def broken_references(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """``fact_id``, ``key_column`` and ``key_value`` of every non-null key that points to no dimension row."""
+    return dangling_keys(facts.withColumnRenamed("id", "fact_id"), as_targets(dimensions), keep=["fact_id"])
+
+
+def store_wide_facts(facts: DataFrame, dimensions: Dimensions, folder: str) -> DataFrame:
+    """Store ``wide_facts``, in which each fact's five keys are replaced by the members' columns."""
+    return store(attach_members(facts, dimensions).drop(*FOREIGN_KEYS), f"{folder}/wide_facts")
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact whose id is null or repeated, with the problem and the number of copies."""
     return flag_bad_keys(read_input(spark, data_dir, "prior_facts"), ["id"])
@@ -51,8 +61,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null key of a stored fact that points to no dimension row."""
-    facts = read_input(spark, data_dir, "prior_facts").withColumnRenamed("id", "fact_id")
-    return dangling_keys(facts, as_targets(prior_dimensions(spark, data_dir)), keep=["fact_id"])
+    return broken_references(read_input(spark, data_dir, "prior_facts"), prior_dimensions(spark, data_dir))
 
 
 def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +112,4 @@ def compact_dimensions(spark: SparkSession, data_dir: str, output: str | None =
 def flatten_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one wide table in which each fact's five keys are replaced by the members' columns."""
     output = output or new_folder(spark, "flat")
-    wide = attach_members(read_input(spark, data_dir, "prior_facts"), prior_dimensions(spark, data_dir))
-    return store(wide.drop(*FOREIGN_KEYS), f"{output}/wide_facts")
+    return store_wide_facts(read_input(spark, data_dir, "prior_facts"), prior_dimensions(spark, data_dir), output)

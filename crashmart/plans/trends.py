@@ -1,18 +1,22 @@
 """How the distinct raw reports develop from day to day and from year to year."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crashmart.functions.dates import year_of
 from crashmart.functions.text import normalize_upper
-from crashmart.operators.columns import totals_of
+from crashmart.operators.columns import melt, totals_of
 from crashmart.operators.duplicates import count_copies
 from crashmart.operators.frequencies import mode
 from crashmart.operators.ordering import ranked
 from crashmart.operators.series import fill_gaps, look_back
 from crashmart.operators.sizing import materialize
 from crashmart.plans.measures import casualties
+from crashmart.schema import CIRCUMSTANCE_COLUMNS
 from crashmart.sources.tables import read_input
+from crashmart.sources.workspace import checkpoint
 
 # A day is a spike if it exceeds the days before it by more than this many standard deviations.
 SPIKE_SCORE = 3
@@ -82,5 +86,48 @@ def weather_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def circumstance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which circumstances become more or less common, apart from seasons and overall growth.
+
+    A label's share in each month with crashes is compared with its share in the same month of every other year.
+    ``rising`` and ``falling`` count such ``pairs``, and ``share_per_year`` is the median of their slopes: the
+    seasonal Kendall test with Sen's estimate. A label is one row with a map of its months, however rare it is.
+    """
+    month = F.expr("year(crash_date) * 12 + month(crash_date) - 1")
+    cells = melt(_dated_crashes(spark, data_dir).withColumn("month", month), CIRCUMSTANCE_COLUMNS, keep=["month"])
+    counts = checkpoint(
+        count_copies(cells, cells.columns, "crashes")
+        .groupBy("column_name", normalize_upper("value").alias("label"), "month")
+        .agg(*totals_of("crashes"))
+    )
+    totals = counts.where(F.col("column_name") == CIRCUMSTANCE_COLUMNS[0]).groupBy("month").sum("crashes").collect()
+    seasons = [[{"month": m, "total": n} for m, n in sorted(totals) if m % 12 == season] for season in range(12)]
+    calendar = F.from_json(F.lit(json.dumps(seasons)), "ARRAY<ARRAY<STRUCT<month: INT, total: BIGINT>>>")
+
+    def share(month: Column) -> Column:
+        return F.zeroifnull(F.col("by_month")[month.month]) / month.total
+
+    def slopes_within(season: Column) -> Column:
+        def up_to(later: Column, place: Column) -> Column:
+            earlier = F.slice(season, 1, place)
+            return F.transform(earlier, lambda one: (share(later) - share(one)) / ((later.month - one.month) / 12))
+
+        return F.flatten(F.transform(season, up_to))
+
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "crashes"))).alias("by_month")
+    return (
+        counts.groupBy("column_name", "label")
+        .agg(*totals_of("crashes"), by_month)
+        .withColumn("slopes", F.sort_array(F.flatten(F.transform(calendar, slopes_within))))
+        .selectExpr(
+            "* EXCEPT (by_month, slopes)",
+            "bigint(size(slopes)) AS pairs",
+            "bigint(size(filter(slopes, slope -> slope > 0))) AS rising",
+            "bigint(size(filter(slopes, slope -> slope < 0))) AS falling",
+            "(get(slopes, int((size(slopes) - 1) / 2)) + get(slopes, int(size(slopes) / 2))) / 2 AS share_per_year",
+        )
+    )
+
+
 def _dated_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_accidents").where("crash_date IS NOT NULL").distinct()

@@ -1,6 +1,7 @@
 """The trend reports in DuckDB SQL."""
 
-from crashmart.plans.common_sql import CASUALTIES, standard
+from crashmart.plans.common_sql import CASUALTIES, cells, same_key, standard
+from crashmart.schema import CIRCUMSTANCE_COLUMNS
 
 TOP_CAUSES_BY_YEAR = f"""
     WITH causes AS (
@@ -42,3 +43,26 @@ WEATHER_DAY_EFFECT = f"""
     SELECT weather, count(*) AS days, sum(n)::BIGINT AS crashes, sum(usual) AS expected, crashes / expected AS ratio
     FROM (SELECT *, avg(n) OVER (PARTITION BY strftime(crash_day, '%Y %m %a')) AS usual FROM days) GROUP BY 1
 """
+
+CIRCUMSTANCE_TRENDS = f"""
+    WITH crashes AS (
+        SELECT *, year(crash_date) AS y, month(crash_date) AS m
+        FROM (SELECT DISTINCT * FROM raw_accidents WHERE crash_date IS NOT NULL)),
+    counts AS (
+        SELECT column_name, value AS label, y, m, count(*) AS n
+        FROM {cells("crashes", CIRCUMSTANCE_COLUMNS, standard("{}"), keep="y, m,")} GROUP BY ALL),
+    labels AS MATERIALIZED (
+        SELECT row_number() OVER () AS number, *
+        FROM (SELECT column_name, label, sum(n)::BIGINT AS crashes FROM counts GROUP BY ALL)),
+    shares AS (
+        SELECT number, months.y, months.m, coalesce(n, 0) / total AS share
+        FROM labels CROSS JOIN (SELECT y, m, count(*) AS total FROM crashes GROUP BY ALL) months
+        LEFT JOIN counts ON {same_key("labels", "counts", ["column_name", "label"])}
+                        AND {same_key("months", "counts", ["y", "m"])}),
+    slopes AS (
+        SELECT number, (b.share - a.share) / (b.y - a.y) AS slope
+        FROM shares a JOIN shares b USING (number, m) WHERE a.y < b.y)
+    SELECT column_name, label, crashes, count(slope) AS pairs, count(*) FILTER (slope > 0) AS rising,
+           count(*) FILTER (slope < 0) AS falling, median(slope) AS share_per_year
+    FROM labels LEFT JOIN slopes USING (number) GROUP BY ALL
+"""

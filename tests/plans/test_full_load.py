@@ -3,11 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from crashmart.errors import EmptyInputError, LoadFailedError
+from crashmart.errors import EmptyInputError, LoadFailedError, UnreadableInputError
 from crashmart.plans.full_load import Layers, full_load
+from crashmart.plans.layer_reports import publish_layer_reports
 from crashmart.plans.star import Star
+from crashmart.plans.star_reports import monthly_trend
+from crashmart.plans.star_upkeep import flatten_star, foreign_key_check
+from crashmart.plans.steps.storage import layer_scan
 from tests.builders import csv_line, write_csv
-from tests.comparison import stored_files
+from tests.comparison import rows_of, stored_files, values_of
 from tests.faults import failing
 
 
@@ -47,6 +51,24 @@ def test_a_stopped_run_is_resumed_and_a_further_run_changes_nothing(spark, tmp_p
     ]
 
 
+def test_jobs_read_the_layers_that_the_load_stored(spark, tmp_path):
+    lake, layers = str(tmp_path), Layers.under(str(tmp_path))
+    with pytest.raises(UnreadableInputError, match="raw_accidents"):
+        publish_layer_reports(spark, layers, f"{lake}/reports")
+    write_csv(tmp_path / "source" / "a.csv", [csv_line(), csv_line(), csv_line(crash_month=9, injuries_total=3)])
+    full_load(spark, f"{lake}/source", layers)
+
+    assert [layer_scan(spark, lake, layer).count() for layer in ("raw", "clean", "model")] == [3, 2, 2]
+    assert values_of(flatten_star(spark, lake), "weather_condition") == ["clear", "clear"]
+    assert foreign_key_check(spark, layers.model).isEmpty()
+    assert [row[1:4] for row in rows_of(monthly_trend(spark, lake))] == [(7, 1, 0), (8, 0, 0), (9, 1, 3)]
+
+    files = stored_files(lake)
+    trend = publish_layer_reports(spark, layers, f"{lake}/reports")
+    assert rows_of(trend.select("crash_month", "raw_rows", "clean_rows")) == [(7, 2, 1), (8, 0, 0), (9, 1, 1)]
+    assert stored_files(lake) - stored_files(f"{lake}/reports") == files
+
+
 def test_an_empty_clean_table_fails_the_run_before_the_model_is_touched(spark, tmp_path):
     write_csv(tmp_path / "source" / "reports.csv", [])
     layers = Layers.under(str(tmp_path))
