@@ -5,6 +5,8 @@ Each stage takes all that the one before it kept. All but the last return the co
 any of them may be null, other columns pass through untouched, and an empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from crashmart.llm.queries import BYTE_LEVEL_FILE, RANK_FILE
 from crashmart.llm.runtime import tokenizer_file
 from crashmart.llm.secret_scan import SecretScanner
 from crashmart.llm.simhash import drop_near_duplicates
+from crashmart.session import build_session
 from crashmart.sources.tables import read_input, store
 from crashmart.sources.workspace import new_folder
 
@@ -71,3 +74,9 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" not in docs.columns:
         return changed
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit("usage: corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER")
+    run(build_session(), *sys.argv[1:])
