@@ -6,6 +6,7 @@ searched. A crowded bucket is divided again in the same way on the bits that it
 every bucket without losing a link.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -97,8 +98,9 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_rows: int) -> Dat
     settled = []
     pending, masks = fingerprints.withColumn("open", F.lit(-1).cast("bigint")), [-1]
     while masks:
-        choices = F.create_map(*(F.lit(item) for mask in masks for item in (mask, _narrower_masks(mask, radius))))
-        entries = pending.select("fingerprint", F.explode(choices[F.col("open")].cast("array<bigint>")).alias("open"))
+        narrower = json.dumps([{"key": mask, "value": _narrower_masks(mask, radius)} for mask in masks])
+        choices = F.map_from_entries(F.from_json(F.lit(narrower), "ARRAY<STRUCT<key: BIGINT, value: ARRAY<BIGINT>>>"))
+        entries = pending.select("fingerprint", F.explode(choices[F.col("open")]).alias("open"))
         entries = entries.withColumn("bucket", F.expr("xxhash64(open, fingerprint & ~open)"))
         sizes = entries.groupBy("open", "bucket").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_rows).drop("count"))

@@ -24,8 +24,8 @@ AWKWARD_TEXTS = [
     "one",
     "two words",
     "  Leading, trailing\tand\x0b\x0c\r\nmixed   white space \n",
-    "ÉCOLE Straße İstanbul no-break em　wide\u0085next \x1cfile",
-    "日本語のテキスト 😀😀 𝒜𝒷𝒸 \x00 ￿",
+    "ÉCOLE Straße İstanbul no-break\u00a0em\u3000wide\u0085next \x1cfile",
+    "日本語のテキスト 😀😀 𝒜𝒷𝒸 \x00 \uffff",
     "12345 678 !?",
     "it's they'll \"quoted\" don't...'s ''t",
     "a" * 700,

@@ -54,7 +54,8 @@ def tiled_length(parts):
 
 @pytest.mark.parametrize("name", [queries.BYTE_LEVEL_FILE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(rng, name):
-    parts = [*" \n\t\r.,'!<|  　\x85\x1c­éж語😀19", "  ", "\n\n", "'s", "'ll", "the", "É", "<|endoftext|>"]
+    parts = [*" \n\t\r.,'!<|\u00a0\u2003\u3000\x85\x1c\u00adéж語😀19"]
+    parts += ["  ", "\n\n", "'s", "'ll", "the", "É", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(4000)] + AWKWARD_TEXTS[1:]
     encoder = Encoder(Tokenizer.from_file(tokenizer_file(name)))
     for block in (texts[:2000], texts[1000:], [""]):

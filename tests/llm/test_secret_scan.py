@@ -41,7 +41,7 @@ def test_spans_count_code_points_and_respect_the_lengths(spark, scanner):
         "API_KEY:'hello.worlds' passwd=hello.world": [("assign", 9, 21)],
         "AKIA" + "X" * 14 + " AKIA" + "X" * 13: [("access", 0, 18)],
         "f" * 15 + " " + "F" * 16: [],
-        "ſecret=hello.worlds toKen=hello.worlds secret\t=hello.worlds": [],
+        "ſecret=hello.worlds to\u212aen=hello.worlds secret\t=hello.worlds": [],
         "secret=token: hello.worlds": [],
     }
     assert scanned(spark, scanner, list(cases)) == list(cases.values())

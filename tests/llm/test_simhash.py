@@ -44,7 +44,7 @@ def test_bit_planes_find_exactly_the_pairs_within_the_radius(rng, radius):
     ]
 
 
-@pytest.mark.parametrize(("radius", "bucket_rows"), [(0, 2), (2, 2048), (2, 8), (3, 40)])
+@pytest.mark.parametrize(("radius", "bucket_rows"), [(0, 2), (2, 2048), (1, 6), (2, 25), (3, 60)])
 def test_dividing_crowded_buckets_loses_no_link(spark, rng, radius, bucket_rows):
     signed = {value - 2**63 for value in clustered(rng, 900, radius + 3)}
     links = hamming_links(spark.createDataFrame(list(signed), "BIGINT").toDF("fingerprint"), radius, bucket_rows)
