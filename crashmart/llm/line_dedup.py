@@ -137,7 +137,7 @@ def _meetings(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFram
 
 
 def _with_text(meetings: DataFrame, lines: DataFrame) -> DataFrame:
-    return lines.join(meetings, list(_PLACE)).dropDuplicates(list(_PLACE))
+    return lines.join(meetings.hint("merge"), list(_PLACE)).dropDuplicates(list(_PLACE))
 
 
 def _near_an_earlier_line(meetings: DataFrame, max_edits: int) -> DataFrame:
