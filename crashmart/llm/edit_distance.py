@@ -24,7 +24,7 @@ def as_points(text: Column) -> Column:
 
 def point_count(points: Column) -> Column:
     """The number of code points."""
-    return (F.length(points) / _POINT_BYTES).cast("int")
+    return F.shiftright(F.length(points), _POINT_BYTES.bit_length() - 1)
 
 
 def part(points: Column, start: Column | int, length: Column | int) -> Column:

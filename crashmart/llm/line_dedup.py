@@ -4,7 +4,7 @@ This is a partition-based edit join (Li, Deng, Wang and Feng, VLDB 2011). A line
 than there may be edits, so a similar line contains at least one of the segments intact, close to its old place.
 
 1. Copies of a line are merged into the earliest.
-2. The segments of all distinct lines form an index, keyed by their width, their number and their content.
+2. The segments of all distinct lines form an index, keyed by their number and their content.
 3. Each line probes it with the few substrings that could be a segment of an equally long or shorter partner.
 4. Only lines that meet another fetch their text, and are verified with a banded bit-parallel edit distance.
 """
@@ -83,14 +83,13 @@ def remove_repeated_lines(
 
 def _distinct_lines(lines: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
     """The place of each line's earliest copy, with its ``probes``. Copies are told by 128 bits of SHA-256."""
-    encoded = lines.withColumn("points", as_points(F.col("line"))).withColumn("length", point_count(F.col("points")))
-    probes = _probes(F.col("points"), F.col("length"), max_edits, min_near_length)
+    probes = bind(as_points(F.col("line")), lambda points: _probes(points, max_edits, min_near_length))
     digest = F.unhex(F.left(F.sha2("line", 256), F.lit(32)))
-    described = encoded.select(digest.alias("digest"), F.struct(*_PLACE, probes.alias("probes")).alias("line"))
+    described = lines.select(digest.alias("digest"), F.struct(*_PLACE, probes.alias("probes")).alias("line"))
     return described.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
 
 
-def _probes(points: Column, length: Column, max_edits: int, min_near_length: int) -> Column:
+def _probes(points: Column, max_edits: int, min_near_length: int) -> Column:
     """The index keys of a line's own segments, followed by those of its other substrings that need looking up.
 
     A line's segments have one width. The last is aligned with the end of the line and the others with its start.
@@ -98,11 +97,11 @@ def _probes(points: Column, length: Column, max_edits: int, min_near_length: int
     which together with the difference in length leaves only a few places for it.
     """
 
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        partner = length - shorter_by
-        width = F.floor(partner / (max_edits + 1)).cast("int")
-        start = partner - width if segment == max_edits else segment * width
-        return F.when(partner >= min_near_length, F.xxhash64(width, F.lit(segment), part(points, start + shift, width)))
+    def key(probe: Column) -> Column:
+        partner, segment, shift = point_count(points) - probe[0], probe[1], probe[2]
+        width = (partner / (max_edits + 1)).cast("int")
+        start = F.when(segment == max_edits, partner - width).otherwise(segment * width)
+        return F.when(partner >= min_near_length, F.xxhash64(segment, part(points, start + shift, width)))
 
     segments = range(max_edits + 1)
     own = [(0, segment, 0) for segment in segments]
@@ -113,7 +112,9 @@ def _probes(points: Column, length: Column, max_edits: int, min_near_length: int
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment
     ]
-    return F.array_except(F.array(*(key(*probe) for probe in dict.fromkeys(own + possible))), F.array(F.lit(None)))
+    # One loop runs faster than a copy of the expression per probe, which makes the generated code very long.
+    keys = F.transform(F.lit([list(probe) for probe in dict.fromkeys(own + possible)]), key)
+    return F.array_except(keys, F.array(F.lit(None)))
 
 
 def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
