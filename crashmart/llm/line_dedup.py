@@ -83,38 +83,38 @@ def remove_repeated_lines(
 
 def _distinct_lines(lines: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
     """The place of each line's earliest copy, with its ``probes``. Copies are told by 128 bits of SHA-256."""
-    probes = bind(as_points(F.col("line")), lambda points: _probes(points, max_edits, min_near_length))
     digest = F.unhex(F.left(F.sha2("line", 256), F.lit(32)))
-    described = lines.select(digest.alias("digest"), F.struct(*_PLACE, probes.alias("probes")).alias("line"))
-    return described.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
+    described = _with_probes(lines, max_edits, min_near_length).withColumn("digest", digest)
+    return described.groupBy("digest").agg(F.min(F.struct(*_PLACE, "probes")).alias("first")).select("first.*")
 
 
-def _probes(points: Column, max_edits: int, min_near_length: int) -> Column:
-    """The index keys of a line's own segments, followed by those of its other substrings that need looking up.
+def _with_probes(lines: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
+    """Add the index keys of a line's own segments, followed by those of its other substrings that need looking up.
 
-    A line's segments have one width. The last is aligned with the end of the line and the others with its start.
-    Some segment ``i`` of a partner is intact with at most ``i`` edits before it and ``max_edits - i`` after it,
-    which together with the difference in length leaves only a few places for it.
+    A line's segments have one width, and those of a shorter partner are as wide or one ``narrower``. The last is
+    aligned with the end of the line and the others with its start. Some segment ``i`` of a partner is intact with
+    at most ``i`` edits before it and ``max_edits - i`` after it, which leaves only a few places for it.
     """
 
-    def key(probe: Column) -> Column:
-        partner, segment, shift = point_count(points) - probe[0], probe[1], probe[2]
-        width = (partner / (max_edits + 1)).cast("int")
-        start = F.when(segment == max_edits, partner - width).otherwise(segment * width)
-        return F.when(partner >= min_near_length, F.xxhash64(segment, part(points, start + shift, width)))
-
-    segments = range(max_edits + 1)
-    own = [(0, segment, 0) for segment in segments]
-    possible = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    ]
-    # One loop runs faster than a copy of the expression per probe, which makes the generated code very long.
-    keys = F.transform(F.lit([list(probe) for probe in dict.fromkeys(own + possible)]), key)
-    return F.array_except(keys, F.array(F.lit(None)))
+    def keys(width: Column, shorter_by: int) -> dict[tuple[int, int], Column]:
+        starts = {
+            (segment, shift): segment * width + shift
+            for segment in range(max_edits)
+            for shift in range(max(-segment, shorter_by + segment - max_edits), segment + 1)
+        } | {(max_edits, 0): F.col("length") - width}
+        return {at: F.xxhash64(F.lit(at[0]), part(F.col("points"), start, width)) for at, start in starts.items()}
+
+    wide, narrow = keys(F.col("width"), shorter_by=0), keys(F.col("narrower"), shorter_by=1)
+    own = [wide.pop((segment, 0)) for segment in range(max_edits + 1)]
+    of_shorter = F.when(F.col("narrower") < F.col("width"), F.array(*narrow.values())).otherwise(F.array())
+    probes = F.when(F.col("length") >= min_near_length, F.concat(F.array(*own, *wide.values()), of_shorter))
+    return (
+        lines.withColumn("points", as_points(F.col("line")))
+        .withColumn("length", point_count(F.col("points")))
+        .withColumn("width", F.expr(f"int(length DIV {max_edits + 1})"))
+        .withColumn("narrower", F.expr(f"int((length - {max_edits}) DIV {max_edits + 1})"))
+        .withColumn("probes", probes)
+    )
 
 
 def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
