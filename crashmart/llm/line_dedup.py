@@ -54,11 +54,12 @@ def remove_repeated_lines(
     def can_go(line: Column) -> Column:
         return (F.length(F.left(line, F.lit(min_length))) == min_length) & line.rlike(r"\S")
 
-    lines = corpus.keyed(all_lines.alias("lines")).select(*KEY, F.posexplode("lines").alias("number", "line"))
+    # The outer form keeps Spark from splitting each text a second time to see whether it has lines.
+    lines = corpus.keyed(all_lines.alias("lines")).select(*KEY, F.posexplode_outer("lines").alias("number", "line"))
     with scratch_folder(docs.sparkSession) as scratch:
         distinct = stage(_distinct_lines(lines.where(can_go(F.col("line"))), max_edits, min_near_length), scratch)
         met = _meetings(distinct, stage(_segment_index(distinct, max_edits), scratch), max_edits)
-        near = _near_an_earlier_line(stage(_with_text(stage(met, scratch), lines), scratch), max_edits)
+        near = _near_an_earlier_line(stage(_with_text(stage(met, scratch), corpus), scratch), max_edits)
         verdicts = distinct.select(*KEY, F.col("number").alias("first")).unionByName(near, allowMissingColumns=True)
         lists = F.collect_list("first").alias("first"), F.collect_set("number").alias("near")
         notes = checkpoint(stage(verdicts.groupBy(*KEY).agg(*lists), scratch))
@@ -125,7 +126,7 @@ def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _meetings(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    """Per line, the ``keys`` at which it meets another line, and whether each is one of its own segments.
+    """Per document, the ``meetings`` of its lines with others: at which key, and whether it is the line's segment.
 
     The index has one row per key, so the join emits no pairs and adaptive execution can split a hot key.
     """
@@ -134,20 +135,26 @@ def _meetings(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFram
     prober = F.struct(*_PLACE, (F.col("rank") <= max_edits).alias("is_segment"))
     owner = F.col("owner").withField("is_segment", F.lit(True))
     members = hits.select("key", F.inline(F.array_compact(F.array(prober, owner))))
-    return members.groupBy(*_PLACE).agg(F.collect_set(F.struct("key", "is_segment")).alias("keys"))
+    return members.groupBy(*KEY).agg(F.collect_set(F.struct("number", "key", "is_segment")).alias("meetings"))
 
 
-def _with_text(meetings: DataFrame, lines: DataFrame) -> DataFrame:
-    return lines.join(meetings.hint("merge"), list(_PLACE)).dropDuplicates(list(_PLACE))
+def _with_text(meetings: DataFrame, corpus: Corpus) -> DataFrame:
+    """One row per meeting, with the line's ``place`` and text. Only the documents that have any are split again."""
 
+    def with_lines(split: Column) -> Column:
+        return F.transform("meetings", lambda meeting: meeting.withField("line", split[meeting.number]))
 
-def _near_an_earlier_line(meetings: DataFrame, max_edits: int) -> DataFrame:
+    texts = corpus.keyed(corpus.text.alias("text")).join(meetings.hint("merge"), list(KEY)).dropDuplicates(list(KEY))
+    members = texts.select(*KEY, F.inline(bind(F.split("text", "\n"), with_lines)))
+    return members.select(F.struct(*_PLACE).alias("place"), "line", "key", "is_segment")
+
+
+def _near_an_earlier_line(members: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that have an earlier partner, possibly more than once.
 
     A semi join stops at a line's first partner. The lines of a crowded key are laid out on a grid of tiles, as
     later line by row and as earlier line by column, so that every two meet once and no task gets them all.
     """
-    members = meetings.select(F.struct(*_PLACE).alias("place"), "line", F.inline("keys"))
     crowds = members.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _FEW_LINES)
     sketched = checkpoint(
         lookup(members, crowds, ["key"], "left").withColumns(
