@@ -76,9 +76,9 @@ def load_raw(spark: SparkSession, source: str, folder: str) -> bool:
     if raw.is_loaded():
         log.info("%s already has rows; nothing is loaded", raw.path)
         return False
-    with csv_files.open_lines(spark, source) as lines:
-        store(csv_files.malformed_lines(lines, REPORT_COLUMNS), f"{folder}/quarantine")
-        raw.replace(typed_leniently(csv_files.records_of(lines, REPORT_COLUMNS)))
+    lines = csv_files.read_lines(spark, source)
+    store(csv_files.malformed_lines(lines, REPORT_COLUMNS), f"{folder}/quarantine")
+    raw.replace(typed_leniently(csv_files.records_of(lines, REPORT_COLUMNS)))
     return True
 
 
@@ -88,10 +88,10 @@ def load_by_header(spark: SparkSession, source: str, raw_folder: str, clean_fold
     Columns are matched by each file's own header, and quoted fields may hold line breaks. A report column that a
     file lacks is null. Any other column is kept as text, and takes part when cleaning compares rows.
     """
-    with csv_files.open_lines(spark, source) as lines:
-        records, malformed = read_by_header(lines, REPORT_COLUMNS)
-        store(malformed, f"{raw_folder}/quarantine")
-        raw = store(_with_lenient_types(records), f"{raw_folder}/{RAW_TABLE}")
+    lines = csv_files.read_lines(spark, source)
+    records, malformed = read_by_header(lines, REPORT_COLUMNS)
+    store(malformed, f"{raw_folder}/quarantine")
+    raw = store(_with_lenient_types(records), f"{raw_folder}/{RAW_TABLE}")
     optional = [name for name in OPTIONAL_COLUMNS if name in raw.columns]
     unknown = [name for name in raw.columns if name not in (*REPORT_COLUMNS, *optional)]
     cleaned = clean(project(raw, [*REPORT_COLUMNS, *optional, *unknown]))
@@ -126,22 +126,22 @@ def load_typed(spark: SparkSession, source: str, folder: str) -> DataFrame:
     loaded = loaded_files.read().where(F.col("load") < load)
     highest_id = _highest_id(typed, loaded)
     new = names.join(loaded, csv_files.original_name(F.col("landed")) == F.col("file_name"), "anti")
-    with csv_files.open_lines(spark, source, sorted(row.landed for row in new.collect())) as lines:
-        census = csv_files.Census.take(csv_files.split_records(lines, REPORT_COLUMNS), F.size(_broken_fields()) > 0)
-        flawed = csv_files.split_records(census.flagged_lines(), REPORT_COLUMNS)
-        refused = store(refusals(flawed), f"{folder}/refused_files")
-        accepted = census.without(refused)
-        loaded_files.replace_partitions(accepted.records_per_file().withColumn("load", F.lit(load)))
-        if not accepted.records_per_file().isEmpty():
-            typed.append(typed_strictly(csv_files.records_of(accepted.with_ids(lines, highest_id), REPORT_COLUMNS)))
+    lines = csv_files.read_lines(spark, source, sorted(row.landed for row in new.collect()))
+    census = csv_files.Census.take(csv_files.split_records(lines, REPORT_COLUMNS), F.size(_broken_fields()) > 0)
+    flawed = csv_files.split_records(census.flagged_lines(), REPORT_COLUMNS)
+    refused = store(refusals(flawed), f"{folder}/refused_files")
+    accepted = census.without(refused)
+    loaded_files.replace_partitions(accepted.records_per_file().withColumn("load", F.lit(load)))
+    if not accepted.records_per_file().isEmpty():
+        typed.append(typed_strictly(csv_files.records_of(accepted.with_ids(lines, highest_id), REPORT_COLUMNS)))
     return refused
 
 
 def infer_column_types(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Store each CSV file's ``column_types`` as its records show them, to see where it leaves the schema."""
-    with csv_files.open_lines(spark, source) as lines:
-        records = csv_files.records_of(lines, REPORT_COLUMNS)
-        return store(csv_files.infer_types(records, REPORT_COLUMNS), f"{folder}/column_types")
+    lines = csv_files.read_lines(spark, source)
+    records = csv_files.records_of(lines, REPORT_COLUMNS)
+    return store(csv_files.infer_types(records, REPORT_COLUMNS), f"{folder}/column_types")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,8 +6,7 @@ blocks, and no line is shuffled.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,7 +21,7 @@ from crashmart.operators.columns import melt, missing_to_null
 from crashmart.operators.joins import lookup
 from crashmart.operators.numbering import place_in_task, rows_before
 from crashmart.operators.sizing import Measured, materialize
-from crashmart.session import session_settings
+from crashmart.session import sibling_session
 from crashmart.sources import filesystem
 from crashmart.sources.tables import read_input, store
 
@@ -74,46 +73,49 @@ def original_name(landed: Column) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the data files in a folder. Raises if it is missing or holds one that Spark would not read."""
+    """The sorted names of a folder's data files. Raises if it is missing or holds anything that Spark would skip."""
     if not filesystem.exists(spark, folder):
         raise UnreadableInputError(f"{folder} does not exist")
-    names = [name for name in filesystem.list_names(spark, folder) if not _MARKER_NAME.fullmatch(name)]
+    is_file = filesystem.list_entries(spark, folder)
+    names = sorted(name for name in is_file if not _MARKER_NAME.fullmatch(name))
+    if subfolders := [name for name in names if not is_file[name]]:
+        raise UnreadableInputError(f"Files must lie directly in {folder}, but it has the folders {subfolders}")
     if hidden := {name: landing_name(name) for name in names if _HIDDEN_NAME.fullmatch(name)}:
         raise UnreadableInputError(f"Spark would skip files in {folder}; finish them or rename them: {hidden}")
     return names
 
 
-def one_block_per_task(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, scans never put two file blocks in one task, so a task's rows count a block's lines."""
+def scanning_session(spark: SparkSession) -> SparkSession:
+    """A session whose scans never put two file blocks in one task, so that a task's rows count a block's lines."""
     block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
     settings = {"spark.sql.files.openCostInBytes": block_bytes, "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
-    return session_settings(spark, settings)
+    return sibling_session(spark, settings)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The lines of some files, as a batch or a stream that must run with :func:`one_block_per_task`.
-
-    Besides ``file_name`` and ``line_text``, a line has its ``_block``, its ``_place`` there from 0, the
-    ``_line_end`` that was cut off, and its place as a ``_record``, which is null for the header and empty lines.
-    """
-    name = original_name(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
-    lines = reader.text(paths, lineSep="\n").select(
-        name.alias("file_name"),
+    """``file_name``, ``_block``, ``line_text`` and the ``_line_end`` that was cut off, as a batch or a stream."""
+    return reader.text(paths, lineSep="\n").select(
+        original_name(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")).alias("file_name"),
         F.expr("_metadata.file_block_start AS _block"),
-        place_in_task().alias("_place"),
-        F.expr("IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text"),
-        F.expr("IF(endswith(value, '\\r'), '\\r\\n', '\\n') AS _line_end"),
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+        F.expr(r"IF(endswith(value, '\r'), '\r\n', '\n') AS _line_end"),
     )
-    return lines.withColumn("_record", F.when(F.expr("line_text != '' AND _block + _place > 0"), place_in_task()))
 
 
-@contextmanager
-def open_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Iterator[DataFrame]:
-    """The :func:`scan_lines` of a folder's files, or of those with these ``names``, for use within the block."""
+def with_places(scanned: DataFrame) -> DataFrame:
+    """Add each line's ``_place`` in its block, and its place as a ``_record`` unless it is a header or empty.
+
+    The lines must have been scanned in a :func:`scanning_session`.
+    """
+    is_record = F.expr("line_text != '' AND _block + _place > 0")
+    return scanned.withColumn("_place", place_in_task()).withColumn("_record", F.when(is_record, place_in_task()))
+
+
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a folder's files, or of those with these ``names``, :func:`with_places`."""
     listed = list_files(spark, folder)
     paths = folder if names in (None, listed) else [f"{folder}/{_without_wildcards(name)}" for name in names]
-    with one_block_per_task(spark):
-        yield scan_lines(spark.read, paths)
+    return with_places(scan_lines(scanning_session(spark).read, paths))
 
 
 @dataclass(frozen=True)
@@ -127,11 +129,11 @@ class Census:
 
     @classmethod
     def take(cls, lines: DataFrame, is_flagged: Column | bool = False) -> "Census":
-        """Count the lines of :func:`scan_lines`, keeping those records that are flagged."""
+        """Count the lines of :func:`read_lines`, keeping those records that are flagged."""
         is_kept = F.isnotnull("_record") & F.lit(is_flagged)
         kept = lines.withColumn("_kept", F.when(is_kept, F.struct("_place", "line_text")))
         sizes = F.count("*").alias("_lines"), F.count("_record").alias("_records")
-        return cls(materialize(kept.groupBy(*_BLOCK, "_kept").agg(*sizes).select("*", "_kept.*").drop("_kept")))
+        return cls(materialize(kept.groupBy(*_BLOCK, "_kept").agg(*sizes).selectExpr("* EXCEPT (_kept)", "_kept.*")))
 
     def flagged_lines(self) -> DataFrame:
         """``file_name``, ``line_no`` and ``line_text``."""
@@ -209,9 +211,9 @@ def records_of(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def store_records(spark: SparkSession, folder: str, columns: Sequence[str], path: str) -> DataFrame:
     """Store the records of a folder's files as text, with ``file_name``, ``line_no`` and ``malformed_line``."""
-    with open_lines(spark, folder) as lines:
-        records = records_of(Census.take(lines).with_line_numbers(lines), columns)
-        return store(records.select("file_name", "line_no", "malformed_line", *map(as_column, columns)), path)
+    lines = read_lines(spark, folder)
+    records = records_of(Census.take(lines).with_line_numbers(lines), columns)
+    return store(records.select("file_name", "line_no", "malformed_line", *map(as_column, columns)), path)
 
 
 def read_line_table(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -260,13 +262,13 @@ def read_inferred(spark: SparkSession, folder: str, path: str, quarantine: str)
     Malformed lines are stored in ``quarantine``.
     """
     columns = spark.read.csv(folder, header=True, escape='"').columns
-    with open_lines(spark, folder) as lines:
-        store(malformed_lines(lines, columns), quarantine)
-        records = records_of(lines, columns)
-        shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
-        widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
-        typed = (as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns)
-        return store(sound_records(records).select(*typed), path)
+    lines = read_lines(spark, folder)
+    store(malformed_lines(lines, columns), quarantine)
+    records = records_of(lines, columns)
+    shown = infer_types(records, columns).where("non_null > 0").select("column_name", "inferred_type").distinct()
+    widest = dict(sorted(shown.collect(), key=lambda row: _TYPES.index(row.inferred_type)))
+    typed = (as_column(name).cast(widest.get(name, "double")).alias(name) for name in columns)
+    return store(sound_records(records).select(*typed), path)
 
 
 def _without_wildcards(name: str) -> str:

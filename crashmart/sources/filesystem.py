@@ -14,6 +14,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``, or a folder with anything in it."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and len(system.listStatus(location)) > 0
+
+
+def list_entries(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Each name in a folder, or that of a single file, and whether it is a file."""
+    system, location = _resolve(spark, path)
+    return {status.getPath().getName(): status.isFile() for status in system.listStatus(location)}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = _resolve(spark, path)

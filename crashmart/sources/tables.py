@@ -168,7 +168,7 @@ class InsertOnlyTable(Table):
 def _safe_to_overwrite(rows: DataFrame, path: str) -> Iterator[DataFrame]:
     """Spark empties a table before it computes what replaces it. So where there is one, compute that first."""
     spark = rows.sparkSession
-    if not filesystem.exists(spark, path) or not filesystem.size_in_bytes(spark, path):
+    if not filesystem.has_content(spark, path):
         yield rows
         return
     with scratch_folder(spark) as scratch:

@@ -1,5 +1,7 @@
 """Streams that fill the raw table, the clean table and the star."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +36,12 @@ class CsvIngest:
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it where it stopped. Raises if a file has landed that Spark would skip."""
-        feed = self._feed
+        feed = replace(self._feed, spark=csv_files.scanning_session(self._feed.spark))
         csv_files.list_files(feed.spark, feed.source)
-        with csv_files.one_block_per_task(feed.spark):
-            return feed.start(csv_files.scan_lines(feed.reader(), feed.source), self._write)
+        return feed.start(csv_files.scan_lines(feed.reader(), feed.source), self._write)
 
-    def _write(self, lines: DataFrame, batch_no: int) -> None:
+    def _write(self, scanned: DataFrame, batch_no: int) -> None:
+        lines = csv_files.with_places(scanned)
         self.quarantine.append(csv_files.malformed_lines(lines, REPORT_COLUMNS), batch_no)
         self.raw.append(typed_leniently(csv_files.records_of(lines, REPORT_COLUMNS)), batch_no)
 

@@ -1,7 +1,9 @@
 import gzip
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crashmart.errors import IntegrityError, UnreadableInputError
 from crashmart.plans import ingest
@@ -9,7 +11,7 @@ from crashmart.schema import TYPED_SCHEMA
 from crashmart.sources import filesystem
 from crashmart.sources.tables import store
 from tests.builders import csv_line, report, table, write_csv
-from tests.comparison import rows_of
+from tests.comparison import rows_of, values_of
 from tests.faults import InjectedError, failing
 
 
@@ -24,6 +26,15 @@ def test_the_lenient_load_runs_once_and_quarantines_malformed_lines(spark, tmp_p
     assert rows_of(spark.read.parquet(f"{folder}/quarantine")) == [("a.csv", 5, '"open')]
 
 
+def test_many_small_files_each_lose_their_header_and_are_written_once(spark, tmp_path):
+    for number in range(40):
+        write_csv(tmp_path / "source" / f"{number}.csv", [csv_line(num_units=number)])
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        ingest.load_raw(spark, f"{tmp_path}/source", str(tmp_path))
+    assert [call.args[1] for call in write.call_args_list] == [f"{tmp_path}/quarantine", f"{tmp_path}/raw_accidents"]
+    assert values_of(ingest.raw_table(spark, str(tmp_path)).read(), "num_units") == list(range(40))
+
+
 def test_a_missing_source_fails_the_load(spark, tmp_path):
     with pytest.raises(UnreadableInputError):
         ingest.load_raw(spark, str(tmp_path / "absent"), str(tmp_path))

@@ -58,10 +58,12 @@ def test_lines_and_records_are_numbered_across_blocks_and_files(spark, tmp_path)
     expected = [("a.csv.gz", 2, "first"), ("a.csv.gz", 3, " ")]
     expected += [("b 100%+.csv", number, text) for number, text in lines.items() if text]
     small_blocks = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
-    with session_settings(spark, small_blocks), csv_files.open_lines(spark, str(source)) as scanned:
-        census = csv_files.Census.take(scanned)
-        records = csv_files.records_of(census.with_ids(census.with_line_numbers(scanned), after=10), COLUMNS)
-        numbered = rows_of(records.select("id", "file_name", "line_no", "a"))
+    with session_settings(spark, small_blocks):
+        scanned = csv_files.read_lines(spark, str(source))
+    assert scanned.rdd.getNumPartitions() > 5
+    census = csv_files.Census.take(scanned)
+    records = csv_files.records_of(census.with_ids(census.with_line_numbers(scanned), after=10), COLUMNS)
+    numbered = rows_of(records.select("id", "file_name", "line_no", "a"))
     assert numbered == [(number, *record) for number, record in enumerate(expected, start=11)]
 
 

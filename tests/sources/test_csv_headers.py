@@ -4,15 +4,15 @@ import random
 import pytest
 
 from crashmart.session import session_settings
-from crashmart.sources.csv_files import open_lines
+from crashmart.sources.csv_files import read_lines
 from crashmart.sources.csv_headers import read_by_header
 from tests.comparison import rows_of
 
 
 def read(spark, folder):
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}), open_lines(spark, str(folder)) as lines:
-        records, malformed = read_by_header(lines, ["a", "b"])
-        return records.columns, rows_of(records), rows_of(malformed)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        records, malformed = read_by_header(read_lines(spark, str(folder)), ["a", "b"])
+    return records.columns, rows_of(records), rows_of(malformed)
 
 
 def test_columns_are_matched_by_name_and_extra_ones_kept(spark, tmp_path):

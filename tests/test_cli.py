@@ -60,9 +60,10 @@ def test_landed_files_can_be_inspected_loaded_strictly_and_uploaded(spark, tmp_p
 
 
 def test_a_stream_takes_what_has_landed_and_stops(spark, tmp_path):
-    write_csv(tmp_path / "source" / "a.csv", [csv_line()])
+    for number in range(40):
+        write_csv(tmp_path / "source" / f"{number}.csv", [csv_line()])
     main(["stream", "csv", str(tmp_path / "source"), str(tmp_path)], spark)
-    assert spark.read.parquet(str(tmp_path / "raw_accidents")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "raw_accidents")).count() == 40
 
 
 def test_batches_travel_through_the_star_and_a_database_and_back(spark, tmp_path):
