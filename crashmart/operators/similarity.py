@@ -60,7 +60,8 @@ def near_row_links(
     key = ["signature", "cell"]
     cells = materialize(signed.groupBy(*key).agg(*_group_measures(), *extremes))
     next_cells = cells.df.selectExpr("signature", "cell - 1 AS cell", "lowest AS b", "earliest AS next_position")
-    across = lookup(cells.df, cells.reduced_to(next_cells), key).where(F.expr("next_position - latest") <= tolerance)
+    neighbours = lookup(cells.df, cells.reduced_to(next_cells), key, has_hot_keys=False)
+    across = neighbours.where(F.expr("next_position - latest") <= tolerance)
     within = _links_to_lowest(signed, cells.reduced_to(cells.df.where("members > 1")), key)
     return within.union(across.select("lowest", "b"))
 

@@ -46,7 +46,7 @@ def group_spellings(reports: DataFrame, column: str) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(one_edit_links(spellings, "node", "spelling"))
-    linked = lookup(spellings, components, ["node"], "left")
+    linked = lookup(spellings, components, ["node"], "left", has_hot_keys=False)
     members = linked.withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(
         F.expr("min(struct(-frequency, spelling)).spelling AS standard"),
@@ -70,7 +70,7 @@ def merge_repeated_reports(spark: SparkSession, data_dir: str, output: str | Non
     output = output or new_folder(spark, "crashes")
     typed = read_input(spark, data_dir, "typed_accidents")
     groups = materialize(group_repeated_reports(typed))
-    repeated = checkpoint(lookup(typed, groups, ["id"]))
+    repeated = checkpoint(lookup(typed, groups, ["id"], has_hot_keys=False))
     earliest = F.min(F.struct("crash_date", "id", *CALENDAR_COLUMNS)).dropFields("id")
     merged = (
         repeated.groupBy("group_id")
@@ -78,7 +78,7 @@ def merge_repeated_reports(spark: SparkSession, data_dir: str, output: str | Non
         .join(group_modes(repeated, ["group_id"], _COMPARED), "group_id", "left")
         .selectExpr("group_id AS id", "earliest.*", *_COMPARED, "reports")
     )
-    single = lookup(typed, groups, ["id"], "anti").withColumn("reports", F.lit(1))
+    single = lookup(typed, groups, ["id"], "anti", has_hot_keys=False).withColumn("reports", F.lit(1))
     return store(single.unionByName(merged), f"{output}/crashes")
 
 
