@@ -65,18 +65,15 @@ def sketch_signals(
     measured: DataFrame,
     signals: Mapping[str, Signal] = SIGNALS,
     *,
-    min_words: int = 50,
     language_column: str = "lang",
     source_column: str = "source",
 ) -> DataFrame:
-    """One sketch per ``lang``, ``source`` and ``signal``, over all documents that are long enough to be kept.
+    """One sketch per ``lang``, ``source`` and ``signal``, over all documents. One without words has no signals.
 
     The sketches of several batches can be stored, and their union handed to :func:`adaptive_thresholds`.
     """
     values = F.create_map(*(item for name, signal in signals.items() for item in (F.lit(name), _value(signal))))
-    readings = measured.where(F.col("n_words") >= min_words).select(
-        *_group_of(language_column, source_column), F.explode(values).alias("signal", "value")
-    )
+    readings = measured.select(*_group_of(language_column, source_column), F.explode(values).alias("signal", "value"))
     return sketch(readings, ["lang", "source", "signal"], F.col("value"))
 
 
@@ -133,7 +130,7 @@ def judge_quality(
 
 
 def _value(signal: Signal) -> Column:
-    return F.col(signal.count) / F.greatest(F.col(signal.per), F.lit(1))
+    return F.try_divide(signal.count, signal.per)
 
 
 def _group_of(language_column: str, source_column: str) -> tuple[Column, Column]:

@@ -119,7 +119,8 @@ def _members(rows: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Each distinct fingerprint with its lowest ``leader``, its ``component``, and whether that has other rows."""
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("leader").alias("leader"), F.count("*").alias("rows")))
     found = components(hamming_links(distinct.select("fingerprint"), radius, bucket_rows))
-    linked = lookup(distinct, found.reduced_to(found.df.toDF("fingerprint", "component")), ["fingerprint"], "left")
+    found = found.reduced_to(found.df.toDF("fingerprint", "component"))
+    linked = lookup(distinct, found, ["fingerprint"], "left", has_hot_keys=False)
     has_company = F.expr("rows > 1 OR component IS NOT NULL")
     return linked.withColumns({"has_company": has_company, "component": F.coalesce("component", "fingerprint")})
 
