@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashmart.llm import arrays
 from crashmart.llm.byte_level import load_encoder
 from crashmart.llm.documents import Corpus
-from crashmart.llm.runtime import prepare_workers
+from crashmart.llm.runtime import prepare_workers, shuffle_partitions
 from crashmart.llm.word_cache import ID_BYTES
 
 _PIECE = "id BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY"
@@ -72,7 +72,8 @@ def pack_documents(
 
     placed = (
         texts.mapInArrow(partial(_cut_pieces, path=tokenizer_path, capacity=capacity, end_id=end_id), _PIECE)
-        .withColumn("pool", F.pmod(F.xxhash64("id", "start", "ids"), F.lit(pools)))
+        .withColumn("pool", F.pmod(F.xxhash64("id", "start", "ids"), F.lit(pools)).cast("int"))
+        .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(pack, f"{_PIECE}, length BIGINT, sequence_id BIGINT, offset BIGINT")
     )
