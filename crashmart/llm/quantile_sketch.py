@@ -8,7 +8,7 @@ further error and in any order. A group has a few hundred buckets however many r
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -31,8 +31,14 @@ def merge(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Per group: its size ``n``, and under each name the lowest value that this share of values does not exceed."""
-    group = Window.partitionBy(*groups)
-    counted = sketches.withColumns({"upto": F.sum("n").over(group.orderBy("bucket")), "all": F.sum("n").over(group)})
-    value = 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
-    found = (F.min(F.when(F.col("upto") >= level * F.col("all"), value)).alias(name) for name, level in levels.items())
-    return counted.groupBy(*groups).agg(F.sum("n").alias("n"), *found)
+
+    def quantile(level: float) -> Column:
+        def advance(reached: Column, entry: Column) -> Column:
+            return F.when(reached.n < level * F.col("n"), entry.withField("n", reached.n + entry.n)).otherwise(reached)
+
+        reached = F.aggregate(F.slice("buckets", 2, F.size("buckets")), F.col("buckets")[0], advance)
+        return 2 * F.pow(_GROWTH, reached.bucket) / (_GROWTH + 1)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "n"))).cast("ARRAY<STRUCT<bucket: BIGINT, n: BIGINT>>")
+    whole = sketches.groupBy(*groups).agg(F.sum("n").alias("n"), buckets.alias("buckets")).where("n > 0")
+    return whole.select(*groups, "n", *(quantile(level).alias(name) for name, level in levels.items()))
