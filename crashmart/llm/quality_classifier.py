@@ -1,7 +1,11 @@
 """A text classifier on learned subword embeddings (Joulin, Grave, Bojanowski and Mikolov 2016).
 
-Words, pairs of words and character n-grams are hashed to rows of one embedding table. A document is the mean of
-its rows, and a softmax layer turns that into a chance per label. Both are learned by stochastic gradient descent.
+Words, word n-grams and character n-grams are hashed to rows of one embedding table. A document is the mean of
+its rows, with equal weight for each kind of n-gram, and a softmax layer turns that into a chance per label. Both
+are learned by stochastic gradient descent.
+
+A mean cannot tell a text from ten copies of it. So the word n-grams that a text has had before, or that end in a
+doubled word, all share one row per length, through which repetition is learned whatever it is that repeats.
 """
 
 import zlib
@@ -18,8 +22,7 @@ from crashmart.functions.names import ColumnOrName, as_column
 from crashmart.llm import arrays
 from crashmart.llm.documents import map_texts, text_or_empty
 
-# Character n-grams have from two characters up to this many.
-_LONGEST_NGRAM = 4
+_LONGEST_WORD_NGRAM, _LONGEST_CHARACTER_NGRAM = 3, 4
 _BLOCK_BYTES = 2**17
 
 
@@ -44,12 +47,12 @@ class SubwordClassifier:
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per label."""
-        sums, counts = np.zeros((len(texts), len(self.output))), np.zeros(len(texts))
-        for buckets, offsets in _features(texts, len(self.embeddings)):
-            counts += np.diff(offsets)
+        means, kinds = np.zeros((len(texts), len(self.output))), _features(texts, len(self.embeddings))
+        for buckets, offsets in kinds:
+            share = 1 / len(kinds) / np.maximum(np.diff(offsets), 1)
             for dimension, values in enumerate(self.embeddings.T):
-                sums[:, dimension] += arrays.piece_sums(values.take(buckets), offsets, np.float64)
-        return _softmax((sums / np.maximum(counts, 1)[:, None]) @ self.output + self.bias)
+                means[:, dimension] += share * arrays.piece_sums(values.take(buckets), offsets, np.float64)
+        return _softmax(means @ self.output + self.bias)
 
     def folded(self) -> "SubwordClassifier":
         """The same classifier with as few dimensions as possible, for scoring.
@@ -143,9 +146,11 @@ def _bags(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarra
     for block in arrays.in_blocks(texts, _BLOCK_BYTES):
         kinds = _features(block, buckets)
         for row in range(len(block)):
-            own = np.concatenate([found[offsets[row] : offsets[row + 1]] for found, offsets in kinds])
-            distinct, counts = np.unique(own.astype(np.int32), return_counts=True)
-            yield distinct, (counts / max(1, len(own))).astype(np.float32)
+            own = [found[offsets[row] : offsets[row + 1]] for found, offsets in kinds]
+            sizes = np.array(list(map(len, own)))
+            places, distinct = arrays.dense_codes(np.concatenate(own).astype(np.int32))
+            shares = np.bincount(places, np.repeat(1 / len(kinds) / np.maximum(sizes, 1), sizes))
+            yield distinct.to_numpy(), shares.astype(np.float32)
 
 
 def _features(texts: pa.Array, buckets: int) -> Sequence[tuple[np.ndarray, np.ndarray]]:
@@ -153,13 +158,16 @@ def _features(texts: pa.Array, buckets: int) -> Sequence[tuple[np.ndarray, np.nd
     words = arrays.words_of(texts)
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word = np.fromiter(map(zlib.crc32, spellings), np.uint64, len(spellings))[words.codes]
-    # As a difference, every doubled word is the same feature, so stuttering can be learned apart from the word.
-    pair = (word - arrays.preceding(word, words.offsets, 0)) << 32
-    hashes = [(arrays.scrambled(word), words.offsets), (arrays.scrambled(pair), words.offsets)]
+    gram, text = arrays.scrambled(word), arrays.owners(words.offsets).astype(np.uint64)
+    hashes, is_doubled = [(gram, words.offsets)], word == arrays.preceding(word, words.offsets, 0)
+    for order in range(2, _LONGEST_WORD_NGRAM + 1):
+        gram = arrays.scrambled(arrays.preceding(gram, words.offsets, 1) + word)
+        is_first = arrays.run_starts(np.maximum.accumulate(arrays.dense_codes(gram + text)[0]))
+        hashes.append((arrays.scrambled(np.where(is_first & ~is_doubled, gram, np.uint64(order))), words.offsets))
 
     points, offsets = arrays.code_points(texts)
     gram = arrays.scrambled(points.astype(np.uint64))
-    for _ in range(_LONGEST_NGRAM - 1):
+    for _ in range(2, _LONGEST_CHARACTER_NGRAM + 1):
         gram = arrays.scrambled(arrays.preceding(gram, offsets, 0) + points)
         hashes.append((gram, offsets))
     return [(((values >> 32) * np.uint64(buckets) >> 32).view(np.int64), offsets) for values, offsets in hashes]

@@ -45,7 +45,7 @@ SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 1.5, has_lower_fence=True),
     "symbols": Signal("n_symbols", "n_words", 0.1),
     "capitals": Signal("n_capitals", "word_chars", 0.25),
-    "repeated_lines": Signal("n_dup_lines", "n_lines", 0.3),
+    "repeated_lines": Signal("n_dup_lines", "n_lines", 0.5),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.3),
 }
 

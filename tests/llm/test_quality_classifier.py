@@ -13,11 +13,12 @@ from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
 
 
 def examples(rng, count):
-    """Good prose, and junk that is made up for the test by shouting or stuttering."""
+    """Good prose, and junk that is made up for the test by shouting, stuttering or repeating."""
     spoil = {
         "good": lambda text: text,
         "loud": lambda text: text.upper().replace(" ", "!! "),
         "stutter": lambda text: " ".join(f"{word} {word} {word}" for word in text.split()),
+        "echo": lambda text: "\n".join([text] * 4),
     }
     return [(doc_id, spoil[kind](prose(rng, 40)), kind) for doc_id, kind in enumerate([*spoil] * count)]
 
@@ -39,7 +40,7 @@ def test_a_chance_depends_on_its_own_text_alone(spark, rng):
     classifier = trained(spark, [*examples(rng, 20), (-1, None, "loud"), (-2, "unlabelled", None)])
     texts = [*AWKWARD_TEXTS, prose(rng, 100_000)]
     found = by_id(documents(spark, enumerate(texts)).select("doc_id", classifier.chance("text", "good").alias("p")))
-    alone = [classifier.chances(pa.array([text or ""]))[0, 0] for text in texts]
+    alone = [classifier.chances(pa.array([text or ""]))[0, classifier.labels.index("good")] for text in texts]
     assert [found[doc_id]["p"] for doc_id in range(len(texts))] == pytest.approx(alone, abs=1e-5)
 
 
