@@ -1,7 +1,7 @@
 """k-modes clustering of categorical rows (Huang, 1998). The same input always gives the same clusters."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -69,17 +69,21 @@ def _seeds(patterns: DataFrame, columns: Sequence[str], weight: str, clusters: i
     Candidates for the next seed are drawn in proportion to their rows times their mismatches so far, and the one
     that leaves the fewest mismatches in the whole table is taken.
     """
+
+    def mismatches(profile: Column) -> Column:
+        return sum((~as_column(name).eqNullSafe(profile[place])).cast("int") for place, name in enumerate(columns))
+
     seeds: dict[int, Profile] = {}
-    values = F.array(*map(quoted, columns))
+    left = F.sum(as_column(weight) * F.least("_so_far", mismatches(F.col("_candidate"))))
     for cluster in range(1, clusters + 1):
-        so_far = F.coalesce(F.array_min(_mismatches(values, list(seeds.values()))), F.lit(len(columns)))
-        unmatched = patterns.withColumn("_so_far", so_far).where("_so_far > 0")
-        candidates = _draw(unmatched, columns, as_column(weight) * F.col("_so_far"), seed=cluster)
+        so_far = F.coalesce(F.array_min(F.transform(_listed(seeds.values()), mismatches)), F.lit(len(columns)))
+        measured = patterns.withColumn("_so_far", so_far)
+        candidates = _draw(measured.where("_so_far > 0"), columns, as_column(weight) * F.col("_so_far"), seed=cluster)
         if not candidates:
             break
-        tried = unmatched.select(quoted(weight), "_so_far", F.posexplode(_mismatches(values, candidates)))
-        left = tried.groupBy("pos").agg(F.sum(as_column(weight) * F.least("_so_far", "col")).alias("left"))
-        seeds[cluster] = candidates[min(left.select("left", "pos").collect()).pos]
+        tried = measured.select("*", F.posexplode(_listed(candidates)).alias("_trial", "_candidate"))
+        best, _ = min(tried.groupBy("_trial").agg(left).collect(), key=lambda trial: trial[::-1])
+        seeds[cluster] = candidates[best]
     return seeds
 
 
@@ -90,11 +94,6 @@ def _draw(patterns: DataFrame, columns: Sequence[str], weight: Column, seed: int
     return [tuple(row) for row in project(draw, columns).collect()]
 
 
-def _mismatches(values: Column, profiles: Sequence[Profile]) -> Column:
-    """The number of differing values for each profile. The profiles travel as one constant."""
-
-    def count(profile: Column) -> Column:
-        differs = F.zip_with(values, profile, lambda own, typical: (~own.eqNullSafe(typical)).cast("int"))
-        return F.aggregate(differs, F.lit(0), lambda total, one: total + one)
-
-    return F.transform(F.from_json(F.lit(json.dumps(profiles)), "ARRAY<ARRAY<STRING>>"), count)
+def _listed(profiles: Iterable[Profile]) -> Column:
+    """Profiles as one constant, so that the generated code is the same for any of them."""
+    return F.from_json(F.lit(json.dumps(list(profiles))), "ARRAY<ARRAY<STRING>>")
