@@ -4,8 +4,8 @@ Words, word n-grams and character n-grams are hashed to rows of one embedding ta
 its rows, with equal weight for each kind of n-gram, and a softmax layer turns that into a chance per label. Both
 are learned by stochastic gradient descent.
 
-A mean cannot tell a text from ten copies of it. So the word n-grams that a text has had before, or that end in a
-doubled word, all share one row per length, through which repetition is learned whatever it is that repeats.
+A mean cannot tell a text from ten copies of it. So the word n-grams that a text has had before share one row per
+length, and those that end in a doubled word another. Through them repetition is learned, whatever it is that repeats.
 """
 
 import zlib
@@ -163,7 +163,8 @@ def _features(texts: pa.Array, buckets: int) -> Sequence[tuple[np.ndarray, np.nd
     for order in range(2, _LONGEST_WORD_NGRAM + 1):
         gram = arrays.scrambled(arrays.preceding(gram, words.offsets, 1) + word)
         is_first = arrays.run_starts(np.maximum.accumulate(arrays.dense_codes(gram + text)[0]))
-        hashes.append((arrays.scrambled(np.where(is_first & ~is_doubled, gram, np.uint64(order))), words.offsets))
+        marked = np.select([is_doubled, is_first], [np.uint64(2 * order), gram], np.uint64(2 * order + 1))
+        hashes.append((arrays.scrambled(marked), words.offsets))
 
     points, offsets = arrays.code_points(texts)
     gram = arrays.scrambled(points.astype(np.uint64))
