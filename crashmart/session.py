@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SMALL_TABLE_BYTES = "spark.crashmart.smallTableBytes"
@@ -69,7 +70,9 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session like this one but for some runtime settings, for plans that must keep them whenever they run."""
     sibling = spark.newSession()
     for key, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # A builder can leave application settings in a running session, where they have no effect.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 
