@@ -1,14 +1,14 @@
 """Frequent combinations of labels, with one label per column at most.
 
 MLlib's FP-growth sends all rows that hold an item to one task. Here every step is a sum by key, so no
-label can be hot. A row becomes one bigint with a bit field per column, and a subset of it is that number
-under a mask. Subsets are formed a few columns at a time. A set can only be frequent if its part in those
-columns is, so all others are pruned before each shuffle, and the result is exact.
+label can be hot. Each block of a few columns becomes one bigint with a bit field per column, and a subset of
+it is that number under a mask. Subsets are formed one block at a time. A set can only be frequent if its part
+in that block is, so all others are pruned before each shuffle, and the result is exact.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import batched, combinations
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,8 @@ from crashmart.operators.columns import totals_of
 from crashmart.operators.vocabulary import Vocabulary, least_count
 from crashmart.sources.workspace import checkpoint
 
-_COLUMNS_PER_PASS = 5
-_BITS_PER_ROW = 63
+_COLUMNS_PER_BLOCK = 5
+_BITS_PER_BLOCK = 63
 
 
 class _Field(NamedTuple):
@@ -33,8 +33,8 @@ class _Field(NamedTuple):
     def packed(self) -> Column:
         return F.shiftleft(F.zeroifnull(quoted(self.column)).cast("bigint"), self.shift)
 
-    def code_in(self, itemset: Column) -> Column:
-        return F.shiftright(itemset.bitwiseAND(self.mask), self.shift)
+    def code_in(self, block: Column) -> Column:
+        return F.shiftright(block.bitwiseAND(self.mask), self.shift)
 
 
 def frequent_itemsets(
@@ -47,47 +47,49 @@ def frequent_itemsets(
     """
     target = F.lit(True) if target is None else target
     vocabulary = Vocabulary.learn(df.where(target), columns, support)
-    fields = _lay_out(vocabulary)
-    itemset, counts = F.col("itemset"), totals_of("rows", "target_rows")
+    blocks = _lay_out(vocabulary)
+    counts = totals_of("rows", "target_rows")
     is_frequent = F.col("target_rows") >= least_count(vocabulary.total, support)
 
     patterns = checkpoint(
         vocabulary.encode(df.withColumn("_is_target", target))
-        .groupBy(sum(field.packed() for field in fields).alias("itemset"))
+        .groupBy(*(sum(field.packed() for field in fields).alias(block) for block, fields in blocks.items()))
         .agg(F.count("*").alias("rows"), F.count_if("_is_target").alias("target_rows"))
     )
     itemsets = patterns
-    for block in batched((field.mask for field in fields), _COLUMNS_PER_PASS):
+    for block, fields in blocks.items():
         # Each choice of the block's columns has at most 1 / support frequent parts, which bounds the broadcast.
-        parts = _subsets(patterns, block).groupBy("part").agg(*counts).where(is_frequent).select("part")
-        candidates = _subsets(itemsets, block).join(F.broadcast(parts), "part", "semi")
-        itemsets = candidates.groupBy("itemset").agg(*counts)
+        parts = _subsets(patterns, block, fields).groupBy(block).agg(*counts).where(is_frequent).select(block)
+        candidates = _subsets(itemsets, block, fields).join(F.broadcast(parts), block, "semi")
+        itemsets = candidates.groupBy(*blocks).agg(*counts)
 
-    items = F.array(*(vocabulary.item(field.column, field.code_in(itemset)) for field in fields))
-    frequent = itemsets.where(is_frequent & (itemset != 0))
-    return frequent.select(F.sort_array(F.array_compact(items)).alias("items"), "rows", "target_rows")
+    codes = {field.column: field.code_in(F.col(block)) for block, fields in blocks.items() for field in fields}
+    items = F.sort_array(F.array_compact(F.array(*(vocabulary.item(*coded) for coded in codes.items()))))
+    has_items = F.greatest(F.lit(0), *blocks) > 0
+    return itemsets.where(is_frequent & has_items).select(items.alias("items"), "rows", "target_rows")
 
 
-def _lay_out(vocabulary: Vocabulary) -> list[_Field]:
-    fields, shift = [], 0
+def _lay_out(vocabulary: Vocabulary) -> dict[str, list[_Field]]:
+    """The fields of each block of columns, under the name of the bigint that holds them."""
+    blocks, shift = [[]], 0
     for column, labels in vocabulary.labels.items():
         width = len(labels).bit_length()
-        fields.append(_Field(column, shift, (2**width - 1) << shift))
+        if len(blocks[-1]) == _COLUMNS_PER_BLOCK or shift + width > _BITS_PER_BLOCK:
+            blocks.append([])
+            shift = 0
+        blocks[-1].append(_Field(column, shift, (2**width - 1) << shift))
         shift += width
-    if shift > _BITS_PER_ROW:
-        raise ValueError("There are too many frequent labels; raise the support or leave out columns")
-    return fields
+    return {f"block_{place}": fields for place, fields in enumerate(blocks)}
 
 
-def _subsets(itemsets: DataFrame, block: Sequence[int]) -> DataFrame:
-    """Each itemset with every choice of its items in a block of fields. ``part`` is that choice alone."""
-    itemset, choice = F.col("itemset"), F.col("choice")
-    choices = {sum(fields) for size in range(len(block) + 1) for fields in combinations(block, size)}
-    empty_fields = sum(F.when(itemset.bitwiseAND(mask) == 0, mask).otherwise(0).cast("bigint") for mask in block)
+def _subsets(itemsets: DataFrame, block: str, fields: Sequence[_Field]) -> DataFrame:
+    """Each itemset with every choice of its items in one block."""
+    codes, masks = F.col(block), [field.mask for field in fields]
+    choices = {sum(chosen) for size in range(len(masks) + 1) for chosen in combinations(masks, size)}
+    empty_fields = sum(F.when(codes.bitwiseAND(mask) == 0, mask).otherwise(0).cast("bigint") for mask in masks)
     return (
         itemsets.withColumn("empty_fields", empty_fields)
         .withColumn("choice", F.explode(F.lit(sorted(choices))))
         .where("choice & empty_fields = 0")
-        .withColumn("part", itemset.bitwiseAND(choice))
-        .withColumn("itemset", itemset.bitwiseAND(choice.bitwiseOR(~sum(block))))
+        .withColumn(block, codes.bitwiseAND(F.col("choice")))
     )

@@ -13,8 +13,8 @@ from tests.comparison import rows_of
 COLUMNS = list("abcdefg")
 
 
-def subsets_of(labels):
-    items = [f"{name}={label.strip().upper()}" for name, label in zip(COLUMNS, labels, strict=True) if label]
+def subsets_of(labels, names=COLUMNS):
+    items = [f"{name}={label.strip().upper()}" for name, label in zip(names, labels, strict=True) if label]
     return [subset for size in range(1, len(items) + 1) for subset in combinations(items, size)]
 
 
@@ -31,6 +31,18 @@ def test_itemsets_equal_counting_every_subset_of_every_row(spark):
     )
 
 
+def test_the_labels_may_need_more_bits_than_one_number_has(spark):
+    names = list("abcdefghijklm")
+    # Each of 17 labels comes with itself in the next column, so every column takes five bits.
+    pairs = [(first, str(label)) for first in range(len(names) - 1) for label in range(17)]
+    rows = [[label if place - first in (0, 1) else None for place in range(len(names))] for first, label in pairs]
+    table = small_table(spark, rows, ", ".join(f"{name} STRING" for name in names))
+    found = frequent_itemsets(table, names, Fraction(1, len(rows))).collect()
+    assert {tuple(items): count for items, count, _ in found} == Counter(
+        subset for row in rows for subset in subsets_of(row, names)
+    )
+
+
 def test_a_table_without_labels_has_no_itemsets(spark):
     assert frequent_itemsets(small_table(spark, [(None,)], "a STRING"), ["a"], Fraction(1, 50)).isEmpty()
 
