@@ -6,7 +6,8 @@ than there may be edits, so a similar line contains at least one of the segments
 1. Copies of a line are merged into the earliest.
 2. The segments of all distinct lines form an index, keyed by their number and their content.
 3. Each line probes it with the few substrings that could be a segment of an equally long or shorter partner.
-4. Only lines that meet another fetch their text, and are verified with a banded bit-parallel edit distance.
+4. Only lines that meet another fetch their text. Where very many share a segment, their other text divides them.
+5. Those that still meet are verified with a banded bit-parallel edit distance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,15 @@ from crashmart.llm.documents import KEY, Corpus
 from crashmart.llm.edit_distance import as_points, bind, edit_distance, part, point_count
 from crashmart.llm.runtime import stage
 from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import Measured, materialize
 from crashmart.sources.workspace import checkpoint, scratch_folder
 
 _PLACE = (*KEY, "number")
 
 # Where more lines than this meet at one segment, sketches rule out most pairs before they are verified.
 _FEW_LINES = 8
+# Beyond this many, dividing the lines of a segment takes fewer copies of each than a grid of tiles would.
+_MANY_LINES = 1024
 # Up to this many lines of one segment are compared in one tile. The grid of tiles grows in step with the lines.
 _TILE_LINES = 64
 
@@ -155,7 +159,10 @@ def _near_an_earlier_line(members: DataFrame, max_edits: int) -> DataFrame:
     A semi join stops at a line's first partner. The lines of a crowded key are laid out on a grid of tiles, as
     later line by row and as earlier line by column, so that every two meet once and no task gets them all.
     """
-    crowds = members.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _FEW_LINES)
+    crowds = _crowds(members)
+    if crowds.metrics["largest"] > _MANY_LINES:
+        members = _divided(members, crowds.reduced_to(crowds.df.where(F.col("crowd") > _MANY_LINES)), max_edits)
+        crowds = _crowds(members)
     sketched = checkpoint(
         lookup(members, crowds, ["key"], "left").withColumns(
             {
@@ -178,6 +185,31 @@ def _near_an_earlier_line(members: DataFrame, max_edits: int) -> DataFrame:
     return later.join(earlier.hint("merge"), is_candidate & is_near, "semi").select("place.*")
 
 
+def _crowds(members: DataFrame) -> Measured:
+    """The keys at which more than a few lines meet, each with that ``crowd``, and the ``largest`` as a metric."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("crowd"))
+    return materialize(sizes.where(F.col("crowd") > _FEW_LINES), largest=F.zeroifnull(F.max("crowd")))
+
+
+def _divided(members: DataFrame, crowds: Measured, max_edits: int) -> DataFrame:
+    """Give each line of these crowds several narrower keys, of which two partners are sure to share one.
+
+    Code points are dealt into classes, and a key stands for a line's code points of one class, in their order.
+    An edit touches two classes at most, so of ``2 * max_edits + 1`` classes one is the same in both partners.
+    """
+    classes = 2 * max_edits + 1
+
+    def keys(points: Column) -> Column:
+        def key(kind: Column) -> Column:
+            return F.xxhash64("key", kind, F.filter(points, lambda point: point % classes == kind))
+
+        return F.transform(F.lit(list(range(classes))), key)
+
+    points = F.transform(F.split("line", ""), lambda character: F.ascii(character))
+    crowded = checkpoint(lookup(members, crowds, ["key"], "semi").withColumn("key", bind(points, keys)))
+    return lookup(members, crowds, ["key"], "anti").unionByName(crowded.withColumn("key", F.explode("key")))
+
+
 def _bigram_parities(line: Column) -> Column:
     """One bit for each of 64 classes of adjacent code points: whether it occurs an odd number of times.
 

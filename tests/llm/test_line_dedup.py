@@ -1,9 +1,11 @@
 """The bit-parallel edit distance and the edit join, against the full distance matrix of all pairs."""
 
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
-from crashmart.llm import queries
+from crashmart.llm import line_dedup, queries
 from crashmart.llm.edit_distance import edit_distance
 from crashmart.llm.line_dedup import remove_repeated_lines
 from tests.comparison import plan_of
@@ -60,6 +62,32 @@ def test_lines_that_share_a_segment_are_compared_in_tiles(spark, rng):
     assert 20 < sum(len(near) for *_, near in expected.values()) < 280
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_dividing_a_crowded_segment_loses_no_partner(spark, rng, monkeypatch, max_edits):
+    monkeypatch.setattr(line_dedup, "_MANY_LINES", 8)
+    alphabet = "abcdeжз語😀😁𝒜\x00"
+    bases = ["the same opening: " + "".join(rng.choices(alphabet, k=12)) for _ in range(40)]
+    texts = {doc_id: edited(rng, rng.choice(bases), rng.randint(0, 3), alphabet) for doc_id in range(200)}
+    expected = brute_force(texts, max_edits)
+    assert outcomes(spark, texts, max_edits=max_edits) == expected
+    assert 20 < sum(len(near) for *_, near in expected.values()) < 160
+
+
+def test_different_lines_with_a_common_opening_are_not_all_compared(spark, rng, monkeypatch):
+    largest, count_crowds = [], line_dedup._crowds
+
+    def recorded(members):
+        crowds = count_crowds(members)
+        largest.append(crowds.metrics["largest"])
+        return crowds
+
+    monkeypatch.setattr(line_dedup, "_crowds", recorded)
+    lines = ["posted in the general forum by " + "".join(rng.choices(ascii_lowercase, k=50)) for _ in range(3000)]
+    found = outcomes(spark, dict(enumerate(lines + [f"{line[:40]}#{line[41:-1]}#" for line in lines[:30]])))
+    assert {doc_id for doc_id, (*_, near) in found.items() if near} == set(range(3000, 3030))
+    assert largest[0] == 3030 and largest[-1] < 30
+
+
 def test_very_long_lines_and_very_many_lines(spark, rng):
     line = prose(rng, 30_000)
     many = [prose(rng, 8) for _ in range(5000)]
