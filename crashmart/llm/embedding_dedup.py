@@ -3,7 +3,7 @@
 1. Copies of a vector are merged into one weighted point.
 2. Each pass hashes every point to the sides of 63 random hyperplanes, sorts each label's points by that string
    of bits, and compares each point with a fixed window of its successors. Close vectors share long prefixes.
-3. The verified pairs of all passes are united into components.
+3. The verified pairs of all passes are united into components. Passes go on until they stop joining any.
 4. A window cannot show a point more partners than it is wide, so links are then counted exactly within each
    component: by geometry in its core, and else in tiles of matrix products. No pair is emitted as a row.
 """
@@ -25,7 +25,7 @@ from crashmart.llm.runtime import prepare_workers
 from crashmart.operators.columns import sum_or_zero, union_all
 from crashmart.operators.joins import lookup
 from crashmart.operators.ordering import ranked
-from crashmart.operators.sizing import materialize
+from crashmart.operators.sizing import Measured, materialize
 from crashmart.sources.workspace import checkpoint
 
 _CODE_BITS = 63
@@ -54,7 +54,8 @@ def near_duplicate_vectors(
     Returns one row per input row: its id, ``n_links`` to other rows, the lowest id that links reach as
     ``component_id``, and whether that is its own as ``kept``. No pair below the threshold is ever linked. There
     are as many passes as it takes to overlook a lone pair at the threshold with a chance of ``miss_rate``, if the
-    other vectors of the largest label are spread evenly. A pair that other links connect is never overlooked.
+    other vectors of the largest label are spread evenly, and more for as long as their yield shows that a greater
+    share is still missing. A pair that other links connect is never overlooked.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other. A row without an id
@@ -66,9 +67,7 @@ def near_duplicate_vectors(
     rows = vectors.select(*map(as_column, (id_column, label_column, vector_column))).toDF("id", "label", "vector")
     rows = rows.withColumn("point", F.when(_can_link(), _digest()))
     points = _distinct_points(rows)
-    [largest] = points.groupBy("label", "size").count().agg(F.max("count")).first()
-    passes = passes_needed(largest or 0, threshold, window, miss_rate)
-    found = components(_window_links(points, passes, window, threshold, seed))
+    found = _search(points, threshold, window, miss_rate, seed)
 
     linked = _count_links(checkpoint(lookup(points, found, ["node"], has_hot_keys=False)), threshold)
     only_copies = lookup(points.where("weight > 1"), found, ["node"], "anti", has_hot_keys=False)
@@ -109,6 +108,26 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return checkpoint(points.withColumns({"size": F.size("vector"), "node": F.monotonically_increasing_id()}))
 
 
+def _search(points: DataFrame, threshold: float, window: int, miss_rate: float, seed: int) -> Measured:
+    """The components, from sweeps of several passes each. Two sweeps are enough for evenly spread vectors.
+
+    Vectors that crowd in one direction push each other's partners out of the window. Each sweep then finds only a
+    part of what is left, so the yields fall geometrically, and the last two tell how much remains.
+    """
+    [largest] = points.groupBy("label", "size").count().agg(F.zeroifnull(F.max("count"))).first()
+    passes = passes_needed(largest, threshold, window, math.sqrt(miss_rate))
+    earlier: list[DataFrame] = []
+    yields: list[int] = []
+    while True:
+        found = components(union_all([_window_links(points, passes, window, threshold, seed + len(yields)), *earlier]))
+        if largest <= window + 1:
+            return found
+        earlier = [found.df.where("node != component").toDF("a", "b")]
+        yields.append(earlier[0].count() - sum(yields))
+        if len(yields) > 1 and yields[-1] ** 2 <= miss_rate * sum(yields) * (yields[-2] - yields[-1]):
+            return found
+
+
 def _window_links(points: DataFrame, passes: int, window: int, threshold: float, seed: int) -> DataFrame:
     """Links that span the verified pairs of all passes.
 
@@ -123,7 +142,7 @@ def _window_links(points: DataFrame, passes: int, window: int, threshold: float,
     codes = map_values(partial(_codes, passes=passes, seed=seed), "ARRAY<BIGINT>", F.col("vector"))
     coded = points.withColumn("codes", codes)
     entries = coded.select("node", "point", "label", "size", F.posexplode("codes").alias("pass", "code"))
-    entries = entries.withColumn("point", F.xxhash64("pass", "point"))
+    entries = entries.withColumn("point", F.xxhash64(F.lit(seed), "pass", "point"))
     rank, block_points = F.col("rank") - 1, _WINDOWS_PER_BLOCK * window
     blocks = F.array(F.floor(rank / block_points), F.floor(F.greatest(rank - window, F.lit(0)) / block_points))
     placed = ranked(entries, order, ["code", "point"], "rank").select("node", *order, "rank")

@@ -48,6 +48,17 @@ def test_pairs_at_the_threshold_a_chain_a_dense_cluster_and_copies(spark):
     assert linked(spark, rows, window=16) == brute_force(rows)
 
 
+def test_lone_pairs_are_found_among_vectors_that_all_point_one_way(spark):
+    random = np.random.default_rng(4)
+    common = random.standard_normal(64)
+    vectors = [at_cosine(random, common, 0.95) for _ in range(1500)]
+    vectors += [at_cosine(random, vector, 0.981) for vector in vectors[:200]]
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    overlooked = linked(spark, rows, window=16) - brute_force(rows)
+    assert all(n_links == 0 for _, n_links, *_ in overlooked)
+    assert len(overlooked) <= 0.01 * 400
+
+
 def test_unusable_vectors_and_different_labels_or_lengths_link_with_nothing(spark):
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2 + [[1.0, 2.0], [1.0, 2.0, 0.0]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)]
