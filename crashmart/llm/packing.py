@@ -21,6 +21,9 @@ from crashmart.llm.byte_level import load_encoder
 from crashmart.llm.documents import Corpus
 from crashmart.llm.runtime import prepare_workers, shuffle_partitions
 from crashmart.llm.word_cache import ID_BYTES
+from crashmart.operators.columns import sum_or_zero
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import Measured, materialize
 
 _PIECE = "id BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY"
 _BLOCK_BYTES = 2**22
@@ -58,21 +61,26 @@ def pack_documents(
     fewest sequences possible, so its padding is less than one sequence. A null or empty text is its end id alone,
     and a long one fills whole sequences first. Every row is packed, even if it repeats another or has no id.
     Of equally long pieces that of the lower id goes first, and of equally cheap sequences the lower is taken.
+    The layout depends on the input's partitions only where the rows of one id hold more text than a pool.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token")
     prepare_workers(docs.sparkSession)
     corpus = Corpus(docs, id_column, text_column)
     texts = docs.select(corpus.id.alias("id"), corpus.text.alias("text"))
-    [size] = texts.agg(F.sum(F.octet_length("text") + 1)).first()
+    size, hot_ids = _measure(texts, pool_bytes)
     pools = math.ceil((size or 1) / pool_bytes)
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_pool(batches, key[0].as_py(), pools, capacity, model_width)
 
+    pieces = texts.mapInArrow(partial(_cut_pieces, path=tokenizer_path, capacity=capacity, end_id=end_id), _PIECE)
+    # Only their partition tells repeated rows apart. It is the same when a task runs again.
+    salt = F.when(F.col("is_hot"), F.spark_partition_id())
+    pool = F.pmod(F.xxhash64("id", "start", "ids", salt), F.lit(pools)).cast("int")
     placed = (
-        texts.mapInArrow(partial(_cut_pieces, path=tokenizer_path, capacity=capacity, end_id=end_id), _PIECE)
-        .withColumn("pool", F.pmod(F.xxhash64("id", "start", "ids"), F.lit(pools)).cast("int"))
+        lookup(pieces, hot_ids, ["id"], "left", nulls_match=True)
+        .select(*pieces.columns, pool.alias("pool"))
         .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(pack, f"{_PIECE}, length BIGINT, sequence_id BIGINT, offset BIGINT")
@@ -125,6 +133,15 @@ def balance(lengths: Sequence[int], capacity: int, model_width: int) -> Iterator
         heapq.heappush(tight, (used + length, cost + piece_cost(length, model_width), sequence))
 
 
+def _measure(texts: DataFrame, pool_bytes: int) -> tuple[int, Measured]:
+    """The bytes of all texts, and each ``id`` that ``is_hot``: it has several rows, and they outgrow a pool."""
+    sizes = texts.groupBy("id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text") + 1).alias("size"))
+    is_hot = (F.col("rows") > 1) & (F.col("size") > pool_bytes)
+    groups = sizes.groupBy(is_hot.alias("is_hot"), F.when(is_hot, F.col("id")).alias("id"))
+    totals = materialize(groups.agg(F.sum("size").alias("size")), text_bytes=sum_or_zero(F.col("size")))
+    return totals.metrics["text_bytes"], totals.reduced_to(totals.df.where("is_hot").drop("size"))
+
+
 def _cut_pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Each document as pieces of ``capacity`` tokens and a shorter rest."""
     for batch in batches:

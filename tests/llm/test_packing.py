@@ -114,6 +114,15 @@ def test_the_layout_does_not_depend_on_the_partitions(spark, rng, path):
     assert sum(piece.start == 0 for piece in layouts[0]) == len(rows)
 
 
+@pytest.mark.parametrize("doc_id", [5, None])
+def test_a_flood_of_one_row_is_spread_over_the_pools(spark, path, doc_id):
+    text, copies, pools = " a" * 9, 600, 10
+    docs = documents(spark, [(doc_id, text)] * copies, partitions=12)
+    pieces = pack_documents(docs, path, capacity=16, pool_bytes=(len(text) + 1) * copies // pools).collect()
+    assert sum(piece.length for piece in pieces) == 10 * copies
+    assert max(Counter(piece.sequence_id % pools for piece in pieces).values()) < len(pieces) / 2
+
+
 @pytest.mark.parametrize(("words", "padding"), [(2, 13), (3, 0), (15, 0)])
 def test_sequences_are_padded_unless_at_a_power_of_two(spark, path, words, padding):
     pieces = pack_documents(documents(spark, [(1, " a" * words)]), path, capacity=16)
