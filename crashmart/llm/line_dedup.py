@@ -34,36 +34,35 @@ def remove_repeated_lines(
     docs: DataFrame,
     *,
     max_edits: int = 2,
-    min_length: int = 10,
-    min_near_length: int = 20,
+    full_length: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Remove each line that equals an earlier one, or lies within ``max_edits`` edits of code points of one.
 
     Lines end at line feeds. Earlier means in an earlier document or higher up in the same one, and lines are
-    judged on the input, so a removed line still removes its own partners. Blank lines and those shorter than
-    ``min_length`` always stay. Edits count only between lines of at least ``min_near_length``, because short
-    lines are similar by chance.
+    judged on the input, so a removed line still removes its own partners. Blank lines always stay, and every
+    other line loses its copies, however short it is. Short lines are similar by chance, so if the shorter of two
+    has less than ``full_length`` code points, the edits allowed fall in proportion, rounded down.
 
     The text column is rewritten. ``n_lines`` counts the lines before that, and ``exact_lines`` and ``near_lines``
     list the removed ones, numbered from 0. A null text stays null and, like an empty one, has one blank line.
     Rows equal in id and text are one document and do not repeat each other; rows without an id come last.
     """
-    if min_near_length <= max_edits:
+    if full_length <= max_edits:
         raise ValueError("Lines need more code points than there may be edits")
     corpus = Corpus(docs, id_column, text_column)
     all_lines = F.split(corpus.text, "\n")
 
     def can_go(line: Column) -> Column:
-        return (F.length(F.left(line, F.lit(min_length))) == min_length) & line.rlike(r"\S")
+        return line.rlike(r"\S")
 
     # The outer form keeps Spark from splitting each text a second time to see whether it has lines.
     lines = corpus.keyed(all_lines.alias("lines")).select(*KEY, F.posexplode_outer("lines").alias("number", "line"))
     with scratch_folder(docs.sparkSession) as scratch:
-        distinct = stage(_distinct_lines(lines.where(can_go(F.col("line"))), max_edits, min_near_length), scratch)
-        met = _meetings(distinct, stage(_segment_index(distinct, max_edits), scratch), max_edits)
-        near = _near_an_earlier_line(stage(_with_text(stage(met, scratch), corpus), scratch), max_edits)
+        distinct = stage(_distinct_lines(lines.where(can_go(F.col("line"))), max_edits, full_length), scratch)
+        met = _meetings(distinct, stage(_segment_index(distinct), scratch))
+        near = _near_an_earlier_line(stage(_with_text(stage(met, scratch), corpus), scratch), max_edits, full_length)
         verdicts = distinct.select(*KEY, F.col("number").alias("first")).unionByName(near, allowMissingColumns=True)
         lists = F.collect_list("first").alias("first"), F.collect_set("number").alias("near")
         notes = checkpoint(stage(verdicts.groupBy(*KEY).agg(*lists), scratch))
@@ -86,57 +85,77 @@ def remove_repeated_lines(
     return corpus.annotated(notes, lambda note: bind(all_lines, lambda split: rewritten(split, note)))
 
 
-def _distinct_lines(lines: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
-    """The place of each line's earliest copy, with its ``probes``. Copies are told by 128 bits of SHA-256."""
+def _allowed_edits(length: Column, max_edits: int, full_length: int) -> Column:
+    """How many edits a line of this length may be from a partner that is no shorter."""
+    return F.floor(F.least(length, F.lit(full_length)) * max_edits / full_length).cast("int")
+
+
+def _distinct_lines(lines: DataFrame, max_edits: int, full_length: int) -> DataFrame:
+    """Each line's earliest place, with its ``edits`` and ``probes``. Copies are told by 128 bits of SHA-256."""
     digest = F.unhex(F.left(F.sha2("line", 256), F.lit(32)))
-    described = _with_probes(lines, max_edits, min_near_length).withColumn("digest", digest)
-    return described.groupBy("digest").agg(F.min(F.struct(*_PLACE, "probes")).alias("first")).select("first.*")
+    described = _with_probes(lines, max_edits, full_length).withColumn("digest", digest)
+    return described.groupBy("digest").agg(F.min(F.struct(*_PLACE, "edits", "probes")).alias("first")).select("first.*")
 
 
-def _with_probes(lines: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
+def _with_probes(lines: DataFrame, max_edits: int, full_length: int) -> DataFrame:
     """Add the index keys of a line's own segments, followed by those of its other substrings that need looking up.
 
-    A line's segments have one width, and those of a shorter partner are as wide or one ``narrower``. The last is
-    aligned with the end of the line and the others with its start. Some segment ``i`` of a partner is intact with
-    at most ``i`` edits before it and ``max_edits - i`` after it, which leaves only a few places for it.
+    A line is split for the ``edits`` that it is allowed. If a partner can be short enough to be allowed fewer, the
+    line also looks for the segments of that split.
     """
+    length = F.col("length")
 
-    def keys(width: Column, shorter_by: int) -> dict[tuple[int, int], Column]:
-        starts = {
-            (segment, shift): segment * width + shift
-            for segment in range(max_edits)
-            for shift in range(max(-segment, shorter_by + segment - max_edits), segment + 1)
-        } | {(max_edits, 0): F.col("length") - width}
-        return {at: F.xxhash64(F.lit(at[0]), part(F.col("points"), start, width)) for at, start in starts.items()}
-
-    wide, narrow = keys(F.col("width"), shorter_by=0), keys(F.col("narrower"), shorter_by=1)
-    own = [wide.pop((segment, 0)) for segment in range(max_edits + 1)]
-    of_shorter = F.when(F.col("narrower") < F.col("width"), F.array(*narrow.values())).otherwise(F.array())
-    probes = F.when(F.col("length") >= min_near_length, F.concat(F.array(*own, *wide.values()), of_shorter))
+    def probes(edits: int) -> Column:
+        applies = (F.col("edits") >= edits) & (_allowed_edits(length - edits, max_edits, full_length) <= edits)
+        return F.when(applies, _probes(F.col("points"), length, edits)).otherwise(F.array())
+
+    none = F.array().cast("array<bigint>")
     return (
         lines.withColumn("points", as_points(F.col("line")))
         .withColumn("length", point_count(F.col("points")))
-        .withColumn("width", F.expr(f"int(length DIV {max_edits + 1})"))
-        .withColumn("narrower", F.expr(f"int((length - {max_edits}) DIV {max_edits + 1})"))
-        .withColumn("probes", probes)
+        .withColumn("edits", _allowed_edits(length, max_edits, full_length))
+        .withColumn("probes", F.concat(*map(probes, range(max_edits, 0, -1)), none))
     )
 
 
-def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
+def _probes(points: Column, length: Column, edits: int) -> Column:
+    """The keys that find a line's partners within this many edits, beginning with its own segments.
+
+    A line's segments have one width, and those of a shorter partner are as wide or one narrower. The last is
+    aligned with the end of the line and the others with its start. Some segment ``i`` of a partner is intact with
+    at most ``i`` edits before it and ``edits - i`` after it, which leaves only a few places for it.
+    """
+
+    def keys(width: Column, shorter_by: int) -> dict[tuple[int, int], Column]:
+        starts = {
+            (segment, shift): segment * width + shift
+            for segment in range(edits)
+            for shift in range(max(-segment, shorter_by + segment - edits), segment + 1)
+        } | {(edits, 0): length - width}
+        return {at: F.xxhash64(F.lit(edits), F.lit(at[0]), part(points, start, width)) for at, start in starts.items()}
+
+    width, narrower = (F.floor(size / (edits + 1)).cast("int") for size in (length, length - edits))
+    wide, narrow = keys(width, shorter_by=0), keys(narrower, shorter_by=1)
+    own = [wide.pop((segment, 0)) for segment in range(edits + 1)]
+    of_shorter = F.when(narrower < width, F.array(*narrow.values())).otherwise(F.array())
+    return F.concat(F.array(*own, *wide.values()), of_shorter)
+
+
+def _segment_index(distinct: DataFrame) -> DataFrame:
     """Each segment's ``key``, and its ``owner`` if only one line has it."""
-    segments = distinct.select(*_PLACE, F.explode(F.slice("probes", 1, max_edits + 1)).alias("key"))
+    segments = distinct.select(*_PLACE, F.explode(F.slice("probes", 1, F.col("edits") + 1)).alias("key"))
     owner = F.when(F.count("*") == 1, F.struct(*(F.max(name).alias(name) for name in _PLACE)))
     return segments.groupBy("key").agg(owner.alias("owner"))
 
 
-def _meetings(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+def _meetings(distinct: DataFrame, index: DataFrame) -> DataFrame:
     """Per document, the ``meetings`` of its lines with others: at which key, and whether it is the line's segment.
 
     The index has one row per key, so the join emits no pairs and adaptive execution can split a hot key.
     """
-    probes = distinct.select(*_PLACE, F.posexplode("probes").alias("rank", "key"))
+    probes = distinct.select(*_PLACE, "edits", F.posexplode("probes").alias("rank", "key"))
     hits = probes.join(index, "key").where(~F.col("owner").eqNullSafe(F.struct(*_PLACE)))
-    prober = F.struct(*_PLACE, (F.col("rank") <= max_edits).alias("is_segment"))
+    prober = F.struct(*_PLACE, (F.col("rank") <= F.col("edits")).alias("is_segment"))
     owner = F.col("owner").withField("is_segment", F.lit(True))
     members = hits.select("key", F.inline(F.array_compact(F.array(prober, owner))))
     return members.groupBy(*KEY).agg(F.collect_set(F.struct("number", "key", "is_segment")).alias("meetings"))
@@ -153,7 +172,7 @@ def _with_text(meetings: DataFrame, corpus: Corpus) -> DataFrame:
     return members.select(F.struct(*_PLACE).alias("place"), "line", "key", "is_segment")
 
 
-def _near_an_earlier_line(members: DataFrame, max_edits: int) -> DataFrame:
+def _near_an_earlier_line(members: DataFrame, max_edits: int, full_length: int) -> DataFrame:
     """The places of the lines that have an earlier partner, possibly more than once.
 
     A semi join stops at a line's first partner. The lines of a crowded key are laid out on a grid of tiles, as
@@ -167,6 +186,7 @@ def _near_an_earlier_line(members: DataFrame, max_edits: int) -> DataFrame:
         lookup(members, crowds, ["key"], "left").withColumns(
             {
                 "length": F.length("line"),
+                "edits": _allowed_edits(F.length("line"), max_edits, full_length),
                 "sketch": F.when(F.isnull("crowd"), 0).otherwise(_bigram_parities(F.col("line"))),
                 "ways": F.coalesce(F.ceil(F.sqrt(F.col("crowd") / _TILE_LINES)), F.lit(1)),
             }
@@ -175,13 +195,14 @@ def _near_an_earlier_line(members: DataFrame, max_edits: int) -> DataFrame:
     own, every = F.pmod(F.xxhash64("place"), F.col("ways")), F.explode(F.sequence(F.lit(0), F.col("ways") - 1))
     later = sketched.select("*", own.alias("row"), every.alias("column")).alias("later")
     earlier = sketched.select("*", every.alias("row"), own.alias("column")).alias("earlier")
+    edits = "least(later.edits, earlier.edits)"
     is_candidate = F.expr(f"""
         later.key = earlier.key AND later.row = earlier.row AND later.column = earlier.column
-        AND bit_count(later.sketch ^ earlier.sketch) <= {4 * max_edits}
-        AND abs(later.length - earlier.length) <= {max_edits}
+        AND bit_count(later.sketch ^ earlier.sketch) <= 4 * {edits}
+        AND abs(later.length - earlier.length) <= {edits}
         AND (later.is_segment OR earlier.is_segment) AND earlier.place < later.place
     """)
-    is_near = edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits) <= max_edits
+    is_near = edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits) <= F.expr(edits)
     return later.join(earlier.hint("merge"), is_candidate & is_near, "semi").select("place.*")
 
 

@@ -12,16 +12,16 @@ from tests.comparison import plan_of
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, edited, levenshtein, prose
 
 
-def brute_force(texts, max_edits, min_length=10, min_near_length=20):
+def brute_force(texts, max_edits, full_length=20):
     def are_near(a, b):
-        comparable = min(len(a), len(b)) >= min_near_length and abs(len(a) - len(b)) <= max_edits
-        return comparable and levenshtein(a, b) <= max_edits
+        edits = min(len(a), len(b), full_length) * max_edits // full_length
+        return abs(len(a) - len(b)) <= edits and levenshtein(a, b) <= edits
 
     seen, expected = set(), {}
     for doc_id in sorted(texts):
         lines, exact, near = (texts[doc_id] or "").split("\n"), [], []
         for number, line in enumerate(lines):
-            if len(line) >= min_length and line.encode().strip():
+            if line.encode().strip():
                 if line in seen:
                     exact.append(number)
                 elif any(are_near(line, earlier) for earlier in seen):
@@ -54,6 +54,16 @@ def test_no_near_line_is_missed_and_no_other_removed(spark, rng, max_edits):
     assert outcomes(spark, texts, max_edits=max_edits) == brute_force(texts, max_edits)
 
 
+def test_short_lines_lose_their_copies_and_are_allowed_fewer_edits(spark):
+    first = "Les.\n語\n\nabcdefghij\nklmnopqrstuvwxyzABC"
+    texts = {1: f"{first}\nLes.", 2: "語\n\nLes.\nLes!", 3: "abcdeXghij\nabYdefghYj\nklmnopqrs-tuvwxyzABC"}
+    assert outcomes(spark, texts) == {
+        1: (first, 6, [5], []),
+        2: ("\nLes!", 4, [0, 2], []),
+        3: ("abYdefghYj", 3, [], [0, 2]),
+    }
+
+
 @pytest.mark.usefixtures("either_route")
 def test_lines_that_share_a_segment_are_compared_in_tiles(spark, rng):
     texts = {doc_id: f"visitor count: {rng.randrange(10**6):06}\nthe same footer everywhere" for doc_id in range(300)}
@@ -103,12 +113,12 @@ def test_repeated_rows_are_one_document_and_a_missing_id_comes_last(spark):
 
 
 def test_the_sample_corpus_keeps_each_line_once_without_python(spark, sample_dir, sample_documents):
-    def long_lines(rows):
-        return [line for row in rows for line in (row["text"] or "").split("\n") if len(line) >= 10 and line.strip()]
+    def filled_lines(rows):
+        return [line for row in rows for line in (row["text"] or "").split("\n") if line.strip()]
 
     result = queries.deduplicated_lines(spark, sample_dir)
     rows = by_id(result).values()
-    before, after = long_lines(sample_documents.values()), long_lines(rows)
+    before, after = filled_lines(sample_documents.values()), filled_lines(rows)
     assert len(after) == len(set(after)) == len(set(before)) - sum(row["n_near"] for row in rows)
     assert sum(row["n_exact"] for row in rows) == len(before) - len(set(before))
     assert [node for node in ("Python", "Arrow", "Pandas") if node in plan_of(result)] == []
