@@ -71,6 +71,12 @@ def test_nulls_repeats_clashing_columns_and_an_empty_table(spark, rng, name):
     assert (empty.num_rows, empty.column_names) == (0, plain.column_names)
 
 
+def test_an_exact_copy_with_a_short_line_leaves_no_stub(spark, rng):
+    text = f"{prose(rng, 30)}\nKa mi.\n\n{prose(rng, 30)}"
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [(1, text), (2, text)]), "")
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(1, text)]
+
+
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, rng, tmp_path):
     clean = {doc_id: "\n".join(prose(rng, 30) for _ in range(3)) for doc_id in range(150)}
     own, first_line = prose(rng, 50), clean[0].split("\n")[0]
