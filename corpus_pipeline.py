@@ -25,7 +25,7 @@ from crashmart.sources.workspace import new_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, then drop the documents that fit none of them or have no letter."""
-    return docs.where(~train_language_identifier(docs).verdict("text")["rejected"])
+    return train_language_identifier(docs).accepted(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

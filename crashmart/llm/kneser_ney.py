@@ -23,6 +23,11 @@ def ngrams(symbols: np.ndarray, offsets: np.ndarray, padding: int) -> np.ndarray
     return parts.view("<u8").ravel()
 
 
+def discount_for(once: int, twice: int) -> float:
+    """What is taken from each count of an order in which this many n-grams occur once and twice."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A read-only map from n-grams to numbers, searched by bisection: 12 bytes an entry and no pointers."""
@@ -59,8 +64,7 @@ class KneserNey:
         """
         discounted, left_over = [], []
         for order in range(ORDER, 0, -1):
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
+            discount = discount_for(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
             contexts, context, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
             totals = np.bincount(context, counts)
             discounted.append(HashArray.of(grams, (counts - discount) / totals[context]))

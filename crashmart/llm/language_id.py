@@ -5,24 +5,27 @@ that model needs more than its calibrated limit, which points to a language that
 """
 
 import sys
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.names import ColumnOrName, as_column
+from crashmart.functions.names import as_column
 from crashmart.llm import arrays
-from crashmart.llm.documents import map_texts, text_or_empty, with_fields
+from crashmart.llm.documents import map_texts, map_values, text_or_empty, with_fields
 from crashmart.llm.kneser_ney import KneserNey, ngrams
+from crashmart.llm.kneser_ney_tables import FrequentGrams, KneserNeyTables
 from crashmart.llm.quantile_sketch import quantiles, sketch
 from crashmart.llm.runtime import prepare_workers
-from crashmart.operators.ordering import ranked
-from crashmart.operators.sizing import materialize
+from crashmart.operators.joins import lookup
+from crashmart.operators.sizing import Measured, materialize
+from crashmart.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
 
@@ -31,14 +34,25 @@ _SPACE = ord(" ")
 _CALIBRATION_SHARE = 10
 # Around its language's limit, a text's odds of fitting halve with every such step in bits per character.
 _BITS_PER_HALVING = 0.25
+_BLOCK_BYTES = 2**21
+_VERDICT = "STRUCT<lang_pred: STRING, score: DOUBLE, cross_entropy: DOUBLE, rejected: BOOLEAN>"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The ``models`` by language, and the ``limits`` in bits per character above which a text is rejected."""
+    """The ``models`` by language, and the ``limits`` in bits per character above which a text is rejected.
+
+    Models too large for an executor are in ``tables`` instead, which gives the same verdicts.
+    """
 
     models: dict[str, KneserNey]
     limits: dict[str, float]
+    tables: KneserNeyTables | None = None
+
+    @property
+    def languages(self) -> list[str]:
+        """The learned languages, sorted."""
+        return self.tables.languages if self.tables else sorted(self.models)
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred``, ``cross_entropy`` in bits per character, ``score`` and ``rejected``.
@@ -48,37 +62,40 @@ class LanguageIdentifier:
         A text that is null or has no letter is ``und``, with score 0, and is rejected. If no language was
         learned, every other text is ``und`` too but not rejected, because nothing speaks against it.
         """
-        return with_fields(docs, self.verdict(text_column))
-
-    def verdict(self, text: ColumnOrName) -> Column:
-        """The columns of :meth:`identify` as one struct."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        fields = "STRUCT<lang_pred: STRING, score: DOUBLE, cross_entropy: DOUBLE, rejected: BOOLEAN>"
-        return map_texts(text, lambda texts: shared.value.judge(texts), fields, 2**21)
-
-    def judge(self, texts: pa.Array) -> pa.Array:
-        """The :meth:`verdict` for a block of texts."""
-        grams, offsets, has_letter = _grams_of(texts)
-        languages = sorted(self.models)
-        lengths = np.diff(offsets)
-        codes, distinct = arrays.dense_codes(grams)
-        bits = np.zeros((max(1, len(languages)), len(texts)))
-        for place, language in enumerate(languages):
-            surprise = self.models[language].surprise(distinct.to_numpy())
-            bits[place] = arrays.piece_sums(surprise.take(codes), offsets, np.float64)
-
-        is_judged = has_letter & bool(languages)
-        best = np.where(is_judged, bits.argmin(axis=0), len(languages))
-        entropy = bits.min(axis=0) / np.maximum(lengths, 1)
-        excess = entropy - np.array([*(self.limits.get(language, np.inf) for language in languages), np.inf])[best]
-        share = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        fit = np.exp2(-np.logaddexp2(0, excess / _BITS_PER_HALVING))
-        return arrays.struct_array(
-            lang_pred=pa.array([*languages, UNDETERMINED]).take(best),
-            score=share * fit * is_judged,
-            cross_entropy=pa.array(entropy, mask=~is_judged),
-            rejected=~has_letter | (excess > 0),
-        )
+        rows, verdict, helpers = self._verdicts(docs, text_column)
+        return with_fields(rows, verdict).drop(*helpers)
+
+    def accepted(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """The rows that :meth:`identify` does not reject, as they were given."""
+        rows, verdict, helpers = self._verdicts(docs, text_column)
+        return rows.where(~verdict["rejected"]).drop(*helpers)
+
+    def _verdicts(self, docs: DataFrame, text_column: str) -> tuple[DataFrame, Column, list[str]]:
+        """The rows with any columns that their verdict needs, that verdict as a struct, and those columns' names."""
+        context, languages, limits = docs.sparkSession.sparkContext, self.languages, self.limits
+        if not self.tables:
+            models = context.broadcast(self.models)
+
+            def in_memory(texts: pa.Array) -> pa.Array:
+                return _judge(*_bits_by_models(models.value, texts), languages, limits)
+
+            return docs, map_texts(text_column, in_memory, _VERDICT, _BLOCK_BYTES), []
+
+        frequent = context.broadcast(self.tables.frequent)
+
+        def completed(texts: pa.Array, rare_bits: pa.Array) -> pa.Array:
+            blocks = [_frequent_bits(frequent.value, block) for block in arrays.in_blocks(texts, _BLOCK_BYTES)]
+            bits, lengths, has_letter = (np.concatenate(parts, axis=-1) for parts in zip(*blocks, strict=True))
+            bits += rare_bits.flatten().to_numpy().reshape(-1, len(languages)).T
+            return _judge(bits, lengths, has_letter, languages, limits)
+
+        key, rest = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "bits"))
+        text = text_or_empty(text_column)
+        digest = F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+        rare = map_texts(text_column, lambda texts: _rare_grams(frequent.value, texts), "ARRAY<BIGINT>", _BLOCK_BYTES)
+        sums = _rare_bits(self.tables, docs.select(digest.alias("digest"), rare.alias("grams")))
+        rows = lookup(docs.withColumn(key, digest), sums.reduced_to(sums.df.toDF(key, rest)), [key], "left")
+        return rows, map_values(completed, _VERDICT, text, F.coalesce(rest, F.lit([0.0] * len(languages)))), [key, rest]
 
 
 def train_language_identifier(
@@ -91,8 +108,8 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from every row that has a language and a non-empty text. Repeated rows count each time.
 
-    N-grams are counted over all those texts. ``model_ngrams`` bounds the models that each executor holds: if
-    there are more, each language keeps an equal number of its most frequent ones, and backs off for the rest.
+    The models rest on all n-grams of all those texts. ``model_ngrams`` bounds only what each executor holds: if
+    there are more, the less frequent ones are scored by joins, which takes longer and gives the same result.
 
     A tenth of the texts calibrate the limits, against models that have not seen them. A language's limit lies
     midway between its typical text and the same characters in reverse, which stand in for a foreign language,
@@ -105,24 +122,19 @@ def train_language_identifier(
         .where("lang IS NOT NULL")
         .withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0)
     )
-    counts = _frequent_ngrams(labelled, model_ngrams)
-    provisional = LanguageIdentifier(_estimate(counts, "without_calibration"), {})
+    counts = _ngram_counts(labelled)
+    provisional = _identifier(counts, "without_calibration", model_ngrams)
     limits = _calibrate(provisional, labelled.where("calibrates"), false_rejections)
-    return LanguageIdentifier(_estimate(counts, "everywhere"), limits)
+    return replace(_identifier(counts, "everywhere", model_ngrams), limits=limits)
 
 
-def _frequent_ngrams(labelled: DataFrame, model_ngrams: int) -> pa.Table:
+def _ngram_counts(labelled: DataFrame) -> Measured:
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang STRING, calibrates BOOLEAN, gram BIGINT, n BIGINT")
-    counts = materialize(
+    return materialize(
         partial_counts.groupBy("lang", "gram").agg(
             F.sum("n").alias("everywhere"), F.expr("sum(if(calibrates, 0, n))").alias("without_calibration")
         )
     )
-    if counts.rows <= model_ngrams:
-        return counts.df.toArrow()
-    per_language = model_ngrams // counts.df.select("lang").distinct().count()
-    by_frequency = ranked(counts, ["lang"], [F.desc("everywhere"), "gram"], "rank")
-    return by_frequency.where(F.col("rank") <= per_language).toArrow()
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +146,19 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({**labels, "gram": grams, "n": counts})
 
 
-def _estimate(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    seen = counts.filter(pc.field(column) > 0)
-    groups = seen.group_by("lang", use_threads=False).aggregate([("gram", "list"), (column, "list")])
+def _identifier(counts: Measured, column: str, model_ngrams: int) -> LanguageIdentifier:
+    """The models for one column of counts, without limits."""
+    seen = counts.df.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    if counts.rows <= model_ngrams or seen.isEmpty():
+        return LanguageIdentifier(_estimate(seen.toArrow()), {})
+    return LanguageIdentifier({}, {}, KneserNeyTables.from_counts(seen, model_ngrams))
+
+
+def _estimate(counts: pa.Table) -> dict[str, KneserNey]:
+    groups = counts.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("n", "list")])
     return {
         language.as_py(): KneserNey.from_counts(grams.values.to_numpy().view(np.uint64), n.values.to_numpy())
-        for language, grams, n in zip(groups["lang"], groups["gram_list"], groups[f"{column}_list"], strict=True)
+        for language, grams, n in zip(groups["lang"], groups["gram_list"], groups["n_list"], strict=True)
     }
 
 
@@ -149,11 +168,69 @@ def _calibrate(identifier: LanguageIdentifier, labelled: DataFrame, false_reject
     groups = ["lang", "reversed"]
     levels = {"typical": 0.5, "extreme": 1 - false_rejections}
     found = quantiles(sketch(judged, groups, F.col("cross_entropy")), groups, levels)
-    rows = found.where(F.col("lang").isin(*identifier.models)).collect()
+    rows = found.where(F.col("lang").isin(*identifier.languages)).collect()
     foreign = {row.lang: row.typical for row in rows if row.reversed}
     return {row.lang: max(row.extreme, (row.typical + foreign[row.lang]) / 2) for row in rows if not row.reversed}
 
 
+def _judge(
+    bits: np.ndarray, lengths: np.ndarray, has_letter: np.ndarray, languages: list[str], limits: dict[str, float]
+) -> pa.Array:
+    """The verdicts for a block of texts, from what each costs in each language."""
+    is_judged = has_letter & bool(languages)
+    best = np.where(is_judged, bits.argmin(axis=0), len(languages))
+    entropy = bits.min(axis=0) / np.maximum(lengths, 1)
+    excess = entropy - np.array([*(limits.get(language, np.inf) for language in languages), np.inf])[best]
+    share = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+    fit = np.exp2(-np.logaddexp2(0, excess / _BITS_PER_HALVING))
+    return arrays.struct_array(
+        lang_pred=pa.array([*languages, UNDETERMINED]).take(best),
+        score=share * fit * is_judged,
+        cross_entropy=pa.array(entropy, mask=~is_judged),
+        rejected=~has_letter | (excess > 0),
+    )
+
+
+def _bits_by_models(models: dict[str, KneserNey], texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bits of each text by language, its length, and whether it has a letter."""
+    grams, offsets, has_letter = _grams_of(texts)
+    codes, distinct = arrays.dense_codes(grams)
+    bits = np.zeros((max(1, len(models)), len(texts)))
+    for place, language in enumerate(sorted(models)):
+        surprise = models[language].surprise(distinct.to_numpy())
+        bits[place] = arrays.piece_sums(surprise.take(codes), offsets, np.float64)
+    return bits, np.diff(offsets), has_letter
+
+
+def _frequent_bits(frequent: FrequentGrams, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`_bits_by_models`, but without the bits of the :func:`_rare_grams`."""
+    grams, offsets, has_letter = _grams_of(texts)
+    codes, distinct = arrays.dense_codes(grams)
+    places = frequent.places(distinct.to_numpy()).take(codes)
+    bits = np.array([arrays.piece_sums(costs.take(places), offsets, np.float64) for costs in frequent.bits])
+    return bits, np.diff(offsets), has_letter
+
+
+def _rare_grams(frequent: FrequentGrams, texts: pa.Array) -> pa.Array:
+    """Each text's n-grams that are not among the frequent ones, as often as they occur."""
+    grams, offsets, _ = _grams_of(texts)
+    codes, distinct = arrays.dense_codes(grams)
+    is_rare = (frequent.places(distinct.to_numpy()) < 0).take(codes)
+    return arrays.list_array(grams[is_rare].view(np.int64), arrays.offsets_of(arrays.piece_sums(is_rare, offsets)))
+
+
+def _rare_bits(tables: KneserNeyTables, texts: DataFrame) -> Measured:
+    """For each ``digest`` of a text that has rare ``grams``, their ``bits`` in all by language."""
+
+    def measured(table: DataFrame) -> Measured:
+        flat = materialize(table)
+        return replace(flat, bytes=flat.bytes + 8 * len(tables.languages) * flat.rows)
+
+    grams = checkpoint(texts.dropDuplicates(["digest"])).select("digest", F.explode("grams").alias("gram"))
+    sums = F.array(*(F.sum(F.col("bits")[place]) for place in range(len(tables.languages))))
+    return measured(lookup(grams, measured(tables.surprise(grams)), ["gram"]).groupBy("digest").agg(sums.alias("bits")))
+
+
 def _grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-grams of the texts, their offsets, and whether each text has a letter."""
     points, offsets = arrays.code_points(texts)

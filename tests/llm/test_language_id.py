@@ -9,7 +9,8 @@ import pytest
 from crashmart.llm import queries
 from crashmart.llm.kneser_ney import ORDER, SYMBOL_BITS, KneserNey, ngrams
 from crashmart.llm.language_id import train_language_identifier
-from tests.llm.corpus import by_id, documents, prose
+from crashmart.session import SMALL_TABLE_BYTES, session_settings
+from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
 
 
 def packed(symbols):
@@ -61,6 +62,23 @@ def test_new_texts_are_identified_and_unknown_languages_rejected(spark, rng, mod
         assert row["rejected"] and row["lang_pred"] in languages and 0 <= row["score"] < 0.5
 
 
+def test_verdicts_do_not_depend_on_how_many_ngrams_an_executor_holds(spark, rng):
+    rows = [*training_rows(rng), (900, "語彙の豊かな龍", "bb")]
+    docs = documents(spark, rows)
+    whole, bounded = train_language_identifier(docs), train_language_identifier(docs, model_ngrams=300)
+    assert bounded.limits == pytest.approx(whole.limits)
+    texts = [prose(rng, 30, lang) for lang in ("aa", "bb", "cc", "dd")] * 2 + [rows[-1][1], *AWKWARD_TEXTS]
+    expected = identified(spark, whole, texts)
+    with session_settings(spark, {SMALL_TABLE_BYTES: "100"}):
+        found = identified(spark, bounded, texts)
+    numbers = "score", "cross_entropy"
+    assert found == [row | {name: pytest.approx(row[name]) for name in numbers} for row in expected]
+    probes = documents(spark, enumerate(texts))
+    accepted = {doc_id: row for doc_id, row in by_id(probes).items() if not expected[doc_id]["rejected"]}
+    assert by_id(bounded.accepted(probes)) == accepted
+    assert len(bounded.tables.frequent.grams) * len(bounded.languages) == 300
+
+
 def test_texts_without_a_letter_are_undetermined(spark, rng):
     identifier = train_language_identifier(documents(spark, [*training_rows(rng), (1, None, "zz"), (2, "abc", None)]))
     assert sorted(identifier.models) == ["aa", "bb", "cc"]
