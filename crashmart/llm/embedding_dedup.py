@@ -54,8 +54,8 @@ def near_duplicate_vectors(
     Returns one row per input row: its id, ``n_links`` to other rows, the lowest id that links reach as
     ``component_id``, and whether that is its own as ``kept``. No pair below the threshold is ever linked. There
     are as many passes as it takes to overlook a lone pair at the threshold with a chance of ``miss_rate``, if the
-    other vectors of the largest label are spread evenly, and more for as long as their yield shows that a greater
-    share is still missing. A pair that other links connect is never overlooked.
+    other vectors of the largest label are spread evenly, and more in each label for as long as their yield there
+    shows that a greater share is still missing. A pair that other links connect is never overlooked.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other. A row without an id
@@ -112,20 +112,38 @@ def _search(points: DataFrame, threshold: float, window: int, miss_rate: float,
     """The components, from sweeps of several passes each. Two sweeps are enough for evenly spread vectors.
 
     Vectors that crowd in one direction push each other's partners out of the window. Each sweep then finds only a
-    part of what is left, so the yields fall geometrically, and the last two tell how much remains.
+    part of what is left, so a label is swept until its own yields say that it is settled.
     """
-    [largest] = points.groupBy("label", "size").count().agg(F.zeroifnull(F.max("count"))).first()
-    passes = passes_needed(largest, threshold, window, math.sqrt(miss_rate))
-    earlier: list[DataFrame] = []
-    yields: list[int] = []
+    group = ["label", "size"]
+    sizes = materialize(points.groupBy(*group).count(), largest=F.zeroifnull(F.max("count")))
+    passes = passes_needed(sizes.metrics["largest"], threshold, window, math.sqrt(miss_rate))
+    found = components(_window_links(points, passes, window, threshold, seed))
+    if sizes.metrics["largest"] <= window + 1:
+        return found
+    history = sizes.df.where(F.col("count") > window + 1).select(*group, F.array().cast("array<long>").alias("totals"))
     while True:
-        found = components(union_all([_window_links(points, passes, window, threshold, seed + len(yields)), *earlier]))
-        if largest <= window + 1:
-            return found
-        earlier = [found.df.where("node != component").toDF("a", "b")]
-        yields.append(earlier[0].count() - sum(yields))
-        if len(yields) > 1 and yields[-1] ** 2 <= miss_rate * sum(yields) * (yields[-2] - yields[-1]):
+        joined = found.reduced_to(found.df.where("node != component"))
+        marked = lookup(points, joined, ["node"], "left", has_hot_keys=False)
+        totals = marked.groupBy(*group).agg(F.count("component").alias("total"))
+        history = history.join(totals, group).select(*group, F.array_append("totals", F.col("total")).alias("totals"))
+        unsettled = materialize(history.where(~_is_settled(F.col("totals"), miss_rate)))
+        if not unsettled.rows:
             return found
+        history, seed = unsettled.df, seed + 1
+        swept = lookup(points, unsettled.reduced_to(history.select(*group)), group, "semi")
+        found = components(union_all([_window_links(swept, passes, window, threshold, seed), joined.df.toDF("a", "b")]))
+
+
+def _is_settled(totals: Column, miss_rate: float) -> Column:
+    """Whether a label needs no further sweep, given how many of its points had been joined after each.
+
+    Yields fall geometrically, so the last two tell how much remains. That of the first sweep is no evidence: it
+    holds all the easy links, and a large group of near copies would make the next yield look negligible.
+    """
+    first, third_last, second_last, last = (F.try_element_at(totals, F.lit(place)) for place in (1, -3, -2, -1))
+    latest, previous = last - second_last, second_last - third_last
+    little_remains = latest**2 <= miss_rate * (last - first) * (previous - latest)
+    return F.coalesce((latest == 0) | little_remains, F.lit(False))
 
 
 def _window_links(points: DataFrame, passes: int, window: int, threshold: float, seed: int) -> DataFrame:

@@ -48,13 +48,16 @@ def test_pairs_at_the_threshold_a_chain_a_dense_cluster_and_copies(spark):
     assert linked(spark, rows, window=16) == brute_force(rows)
 
 
-def test_lone_pairs_are_found_among_vectors_that_all_point_one_way(spark):
+@pytest.mark.parametrize("near_copies", [0, 15_000])
+def test_lone_pairs_are_found_among_vectors_that_all_point_one_way(spark, near_copies):
     random = np.random.default_rng(4)
     common = random.standard_normal(64)
     vectors = [at_cosine(random, common, 0.95) for _ in range(1500)]
     vectors += [at_cosine(random, vector, 0.981) for vector in vectors[:200]]
     rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
-    overlooked = linked(spark, rows, window=16) - brute_force(rows)
+    clusters = [(10_000 + n, [1.0, n * 1e-6], 2 + n % 10) for n in range(near_copies)]
+    in_clusters = Counter((10_000 + n, near_copies // 10 - 1, 10_000 + n % 10, n < 10) for n in range(near_copies))
+    overlooked = linked(spark, rows + clusters, window=16) - brute_force(rows) - in_clusters
     assert all(n_links == 0 for _, n_links, *_ in overlooked)
     assert len(overlooked) <= 0.01 * 400
 
