@@ -2,7 +2,8 @@
 
 A vocabulary learned from text covers words and names with few tokens. A random string contains nothing that it
 has learned, and falls apart into tokens of one or two characters. Digests are random too but protect nothing,
-and rare words can tokenize badly, so both are told by their form and set aside before the test.
+so they are told by their form and set aside. Separators and capitals make names tokenize badly, so a string in the
+form of a name is judged only by its long stretches of letters of one case, without either.
 """
 
 import base64
@@ -60,6 +61,8 @@ _IDENTIFIER = re.compile(
         (?: [+/_-]+ | \Z )
     )++"""
 )
+# Letters of one case: unbroken runs, and runs in groups as in a licence key.
+_SINGLE_CASE = re.compile(r"[a-z]+|[A-Z]+"), re.compile(r"[a-z][a-z_-]*|[A-Z][A-Z_-]*")
 # How byte-level vocabularies split text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes more than linear time, so a long string is tokenized this many characters at a time.
@@ -79,9 +82,10 @@ class Span(NamedTuple):
 class SecretScanner(NamedTuple):
     """Scans with the tiktoken rank file at ``vocabulary_path``.
 
-    A string of at least ``min_length`` key characters is ``random`` if it is no digest or identifier, is not
-    wholly inside a secret of a known shape, and has fewer than ``max_characters_per_token``. Random base64
-    has about 1.3 and random hexadecimal 1.7, while names have 3 or more.
+    A string of at least ``min_length`` key characters is ``random`` if it is no digest, is not wholly inside a
+    secret of a known shape, and has fewer than ``max_characters_per_token``. Random base64 has about 1.3, and
+    random hexadecimal or lower-case letters 1.7, while names have 3 or more. In the form of an identifier, it
+    needs a stretch of ``min_length`` letters of one case that tokenizes so badly even joined and in lower case.
     """
 
     vocabulary_path: str
@@ -143,9 +147,15 @@ class SecretScanner(NamedTuple):
 
     def _is_random(self, string: str) -> bool:
         rest = _DIGEST.sub("", string)
-        if len(rest) < self.min_length or _IDENTIFIER.fullmatch(rest):
-            return False
-        return self.characters_per_token(rest) < self.max_characters_per_token
+        parts = _single_case_letters(rest) if _IDENTIFIER.fullmatch(rest) else {rest}
+        return any(
+            len(part) >= self.min_length and self.characters_per_token(part) < self.max_characters_per_token
+            for part in parts
+        )
+
+
+def _single_case_letters(name: str) -> set[str]:
+    return {re.sub("[_-]", "", stretch).lower() for pattern in _SINGLE_CASE for stretch in pattern.findall(name)}
 
 
 def _shaped(text: str, kind: str) -> Iterator[Span]:

@@ -56,7 +56,14 @@ def test_known_shapes_agree_with_plain_patterns(spark, scanner, rng):
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", string.ascii_letters]
+    "alphabet",
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_uppercase + "234567",
+        string.ascii_letters,
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+    ],
 )
 def test_random_strings_are_exposed_by_their_tokens(spark, scanner, rng, alphabet):
     keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 60))) for _ in range(300)]
@@ -64,6 +71,13 @@ def test_random_strings_are_exposed_by_their_tokens(spark, scanner, rng, alphabe
     assert sum(("random", 4, 4 + len(key)) in spans for key, spans in zip(keys, found, strict=True)) >= 0.95 * len(keys)
 
 
+def test_keys_of_one_case_are_redacted_and_names_of_one_case_are_not(spark, scanner):
+    # Keys made up for the test.
+    keys = ["qzkxvbwpfjdhtrmnclsgwqzx", "XKQZP-WMVBT-RJHGD-FCNLS", "production_environment_qzkxvbwpfjdhtrmnclsgwqzx"]
+    names = ["DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT", "DEFAULT_MAX_HTTP_RETRY_COUNT", "how-to-tie-a-bow-tie-in-a-hurry"]
+    assert applied(spark, scanner.redacted, keys + names) == ["[SECRET]"] * len(keys) + names
+
+
 def test_digests_and_identifiers_are_not_random(spark, scanner):
     harmless = [
         hashlib.sha1(b"a").hexdigest().upper(),
