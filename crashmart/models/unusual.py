@@ -5,12 +5,9 @@ it, a report's negative log-likelihood splits into the ``rarity`` of its single
 between related ones. Conflict is what single-column outlier checks cannot see.
 """
 
-import json
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +15,18 @@ from crashmart.functions.text import normalize_upper
 from crashmart.operators.association import Pair, pair_frequencies
 from crashmart.operators.duplicates import count_copies
 from crashmart.operators.joins import lookup
-from crashmart.operators.sizing import materialize
-from crashmart.operators.vocabulary import Vocabulary
+from crashmart.operators.sizing import Measured, materialize
 from crashmart.schema import CATEGORY_COLUMNS, COUNT_COLUMNS
 from crashmart.sources.tables import read_input
 from crashmart.sources.workspace import checkpoint
 
 COLUMNS = (*CATEGORY_COLUMNS, *COUNT_COLUMNS)
 
-# Values below this share are too few to show what they go with, so in the tree they stand together. Each still
+# Values on fewer reports than this cannot show what they go with, so in the tree they stand together. Each still
 # has its own rarity.
-_OWN_LEVEL_SHARE = Fraction(1, 500)
+_OWN_LEVEL_REPORTS = 5
+
+_VALUES, _LEVELS = ("i", "j", "a", "b"), ("i", "j", "level_a", "level_b")
 
 
 def score_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,31 +35,24 @@ def score_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     A conflict above 0 means that the report's related values meet less often than chance would have it.
     Rarity follows each value's own frequency, however low. A null says nothing either way.
     """
-    vocabulary = Vocabulary.learn(reports, columns, _OWN_LEVEL_SHARE)
-    coded = vocabulary.encode(reports)
-    joint = _joint_shares(coded, vocabulary)
-    tree = _strongest_tree({pair: float((shares * _lift(shares)).sum()) for pair, shares in joint.items()})
-
-    codes = [F.col(name) for name in columns]
-    margins = {i: joint[i, j].sum(axis=1) for i, j in tree} | {j: joint[i, j].sum(axis=0) for i, j in tree}
-    rarities = _entries([-np.log(shares) for shares in margins.values()], [codes[i] for i in margins])
-    cells = [codes[i] * joint[i, j].shape[1] + codes[j] for i, j in tree]
-    conflicts = _entries([-_lift(joint[pair]) for pair in tree], cells)
-    pair_names = F.lit([f"{columns[i]} & {columns[j]}" for i, j in tree])
-    oddest = F.array_position("conflicts", F.array_max("conflicts")).cast("int")
-    return (
-        lookup(coded, _rarity_among_the_rare(reports, vocabulary), ["id"], "left", has_hot_keys=False)
-        .select("id", (_total(rarities) + F.zeroifnull("_further")).alias("rarity"), conflicts.alias("conflicts"))
-        .withColumn("conflict", _total(F.col("conflicts")))
-        .select(
-            "id",
-            F.expr("rarity + conflict AS surprise"),
-            "rarity",
-            "conflict",
-            F.element_at(pair_names, oddest).alias("oddest_pair"),
-            F.array_max("conflicts").alias("oddest_conflict"),
-        )
-    )
+    coded = checkpoint(reports.select("id", F.monotonically_increasing_id().alias("_row"), *map(_code, columns)))
+    values = coded.select(F.posexplode(F.array(*columns)).alias("i", "a")).where("a IS NOT NULL")
+    level = F.when(F.col("n") >= _OWN_LEVEL_REPORTS, F.col("a")).otherwise(0)
+    labels = materialize(count_copies(values, ["i", "a"], "n").withColumn("level", level))
+    by_column = labels.df.groupBy("i").agg(F.sum("n").cast("double"), F.expr("double(count_if(level != 0) + 1)"))
+    sizes = {i: size for i, *size in by_column.collect()}
+    filled, levels = map(list, zip(*(sizes.get(i, (0.0, 1.0)) for i in range(len(columns))), strict=True))
+
+    pairs = _with_levels(checkpoint(pair_frequencies(coded, columns)), labels)
+    cells = _smoothed_cells(pairs, levels)
+    information = cells.df.groupBy("i", "j").agg(F.round(F.sum("information"), 12)).collect()
+    unrelated = dict.fromkeys(combinations(range(len(columns)), 2), 0.0)
+    tree = _strongest_tree(unrelated | {(i, j): nats for i, j, nats in information})
+
+    in_tree = (F.col("i") * len(columns) + F.col("j")).isin([i * len(columns) + j for i, j in tree])
+    lifts = lookup(pairs.where(in_tree), cells.reduced_to(cells.df.where(in_tree)), _LEVELS)
+    rarities = labels.df.select("i", "i", "a", "a", F.log(F.lit(filled)[F.col("i")] / F.col("n")))
+    return _scores(coded, columns, tree, lifts.select(*_VALUES, (-F.col("lift")).alias("nats")).union(rarities))
 
 
 def unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,40 +60,48 @@ def unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports(read_input(spark, data_dir, "typed_accidents"), COLUMNS)
 
 
-def _rarity_among_the_rare(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per ``id`` with a rare value: how much ``_further`` rarity it takes to tell which of the rare values it has."""
-    columns = vocabulary.columns
-    coded = vocabulary.encode(reports.withColumn("_values", F.array(*(F.col(name).cast("string") for name in columns))))
-    cells = coded.select("id", "_values", F.posexplode(F.array(*columns)).alias("place", "code")).where("code = 0")
-    rare = checkpoint(cells.select("id", "place", normalize_upper(F.expr("_values[place]")).alias("label")))
-    labels = materialize(count_copies(rare, ["place", "label"], "of_label"))
-    pools = labels.reduced_to(labels.df.groupBy("place").agg(F.sum("of_label").alias("of_pool")))
-    counted = lookup(lookup(rare, labels, ["place", "label"]), pools, ["place"])
-    return counted.groupBy("id").agg(F.expr("sum(ln(of_pool / of_label)) AS _further"))
-
+def _code(column: str) -> Column:
+    """64 bits that stand for a label, trimmed and in upper case. Null stays null."""
+    label = normalize_upper(F.col(column).cast("string"))
+    return F.when(F.isnotnull(column), F.xxhash64(label)).alias(column)
 
-def _joint_shares(coded: DataFrame, vocabulary: Vocabulary) -> dict[Pair, np.ndarray]:
-    """The joint distribution of every pair of columns, with a little mass on combinations never seen.
-
-    That mass is one report per level, spread as if the columns were independent.
-    """
-    levels = [len(labels) + 1 for labels in vocabulary.labels.values()]
-    counts = {(i, j): np.zeros((levels[i], levels[j])) for i, j in combinations(range(len(levels)), 2)}
-    cells = pair_frequencies(coded, vocabulary.columns).toArrow()
-    for i, j, a, b, frequency in zip(*(column.to_pylist() for column in cells.columns), strict=True):
-        counts[i, j][a, b] = frequency
 
-    def smoothed(table: np.ndarray) -> np.ndarray:
-        independent = np.outer(table.sum(axis=1) + 0.5, table.sum(axis=0) + 0.5)
-        padded = table + max(table.shape) * independent / independent.sum()
-        return padded / padded.sum()
+def _with_levels(pairs: DataFrame, labels: Measured) -> DataFrame:
+    for place, value in (("i", "a"), ("j", "b")):
+        levels = labels.df.select("i", "a", "level").toDF(place, value, f"level_{value}")
+        pairs = lookup(pairs, labels.reduced_to(levels), [place, value])
+    return pairs
 
-    return {pair: smoothed(table) for pair, table in counts.items()}
 
+def _smoothed_cells(pairs: DataFrame, levels: list[float]) -> Measured:
+    """For levels that meet: their pointwise mutual information ``lift``, and a part of their columns' ``information``.
 
-def _lift(shares: np.ndarray) -> np.ndarray:
-    """The pointwise mutual information of each cell."""
-    return np.log(shares / np.outer(shares.sum(axis=1), shares.sum(axis=0)))
+    Each joint distribution is padded with one report per level, spread as if the columns were independent. What
+    that adds to the information of combinations never seen follows from the margins, so they need no rows.
+    """
+    cells = materialize(pairs.groupBy(*_LEVELS).agg(F.sum("frequency").alias("n")))
+    with_margins = cells.df
+    for name, key in {"n_a": ["i", "j", "level_a"], "n_b": ["i", "j", "level_b"], "total": ["i", "j"]}.items():
+        with_margins = lookup(with_margins, cells.reduced_to(cells.df.groupBy(*key).agg(F.sum("n").alias(name))), key)
+
+    n, n_a, n_b, total = map(F.col, ("n", "n_a", "n_b", "total"))
+    levels_a, levels_b = (F.lit(levels)[F.col(place)] for place in "ij")
+    padding = F.greatest(levels_a, levels_b) / (total + F.greatest(levels_a, levels_b))
+    spread_a, spread_b = (n_a + 0.5) / (total + levels_a / 2), (n_b + 0.5) / (total + levels_b / 2)
+
+    def smoothed(count: Column, spread: Column) -> Column:
+        return (1 - padding) * count / total + padding * spread
+
+    share, share_a, share_b = smoothed(n, spread_a * spread_b), smoothed(n_a, spread_a), smoothed(n_b, spread_b)
+    lift, if_unseen = F.log(share / (share_a * share_b)), padding * spread_a * spread_b
+    # The information if no combination had been seen, dealt over the seen ones by their counts.
+    of_padding = (padding * n) * (
+        spread_a * F.log(padding * spread_a / share_a) / n_a
+        + spread_b * F.log(padding * spread_b / share_b) / n_b
+        - F.log(padding) / total
+    )
+    information = share * lift - if_unseen * F.log(if_unseen / (share_a * share_b)) + of_padding
+    return materialize(with_margins.select(*_LEVELS, lift.alias("lift"), information.alias("information")))
 
 
 def _strongest_tree(information: Mapping[Pair, float]) -> list[Pair]:
@@ -114,11 +113,34 @@ def _strongest_tree(information: Mapping[Pair, float]) -> list[Pair]:
     return tree
 
 
-def _entries(tables: Sequence[np.ndarray], places: Sequence[Column]) -> Column:
-    """Each flattened table's entry at its place, or 0 for a null. The tables travel as one constant."""
-    as_json = json.dumps([table.ravel().tolist() for table in tables])
-    constant = F.from_json(F.lit(as_json), "ARRAY<ARRAY<DOUBLE>>")
-    return F.zip_with(constant, F.array(*places), lambda table, place: F.zeroifnull(F.get(table, place)))
+def _scores(coded: DataFrame, columns: Sequence[str], tree: Sequence[Pair], costs: DataFrame) -> DataFrame:
+    """Sum each report's ``nats`` in ``costs``, where a value's rarity is that of its pair with itself."""
+    terms = [*tree, *((i, i) for i in range(len(columns)))]
+    places = F.arrays_zip(F.lit(list(range(len(terms)))), *(F.lit(list(side)) for side in zip(*terms, strict=True)))
+    values = (
+        coded.select("id", "_row", F.array(*columns).alias("codes"))
+        .select("*", F.inline(places).alias("term", "i", "j"))
+        .selectExpr("id", "_row", "term", "i", "j", "codes[i] AS a", "codes[j] AS b")
+    )
+    nats = [f"nats_{term}" for term in range(len(terms))]
+    by_term = (F.expr(f"zeroifnull(max(IF(term = {term}, nats, NULL))) AS {name}") for term, name in enumerate(nats))
+    pair_names = F.lit([f"{columns[i]} & {columns[j]}" for i, j in tree])
+    oddest = F.array_position("conflicts", F.array_max("conflicts")).cast("int")
+    return (
+        lookup(values, costs, _VALUES, "left")
+        .groupBy("id", "_row")
+        .agg(*by_term)
+        .withColumns({"conflicts": F.array(*nats[: len(tree)]), "rarity": _total(F.array(*nats[len(tree) :]))})
+        .withColumn("conflict", _total(F.col("conflicts")))
+        .select(
+            "id",
+            F.expr("rarity + conflict AS surprise"),
+            "rarity",
+            "conflict",
+            F.element_at(pair_names, oddest).alias("oddest_pair"),
+            F.array_max("conflicts").alias("oddest_conflict"),
+        )
+    )
 
 
 def _total(numbers: Column) -> Column:

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from crashmart.models.unusual import unusual_reports
+from crashmart.models.unusual import score_reports, unusual_reports
 from tests.builders import report, write_inputs
 
 SURFACES = {"CLEAR": "DRY", "RAIN": "WET", "SNOW": "ICY"}
@@ -25,6 +25,14 @@ def test_common_values_that_never_meet_outscore_a_single_rare_value(spark, tmp_p
     assert scores[blank["id"]].surprise == 0
 
 
+def test_an_odd_pairing_shows_in_values_with_a_tiny_share_of_the_reports(spark):
+    pairs = [("CLEAR", "DRY")] * 40_000 + [("RAIN", "WET")] * 40_000
+    pairs += [("SAND", "DRY")] * 60 + [("HAIL", "WET")] * 60 + [("HAIL", "DRY")]
+    reports = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "id LONG, sky STRING, road STRING")
+    odd = score_reports(reports, ["sky", "road"]).where("conflict > 0").collect()
+    assert [(pairs[row.id], row.conflict) for row in odd] == [(pairs[-1], pytest.approx(math.log(61 / 2), abs=0.01))]
+
+
 def test_the_rarer_a_label_the_higher_its_score_however_long_the_tail(spark, tmp_path):
     causes = ["common"] * 1500 + ["scarce"] * 40 + ["twice", " Twice"] + [f"once {n}" for n in range(900)]
     reports = [report(id=n, prim_contributory_cause=cause) for n, cause in enumerate(causes)]
