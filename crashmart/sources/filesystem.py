@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -64,6 +64,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Store the bytes of several files, in the order given, as one new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as target:
+        for part in parts:
+            part_system, part_location = _resolve(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(source, target, 2**20, False)
+
+
 @contextmanager
 def temporary_subfolder(spark: SparkSession, parent: str, prefix: str = "scratch") -> Iterator[str]:
     """A new folder in ``parent`` for the length of the block. Only that new folder is removed afterwards."""
