@@ -92,14 +92,15 @@ class SecretScanner(NamedTuple):
     min_length: int = 20
     max_characters_per_token: float = 2.0
 
-    def spans(self, text: ColumnOrName) -> Column:
+    def spans(self, text: ColumnOrName, whole_matches: bool = False) -> Column:
         """The text's secrets as an array of :class:`Span`, by start and then in the order of :data:`KINDS`.
 
         Secrets of one kind never overlap; those of different kinds can. A null or empty text has none.
+        An assignment's span is its value, or with ``whole_matches`` everything from its keyword to the value's end.
         """
 
         def compute(texts: pa.Array) -> pa.Array:
-            found = dict(self._scan(texts))
+            found = dict(self._scan(texts, whole_matches))
             return pa.array([found.get(row, ()) for row in range(len(texts))], pa.list_(_SPAN_TYPE))
 
         return map_texts(text, compute, "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>", 2**22)
@@ -119,7 +120,7 @@ class SecretScanner(NamedTuple):
         firsts = range(0, len(string), _SLICE_CHARACTERS)
         return len(string) / sum(len(encode(string[first : first + _SLICE_CHARACTERS])) for first in firsts)
 
-    def _scan(self, texts: pa.Array) -> Iterator[tuple[int, list[Span]]]:
+    def _scan(self, texts: pa.Array, whole_matches: bool = False) -> Iterator[tuple[int, list[Span]]]:
         """The rows that hold secrets, each with its spans."""
         candidate = re.compile(f"{_KEY_CHARACTER}{{{self.min_length},}}")
         hints = {kind: shape.hint for kind, shape in _SHAPES.items()} | {RANDOM: candidate.pattern}
@@ -129,9 +130,10 @@ class SecretScanner(NamedTuple):
                 kinds_by_row.setdefault(row, []).append(kind)
         for row, kinds in kinds_by_row.items():
             text = texts[row].as_py()
-            spans = [span for kind in kinds if kind in _SHAPES for span in _shaped(text, kind)]
+            shaped = [pair for kind in kinds if kind in _SHAPES for pair in _shaped(text, kind)]
+            spans = [match if whole_matches else secret for match, secret in shaped]
             if RANDOM in kinds:
-                spans += self._random_strings(text, candidate, spans)
+                spans += self._random_strings(text, candidate, [secret for _, secret in shaped])
             if spans:
                 yield row, sorted(spans, key=lambda span: span.start)
 
@@ -158,10 +160,11 @@ def _single_case_letters(name: str) -> set[str]:
     return {re.sub("[_-]", "", stretch).lower() for pattern in _SINGLE_CASE for stretch in pattern.findall(name)}
 
 
-def _shaped(text: str, kind: str) -> Iterator[Span]:
+def _shaped(text: str, kind: str) -> Iterator[tuple[Span, Span]]:
+    """Each match of a shape, with the secret inside it."""
     pattern, min_length, _ = _SHAPES[kind]
-    spans = (Span(kind, *match.span(pattern.groups)) for match in pattern.finditer(text))
-    return (span for span in spans if span.end - span.start >= min_length)
+    matches = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= min_length)
+    return ((Span(kind, *match.span()), Span(kind, *match.span(pattern.groups))) for match in matches)
 
 
 def _redact(text: str, spans: list[Span], placeholder: str) -> str:

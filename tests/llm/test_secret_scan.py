@@ -28,8 +28,8 @@ def scanned(spark, scanner, texts):
     return [[tuple(span.values()) for span in spans] for spans in applied(spark, scanner.spans, texts)]
 
 
-def known_shapes(text):
-    spans = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
+def known_shapes(text, group=2):
+    spans = [("assign", *match.span(group)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -96,9 +96,19 @@ def test_redaction_replaces_overlapping_secrets_once(spark, scanner):
     assert applied(spark, scanner.redacted, texts) == ["é token=[SECRET], [SECRET].", *texts[1:]]
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    # A token made up for the test.
+    texts = ['😀é Token = "0123456789abcdef"', "password = too.short"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.document_secrets(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(["assign:3:28,hex:12:28", ""]):
+        assert found[doc_id]["spans"] == spans
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_documents):
     for doc_id, row in by_id(queries.document_secrets(spark, sample_dir)).items():
-        spans = known_shapes(sample_documents[doc_id]["text"] or "")
+        spans = known_shapes(sample_documents[doc_id]["text"] or "", group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span and not span.startswith("random")] == listed
