@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.names import as_column, quoted
 from crashmart.operators.columns import melt, project
-from crashmart.operators.duplicates import row_hash
 from crashmart.operators.frequencies import mode
+from crashmart.operators.partitioning import row_hash
 
 # The values of one row, and the typical row of each cluster by its number.
 type Profile = tuple[str | None, ...]

@@ -1,6 +1,7 @@
 """Comparing whole rows. Null equals null, and text compares exactly.
 
 Rows are grouped and never joined on their content, so the copies of a hot row merge before the shuffle.
+Nearly all other rows differ, so in a large table they are shuffled first and grouped in tasks of bounded size.
 """
 
 from collections.abc import Collection, Sequence
@@ -9,11 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import quoted
-from crashmart.operators.columns import project, sum_or_zero
+from crashmart.operators.columns import project, sum_or_zero, union_all
 from crashmart.operators.joins import lookup
+from crashmart.operators.partitioning import partition_by_key, row_hash
 from crashmart.operators.sizing import materialize
 
 
+def group_rows(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each combination of ``columns`` once, with its aggregates, where there are almost as many as rows."""
+    names = list(map(quoted, columns))
+    return union_all(
+        part.groupBy(*names).agg(*aggregates) if aggregates else part.select(*names).distinct()
+        for part in partition_by_key(df, columns)
+        if part is not None
+    )
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each combination of ``columns`` once; by default each whole row."""
     return (project(df, columns) if columns else df).distinct()
@@ -47,20 +59,9 @@ def unseen_rows(offered: DataFrame, held: DataFrame) -> DataFrame:
     """The distinct rows of ``offered`` that ``held`` lacks, compared in all the columns of ``held``."""
     offered = project(offered, held.columns)
     held = possibly_among(held, offered, held.columns)
-    return (
-        offered.withColumn("_is_held", F.lit(False))
-        .union(held.withColumn("_is_held", F.lit(True)))
-        .groupBy(*map(quoted, held.columns))
-        .agg(F.bool_or("_is_held").alias("_is_held"))
-        .where("NOT _is_held")
-        .drop("_is_held")
-    )
-
-
-def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the columns. Unlike plain ``xxhash64``, it tells in which of them a null lies."""
-    names = list(map(quoted, columns))
-    return F.xxhash64(*names, *map(F.isnull, names))
+    both = offered.withColumn("_is_held", F.lit(False)).union(held.withColumn("_is_held", F.lit(True)))
+    merged = group_rows(both, held.columns, F.bool_or("_is_held").alias("_is_held"))
+    return merged.where("NOT _is_held").drop("_is_held")
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashmart.operators import sketches
 from crashmart.operators.columns import totals_of
-from crashmart.operators.duplicates import row_hash
+from crashmart.operators.partitioning import row_hash
 from crashmart.plans.cleaning import with_damage_bounds
 from crashmart.plans.dimensions import with_natural_keys
 from crashmart.schema import CONDITIONS, REPORT_COLUMNS, TEXT_COLUMNS, TIME, TRAFFIC
