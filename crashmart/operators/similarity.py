@@ -4,20 +4,24 @@ Two things that differ in one place become equal once that place is left out. Ev
 signature is linked to the signature's lowest member, so the number of links grows with the rows and not
 with their square. The links (``a``, ``b``) connect the same groups as all similar pairs would.
 
-Signatures travel as SHA-256 digests. The shorter hashes only set aside rows that can have no partner, so a
-collision among them costs a little work and never changes the result.
+Signatures are compared as SHA-256 digests. The shorter hashes only keep apart rows that cannot be partners, so
+a collision among them costs a little work and never changes the result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import as_column
 from crashmart.operators.joins import lookup
+from crashmart.operators.partitioning import partition_by_key
 from crashmart.operators.sizing import Measured, materialize
 from crashmart.sources.workspace import checkpoint
 
+_CELLS_PER_BLOCK = 64
+_BUCKET = ("half_hash", "block")
+
 
 def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Links between distinct texts that are one inserted, deleted or replaced code point apart.
@@ -43,9 +47,9 @@ def near_row_links(
 ) -> DataFrame:
     """Links between rows at most ``tolerance`` apart in an integer position and equal in all but one column.
 
-    Null equals null and differs from any value. Positions are cut into cells one wider than the tolerance:
-    rows with one signature in one cell are all linked, and neighbouring cells are linked through their
-    closest rows.
+    Null equals null and differs from any value. Rows that differ in one column agree on the other half of
+    the columns, so each row is shuffled once per half, to a bucket of nearby rows with that half. Signatures are
+    made and compared there. Only those of a bucket too large for one task are shuffled themselves.
     """
     position, width = as_column(position_column), F.lit(tolerance + 1)
     values = [as_column(name).cast("string") for name in columns]
@@ -55,15 +59,9 @@ def near_row_links(
         F.call_function("div", position - F.pmod(position, width), width).alias("cell"),
         F.array(F.array(*values[0::2]), F.array(*values[1::2])).alias("halves"),
     )
-    signed = checkpoint(_signatures(_rows_sharing_a_half(placed)))
-    extremes = (F.min("position").alias("earliest"), F.max("position").alias("latest"))
-    key = ["signature", "cell"]
-    cells = materialize(signed.groupBy(*key).agg(*_group_measures(), *extremes))
-    next_cells = cells.df.selectExpr("signature", "cell - 1 AS cell", "lowest AS b", "earliest AS next_position")
-    neighbours = lookup(cells.df, cells.reduced_to(next_cells), key, has_hot_keys=False)
-    across = neighbours.where(F.expr("next_position - latest") <= tolerance)
-    within = _links_to_lowest(signed, cells.reduced_to(cells.df.where("members > 1")), key)
-    return within.union(across.select("lowest", "b"))
+    ordinary, hot = partition_by_key(_in_buckets(placed), _BUCKET)
+    links = _links_by_sorting(ordinary, tolerance)
+    return links if hot is None else links.union(_links_by_cells(hot, tolerance))
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
@@ -83,24 +81,55 @@ def _stretches(texts: DataFrame) -> DataFrame:
     )
 
 
-def _rows_sharing_a_half(placed: DataFrame) -> DataFrame:
-    """Each row and ``half`` of its columns in which it may equal a row in its own or a neighbouring cell.
+def _in_buckets(placed: DataFrame) -> DataFrame:
+    """Each row once per ``half`` of its columns, with the hash of that half and its ``block`` of cells.
 
-    Rows that differ in one column agree on the other half, so this sets most rows aside while shuffling
-    only hashes.
+    A block's last cell belongs to the next block too, so rows in neighbouring cells always share one.
     """
-    hashed = placed.selectExpr(
+    blocks = f"sequence(cell div {_CELLS_PER_BLOCK}, (cell + 1) div {_CELLS_PER_BLOCK})"
+    return placed.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
         "*", "posexplode(array(xxhash64(0, halves[0]), xxhash64(1, halves[1]))) AS (half, half_hash)"
     )
-    crowded = (
-        hashed.selectExpr("half_hash", "explode(array(cell, cell + 1)) AS border")
-        .groupBy("half_hash", "border")
-        .count()
-        .where("count > 1")
-        .selectExpr("half_hash", "explode(array(border - 1, border)) AS cell")
-        .distinct()
-    )
-    return lookup(hashed, crowded, ["half_hash", "cell"], "semi")
+
+
+def _links_by_sorting(bucketed: DataFrame, tolerance: int) -> DataFrame:
+    """Link the rows of each ``run``: those of one signature that follow each other within the tolerance.
+
+    Every window lies within a bucket, so they all share one shuffle.
+    """
+    key = ["signature", *_BUCKET]
+    linked = _with_neighbours(_signatures(_with_neighbours(bucketed, _BUCKET, tolerance)), key, tolerance)
+    run = F.max(F.when(~F.col("follows"), F.col("position"))).over(Window.partitionBy(*key).orderBy("position"))
+    lowest = F.min("node").over(Window.partitionBy(*key, "run"))
+    return linked.withColumn("run", run).select(F.col("node").alias("a"), lowest.alias("b"))
+
+
+def _with_neighbours(rows: DataFrame, key: Sequence[str], tolerance: int) -> DataFrame:
+    """The rows within the tolerance of another with their key, and whether each ``follows`` such a row."""
+    position, in_order = F.col("position"), Window.partitionBy(*key).orderBy("position")
+    gaps = {
+        "follows": position - F.lag(position).over(in_order),
+        "precedes": F.lead(position).over(in_order) - position,
+    }
+    marked = rows.withColumns({name: F.coalesce(gap <= tolerance, F.lit(False)) for name, gap in gaps.items()})
+    return marked.where("follows OR precedes")
+
+
+def _links_by_cells(bucketed: DataFrame, tolerance: int) -> DataFrame:
+    """Link by aggregates alone, which never bring the rows of a bucket together.
+
+    Cells are one wider than the tolerance: rows with one signature in one cell are all linked, and
+    neighbouring cells are linked through their closest rows.
+    """
+    signed = checkpoint(_signatures(bucketed))
+    extremes = (F.min("position").alias("earliest"), F.max("position").alias("latest"))
+    key = ["signature", "cell"]
+    cells = materialize(signed.groupBy(*key).agg(*_group_measures(), *extremes))
+    next_cells = cells.df.selectExpr("signature", "cell - 1 AS cell", "lowest AS b", "earliest AS next_position")
+    neighbours = lookup(cells.df, cells.reduced_to(next_cells), key, has_hot_keys=False)
+    across = neighbours.where(F.expr("next_position - latest") <= tolerance)
+    within = _links_to_lowest(signed, cells.reduced_to(cells.df.where("members > 1")), key)
+    return within.union(across.select("lowest", "b"))
 
 
 def _signatures(candidates: DataFrame) -> DataFrame:
@@ -110,7 +139,7 @@ def _signatures(candidates: DataFrame) -> DataFrame:
         candidates.selectExpr("* EXCEPT (halves)", "halves[half] AS shared", "halves[1 - half] AS other")
         .selectExpr("*", "posexplode(other) AS (place, left_out)")
         .withColumn("signature", _digest(F.to_json(F.struct("half", "place", F.expr(rest)))))
-        .select("node", "position", "cell", "signature")
+        .select("node", "position", "cell", "signature", *_BUCKET)
     )
 
 

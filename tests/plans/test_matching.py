@@ -4,11 +4,14 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
+from crashmart.operators.similarity import near_row_links
 from crashmart.plans import matching
 from crashmart.schema import COUNT_COLUMNS, TEXT_COLUMNS
 from tests.brute_force import linked_groups, one_edit_apart
 from tests.builders import awkward_reports, report, write_inputs
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 COMPARED = (*TEXT_COLUMNS, *COUNT_COLUMNS)
 
@@ -40,6 +43,19 @@ def test_repeated_reports(spark, tmp_path):
     )
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_repeated_reports_in_hot_and_ordinary_buckets(spark, tmp_path):
+    test_repeated_reports(spark, tmp_path)
+
+
+def test_rows_are_shuffled_once_and_their_signatures_never(spark):
+    rows = spark.range(-100, 100).selectExpr("id", "10 * id AS time", "id AS first", "0 AS second", "0 AS third")
+    links = near_row_links(rows, "id", "time", 10, ["first", "second", "third"])
+    assert (plan_of(links).count("Exchange "), plan_of(links).count("ExistingRDD")) == (1, 0)
+    pairs = {frozenset(link) for link in links.collect()}
+    assert len(linked_groups(list(range(-100, 100)), lambda a, b: {a, b} in pairs)) == 1
+
+
 def test_a_group_merges_into_its_earliest_time_and_its_usual_values(spark, tmp_path):
     late = {"crash_date": datetime(2023, 7, 29, 13, 4)}
     early = {"crash_date": datetime(2023, 7, 29, 12, 58), "crash_hour": 12}
