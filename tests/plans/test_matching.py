@@ -12,6 +12,7 @@ from crashmart.schema import COUNT_COLUMNS, TEXT_COLUMNS
 from tests.brute_force import linked_groups, one_edit_apart
 from tests.builders import awkward_reports, report, write_inputs
 from tests.comparison import plan_of, rows_of
+from tests.tasks import tasks_per_stage
 
 COMPARED = (*TEXT_COLUMNS, *COUNT_COLUMNS)
 
@@ -56,6 +57,17 @@ def test_rows_are_shuffled_once_and_their_signatures_never(spark):
     assert len(linked_groups(list(range(-100, 100)), lambda a, b: {a, b} in pairs)) == 1
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_merging_takes_more_tasks_for_more_reports(spark, tmp_path):
+    first = [report(id=n, crash_date=datetime(2023, 1, 1) + timedelta(days=n)) for n in range(60)]
+    again = [row | {"id": row["id"] + 100, "alignment": None} for row in first[:40]]
+    with tasks_per_stage(spark) as tasks:
+        merged = matching.merge_repeated_reports(spark, write_inputs(tmp_path, typed_accidents=first + again))
+    found = [row.asDict() for row in sorted(merged.collect())]
+    assert found == [row | {"reports": 2 if row["id"] < len(again) else 1} for row in first]
+    assert max(tasks) >= 20
+
+
 def test_a_group_merges_into_its_earliest_time_and_its_usual_values(spark, tmp_path):
     late = {"crash_date": datetime(2023, 7, 29, 13, 4)}
     early = {"crash_date": datetime(2023, 7, 29, 12, 58), "crash_hour": 12}
