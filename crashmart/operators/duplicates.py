@@ -38,7 +38,7 @@ def count_copies(df: DataFrame, columns: Sequence[str], name: str = "copies") ->
 
 def count_duplicates(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """One row with ``duplicate_rows``: how many rows repeat another, ignoring the ``exclude`` columns."""
-    copies = count_copies(df, [name for name in df.columns if name not in exclude], "_copies")
+    copies = group_rows(df, [name for name in df.columns if name not in exclude], F.count("*").alias("_copies"))
     return copies.agg(sum_or_zero(F.col("_copies") - 1).alias("duplicate_rows"))
 
 

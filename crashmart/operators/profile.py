@@ -15,7 +15,7 @@ from crashmart.operators.columns import (
     summarize_columns,
     union_all,
 )
-from crashmart.operators.duplicates import count_copies, count_duplicates
+from crashmart.operators.duplicates import count_copies, count_duplicates, group_rows
 from crashmart.operators.frequencies import text_frequencies
 from crashmart.operators.joins import lookup
 from crashmart.operators.ordering import ranked
@@ -58,7 +58,7 @@ def overview(df: DataFrame, time_column: str | None = None, id_column: str = "id
     """
     without_id = sum_or_zero(F.col("_copies") - 1)
     with_id = F.lit(_duplicates_with_id(df, id_column)) if id_column in df.columns else without_id
-    return count_copies(df, [name for name in df.columns if name != id_column], "_copies").agg(
+    return group_rows(df, [name for name in df.columns if name != id_column], F.count("*").alias("_copies")).agg(
         *_sizes(sum_or_zero("_copies"), len(df.columns)),
         *(_extremes(time_column) if time_column else []),
         with_id.cast("bigint").alias("duplicate_rows"),

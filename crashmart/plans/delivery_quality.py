@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.dates import MICROS_PER_HOUR, micros_between
 from crashmart.operators.columns import melt, small_table, totals_of
-from crashmart.operators.duplicates import count_copies
+from crashmart.operators.duplicates import count_copies, group_rows
 from crashmart.operators.frequencies import quantiles
 from crashmart.operators.joins import lookup
 from crashmart.plans.cleaning import damage_fill_table, damage_fills, damage_labels
@@ -83,7 +83,7 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # After counting, a report has one row per batch at most, however often it was sent.
     resent = (
-        count_copies(deliveries, ["batch_id", *REPORT_COLUMNS])
+        group_rows(deliveries, ["batch_id", *REPORT_COLUMNS], F.count("*").alias("copies"))
         .withColumn("first_batch", F.min("batch_id").over(Window.partitionBy(*REPORT_COLUMNS)))
         .groupBy("batch_id")
         .agg(F.expr("sum(IF(batch_id > first_batch, copies, 0)) AS sent_before"))

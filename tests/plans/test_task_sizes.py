@@ -12,6 +12,7 @@ from tests.plans.test_sql_agreement import statement_of
 from tests.tasks import tasks_per_stage
 
 JOBS = [
+    "table_overview",
 ]
 
 
