@@ -28,7 +28,7 @@ def group_rows(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> Da
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each combination of ``columns`` once; by default each whole row."""
-    return (project(df, columns) if columns else df).distinct()
+    return project(df, columns).distinct() if columns else group_rows(df, df.columns)
 
 
 def count_copies(df: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashmart.functions.dates import year_of
 from crashmart.functions.text import normalize_upper
 from crashmart.operators.columns import melt, totals_of
-from crashmart.operators.duplicates import count_copies
+from crashmart.operators.duplicates import count_copies, distinct_rows
 from crashmart.operators.frequencies import mode
 from crashmart.operators.ordering import ranked
 from crashmart.operators.series import fill_gaps, look_back
@@ -130,4 +130,4 @@ def circumstance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "raw_accidents").where("crash_date IS NOT NULL").distinct()
+    return distinct_rows(read_input(spark, data_dir, "raw_accidents").where("crash_date IS NOT NULL"))

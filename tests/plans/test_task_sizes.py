@@ -13,6 +13,7 @@ from tests.tasks import tasks_per_stage
 
 JOBS = [
     "table_overview",
+    "circumstance_trends",
 ]
 
 
