@@ -14,6 +14,7 @@ from tests.tasks import tasks_per_stage
 JOBS = [
     "table_overview",
     "circumstance_trends",
+    "clean_records",
 ]
 
 
