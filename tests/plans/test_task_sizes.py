@@ -15,6 +15,7 @@ JOBS = [
     "table_overview",
     "circumstance_trends",
     "clean_records",
+    "daily_spikes",
 ]
 
 
