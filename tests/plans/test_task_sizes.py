@@ -16,6 +16,7 @@ JOBS = [
     "circumstance_trends",
     "clean_records",
     "daily_spikes",
+    "drop_duplicates",
 ]
 
 
