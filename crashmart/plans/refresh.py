@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from crashmart.functions.money import money_bounds
 from crashmart.operators.columns import project, small_table, totals_of
-from crashmart.operators.duplicates import count_copies, possibly_among
+from crashmart.operators.duplicates import count_copies, group_rows, possibly_among
 from crashmart.plans.cleaning import DamageFills, derive_columns, fills_of_labels, tidy_labels, with_damage_bounds
 from crashmart.schema import CLEAN_COLUMNS, REPORT_COLUMNS, WHOLE, schema_of
 from crashmart.session import concurrently
@@ -76,7 +76,7 @@ class RefreshedCleanTable:
         files = f"steps-{len(earlier)}-{uuid.uuid4().hex}"
         offered = tidy_labels(project(rows, _REPORTS.names))
         held = possibly_among(self._stored(earlier, "reports", _REPORTS), offered, REPORT_COLUMNS)
-        first_seen = offered.union(held).groupBy(*REPORT_COLUMNS).agg(F.min("step").alias("step"))
+        first_seen = group_rows(offered.union(held), REPORT_COLUMNS, F.min("step").alias("step"))
         parts = {
             "reports": first_seen.where(F.col("step") >= len(earlier)),
             "labels": count_copies(rows, ["damage", "step"], "frequency"),

@@ -17,6 +17,7 @@ JOBS = [
     "clean_records",
     "daily_spikes",
     "drop_duplicates",
+    "refresh_clean_table",
 ]
 
 
