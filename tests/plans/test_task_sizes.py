@@ -18,6 +18,7 @@ JOBS = [
     "daily_spikes",
     "drop_duplicates",
     "refresh_clean_table",
+    "weather_day_effect",
 ]
 
 
