@@ -19,6 +19,7 @@ JOBS = [
     "drop_duplicates",
     "refresh_clean_table",
     "weather_day_effect",
+    "top_causes_by_year",
 ]
 
 
