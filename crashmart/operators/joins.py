@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crashmart.functions.names import as_column, quoted
-from crashmart.operators.columns import columns_of_type
+from crashmart.operators.columns import columns_of_type, project
 from crashmart.operators.sizing import Measured, as_measured, fixed_row_bytes
 from crashmart.session import rows_per_task, small_table_bytes
 from crashmart.sources.workspace import checkpoint
@@ -40,6 +40,25 @@ def lookup(
     return _join(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+def split_by_match(rows: DataFrame, table: Measured, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both the ``inner`` :func:`lookup`, checkpointed, and the ``anti`` one, where no key has many ``rows``.
+
+    If the table is too large to broadcast, a bitmap of its keys' hashes is broadcast instead. A row whose bit is
+    not set has no match and stays where it is. Only the others are shuffled, once, to compare their keys.
+    """
+    if table.is_small:
+        return checkpoint(lookup(rows, table, on)), lookup(rows, table, on, "anti")
+    key_hash = _key_hash(rows, on)
+    slot, bit = F.pmod(F.shiftright(key_hash, 6), _slots(rows)), F.pmod(key_hash, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = F.broadcast(checkpoint(table.df.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))))
+    is_set = (slot == F.col("_slot")) & (F.getbit("_bits", bit) == 1)
+    marked = table.reduced_to(table.df.withColumn("_has_match", F.lit(True)))
+    compared = checkpoint(lookup(rows.join(bitmap, is_set, "semi"), marked, on, "left", has_hot_keys=False))
+    unmatched = project(compared.where("_has_match IS NULL"), rows.columns)
+    return compared.where("_has_match").drop("_has_match"), rows.join(bitmap, is_set, "anti").union(unmatched)
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     twins = {key: f"_lookup_{place}" for place, key in enumerate(on)}
     equals = F.equal_null if nulls_match else operator.eq
@@ -54,9 +73,8 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
     it is random, so a task that is run again salts its rows as before. Hot keys are recorded in as many hash
     slots as can be broadcast. A key that shares a hot one's slot is split too, which does no harm.
     """
-    key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in on))
+    key_hash, slots = _key_hash(rows, on), _slots(rows)
     ways = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
-    slots = F.lit(max(1, small_table_bytes(rows.sparkSession) // fixed_row_bytes(2)))
     hot_slots = checkpoint(
         rows.groupBy(key_hash.alias("_key"))
         .agg(ways.alias("_ways"))
@@ -72,3 +90,13 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
     salts = F.coalesce("_ways", F.lit(1))
     origin = F.hash(F.spark_partition_id(), *map(quoted, columns_of_type(rows, IntegralType)))
     return salted(rows, F.pmod(origin, salts)), salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types that ``rows`` has, so that it is the same on both sides of a join."""
+    return F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in on))
+
+
+def _slots(rows: DataFrame) -> Column:
+    """How many hash slots with one number each can be broadcast."""
+    return F.lit(max(1, small_table_bytes(rows.sparkSession) // fixed_row_bytes(2)))

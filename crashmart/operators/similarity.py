@@ -53,11 +53,14 @@ def near_row_links(
     """
     position, width = as_column(position_column), F.lit(tolerance + 1)
     values = [as_column(name).cast("string") for name in columns]
+    halves = [F.array(*values[half::2]).cast("ARRAY<STRING>") for half in (0, 1)]
     placed = rows.where(position.isNotNull()).select(
         as_column(id_column).alias("node"),
         position.alias("position"),
         F.call_function("div", position - F.pmod(position, width), width).alias("cell"),
-        F.array(F.array(*values[0::2]), F.array(*values[1::2])).alias("halves"),
+        # As one text, a half is shuffled without the offset and padding that each value of an array has.
+        F.array(*map(F.to_json, halves)).alias("halves"),
+        F.array(*(F.xxhash64(F.lit(half), halves[half]) for half in (0, 1))).alias("half_hashes"),
     )
     ordinary, hot = partition_by_key(_in_buckets(placed), _BUCKET)
     links = _links_by_sorting(ordinary, tolerance)
@@ -88,7 +91,7 @@ def _in_buckets(placed: DataFrame) -> DataFrame:
     """
     blocks = f"sequence(cell div {_CELLS_PER_BLOCK}, (cell + 1) div {_CELLS_PER_BLOCK})"
     return placed.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
-        "*", "posexplode(array(xxhash64(0, halves[0]), xxhash64(1, halves[1]))) AS (half, half_hash)"
+        "*", "posexplode(half_hashes) AS (half, half_hash)"
     )
 
 
@@ -134,9 +137,10 @@ def _links_by_cells(bucketed: DataFrame, tolerance: int) -> DataFrame:
 
 def _signatures(candidates: DataFrame) -> DataFrame:
     """One signature for each column of the half that a row does not share: the row without that column."""
-    rest = "concat(shared, slice(other, 1, place), slice(other, place + 2, size(other)))"
+    other = "from_json(halves[1 - half], 'ARRAY<STRING>')"
+    rest = "concat(array(shared), slice(other, 1, place), slice(other, place + 2, size(other)))"
     return (
-        candidates.selectExpr("* EXCEPT (halves)", "halves[half] AS shared", "halves[1 - half] AS other")
+        candidates.selectExpr("* EXCEPT (halves)", "halves[half] AS shared", f"{other} AS other")
         .selectExpr("*", "posexplode(other) AS (place, left_out)")
         .withColumn("signature", _digest(F.to_json(F.struct("half", "place", F.expr(rest)))))
         .select("node", "position", "cell", "signature", *_BUCKET)

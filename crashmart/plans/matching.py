@@ -7,7 +7,7 @@ from crashmart.functions.dates import MICROS_PER_MINUTE, epoch_micros
 from crashmart.functions.text import normalize_upper
 from crashmart.operators.components import connected_components
 from crashmart.operators.impute import group_modes
-from crashmart.operators.joins import lookup
+from crashmart.operators.joins import lookup, split_by_match
 from crashmart.operators.similarity import near_row_links, one_edit_links
 from crashmart.operators.sizing import materialize
 from crashmart.plans.measures import standard_labels
@@ -70,7 +70,7 @@ def merge_repeated_reports(spark: SparkSession, data_dir: str, output: str | Non
     output = output or new_folder(spark, "crashes")
     typed = read_input(spark, data_dir, "typed_accidents")
     groups = materialize(group_repeated_reports(typed))
-    repeated = checkpoint(lookup(typed, groups, ["id"], has_hot_keys=False))
+    repeated, single = split_by_match(typed, groups, ["id"])
     earliest = F.min(F.struct("crash_date", "id", *CALENDAR_COLUMNS)).dropFields("id")
     merged = (
         repeated.groupBy("group_id")
@@ -78,8 +78,7 @@ def merge_repeated_reports(spark: SparkSession, data_dir: str, output: str | Non
         .join(group_modes(repeated, ["group_id"], _COMPARED), "group_id", "left")
         .selectExpr("group_id AS id", "earliest.*", *_COMPARED, "reports")
     )
-    single = lookup(typed, groups, ["id"], "anti", has_hot_keys=False).withColumn("reports", F.lit(1))
-    return store(single.unionByName(merged), f"{output}/crashes")
+    return store(single.withColumn("reports", F.lit(1)).unionByName(merged), f"{output}/crashes")
 
 
 def cause_spelling_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashmart.operators.columns import small_table
-from crashmart.operators.joins import lookup
+from crashmart.operators.joins import lookup, split_by_match
 from crashmart.operators.sizing import fixed_row_bytes, materialize, measure_stored
 from crashmart.session import session_settings
 from tests.comparison import counted_rows, plan_of
@@ -65,3 +65,13 @@ def test_tables_are_measured_with_the_bytes_of_their_text(spark):
     assert (stored.rows, stored.bytes, stored.metrics) == (*size, {"longest": 2})
     measured = measure_stored({"none": texts.limit(0), "all": texts})
     assert {name: (table.rows, table.bytes) for name, table in measured.items()} == {"none": (0, 0), "all": size}
+
+
+@pytest.mark.usefixtures("either_route")
+def test_a_split_puts_every_row_on_its_side(spark, labels):
+    # Among this many absent keys, some share their bit with a present one.
+    keys = [*KEYS, *range(-1000, 0)]
+    matched, others = split_by_match(small_table(spark, zip(keys), "key BIGINT"), materialize(labels), ["key"])
+    assert counted_rows(matched) == Counter((key, LABELS[key]) for key in keys if key in range(50))
+    assert counted_rows(others) == Counter((key,) for key in keys if key not in range(50))
+    assert "Exchange hashpartitioning" not in plan_of(others)

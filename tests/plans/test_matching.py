@@ -1,11 +1,13 @@
 """The groups of near copies against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
+from crashmart.operators.columns import small_table
 from crashmart.operators.similarity import near_row_links
 from crashmart.plans import matching
 from crashmart.schema import COUNT_COLUMNS, TEXT_COLUMNS
@@ -68,6 +70,26 @@ def test_merging_takes_more_tasks_for_more_reports(spark, tmp_path):
     assert max(tasks) >= 20
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_single_reports_are_not_shuffled_to_be_told_from_many_groups(spark, tmp_path, monkeypatch):
+    first = [report(id=n, crash_date=datetime(2023, 1, 1) + timedelta(days=n)) for n in range(40)]
+    again = [row | {"id": row["id"] + 100} for row in first[:15]]
+    monkeypatch.setattr(matching, "store", lambda rows, path: rows)
+    merged = matching.merge_repeated_reports(spark, write_inputs(tmp_path, typed_accidents=first + again))
+    assert re.findall(r"(\w+Join) .*LeftAnti", plan_of(merged)) == ["BroadcastHashJoin"]
+    assert rows_of(merged.select("id", "reports")) == [(n, 2 if n < len(again) else 1) for n in range(40)]
+
+
+def test_texts_compare_exactly_after_the_shuffle(spark):
+    # Texts made up for the test, which a careless encoding would confuse.
+    texts = [None, "", " ", "null", '"', '","', "\\", "\\n", "\n", "\0", "[]", "1", "1.0", "🚗"]
+    different = [(n, 0, text, "same", text) for n, text in enumerate(texts)]
+    partners = [(n + 100, 0, text, "same", f"other {n}") for n, text in enumerate(texts)]
+    rows = small_table(spark, different + partners, "id BIGINT, time BIGINT, x STRING, y STRING, z STRING")
+    links = near_row_links(rows, "id", "time", 10, ["x", "y", "z"]).where("a != b")
+    assert rows_of(links) == [(n + 100, n) for n in range(len(texts))]
+
+
 def test_a_group_merges_into_its_earliest_time_and_its_usual_values(spark, tmp_path):
     late = {"crash_date": datetime(2023, 7, 29, 13, 4)}
     early = {"crash_date": datetime(2023, 7, 29, 12, 58), "crash_hour": 12}
