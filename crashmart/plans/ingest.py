ingest_by_header: scan the CSV files three times instead of six

Symptom: The load by header read every file six times and split every record twice.
Evidence: On 500,000 deliveries, line counts, quotes, multi-line records, headers, quarantine and raw table each had a text scan: 6,613,451 rows read in 54 stages and 415 tasks.
Fix: Quotes are marked while lines are counted, headers are fetched with the multi-line records, and the raw write counts malformed records, so a fourth scan runs only if there are any. The quarantine is now written after the raw table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1399 -> 1487 s, shuffle 1.09 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 3.57 GB, longest task 40 -> 58 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5111 -> 5116 s, shuffle 13.06 -> 10.71 GB, spill 0.00 -> 0.00 GB, read 40.43 -> 21.39 GB, longest task 54 -> 69 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 1602 -> 1409 s, shuffle 1.10 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.64 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.errors import IntegrityError
@@ -89,9 +89,11 @@ def load_by_header(spark: SparkSession, source: str, raw_folder: str, clean_fold
     file lacks is null. Any other column is kept as text, and takes part when cleaning compares rows.
     """
     lines = csv_files.read_lines(spark, source)
-    records, malformed = read_by_header(lines, REPORT_COLUMNS)
-    store(malformed, f"{raw_folder}/quarantine")
+    counts = Observation()
+    records, malformed = read_by_header(lines, REPORT_COLUMNS, counts)
     raw = store(_with_lenient_types(records), f"{raw_folder}/{RAW_TABLE}")
+    # The files are read once more only if they hold something to quarantine.
+    store(malformed if counts.get["malformed"] else malformed.limit(0), f"{raw_folder}/quarantine")
     optional = [name for name in OPTIONAL_COLUMNS if name in raw.columns]
     unknown = [name for name in raw.columns if name not in (*REPORT_COLUMNS, *optional)]
     cleaned = clean(project(raw, [*REPORT_COLUMNS, *optional, *unknown]))

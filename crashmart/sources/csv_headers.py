@@ -2,16 +2,18 @@
 
 Spark's multi-line reader gives a whole file to one task, and lets an unclosed quote swallow the records after it.
 Here files are read as lines in parallel blocks. Only the lines of records that span several are moved together.
+One scan finds those lines, a second fetches them and the headers, and a third reads the records.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import normalize_lower
 from crashmart.operators.columns import missing_to_null
 from crashmart.operators.joins import lookup
+from crashmart.operators.numbering import place_in_task
 from crashmart.operators.ordering import running_totals
 from crashmart.operators.sizing import Measured, materialize
 from crashmart.sources.csv_files import FIELD, MISSING_TOKENS, OPEN_FIELD, Census, split_fields
@@ -22,21 +24,26 @@ _COMPLETE = rf"\A(?:{FIELD},)*+{FIELD}\z"
 _ENDS_IN_QUOTES = rf"\A(?:{FIELD},)*+{OPEN_FIELD}\z"
 
 
-def read_by_header(lines: DataFrame, expected: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def read_by_header(
+    lines: DataFrame, expected: Sequence[str], counts: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The sound records of scanned lines as text, and the malformed ones with their file and first line.
 
     The columns are the ``expected`` ones and then all others that any header names, in alphabetical order. Names
     are trimmed and lower-cased; of equal ones the first counts. A record is malformed if it has a broken quote
     or more fields than its header, and every record is if the header itself is broken or empty.
+
+    Once the sound records have been written, ``counts`` has the number of ``malformed`` ones.
     """
-    numbered = Census.take(lines).with_line_numbers(lines)
-    spans = _spans(numbered)
+    census = _census_of_quotes(lines)
+    numbered = census.with_line_numbers(lines)
+    spans = _spans(census)
     joined = checkpoint(_joined(lookup(numbered, spans, _LINE, has_hot_keys=False)))
     single = lookup(numbered, spans, _LINE, "anti", has_hot_keys=False).select(*joined.columns)
     records = single.where("line_text != ''").union(joined)
 
     text = F.col("line_text")
-    headers = records.where((F.col("line_no") == 1) & text.rlike(_COMPLETE))
+    headers = joined.where((F.col("line_no") == 1) & (text != "") & text.rlike(_COMPLETE))
     headers = checkpoint(headers.select("file_name", F.transform(split_fields(text), _as_name).alias("names")))
     named = {row.name for row in headers.select(F.explode("names").alias("name")).distinct().collect()}
     columns = [*expected, *sorted(named - set(expected))]
@@ -49,7 +56,8 @@ def read_by_header(lines: DataFrame, expected: Sequence[str]) -> tuple[DataFrame
     body = body.withColumn("fields", F.explode(F.array(fields)))
     is_sound = F.expr("fields IS NOT NULL AND size(fields) <= zeroifnull(width)")
     values = (F.get("fields", F.col(f"place_{n}") - 1).alias(name) for n, name in enumerate(columns))
-    sound = missing_to_null(body.where(is_sound).select(*values), MISSING_TOKENS)
+    counted = body if counts is None else body.observe(counts, F.count_if(~is_sound).alias("malformed"))
+    sound = missing_to_null(counted.where(is_sound).select(*values), MISSING_TOKENS)
     return sound, body.where(~is_sound).select(*_LINE, "line_text")
 
 
@@ -58,37 +66,49 @@ def _as_name(field: Column, place: Column) -> Column:
     return F.when(name != "", name).otherwise(F.concat(F.lit("column_"), place + 1))
 
 
-def _spans(lines: DataFrame) -> Measured:
-    """Each line of a record that has several, with the number of the record's ``first_line``.
+def _census_of_quotes(lines: DataFrame) -> Census:
+    """A census whose records are the lines with an undoubled quote, since no other can enter or leave a quoted field.
 
-    Only a line with an undoubled quote can enter or leave a quoted field. If it would be malformed as the
-    continuation of such a field, it begins a record whatever came before. That holds for nearly all ordinary
-    lines, so it cuts a file into short runs, and within a run a window can follow the state. An unclosed quote
-    thus spoils only its own record.
+    It flags those that end in quotes or could continue a quoted field. In place of their text it keeps whether they
+    end in quotes when they begin outside (``opens``) and inside (``reopens``, null if that is malformed).
     """
     text = F.col("line_text")
     continued = F.concat(F.lit('"'), text)
-    quoting = lines.where(F.replace(text, F.lit('""')).contains('"')).select(
-        *_LINE,
-        text.rlike(_ENDS_IN_QUOTES).cast("int").alias("opens"),
-        F.when(continued.rlike(_ENDS_IN_QUOTES), 1).when(continued.rlike(_COMPLETE), 0).alias("reopens"),
-    )
-    runs = running_totals(quoting, ["file_name"], ["line_no"], F.isnull("reopens").cast("int"))
-    so_far = Window.partitionBy("file_name", "running_total").orderBy("line_no")
+    opens = text.rlike(_ENDS_IN_QUOTES)
+    reopens = F.when(continued.rlike(_ENDS_IN_QUOTES), 1).when(continued.rlike(_COMPLETE), 0)
+    quoting = lines.withColumn("_record", F.when(F.replace(text, F.lit('""')).contains('"'), place_in_task()))
+    marks = F.struct("_block", "_record", opens.cast("int").alias("opens"), reopens.alias("reopens"))
+    marked = quoting.withColumns({"line_text": marks, "is_flagged": opens | reopens.isNotNull()})
+    return Census.take(marked, F.col("is_flagged"))
+
+
+def _spans(census: Census) -> Measured:
+    """Each line of a header, or of a record that has several, with the number of the record's ``first_line``.
+
+    If a line with an undoubled quote would be malformed as the continuation of a quoted field, it begins a record
+    whatever came before. That holds for nearly all ordinary lines, so it cuts a file into short runs, and within
+    a run a window can follow the state. An unclosed quote thus spoils only its own record.
+    """
+    flagged = census.with_ids(census.flagged_lines().select(*_LINE, "line_text.*"), after=0).drop("_block", "_record")
+    runs = running_totals(flagged, ["file_name"], ["line_no"], F.isnotnull("reopens").cast("int"))
+    # The id counts the lines with a quote and the total those that could continue a field. The others begin a run.
+    runs = runs.withColumn("run", F.col("id") - F.col("running_total"))
+    so_far = Window.partitionBy("file_name", "run").orderBy("line_no")
 
     # A line either decides the state, or flips it, or passes it on.
     flips = F.count_if(F.col("opens") > F.col("reopens")).over(so_far)
     decided = F.when(F.expr("opens = coalesce(reopens, opens)"), F.expr("opens + flips"))
     is_open = (F.zeroifnull(F.last(decided, ignorenulls=True).over(so_far)) + F.col("flips")) % 2 == 1
     first_line = F.max(F.when(~F.col("continues"), F.col("line_no"))).over(so_far)
+    headers = census.tally.df.selectExpr("file_name", "1L AS line_no", "1L AS first_line")
     return materialize(
-        runs.where("opens = 1 OR reopens IS NOT NULL")
-        .withColumn("flips", flips)
+        runs.withColumn("flips", flips)
         .withColumn("is_open", is_open)
         .withColumn("continues", F.lag("is_open", default=False).over(so_far))
         .withColumns({"first_line": first_line, "previous": F.lag("line_no").over(so_far)})
         .where("continues")
         .selectExpr("file_name", "explode(sequence(previous, line_no)) AS line_no", "first_line")
+        .union(headers)
         .distinct()
     )
 

@@ -4,11 +4,12 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from crashmart.errors import IntegrityError, UnreadableInputError
 from crashmart.plans import ingest
 from crashmart.schema import TYPED_SCHEMA
-from crashmart.sources import filesystem
+from crashmart.sources import csv_files, filesystem
 from crashmart.sources.tables import store
 from tests.builders import csv_line, report, table, write_csv
 from tests.comparison import rows_of, values_of
@@ -95,3 +96,25 @@ def test_the_load_by_header_carries_optional_columns_and_line_breaks_to_the_clea
         (None, None, 34, "fog", "A\r\nB"),
         ("north", 2, None, None, None),
     ]
+
+
+def test_the_load_by_header_scans_three_times_and_once_more_for_malformed_records(spark, tmp_path):
+    source, scanned = tmp_path / "source", spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+    # The unclosed quote is made up for the test. The second load must also empty the quarantine of the first.
+    for last_line, scans, quarantined in [('"open', 4, [("a.csv", 3, '"open')]), (csv_line(), 3, [])]:
+        write_csv(source / "a.csv", [csv_line(), last_line])
+        scanned.value = 0
+        lines = csv_files.read_lines(spark, str(source)).where(counting())
+        with patch.object(csv_files, "read_lines", return_value=lines):
+            clean = ingest.load_by_header(spark, str(source), f"{tmp_path}/raw", f"{tmp_path}/clean")
+        assert (clean.count(), scanned.value) == (1, 3 * scans)
+        assert rows_of(spark.read.parquet(f"{tmp_path}/raw/quarantine")) == quarantined
+
+
+@pytest.mark.parametrize(("text", "quarantined"), [("", []), ("num_units\n", []), ("\n2\n", [("a.csv", 2, "2")])])
+def test_the_load_by_header_stores_empty_tables_if_no_record_is_sound(spark, tmp_path, text, quarantined):
+    (tmp_path / "source").mkdir()
+    (tmp_path / "source" / "a.csv").write_text(text)
+    assert ingest.load_by_header(spark, f"{tmp_path}/source", f"{tmp_path}/raw", f"{tmp_path}/clean").isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/raw/quarantine")) == quarantined

@@ -39,3 +39,30 @@ def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path):
     _, records, malformed = read(spark, tmp_path)
     assert records == [("2", "plain"), ("3", "x,y"), ("6", "last")]
     assert [row[1:] for row in malformed] == [(2, '1,"open'), (5, '4,"two\nlines",extra'), (7, '5,"never closed')]
+
+
+def test_headers_may_span_lines_or_be_empty_broken_or_alone(spark, tmp_path):
+    # Odd files, made up for the test.
+    files = {
+        "spanning.csv": '"x\n\ny",a\n1,2\n1,2\n,\n',
+        "blank.csv": "\n3\n",
+        "broken.csv": '"a"b,c\n4,5\n',
+        "alone.csv": "z",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert read(spark, tmp_path) == (
+        ["a", "b", "x\n\ny", "z"],
+        [(None,) * 4, ("2", None, "1", None), ("2", None, "1", None)],
+        [("blank.csv", 2, "3"), ("broken.csv", 2, "4,5")],
+    )
+
+
+def test_an_ordinary_quoted_field_ends_an_unclosed_one_blocks_later(spark, tmp_path):
+    # A broken record, made up for the test.
+    plain = "2,plain\n" * 100
+    (tmp_path / "one.csv").write_text(f'a,b\n1,"open\n{plain}3,"x,y"\n{plain}4,inch"\n')
+    _, records, malformed = read(spark, tmp_path)
+    assert records == [*[("2", "plain")] * 200, ("3", "x,y"), ("4", 'inch"')]
+    assert malformed == [("one.csv", 2, '1,"open')]
