table_overview: shuffle whole rows only if their hash repeats

Symptom: Counting repeated rows shuffled every row of every table whole, although few rows repeat.
Evidence: On 3.7 million rows in 0.06 GB of Parquet, 480 MB of shuffle were written and read, nearly all in the three whole-row exchanges (296, 99 and 81 MB).
Fix: One hash per row is counted first, and a bitmap of fixed capacity picks the rows to compare in full, so counts stay exact. If most rows would be picked, all are compared as before. Profile reports share this overview.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 730 -> 620 s, shuffle 4.81 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.15 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 180 -> 80 MB; at 6 GB of input CPU 2408 -> 2081 s, shuffle 28.81 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 12.87 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 556 -> 656 s, shuffle 4.79 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.13 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -5,23 +5,59 @@ Nearly all other rows differ, so in a large table they are shuffled first and gr
 """
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.names import quoted
-from crashmart.operators.columns import project, sum_or_zero, union_all
-from crashmart.operators.joins import lookup
-from crashmart.operators.partitioning import partition_by_key, row_hash
+from crashmart.operators.columns import project, small_table, sum_or_zero, union_all
+from crashmart.operators.joins import false_match_share, lookup, split_by_bitmap
+from crashmart.operators.partitioning import KeySizes, estimate_sizes, partition_by_key, row_hash
 from crashmart.operators.sizing import materialize
+from crashmart.session import rows_per_task
 
+_HASH = "_screening_hash"
 
-def group_rows(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+
+class Screened(NamedTuple):
+    """A table in two parts: rows that are surely ``single``, and the other ``candidates`` with their ``sizes``."""
+
+    single: DataFrame
+    candidates: DataFrame
+    sizes: KeySizes
+
+
+def screen_for_repeats(df: DataFrame, columns: Sequence[str]) -> Screened:
+    """Set aside rows that equal no other in ``columns``, for a table that is cheap to read again.
+
+    Only a hash of each row is shuffled. A row whose hash occurs once is single. An equal hash proves nothing, so
+    the candidates must still be compared in full. No row is set aside if the table fits into one task, or if so
+    many hashes repeat that most rows would remain candidates.
+    """
+    sizes = estimate_sizes(df, columns)
+    unscreened = Screened(df.limit(0), df, sizes)
+    if sizes.rows <= rows_per_task(df.sparkSession):
+        return unscreened
+    hashed = df.withColumn(_HASH, row_hash(columns))
+    ordinary = hashed.select(_HASH).where(~F.col(_HASH).isin(sizes.hot_hashes))
+    counts = group_rows(ordinary, [_HASH], F.count("*").alias("copies"), sizes=KeySizes(sizes.rows, []))
+    repeated = materialize(counts.where("copies > 1"), copies=sum_or_zero("copies"), share=false_match_share(counts))
+    # A single row remains a candidate if it shares its bit with a repeated one.
+    expected = repeated.metrics["copies"] + sizes.rows * repeated.metrics["share"]
+    if expected > sizes.rows / 2:
+        return unscreened
+    hot = small_table(df.sparkSession, zip(sizes.hot_hashes), f"{_HASH} BIGINT")
+    candidates, single = split_by_bitmap(hashed, repeated.df.select(_HASH).union(hot), [_HASH])
+    return Screened(single.drop(_HASH), candidates.drop(_HASH), KeySizes(expected, sizes.hot_hashes))
+
+
+def group_rows(df: DataFrame, columns: Sequence[str], *aggregates: Column, sizes: KeySizes | None = None) -> DataFrame:
     """Each combination of ``columns`` once, with its aggregates, where there are almost as many as rows."""
     names = list(map(quoted, columns))
     return union_all(
         part.groupBy(*names).agg(*aggregates) if aggregates else part.select(*names).distinct()
-        for part in partition_by_key(df, columns)
+        for part in partition_by_key(df, columns, sizes)
         if part is not None
     )
 

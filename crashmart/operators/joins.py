@@ -48,15 +48,29 @@ def split_by_match(rows: DataFrame, table: Measured, on: Sequence[str]) -> tuple
     """
     if table.is_small:
         return checkpoint(lookup(rows, table, on)), lookup(rows, table, on, "anti")
+    possible, impossible = split_by_bitmap(rows, table.df, on)
+    marked = table.reduced_to(table.df.withColumn("_has_match", F.lit(True)))
+    compared = checkpoint(lookup(possible, marked, on, "left", has_hot_keys=False))
+    unmatched = project(compared.where("_has_match IS NULL"), rows.columns)
+    return compared.where("_has_match").drop("_has_match"), impossible.union(unmatched)
+
+
+def split_by_bitmap(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have a match in ``table`` and those that surely have none, without shuffling either.
+
+    A bitmap of the keys' hashes is broadcast. It has a fixed number of bits, however large the table is.
+    """
     key_hash = _key_hash(rows, on)
     slot, bit = F.pmod(F.shiftright(key_hash, 6), _slots(rows)), F.pmod(key_hash, 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = F.broadcast(checkpoint(table.df.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))))
+    bitmap = F.broadcast(checkpoint(table.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))))
     is_set = (slot == F.col("_slot")) & (F.getbit("_bits", bit) == 1)
-    marked = table.reduced_to(table.df.withColumn("_has_match", F.lit(True)))
-    compared = checkpoint(lookup(rows.join(bitmap, is_set, "semi"), marked, on, "left", has_hot_keys=False))
-    unmatched = project(compared.where("_has_match IS NULL"), rows.columns)
-    return compared.where("_has_match").drop("_has_match"), rows.join(bitmap, is_set, "anti").union(unmatched)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
+def false_match_share(table: DataFrame) -> Column:
+    """Aggregate: at most which share of the rows without a match :func:`split_by_bitmap` will let through."""
+    return F.count("*") / 64 / _slots(table)
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

@@ -30,23 +30,35 @@ class Partitioned(NamedTuple):
     hot: DataFrame | None
 
 
-def partition_by_key(df: DataFrame, key: Sequence[str]) -> Partitioned:
+class KeySizes(NamedTuple):
+    """About how many ``rows`` are to be partitioned, and the :func:`row_hash` of each hot key."""
+
+    rows: float
+    hot_hashes: list[int]
+
+
+def partition_by_key(df: DataFrame, key: Sequence[str], sizes: KeySizes | None = None) -> Partitioned:
     """Prepare a table for groups or windows whose columns include ``key``.
 
     The ``ordinary`` rows are shuffled by key into tasks of bounded size, unless the table fits into one. The rows
-    of ``hot`` keys stay where they are, for an aggregate to merge them before they move. A sample tells the size
-    and the hot keys. It decides only where a row goes: every row is in exactly one of the parts.
+    of ``hot`` keys stay where they are, for an aggregate to merge them before they move. A sample tells the ``sizes``
+    unless they are given. They decide only where a row goes: every row is in exactly one of the parts.
     """
+    rows, hot_hashes = sizes or estimate_sizes(df, key)
+    if rows <= rows_per_task(df.sparkSession):
+        return Partitioned(df, None)
+    is_hot = row_hash(key).isin(hot_hashes)
+    ordinary = df.where(~is_hot).repartition(_tasks_for(df.sparkSession, rows), *map(quoted, key))
+    return Partitioned(ordinary, df.where(is_hot) if hot_hashes else None)
+
+
+def estimate_sizes(df: DataFrame, key: Sequence[str]) -> KeySizes:
+    """A table's size and hot keys, as a sample shows them."""
     limit, key_hash = rows_per_task(df.sparkSession), row_hash(key)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
     keys = df.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).agg((F.count("*") / fraction).alias("rows"))
     hot_hash = F.when(F.col("rows") > _HOT_SHARE * limit, F.col("hash"))
-    rows, hot_hashes = keys.agg(sum_or_zero("rows"), F.collect_list(hot_hash)).first()
-    if rows <= limit:
-        return Partitioned(df, None)
-    is_hot = key_hash.isin(hot_hashes)
-    ordinary = df.where(~is_hot).repartition(_tasks_for(df.sparkSession, rows), *map(quoted, key))
-    return Partitioned(ordinary, df.where(is_hot) if hot_hashes else None)
+    return KeySizes(*keys.agg(sum_or_zero("rows"), F.collect_list(hot_hash)).first())
 
 
 def row_hash(columns: Sequence[str]) -> Column:

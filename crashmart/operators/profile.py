@@ -15,7 +15,7 @@ from crashmart.operators.columns import (
     summarize_columns,
     union_all,
 )
-from crashmart.operators.duplicates import count_copies, count_duplicates, group_rows
+from crashmart.operators.duplicates import count_copies, count_duplicates, group_rows, screen_for_repeats
 from crashmart.operators.frequencies import text_frequencies
 from crashmart.operators.joins import lookup
 from crashmart.operators.ordering import ranked
@@ -56,13 +56,13 @@ def overview(df: DataFrame, time_column: str | None = None, id_column: str = "id
     ``duplicate_rows`` compares all columns. ``duplicates_without_id`` ignores the id, if there is one,
     because a generated id hides every repeat.
     """
-    without_id = sum_or_zero(F.col("_copies") - 1)
-    with_id = F.lit(_duplicates_with_id(df, id_column)) if id_column in df.columns else without_id
-    return group_rows(df, [name for name in df.columns if name != id_column], F.count("*").alias("_copies")).agg(
-        *_sizes(sum_or_zero("_copies"), len(df.columns)),
+    without_id = _duplicates_without_id(df, id_column)
+    with_id = _duplicates_with_id(df, id_column) if id_column in df.columns else without_id
+    return df.agg(
+        *_sizes(F.count("*"), len(df.columns)),
         *(_extremes(time_column) if time_column else []),
-        with_id.cast("bigint").alias("duplicate_rows"),
-        without_id.alias("duplicates_without_id"),
+        F.lit(with_id).cast("bigint").alias("duplicate_rows"),
+        F.lit(without_id).cast("bigint").alias("duplicates_without_id"),
     )
 
 
@@ -114,6 +114,14 @@ def value_counts(df: DataFrame) -> DataFrame:
     return rank_values(text_frequencies(df, columns_of_type(df, StringType, NumericType)))
 
 
+def _duplicates_without_id(df: DataFrame, id_column: str) -> int:
+    """Only rows that share their hash can be equal, so the others are not shuffled whole."""
+    columns = [name for name in df.columns if name != id_column]
+    screened = screen_for_repeats(df, columns)
+    copies = group_rows(screened.candidates, columns, F.count("*").alias("_copies"), sizes=screened.sizes)
+    return copies.agg(sum_or_zero(F.col("_copies") - 1)).first()[0]
+
+
 def _duplicates_with_id(df: DataFrame, id_column: str) -> int:
     """Only rows that share their id can be equal, so the others are not shuffled a second time."""
     shared_ids = materialize(count_copies(df, [id_column]).where("copies > 1"))
