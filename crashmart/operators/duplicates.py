circumstance_trends: leave single reports out of the deduplication shuffle

Symptom: Removing repeated reports shuffled all 24 columns of every dated report, although few reports repeat.
Evidence: On 2.4 million reports in 0.04 GB of Parquet, 306 MB of shuffle were written and read, 294 MB of them in the whole-row exchange.
Fix: distinct_rows screens rows by hash and compares only possible repeats in full; the others go from the scan straight to the counts. The other trends and drop_duplicates share this. Cleaning keeps its plan, since its input may be costly to compute again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 557 -> 465 s, shuffle 3.06 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.57 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 176 -> 102 MB; at 6 GB of input CPU 1827 -> 1701 s, shuffle 18.01 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 9.43 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 496 -> 576 s, shuffle 3.04 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.56 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 176 -> 101 MB.

@@ -62,9 +62,18 @@ def group_rows(df: DataFrame, columns: Sequence[str], *aggregates: Column, sizes
     )
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Each combination of ``columns`` once; by default each whole row."""
-    return project(df, columns).distinct() if columns else group_rows(df, df.columns)
+def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None, *, screen: bool = True) -> DataFrame:
+    """Each combination of ``columns`` once; by default each whole row.
+
+    Whole rows go through :func:`screen_for_repeats`, which spares most of them the shuffle for two more scans.
+    ``screen=False`` is for a table that may be costly to compute again.
+    """
+    if columns:
+        return project(df, columns).distinct()
+    if not screen:
+        return group_rows(df, df.columns)
+    single, candidates, sizes = screen_for_repeats(df, df.columns)
+    return group_rows(candidates, df.columns, sizes=sizes).union(single)
 
 
 def count_copies(df: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:

@@ -101,14 +101,14 @@ def clean(reports: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a malformed damage range fails the job instead of being filled.
     """
-    return derive_columns(distinct_rows(tidy_labels(reports)), damage_fills(reports), strict)
+    return derive_columns(distinct_rows(tidy_labels(reports), screen=False), damage_fills(reports), strict)
 
 
 def clean_each_batch(deliveries: DataFrame) -> DataFrame:
     """Clean every batch on its own, all in one pass: fill values and repeats are per ``batch_id``."""
     reports = project(deliveries, ["batch_id", *REPORT_COLUMNS])
     fills = damage_fill_table(reports, by=["batch_id"])
-    survivors = lookup(distinct_rows(tidy_labels(reports)), fills, ["batch_id"], "left")
+    survivors = lookup(distinct_rows(tidy_labels(reports), screen=False), fills, ["batch_id"], "left")
     cleaned = derive_columns(survivors, DamageFills(F.col("fill_min"), F.col("fill_max")))
     return cleaned.drop("fill_min", "fill_max")
 

@@ -60,3 +60,9 @@ def test_screening_keeps_repeats_of_ids_nulls_zeros_and_nan(spark):
     odd = [(1, 0.0), (1, -0.0), (2, float("nan")), (3, -float("nan")), (None, None), (None, None)]
     table = small_table(spark, [*odd, *((1, number + 0.5) for number in range(94))], "id BIGINT, x DOUBLE")
     assert rows_of(profile.overview(table)) == [(100, 2, 200, 2, 3)]
+
+
+@pytest.mark.parametrize("rows", [[], LOOK_ALIKES * 2, SINGLE, SINGLE * 2, REPEATED, SINGLE + REPEATED])
+def test_screened_rows_are_each_kept_once(spark, rows):
+    table = small_table(spark, rows, SCHEMA)
+    assert rows_of(duplicates.distinct_rows(table)) == rows_of(table.distinct())

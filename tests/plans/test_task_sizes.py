@@ -1,11 +1,14 @@
 """Jobs that compare whole reports take more tasks for more reports, and give the same rows."""
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from crashmart.catalog import jobs
-from crashmart.session import rows_per_task
+from crashmart.operators import duplicates
+from crashmart.plans.trends import circumstance_trends
+from crashmart.session import ROWS_PER_TASK, rows_per_task, session_settings
 from tests.builders import awkward_reports, report, write_inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.plans.test_sql_agreement import statement_of
@@ -38,3 +41,16 @@ def test_whole_reports_are_grouped_in_tasks_of_bounded_size(spark, tmp_path, nam
     with tasks_per_stage(spark) as tasks:
         assert_same_rows(job(spark, data_dir), run_sql(statement_of(job), data_dir))
     assert max(tasks) >= len(different) / rows_per_task(spark)
+
+
+def test_circumstance_trends_shuffles_only_repeated_reports_whole(spark, tmp_path):
+    different = [report(crash_date=datetime(2020, 1, 1) + timedelta(days=7 * n)) for n in range(200)]
+    repeated = [report(alignment=None), report(alignment=" curve"), {"crash_date": datetime(2021, 7, 1)}] * 2
+    data_dir = write_inputs(tmp_path, raw_accidents=[*different, *repeated, {}, {}])
+    with (
+        session_settings(spark, {ROWS_PER_TASK: "20"}),
+        patch.object(duplicates, "partition_by_key", wraps=duplicates.partition_by_key) as partitioning,
+    ):
+        assert_same_rows(circumstance_trends(spark, data_dir), run_sql(statement_of(circumstance_trends), data_dir))
+    shuffled = [call.args[0] for call in partitioning.call_args_list]
+    assert [rows.count() for rows in shuffled if "crash_date" in rows.columns] == [len(repeated)]
